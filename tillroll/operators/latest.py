@@ -1,0 +1,18 @@
+"""Pick one row per key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def greatest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the ``order`` columns of the row that is greatest by them, null being least.
+
+    It is an aggregate, not a window: every task passes on one candidate per key, however many rows the
+    key has. Since only the ordering columns come back, rows that tie are equal and the result is fixed.
+    """
+    winner = F.max(F.struct(*order)).alias("_winner")
+    return frame.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
