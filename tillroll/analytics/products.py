@@ -99,11 +99,15 @@ def bought_together(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def purchase_steps(bought: DataFrame) -> DataFrame:
+    """A ``source`` and a ``target`` for each two different products that a customer bought in succession."""
+    steps = neighbours(bought, "customer_id", ["sale_date", "sale_id", "product_id"], "product_id")
+    return steps.toDF("source", "target").where(F.col("source") != F.col("target"))
+
+
 def rank_by_flow(raw_sales: DataFrame, iterations: int = FLOW_ITERATIONS) -> DataFrame:
-    """Each two different products that a customer bought one after the other add 1 to a link."""
     bought = purchases(raw_sales)
-    steps = neighbours(bought, "customer_id", ["sale_date", "sale_id", "product_id"], "product_id").toDF("source", "target")
-    links = materialize(steps.where("source != target").groupBy("source", "target").agg(F.count("*").alias("weight")), "links")
+    links = materialize(purchase_steps(bought).groupBy("source", "target").agg(F.count("*").alias("weight")), "links")
     scores = page_rank(bought.select(F.col("product_id").alias("node")).distinct(), links, iterations)
     weight_in = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("weight_in"))
     return scores.join(weight_in, "node", "left").fillna({"weight_in": 0}).withColumnRenamed("node", "product_id")

@@ -10,6 +10,7 @@ from tillroll.functions.money import as_doubles, total
 from tillroll.history.current import current_sales
 from tillroll.layers.bronze import Bronze
 from tillroll.operators.frames import join_null_safe
+from tillroll.operators.top import top_per_key
 from tillroll.storage.scratch import materialize
 
 TOP_PLACES = 10
@@ -67,15 +68,13 @@ def trend_of(sales: DataFrame) -> DataFrame:
 
 
 def best_sellers_of(sales: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """Spark keeps only each task's best ``places`` per country before it shuffles for the ranking."""
     sold = sales.groupBy("country", "product_id", "product_name").agg(total("total_amount").alias("revenue"))
     sold = materialize(sold, "sold")
-    place = F.row_number().over(Window.partitionBy("country").orderBy(F.col("revenue").desc(), "product_id"))
-    best = sold.withColumn("place", place).where(F.col("place") <= places)
+    best = top_per_key(sold, "country", [F.col("revenue").desc(), F.col("product_id")], places)
     countries = sold.groupBy("country").agg(F.sum("revenue").alias("country_revenue"))
     return as_doubles(join_null_safe(best, countries, ["country"])).select(
         "country",
-        F.col("place").cast("long"),
+        "place",
         "product_id",
         "product_name",
         "revenue",

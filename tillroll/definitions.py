@@ -19,6 +19,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    """False for estimates, models and results that hold free text."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement for the result called ``name``."""
     text = _files()[name].read_text(encoding="utf-8")

@@ -18,7 +18,7 @@ from tillroll.functions.dates import instant, load_date
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import enrich_sales, tidy_customers, tidy_products
-from tillroll.operators.latest import greatest_per_key
+from tillroll.operators.top import greatest_per_key
 from tillroll.schemas import RECORDS
 from tillroll.sources.tables import read_table
 from tillroll.storage.merge import merge_into

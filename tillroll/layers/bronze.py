@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import stack
 from tillroll.schemas import BRONZE, ENTITIES
 from tillroll.sources.tables import read_table, table_path
+from tillroll.storage.files import Files
 from tillroll.storage.warehouse import Snapshot, Transaction
 
 BRONZE_TABLES = {entity: f"bronze.raw_{entity}" for entity in ENTITIES}
@@ -38,10 +39,12 @@ class Bronze(NamedTuple):
 
 
 def adopt_bronze(transaction: Transaction, data_dir: str) -> None:
-    """Start the tables that the warehouse doesn't have yet from those in ``data_dir``, without copying."""
+    """Start the tables that the warehouse lacks from those that ``data_dir`` has, without copying them."""
+    files = Files(transaction.spark, data_dir)
     for entity, table in BRONZE_TABLES.items():
-        if not transaction.has(table):
-            transaction.attach(table, BRONZE[entity], table_path(data_dir, f"raw_{entity}"))
+        path = files.qualified(table_path(data_dir, f"raw_{entity}"))
+        if not transaction.has(table) and files.exists(path):
+            transaction.attach(table, BRONZE[entity], path)
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:

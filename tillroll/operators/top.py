@@ -1,10 +1,10 @@
-"""Pick one row per key."""
+"""Pick the best row, or the best few, of each key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def greatest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     winner = F.max(F.struct(*order)).alias("_winner")
     return frame.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+
+
+def top_per_key(frame: DataFrame, key: str, order: Sequence[Column], places: int) -> DataFrame:
+    """The first ``places`` rows of each key, numbered by ``place`` from 1.
+
+    Spark applies a limit of up to 1,000 within each task before it shuffles, so a large key sends few rows.
+    """
+    placed = frame.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return placed.where(F.col("place") <= places).withColumn("place", F.col("place").cast("long"))

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
+from tillroll.operators.top import top_per_key
 from tillroll.quality.rules import RowRule, Rule, Suite
 
 
@@ -70,9 +71,7 @@ def commonest_unexpected(frame: DataFrame, rules: Sequence[Rule], top: int) -> D
     values = frame.select(F.inline(F.array(*suspects))).dropna(subset="rule_no")
     least_rows = F.get(F.lit([1 if isinstance(rule, RowRule) else 2 for rule in rules]), F.col("rule_no"))
     counted = values.groupBy("rule_no", "value").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_rows)
-    # Spark applies this limit within each task before it shuffles by rule.
-    place = F.row_number().over(Window.partitionBy("rule_no").orderBy(F.col("rows").desc(), "value"))
-    return counted.withColumn("place", place).where(F.col("place") <= top)
+    return top_per_key(counted, "rule_no", [F.col("rows").desc(), F.col("value")], top)
 
 
 def _count_broken_rows(frame: DataFrame, rules: Mapping[int, RowRule], by: Sequence[str]) -> DataFrame:

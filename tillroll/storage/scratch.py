@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,10 +27,10 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_with(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and take some aggregates of the rows during the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, label), observation.get
+    """Like ``materialize``, and also return some named aggregates over the stored rows."""
+    stored = materialize(frame, label)
+    (totals,) = stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return stored, totals.asDict()
 
 
 def _shared_folder(spark: SparkSession) -> str:

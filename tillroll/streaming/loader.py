@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,14 +117,18 @@ def load_report(snapshot: Snapshot) -> DataFrame:
 
 
 def loader(
-    warehouse: Warehouse, deliveries: DataFrame, entities: Sequence[str] = ENTITIES, until: datetime | None = None
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    entities: Sequence[str] = ENTITIES,
+    until: datetime | None = None,
+    source: str = "landing_files",
 ) -> StreamJob:
     """The job that loads a stream of deliveries: ``refresh`` it once, or ``watch`` it continuously.
 
-    With ``until`` it takes only what arrived before that time. It then keeps a checkpoint of its own,
-    because the source files it passes over may hold later deliveries as well.
+    With ``until`` it takes only what arrived before that time. Each ``source`` and each selection from it
+    has a checkpoint of its own, because the files that one passes over may hold deliveries for another.
     """
-    name = "-".join(("load", *entities))
+    name = "-".join(("load", *entities, sha256(source.encode()).hexdigest()[:12]))
     if until:
         name += f"-until-{until:%Y%m%dT%H%M%S}"
         deliveries = deliveries.where(F.col("arrived_at") < instant(until))
