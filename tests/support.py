@@ -42,7 +42,7 @@ def write_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

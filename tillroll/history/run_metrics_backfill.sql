@@ -11,11 +11,12 @@ WITH
         SELECT DISTINCT run_date, product_id, name, category, price
         FROM runs JOIN ${tidy_products} ON loaded_at::DATE <= run_date
     ),
-    enriched AS (
+    priced AS MATERIALIZED (
         SELECT run_date, customer_id, product_id, quantity * price AS amount
-        FROM sales JOIN buyers USING (run_date, customer_id) JOIN listings USING (run_date, product_id)
+        FROM sales JOIN listings USING (run_date, product_id)
         WHERE sale_id IS NOT NULL
-    )
+    ),
+    enriched AS MATERIALIZED (SELECT priced.* FROM priced JOIN buyers USING (run_date, customer_id))
 SELECT
     run_date,
     coalesce(countries, 0) AS countries,
