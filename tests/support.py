@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,8 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.definitions import sql_definition
+from tillroll.operators.frames import small_frame
 from tillroll.schemas import INPUT_TABLES
 
 # Ratios and scores may differ in their last digits. Every other value must be equal.
@@ -35,9 +38,11 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:
-    """Write all input tables. Those that aren't given are empty."""
+    """Write all input tables, each in two files. Those that aren't given are empty."""
     for table in INPUT_TABLES:
-        add_file(data_dir, table, tables.get(table, []))
+        rows = list(tables.get(table, []))
+        for part in range(2):
+            add_file(data_dir, table, rows[part::2])
     return str(data_dir)
 
 
@@ -78,21 +83,12 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_table(result.toArrow(), run_sql(sql_definition(name), data_dir))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-# Makes small tables take the paths that large ones would: no broadcasts, and several partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Test rows, dealt over several partitions."""
+    return small_frame(spark, rows, schema).repartition(4)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
