@@ -14,6 +14,7 @@ from tests.support import frame, in_order, plan_of, rows_of
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.components import connected_components
 from tillroll.operators.heavy_keys import heavy_keys
+from tillroll.operators.id_sets import bits_of, count_ids, word_of
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.one_edit import one_edit_apart
 from tillroll.operators.ordered import neighbours, with_running_totals
@@ -53,8 +54,22 @@ def test_salting_spreads_wholly_equal_rows_and_null_keys(as_if_large):
     assert rows_of(salts.where("salts > 1")) == [(None, 4), (0, 4)]
 
 
-def test_a_small_dimension_is_not_salted(spark):
-    assert SALT not in plan_of(skew_join(spark.range(100), spark.range(5), "id"))
+def test_a_hot_key_that_one_task_reads_is_joined_evenly_by_all(as_if_large):
+    facts = as_if_large.range(0, 9000, numPartitions=1).withColumn("key", F.expr("if(id % 3 = 0, id, 0)"))
+    joined = skew_join(facts, as_if_large.range(9000).toDF("key"), "key")
+    rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 9000 and max(rows_per_task) < 3000
+
+
+def test_a_small_dimension_is_broadcast_and_not_salted(spark):
+    plan = plan_of(skew_join(spark.range(100), spark.range(5), "id"))
+    assert SALT not in plan and "BroadcastHashJoin Inner BuildRight" in plan
+
+
+def test_id_sets_count_any_64_bit_ids_exactly(spark, draw):
+    ids = [None, -(2**63), 2**63 - 1, 2**63 - 64, *range(-130, 130), *(draw.randrange(10**4) for _ in range(900))]
+    words = frame(spark, zip(ids), "id long").groupBy(word_of("id")).agg(bits_of("id").alias("bits"))
+    assert words.agg(count_ids(F.col("bits"))).first()[0] == len(set(ids) - {None})
 
 
 def test_heavy_keys_stay_within_their_error(spark):
@@ -171,3 +186,20 @@ def test_one_edit_apart_finds_each_pair_once(session, draw):
     texts += [(900, ("z", long_text)), (901, ("z", long_text[:-1] + "c")), (902, ("z", "c" + long_text[1:-1] + "d"))]
     found = one_edit_apart(frame(session, [(n, *text) for n, text in texts], "id long, block string, text string"))
     assert sorted(tuple(sorted(pair)) for pair in found.collect()) == sorted([*expected, (900, 901)])
+
+
+def test_one_edit_apart_finds_edits_at_the_borders_of_its_pieces(spark, draw):
+    words = {"a" * length for length in (63, 64, 65, 128, 129)}
+    for length in (63, 64, 65, 128):
+        text = "".join(draw.choices("abc𝒳", k=length))
+        for place in (0, 62, 63, 64, 65, length - 1, length):
+            head, tail = text[:place], text[place:]
+            words |= {text, head + tail[1:], f"{head}x{tail}", f"{head}y{tail[1:]}"}
+    texts = list(enumerate(sorted(words)))
+    expected = [
+        (a, b)
+        for (a, left), (b, right) in combinations(texts, 2)
+        if abs(len(left) - len(right)) <= 1 and edit_distance(left, right) == 1
+    ]
+    found = one_edit_apart(frame(spark, texts, "id long, text string").withColumn("block", F.lit("x")))
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected

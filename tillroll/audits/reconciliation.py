@@ -14,6 +14,7 @@ from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.sources.tables import read_table
+from tillroll.storage.scratch import materialize
 
 
 def drop_reasons(bronze: Bronze) -> DataFrame:
@@ -70,7 +71,7 @@ def inflation_by_country(bronze: Bronze) -> DataFrame:
 def repeated_sale_ids(raw_sales: DataFrame) -> DataFrame:
     """Few ids repeat. They are found by shuffling the ids alone, and only their rows are compared."""
     sales = raw_sales.where(F.col("sale_id").isNotNull())
-    repeated = sales.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
+    repeated = materialize(sales.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id"), "ids")
     parties = F.struct("customer_id", "product_id")
     ids = skew_join(sales, repeated, "sale_id", "left_semi").groupBy("sale_id").agg(
         F.count("*").alias("row_count"),

@@ -73,7 +73,8 @@ def to_number(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """A real date written YYYY-MM-DD, or the UTC day of epoch milliseconds, else null."""
-    return F.when(text.rlike(whole(_ISO_DATE)), text.try_cast("date")).otherwise(from_epoch_millis(to_integer(text)))
+    written_out = F.when(text.rlike(whole(_ISO_DATE)), text.try_cast("date"))
+    return F.coalesce(from_epoch_millis(to_integer(text)), written_out)
 
 
 def to_type(text: Column, kind: DataType) -> Column:

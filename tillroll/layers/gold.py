@@ -19,6 +19,7 @@ from tillroll.functions.money import as_doubles, dollars, exact, total
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import clean_customers, clean_products, identified_sales, write_dimensions
 from tillroll.operators.frames import stack
+from tillroll.operators.id_sets import bits_of, count_ids, word_of
 from tillroll.operators.skew import skew_join
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
@@ -117,15 +118,29 @@ def country_lines(source: GoldSource) -> DataFrame:
     return credited.select("country", "sale_id", "customer_id", (F.col("amount") * F.col("weight")).alias("amount"))
 
 
-def sum_by_country(source: GoldSource) -> DataFrame:
-    """Distinct counts shuffle by country and id together, so the largest country is spread over all tasks."""
-    return country_lines(source).groupBy("country").agg(
+def country_ids(source: GoldSource) -> DataFrame:
+    """Each country's sale ids and customer ids as ``id_sets``. The rows of customers carry the ``amount``."""
+    mentions = country_lines(source).unpivot(["country", "amount"], ["sale_id", "customer_id"], "column", "id")
+    is_sale = F.col("column") == "sale_id"
+    return mentions.groupBy("country", is_sale.alias("is_sale"), word_of("id").alias("word")).agg(
+        bits_of("id").alias("bits"), F.sum(F.when(~is_sale, F.col("amount"))).alias("amount")
+    )
+
+
+def count_country_ids(ids: DataFrame) -> DataFrame:
+    is_sale, bits = F.col("is_sale"), F.col("bits")
+    return ids.groupBy("country").agg(
         F.sum("amount").alias("total_sales"),
-        F.count_distinct("sale_id").alias("number_of_sales"),
-        F.count_distinct("customer_id").alias("number_of_customers"),
+        count_ids(F.when(is_sale, bits)).alias("number_of_sales"),
+        count_ids(F.when(~is_sale, bits)).alias("number_of_customers"),
     )
 
 
+def sum_by_country(source: GoldSource) -> DataFrame:
+    """Both distinct counts come from one shuffle by country and id, which spreads the largest country out."""
+    return count_country_ids(country_ids(source))
+
+
 def sum_by_product(product_totals: DataFrame, products: DataFrame) -> DataFrame:
     """Each listing of a product credits the product's totals to its own name and category."""
     listings = products.groupBy("product_id", "name", "category").agg(F.count("*").alias("weight"))

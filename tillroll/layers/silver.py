@@ -83,9 +83,12 @@ def enrich_sales(
     """One row per sale, customer row and product row. ``total_amount`` is still an exact decimal."""
     keys_like = sales if keys_like is None else keys_like
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"), "country")
-    goods = products.select("product_id", F.col("name").alias("product_name"), "category", exact("price").alias("price"))
-    priced = skew_join(identified_sales(sales), goods, "product_id", keys_like=keys_like)
-    return skew_join(priced, buyers, "customer_id", keys_like=keys_like).select(
+    goods = products.select(
+        "product_id", F.col("name").alias("product_name"), "category", exact("price").alias("price")
+    )
+    # Customers first: they are the likelier to need a shuffle, and the sales are still narrow then.
+    bought = skew_join(identified_sales(sales), buyers, "customer_id", keys_like=keys_like)
+    return skew_join(bought, goods, "product_id", keys_like=keys_like).select(
         "sale_id",
         "sale_date",
         "customer_id",

@@ -1,0 +1,31 @@
+"""Exact sets of integer ids, as rows that each hold 64 neighbouring ids in the ``bits`` of one ``word``.
+
+Ids that are handed out in sequence share words, so up to 64 times fewer rows are shuffled or stored than
+by ``distinct``. Scattered ids get a row each. Grouping by word spreads even the largest set over all tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def word_of(id_column: str) -> Column:
+    """The grouping key: the word that holds the id."""
+    return F.shiftright(id_column, 6)
+
+
+def bits_of(id_column: str) -> Column:
+    """The aggregate: one bit for each id in the group's word."""
+    place = F.col(id_column).bitwiseAND(63).cast("int")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+
+def without(bits: str, known_bits: str) -> Column:
+    """The ids of ``bits`` that ``known_bits`` lacks. Null stands for none."""
+    return F.col(bits).bitwiseAND(F.bitwise_not(F.coalesce(known_bits, F.lit(0))))
+
+
+def count_ids(bits: Column) -> Column:
+    """The aggregate: the number of ids in rows that share none."""
+    return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))

@@ -2,8 +2,10 @@
 
 Two texts differ by one replaced character if they are equal with the same place left out, and by one
 inserted character if the longer, with a place left out, is the shorter. So every text is hashed whole
-and with each place left out, and only equal hashes meet. However alike the texts are, a hash is shared
-by no more of them than one text has neighbours.
+and with each place left out, and only equal hashes meet.
+
+Hashing all of a long text again for each place would take quadratic time. It is therefore cut into
+pieces, and what precedes and follows a piece is hashed once for all of the piece's places.
 """
 
 from __future__ import annotations
@@ -11,20 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PIECE = 64
+
 
 def one_edit_apart(texts: DataFrame) -> DataFrame:
     """From distinct ``block`` and ``text`` with a unique ``id``: ``id_a``, ``id_b`` of each such pair, once.
 
     Only texts of the same block are paired. An edit inserts, deletes or replaces one code point.
     """
-    text, place = F.col("text"), F.col("place")
-    # Place 0 leaves nothing out.
-    without_place = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
-    variants = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64("block", without_place).alias("hash"), "id", "place"
-    )
-    replaced = (F.col("place_a") == F.col("place_b")) & (F.col("id_a") < F.col("id_b"))
-    inserted = (F.col("place_a") == 0) & (F.col("place_b") > 0)
+    # There are many more variants than Spark expects from the size of the texts, so they are never broadcast.
+    variants = _variants(texts).hint("merge")
+    place_a, place_b = F.col("place_a"), F.col("place_b")
+    replaced = (place_a == place_b) & (F.col("id_a") < F.col("id_b"))
+    inserted = (place_a == 0) & (place_b > 0)
     candidates = (
         variants.toDF("hash", "id_a", "place_a")
         .join(variants.toDF("hash", "id_b", "place_b"), "hash")
@@ -40,3 +41,23 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select("id_a", "id_b")
     )
+
+
+def _variants(texts: DataFrame) -> DataFrame:
+    """The ``hash`` of the text without each ``place`` of each piece.
+
+    Place 0 leaves nothing out. Its piece ends one character early instead, like a piece that lost one.
+    """
+    text, start, piece, place = F.col("text"), F.col("start"), F.col("piece"), F.col("place")
+    before = F.xxhash64("block", start, F.left(text, start))
+    pieces = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_PIECE)))).select(
+        "id",
+        F.substr(text, start + 1, F.lit(_PIECE)).alias("piece"),
+        F.xxhash64(before, F.substr(text, start + _PIECE + 1)).alias("around"),
+        F.xxhash64(before, F.substr(text, start + _PIECE)).alias("around_shorter"),
+    )
+    whole = F.xxhash64("around_shorter", F.left(piece, F.lit(_PIECE - 1)))
+    without_place = F.xxhash64("around", F.concat(F.left(piece, place - 1), F.substr(piece, place + 1)))
+    return pieces.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(piece)))).select(
+        F.when(place == 0, whole).otherwise(without_place).alias("hash"), "id", "place"
+    )

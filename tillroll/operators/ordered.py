@@ -8,6 +8,7 @@ per range joins the ranges up.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def with_running_totals(frame: DataFrame, order: Sequence[Column], totals: Mappi
         so_far = [before + value for before, value in zip(so_far, in_range, strict=True)]
     within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(small_frame(frame.sparkSession, offsets, sums.schema)), _RANGE)
+        _task_per_range(ranged, offsets)
+        .join(F.broadcast(small_frame(frame.sparkSession, offsets, sums.schema)), _RANGE)
         .withColumns({name: F.col(f"_before_{name}") + F.sum(name).over(within) for name in totals})
         .select(*frame.columns, *totals)
     )
@@ -45,20 +47,31 @@ def neighbours(frame: DataFrame, key: str, order: Sequence[str], value: str) ->
     Wholly equal rows count once. ``value`` is one of the ``order`` columns, none of which is null.
     """
     columns = [key, *order]
-    ranged = _in_ranges(frame.select(*columns).distinct(), [F.col(name) for name in columns])
-    previous = F.lag(value).over(Window.partitionBy(_RANGE, key).orderBy(*order))
-    inside = ranged.select(previous.alias("earlier"), F.col(value).alias("later")).dropna()
+    # The task that read a row breaks ties, so that even its many copies are cut into several ranges.
+    ranged = _in_ranges(frame.select(*columns, F.spark_partition_id().alias("_task")), [*columns, "_task"])
     row = F.struct(*columns)
     # One row per range, so no more than there are shuffle partitions.
     ends = sorted(ranged.groupBy(_RANGE).agg(F.min(row).alias("first"), F.max(row).alias("last")).collect())
     across = [
         (upper.last[value], lower.first[value])
-        for upper, lower in zip(ends, ends[1:], strict=False)
-        if upper.last[key] == lower.first[key]
+        for upper, lower in pairwise(ends)
+        if upper.last[key] == lower.first[key] and upper.last != lower.first
     ]
+    previous = F.lag(row).over(Window.partitionBy(_RANGE, key).orderBy(*order))
+    inside = (
+        _task_per_range(ranged, ends)
+        .withColumn("_previous", previous)
+        .where(F.col("_previous") != row)
+        .select(F.col("_previous")[value].alias("earlier"), F.col(value).alias("later"))
+    )
     return stack(inside, small_frame(frame.sparkSession, across, inside.schema))
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the ranges and store them: their bounds are sampled, and would move if computed again."""
     return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+
+
+def _task_per_range(ranged: DataFrame, summaries: Sequence[Sequence]) -> DataFrame:
+    """Place the ranges by number, the first field of their sorted summaries. By hash, some would share a task."""
+    return ranged.repartitionById(summaries[-1][0] + 1 if summaries else 1, _RANGE)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import cached, stack
-from tillroll.operators.skew import SALT, Salting, fits_broadcast, skew_join
+from tillroll.operators.sizes import fits_broadcast, shuffle_partitions
+from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.storage.scratch import materialize_with
 
 
@@ -27,7 +28,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         evenly = (1 - damping * passed_on) / count
         return received.select("node", (evenly + damping * F.col("received")).alias("score"))
 
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(nodes.sparkSession)
     shares = _link_shares(received, links)
     if fits_broadcast(received):
         salting, keys, placed = None, ["node"], shares.repartition(partitions, "target")

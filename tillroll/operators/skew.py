@@ -8,19 +8,23 @@ rows. No row is dropped, and the result does not depend on which keys were taken
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.heavy_keys import heavy_keys
+from tillroll.operators.sizes import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 # Bounds the hot keys to a thousand. Adaptive execution deals with the lesser ones, since salted sides
 # do come straight out of a shuffle.
 _LEAST_HOT_SHARE = 0.001
-_MOST_SALTS = 1024
+# Salts reach partitions by hash. Only with many for each partition do their collisions even out.
+_SALTS_PER_PARTITION = 32
+_MOST_SALTS = 2**15
 
 
 def skew_join(
@@ -34,48 +38,54 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join of ``facts`` with ``dimension`` on ``key`` and ``also_on``.
 
-    A dimension within the session's broadcast threshold is left to Spark, which then doesn't shuffle the
-    facts at all. Beyond it the hot keys are salted. ``keys_like`` is a frame whose ``key`` is distributed
-    like that of the facts but is cheaper to scan, such as the table they were derived from.
+    A dimension within the session's broadcast threshold is broadcast, and the facts are not shuffled at
+    all. Beyond it the hot keys are salted. ``keys_like`` is a frame whose ``key`` is distributed like that
+    of the facts but is cheaper to scan, such as the table they were derived from.
     """
     if fits_broadcast(dimension):
-        return facts.join(dimension, [key, *also_on], how)
+        return facts.join(F.broadcast(dimension), [key, *also_on], how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
     return salting.deal(facts).join(salting.copy(dimension), [key, *also_on, SALT], how).drop(SALT)
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Adds a ``SALT`` column to facts and dimension, such that each fact meets its rows exactly once."""
+    """Adds a ``SALT`` column to facts and dimension, such that each fact meets its rows exactly once.
+
+    Each of the ``hot_keys`` has a number of ``salts`` in proportion to its share of the facts.
+    """
 
     key: str
     hot_keys: list
-    salts: int
+    salts: list[int]
 
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> Salting:
         """Scan the key column once. A key is hot if it alone would half fill a shuffle partition."""
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(facts.sparkSession)
         share = max(0.5 / partitions, _LEAST_HOT_SHARE)
         found = heavy_keys(facts, [key], share, max_error=share / 2).collect()
-        return cls(key, [row.id_value for row in found], min(partitions, _MOST_SALTS))
+        all_salts = min(partitions * _SALTS_PER_PARTITION, _MOST_SALTS)
+        salts = [math.ceil(all_salts * row.estimated_rows / row.total_rows) for row in found]
+        return cls(key, [row.id_value for row in found], salts)
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Salt hot and null keys with the number of the task that holds the row.
+        """Salt hot and null keys by the row's values and by the task that holds it.
 
-        That also separates wholly equal rows, and a task that runs again after the loss of an executor
-        sends its rows to the same place.
+        The task's number also separates wholly equal rows. Nothing depends on the order of the rows, so a
+        task that runs again after the loss of an executor sends each to the same place.
         """
-        crowded = F.col(self.key).isin(self.hot_keys) | F.col(self.key).isNull()
-        return facts.withColumn(SALT, F.when(crowded, F.spark_partition_id() % self.salts).otherwise(0))
+        spread = F.hash(*facts.columns).cast("long") + F.spark_partition_id()
+        salts = F.when(F.col(self.key).isNull(), _MOST_SALTS).otherwise(self._salts_if_hot())
+        return facts.withColumn(SALT, F.coalesce(F.pmod(spread, salts).cast("int"), F.lit(0)))
 
     def copy(self, dimension: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys for every salt."""
-        last_salt = F.when(F.col(self.key).isin(self.hot_keys), self.salts - 1).otherwise(0)
+        """Repeat the rows of hot keys for each of their salts."""
+        last_salt = F.coalesce(self._salts_if_hot() - 1, F.lit(0))
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    def _salts_if_hot(self) -> Column:
+        if not self.hot_keys:
+            return F.lit(None).cast("int")
+        key = F.col(self.key)
+        return F.when(key.isin(self.hot_keys), F.map_from_arrays(F.lit(self.hot_keys), F.lit(self.salts))[key])

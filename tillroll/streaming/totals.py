@@ -12,9 +12,10 @@ from tillroll.functions.dates import load_date
 from tillroll.functions.money import as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, country_lines
+from tillroll.layers.gold import RawSource, count_country_ids, country_ids
 from tillroll.layers.silver import identified_sales, refresh_dimensions, visits
-from tillroll.operators.frames import join_null_safe, stack
+from tillroll.operators.frames import join_null_safe
+from tillroll.operators.id_sets import without
 from tillroll.quality.rules import Between, NotNull
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.storage.merge import add_up, merge_into
@@ -41,25 +42,20 @@ FILE_RULES = {
 
 
 def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
-    """Keep revenue and exact distinct counts per country. The ids counted so far are kept in a table."""
-    identity = ("country", "is_sale", "id")
+    """Keep revenue and exact distinct counts per country. Each batch appends the ids it is the first to count."""
+    word = ("country", "is_sale", "word")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        sale = F.struct(F.lit(True).alias("is_sale"), F.col("sale_id").alias("id"), F.lit(None).alias("amount"))
-        buyer = F.struct(F.lit(False).alias("is_sale"), F.col("customer_id").alias("id"), "amount")
-        lines = country_lines(RawSource(customers, products, batch))
-        mentions = lines.select("country", F.inline(F.array(sale, buyer)))
-        seen = materialize(mentions.groupBy(*identity).agg(F.sum("amount").alias("amount")), "ids")
-
-        ids = seen.select(*identity)
-        counted = join_null_safe(transaction.read_or_empty(COUNTED_IDS, ids), ids, identity, "left_semi")
-        new_ids = transaction.append(COUNTED_IDS, join_null_safe(ids, counted, identity, "left_anti"))
-        change = stack(seen.select("country", "amount"), new_ids).groupBy("country").agg(
-            F.sum("amount").alias("total_sales"),
-            F.count_if("is_sale").alias("number_of_sales"),
-            F.count_if(~F.col("is_sale")).alias("number_of_customers"),
+        ids = materialize(country_ids(RawSource(customers, products, batch)), "ids")
+        if transaction.has(COUNTED_IDS):
+            met_before = join_null_safe(transaction.read(COUNTED_IDS), ids, word, "left_semi")
+            counted = met_before.groupBy(*word).agg(F.bit_or("bits").alias("counted"))
+            new_ids = join_null_safe(ids, counted, word, "left").withColumn("bits", without("bits", "counted"))
+            ids = materialize(new_ids, "ids")
+        transaction.together(
+            lambda: transaction.append(COUNTED_IDS, ids.where(F.col("bits") != 0).select(*word, "bits")),
+            lambda: merge_into(transaction, COUNTRIES_LIVE, count_country_ids(ids), ["country"], add_up("country")),
         )
-        merge_into(transaction, COUNTRIES_LIVE, change, ["country"], add_up("country"))
 
     return StreamJob(warehouse, "count-countries", identified_sales(sales), apply)
 
