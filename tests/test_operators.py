@@ -66,6 +66,15 @@ def test_a_small_dimension_is_broadcast_and_not_salted(spark):
     assert SALT not in plan and "BroadcastHashJoin Inner BuildRight" in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_facts_pick_their_rows_out_of_a_large_dimension(spark, draw, how):
+    facts = frame(spark, zip(skewed_keys(draw, 100)), "key long")
+    dimension = spark.range(5, 3_000_000).toDF("key")
+    joined = skew_join(facts, dimension, "key", how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined) and SALT not in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(dimension.where("key < 40"), "key", how))
+
+
 def test_id_sets_count_any_64_bit_ids_exactly(spark, draw):
     ids = [None, -(2**63), 2**63 - 1, 2**63 - 64, *range(-130, 130), *(draw.randrange(10**4) for _ in range(900))]
     words = frame(spark, zip(ids), "id long").groupBy(word_of("id")).agg(bits_of("id").alias("bits"))

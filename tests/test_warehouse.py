@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillroll.storage.catalog import create_views
 from tillroll.storage.merge import add_up, merge_into
-from tillroll.storage.scratch import materialize, scratch_folder
+from tillroll.storage.scratch import materialize, scratch_folder, scratch_space
 from tillroll.storage.warehouse import ConcurrentChange, Warehouse
 
 
@@ -82,6 +82,19 @@ def test_merge_matches_null_keys(spark, warehouse):
     assert rows_of(merged) == [(None, 3), ("", 1), ("x", 7), ("y", 2)]
 
 
+def test_a_partitioned_merge_writes_only_the_partitions_that_change(spark, warehouse):
+    def merge(*rows):
+        incoming = frame(spark, rows, "key string, count long")
+        with warehouse.transaction() as transaction:
+            merge_into(transaction, "gold.a", incoming, ["key"], add_up("key"), F.floor(F.col("count") / 10))
+        return warehouse.snapshot()
+
+    before = merge(("moves", 9), ("stays", 1), ("adds nothing", 25), ("is not sent", 35))
+    after = merge(("moves", 2), ("adds nothing", 0))
+    assert rows_of(after.read("gold.a")) == [("adds nothing", 25), ("is not sent", 35), ("moves", 11), ("stays", 1)]
+    assert set(before.folders("gold.a")) & set(after.folders("gold.a")) == set(before.folders("gold.a", {2, 3}))
+
+
 def test_sql_sees_attached_appended_partitioned_and_empty_tables(spark, warehouse, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "elsewhere"))
     with warehouse.transaction() as transaction:
@@ -102,3 +115,13 @@ def test_scratch_results_lie_in_the_shared_folder_and_outlive_their_source(spark
     assert all(Path(urlparse(file).path).is_relative_to(shared) for file in stored.inputFiles())
     assert shared.is_relative_to(spark.conf.get("spark.checkpoint.dir", "/"))
     assert stored.count() == 3
+
+
+def test_a_scratch_space_removes_its_own_results_and_no_others(spark):
+    lasting = materialize(spark.range(3), "test")
+    with pytest.raises(OSError, match="stop"), scratch_space(spark) as store:
+        files = [Path(urlparse(file).path) for file in store(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise OSError("stop")
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3

@@ -12,11 +12,11 @@ from tillroll.functions.dates import instant
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import CLIENT_ACTIVITY, RawSource, sum_by_customer
-from tillroll.layers.silver import clean_customers, clean_products
+from tillroll.layers.silver import clean_customers, clean_products, identified_sales
 from tillroll.operators.frames import join_null_safe, stack
 from tillroll.operators.skew import skew_join
 from tillroll.storage.merge import merge_into
-from tillroll.storage.scratch import materialize, materialize_with
+from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
 
 _KEY = ("customer_id", "name", "country")
@@ -28,20 +28,20 @@ def merge_activity(transaction: Transaction, bronze: Bronze, since: datetime) ->
 
     A repeated merge finds no change, and leaves both the table and its published changes as they are.
     """
-    touched = materialize(_touched_customers(bronze, since), "customers")
-    source = RawSource(
-        clean_customers(skew_join(bronze.customers, touched, "customer_id", "left_semi")),
-        clean_products(bronze.products),
-        skew_join(bronze.sales, touched, "customer_id", "left_semi"),
-    )
-    found = _changes(as_doubles(sum_by_customer(source)), transaction.read(CLIENT_ACTIVITY))
-    changes, totals = materialize_with(found, "changes", rows=F.count("*"))
     published = f"changes.client_activity_{since:%Y%m%dT%H%M%S}"
-    if totals["rows"] or not transaction.has(published):
-        transaction.together(
-            lambda: merge_into(transaction, CLIENT_ACTIVITY, changes.select(*_KEY, *_FIGURES), _KEY),
-            lambda: transaction.replace(published, changes),
+    with scratch_space(transaction.spark) as store:
+        touched = store(_touched_customers(bronze, since))
+        source = RawSource(
+            clean_customers(skew_join(bronze.customers, touched, "customer_id", "left_semi")),
+            clean_products(bronze.products),
+            skew_join(identified_sales(bronze.sales), touched, "customer_id", "left_semi"),
         )
+        changes = store(_changes(as_doubles(sum_by_customer(source)), transaction.read(CLIENT_ACTIVITY)))
+        if not transaction.has(published) or not changes.isEmpty():
+            transaction.together(
+                lambda: merge_into(transaction, CLIENT_ACTIVITY, changes.select(*_KEY, *_FIGURES), _KEY),
+                lambda: transaction.replace(published, changes),
+            )
     return transaction.read(published)
 
 
@@ -50,7 +50,8 @@ def _touched_customers(bronze: Bronze, since: datetime) -> DataFrame:
     is_new = F.col("loaded_at") >= instant(since)
     new = bronze.where(is_new)
     relisted = clean_products(new.products).subtract(clean_products(bronze.products.where(~is_new)))
-    their_sales = skew_join(bronze.sales, relisted.select("product_id"), "product_id", "left_semi")
+    bought = bronze.sales.select("customer_id", "product_id")
+    their_sales = skew_join(bought, relisted.select("product_id").distinct(), "product_id", "left_semi")
     return stack(*(rows.select("customer_id") for rows in (new.customers, new.sales, their_sales))).dropna().distinct()
 
 

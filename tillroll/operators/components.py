@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import skew_join
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_space
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves have no row.
     """
     downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(downward.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "links")), "links")
-    return edges
+    with scratch_space(links.sparkSession) as store:
+        edges = store(downward.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(store(_large_star(edges))))
+        return materialize(edges, "components")
 
 
 def _least_below(edges: DataFrame) -> DataFrame:

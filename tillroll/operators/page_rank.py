@@ -1,14 +1,21 @@
-"""Weighted PageRank over a fixed number of iterations."""
+"""Weighted PageRank over a fixed number of iterations.
+
+An iteration passes the scores along the links, and gives every node an even share of the rest. So the final
+scores are a weighted sum of *walks*: what an even score becomes after following the links once, twice and so
+on. Each walk takes one join. The weights are worked out at the end, from one total per walk.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import cached, stack
 from tillroll.operators.sizes import fits_broadcast, shuffle_partitions
 from tillroll.operators.skew import SALT, Salting, skew_join
-from tillroll.storage.scratch import materialize_with
+from tillroll.storage.scratch import materialize, scratch_space
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -18,41 +25,46 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     nodes. The links are partitioned once and stay where they are. Only the scores move in an iteration,
     and they are stored after each, so losing an executor costs one iteration at most.
     """
-    received, totals = materialize_with(
-        nodes.select("node", F.lit(0.0).alias("received")), "scores", nodes=F.count("*")
-    )
-    count, passed_on = max(totals["nodes"], 1), 0.0
-
-    def scores() -> DataFrame:
-        # Whatever was not passed along a link is shared evenly.
-        evenly = (1 - damping * passed_on) / count
-        return received.select("node", (evenly + damping * F.col("received")).alias("score"))
-
-    partitions = shuffle_partitions(nodes.sparkSession)
-    shares = _link_shares(received, links)
-    if fits_broadcast(received):
-        salting, keys, placed = None, ["node"], shares.repartition(partitions, "target")
-    else:
-        salting, keys = Salting.measure(shares, "node"), ["node", SALT]
-        placed = salting.deal(shares).repartition(partitions, *keys).sortWithinPartitions(*keys)
-
-    with cached(placed):
-        for _ in range(iterations):
-            flows = placed.join(salting.copy(scores()) if salting else scores(), keys)
-            arriving = flows.groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            received, totals = materialize_with(
-                arriving.withColumnRenamed("target", "node"), "scores", passed_on=F.sum("received")
-            )
-            passed_on = totals["passed_on"] or 0.0
-    return scores()
-
-
-def _link_shares(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link's ``share`` of its source. An empty link to itself keeps every node in every iteration."""
+    with scratch_space(nodes.sparkSession) as store:
+        walks = [store(nodes.select("node", F.lit(1.0).alias("score"), F.lit(0).alias("steps")))]
+        placed, follow = _place_links(_link_shares(links), walks[0])
+        with cached(placed):
+            for steps in range(1, iterations + 1):
+                received = F.sum(F.col("score") * F.col("share")).alias("score")
+                arriving = follow(walks[-1]).groupBy(F.col("target").alias("node"))
+                walks.append(store(arriving.agg(received, F.lit(steps).alias("steps"))))
+
+        all_walks = stack(*walks)
+        totals = dict(all_walks.groupBy("steps").sum("score").collect())
+        weights = _walk_weights([totals.get(steps, 0.0) for steps in range(len(walks))], damping)
+        score = F.sum(F.col("score") * F.get(F.lit(weights), "steps"))
+        return materialize(all_walks.groupBy("node").agg(score.alias("score")), "scores")
+
+
+def _link_shares(links: DataFrame) -> DataFrame:
+    """Each link's ``share`` of the score of its source, called ``node``."""
     weight_out = links.groupBy("source").agg(F.sum("weight").alias("weight_out"))
-    return stack(
-        skew_join(links, weight_out, "source").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("weight_out")).alias("share")
-        ),
-        nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")),
-    )
+    share = F.col("weight") / F.col("weight_out")
+    return skew_join(links, weight_out, "source").select(F.col("source").alias("node"), "target", share.alias("share"))
+
+
+def _place_links(shares: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The links in their partitions, and a function that joins them with a score per node."""
+    partitions = shuffle_partitions(shares.sparkSession)
+    if fits_broadcast(nodes):
+        by_target = shares.repartition(partitions, "target")
+        return by_target, lambda scores: by_target.join(F.broadcast(scores), "node")
+    salting, keys = Salting.measure(shares, "node"), ["node", SALT]
+    by_source = salting.deal(shares).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return by_source, lambda scores: by_source.join(salting.copy(scores), keys)
+
+
+def _walk_weights(totals: Sequence[float], damping: float) -> list[float]:
+    """An iteration makes every walk a step longer, and adds an even share that tops the scores up to 1."""
+    nodes = totals[0] or 1.0
+    weights: list[float] = []
+    for _ in totals:
+        longer = [damping * weight for weight in weights]
+        passed_on = sum(weight * total for weight, total in zip(longer, totals[1:], strict=False))
+        weights = [(1 - passed_on) / nodes, *longer]
+    return weights

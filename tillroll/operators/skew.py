@@ -39,13 +39,17 @@ def skew_join(
     """An inner, left, semi or anti equi-join of ``facts`` with ``dimension`` on ``key`` and ``also_on``.
 
     A dimension within the session's broadcast threshold is broadcast, and the facts are not shuffled at
-    all. Beyond it the hot keys are salted. ``keys_like`` is a frame whose ``key`` is distributed like that
-    of the facts but is cheaper to scan, such as the table they were derived from.
+    all. Facts within it, such as a micro-batch, first pick their own rows out of the dimension. If both are
+    large, the hot keys are salted. ``keys_like`` is a frame whose ``key`` is distributed like that of the
+    facts but is cheaper to scan, such as the table they were derived from.
     """
+    keys = [key, *also_on]
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), [key, *also_on], how)
+        return facts.join(F.broadcast(dimension), keys, how)
+    if fits_broadcast(facts):
+        return facts.join(dimension.join(facts.select(*keys).distinct(), keys, "left_semi"), keys, how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
-    return salting.deal(facts).join(salting.copy(dimension), [key, *also_on, SALT], how).drop(SALT)
+    return salting.deal(facts).join(salting.copy(dimension), [*keys, SALT], how).drop(SALT)
 
 
 @dataclass(frozen=True)

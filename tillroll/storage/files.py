@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A write option for folders that nobody reads before the write has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Files:
     """The file system that holds ``root``."""
@@ -25,6 +30,20 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder with a random name inside ``parent``. It alone is removed when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in and below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def folder_names(self, path: str) -> list[str]:
         """The names of the folders directly inside ``path``."""
         entries = self._system.listStatus(self._path(path))

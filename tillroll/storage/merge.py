@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import join_null_safe, stack
-from tillroll.storage.scratch import materialize
-from tillroll.storage.warehouse import Transaction
+from tillroll.storage.scratch import scratch_space
+from tillroll.storage.warehouse import Transaction, partitions_of
 
 
 def merge_into(
@@ -18,21 +18,50 @@ def merge_into(
     incoming: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame] | None = None,
+    partition: Column | None = None,
 ) -> DataFrame:
     """Insert new keys and update known ones, null matching null. Returns the table.
 
     The incoming rows of a key replace its stored rows. With ``combine``, both go through that function
     instead, and its result replaces them. Other keys are copied over as they are: while the incoming keys
-    are few enough to broadcast, the stored table is not shuffled.
+    are few enough to broadcast, the stored table is not shuffled. With a ``partition``, only the partitions
+    that gain or lose a row are written again.
     """
     if not transaction.has(table):
-        return transaction.replace(table, incoming)
-    stored = transaction.read(table)
-    incoming = materialize(incoming, "merge")
-    touched = incoming.select(*keys)
-    if combine:
-        incoming = combine(stack(join_null_safe(stored, touched, keys, "left_semi"), incoming))
-    return transaction.replace(table, stack(join_null_safe(stored, touched, keys, "left_anti"), incoming))
+        return transaction.replace(table, incoming, partition)
+    with scratch_space(transaction.spark) as store:
+        incoming = store(incoming)
+        held = join_null_safe(transaction.read(table), incoming.select(*keys), keys, "left_semi")
+        if partition is not None:
+            held = store(held)
+        merged = combine(stack(held, incoming)) if combine else incoming
+
+        def other_keys(partitions: set[int] | None = None) -> DataFrame:
+            return join_null_safe(transaction.read(table, partitions), incoming.select(*keys), keys, "left_anti")
+
+        if partition is None:
+            return transaction.replace(table, stack(other_keys(), merged))
+        merged = store(merged.select(*held.columns))
+        changed = partitions_of(stack(held.exceptAll(merged), merged.exceptAll(held)), partition)
+        rows = stack(other_keys(changed), merged.where(partition.isin(changed)))
+        transaction.replace_partitions(table, rows, partition, changed)
+        return transaction.read(table)
+
+
+def append_new_rows(
+    transaction: Transaction, table: str, rows: DataFrame, partition: Column | None = None
+) -> DataFrame:
+    """Append those of the distinct ``rows`` that the table lacks, and return them.
+
+    Only their own partitions are searched, and only the stored rows that equal one of them are shuffled.
+    """
+    if not transaction.has(table):
+        return transaction.append(table, rows, partition)
+    with scratch_space(transaction.spark) as store:
+        rows = store(rows)
+        stored = transaction.read(table, None if partition is None else partitions_of(rows, partition))
+        known = join_null_safe(stored, rows, rows.columns, "left_semi")
+        return transaction.append(table, join_null_safe(rows, known, rows.columns, "left_anti"), partition)
 
 
 def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,29 +1,30 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 They are written as Parquet, so they outlive any executor, cut the lineage of iterative jobs and give
-Spark a true size to plan the next join with. Results are lazy and may still read them, so nothing here
-removes them: give the folder an expiry policy.
+Spark a true size to plan the next join with. What a job's lazy result still reads has to stay, so give the
+folder an expiry policy. What is needed only for a while goes through ``scratch_space``, which removes it.
 """
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillroll.storage.files import NO_SUCCESS_FILE, Files
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path, not yet in use, that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/tillroll/{label}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now, and return the same rows read back from the shared folder."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
 def materialize_with(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -33,12 +34,25 @@ def materialize_with(frame: DataFrame, label: str, **aggregates: Column) -> tupl
     return stored, totals.asDict()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize`` whose results can be read only until the block ends."""
+    root = _scratch_root(spark)
+    with Files(spark, root).temporary_folder(root) as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid4().hex}")
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.options(**NO_SUCCESS_FILE).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tillroll"

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import empty_frame
-from tillroll.storage.files import Files
+from tillroll.storage.files import NO_SUCCESS_FILE, Files
 from tillroll.storage.scratch import scratch_folder
 
 _PARTITION = "part"
@@ -124,11 +124,11 @@ class Transaction(Snapshot):
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> list[list]:
         folder = self._new_folder(table)
         if partition is None:
-            rows.write.parquet(folder)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
             return [[folder, None]]
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
         labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(folder)
+        labelled.write.options(**NO_SUCCESS_FILE).partitionBy(_PARTITION).parquet(folder)
         names = self._warehouse.files.folder_names(folder)
         return [[f"{folder}/{name}", int(name.partition("=")[2])] for name in names]
 

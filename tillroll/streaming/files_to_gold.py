@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.layers.bronze import Bronze, adopt_bronze
-from tillroll.layers.gold import TOP_PRODUCTS, by_revenue, customer_versions, price_demand, product_demand, sum_by_product
+from tillroll.layers.gold import (
+    TOP_PRODUCTS,
+    by_revenue,
+    customer_versions,
+    price_demand,
+    product_demand,
+    sum_by_product,
+)
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, clean_customers, clean_products, write_dimensions
-from tillroll.operators.frames import join_null_safe, stack
-from tillroll.storage.merge import add_up, merge_into
+from tillroll.operators.frames import stack
+from tillroll.storage.merge import add_up, append_new_rows, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.loader import landing_stream, load_deliveries
 from tillroll.streaming.runner import StreamJob
@@ -46,21 +53,17 @@ def _start_from(transaction: Transaction, bronze: Bronze) -> DataFrame:
 
 def _follow_load(transaction: Transaction, added: Bronze, earlier_sales: DataFrame) -> DataFrame:
     new_versions, _ = transaction.together(
-        lambda: _append_new_versions(transaction, CUSTOMERS_CLEAN, clean_customers(added.customers)),
-        lambda: _append_new_versions(transaction, PRODUCTS_CLEAN, clean_products(added.products)),
+        lambda: append_new_rows(transaction, CUSTOMERS_CLEAN, clean_customers(added.customers)),
+        lambda: append_new_rows(transaction, PRODUCTS_CLEAN, clean_products(added.products)),
     )
-    buyers = transaction.read(CUSTOMERS_CLEAN).join(added.sales.select("customer_id").distinct(), "customer_id", "left_semi")
+    buyer_ids = added.sales.select("customer_id").distinct()
+    buyers = transaction.read(CUSTOMERS_CLEAN).join(buyer_ids, "customer_id", "left_semi")
     change = product_demand(added.sales, customer_versions(buyers))
     if not new_versions.isEmpty():
         change = add_up("product_id")(stack(change, product_demand(earlier_sales, customer_versions(new_versions))))
     return merge_into(transaction, DEMAND, change, ["product_id"], add_up("product_id"))
 
 
-def _append_new_versions(transaction: Transaction, table: str, versions: DataFrame) -> DataFrame:
-    known = join_null_safe(transaction.read(table), versions, versions.columns, "left_semi")
-    return transaction.append(table, join_null_safe(versions, known, versions.columns, "left_anti"))
-
-
 def stream_files_to_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load arriving files and keep the gold product table current, while customers and products change too."""
     warehouse = Warehouse.at(spark, warehouse_dir)

@@ -15,13 +15,12 @@ from tillroll.functions.dates import load_date, month_number, month_partition
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import enrich_sales, identified_sales, refresh_dimensions
-from tillroll.operators.frames import join_null_safe, stack
+from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
 from tillroll.sources.tables import stream_table
-from tillroll.storage.merge import merge_into
-from tillroll.storage.scratch import materialize
-from tillroll.storage.warehouse import Transaction, Warehouse, partitions_of
+from tillroll.storage.merge import append_new_rows, merge_into
+from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
 ENRICHED_LIVE = "silver.sales_enriched_live"
@@ -40,7 +39,8 @@ def enricher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, produ
     goods = products.select("product_id", F.lit(True).alias("has_product")).distinct()
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        looked_up = skew_join(skew_join(batch, buyers, "customer_id", "left"), goods, "product_id", "left", keys_like=batch)
+        with_buyer = skew_join(batch, buyers, "customer_id", "left")
+        looked_up = skew_join(with_buyer, goods, "product_id", "left", keys_like=batch)
         unmatched = looked_up.where("sale_id IS NULL OR has_customer IS NULL OR has_product IS NULL")
         transaction.together(
             lambda: transaction.append(ENRICHED_LIVE, as_doubles(enrich_sales(batch, customers, products))),
@@ -56,15 +56,9 @@ def deduplicator(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
     Unlike a stateful ``dropDuplicates``, this merges copies within each task before the shuffle, and keeps
     no second copy of all sales as state.
     """
-    month = month_partition("sale_date")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        fresh = batch.distinct()
-        if transaction.has(DISTINCT_SALES):
-            fresh = materialize(fresh, "sales")
-            stored = transaction.read(DISTINCT_SALES, partitions_of(fresh, month))
-            fresh = join_null_safe(fresh, join_null_safe(stored, fresh, SALE_COLUMNS, "left_semi"), SALE_COLUMNS, "left_anti")
-        transaction.append(DISTINCT_SALES, fresh, month)
+        append_new_rows(transaction, DISTINCT_SALES, batch.distinct(), month_partition("sale_date"))
 
     return StreamJob(warehouse, "deduplicate-sales", identified_sales(sales), apply)
 
@@ -79,6 +73,7 @@ def orphan_watcher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame)
         sales.select("sale_id", "customer_id", "source_file", "loaded_at", F.lit(True).alias("is_sale")),
         customers.select("customer_id", "loaded_at", F.lit(False).alias("is_sale")),
     ).where(F.col("customer_id").isNotNull())
+    known_month = month_number("known_at")
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
@@ -86,7 +81,7 @@ def orphan_watcher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame)
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         arrivals = earliest(batch.where("NOT is_sale").withColumnRenamed("loaded_at", "known_at"))
         known, first_month = transaction.together(
-            lambda: merge_into(transaction, KNOWN_CUSTOMERS, arrivals, ["customer_id"], earliest),
+            lambda: merge_into(transaction, KNOWN_CUSTOMERS, arrivals, ["customer_id"], earliest, known_month),
             lambda: batch.agg(month_number(F.min("loaded_at") - GRACE)).first()[0],
         )
         months = range(0) if first_month is None else range(first_month, 12 * (date.max.year + 1))

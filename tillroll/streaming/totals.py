@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import load_date
+from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze
@@ -19,7 +19,7 @@ from tillroll.operators.id_sets import without
 from tillroll.quality.rules import Between, NotNull
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.storage.merge import add_up, merge_into
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
@@ -43,23 +43,27 @@ FILE_RULES = {
 
 def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Keep revenue and exact distinct counts per country. Each batch appends the ids it is the first to count."""
-    word = ("country", "is_sale", "word")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        ids = materialize(country_ids(RawSource(customers, products, batch)), "ids")
-        if transaction.has(COUNTED_IDS):
-            met_before = join_null_safe(transaction.read(COUNTED_IDS), ids, word, "left_semi")
-            counted = met_before.groupBy(*word).agg(F.bit_or("bits").alias("counted"))
-            new_ids = join_null_safe(ids, counted, word, "left").withColumn("bits", without("bits", "counted"))
-            ids = materialize(new_ids, "ids")
-        transaction.together(
-            lambda: transaction.append(COUNTED_IDS, ids.where(F.col("bits") != 0).select(*word, "bits")),
-            lambda: merge_into(transaction, COUNTRIES_LIVE, count_country_ids(ids), ["country"], add_up("country")),
-        )
+        with scratch_space(transaction.spark) as store:
+            ids = store(country_ids(RawSource(customers, products, batch)))
+            if transaction.has(COUNTED_IDS):
+                ids = store(_uncounted(ids, transaction.read(COUNTED_IDS)))
+            transaction.together(
+                lambda: transaction.append(COUNTED_IDS, ids.where(F.col("bits") != 0).drop("amount")),
+                lambda: merge_into(transaction, COUNTRIES_LIVE, count_country_ids(ids), ["country"], add_up("country")),
+            )
 
     return StreamJob(warehouse, "count-countries", identified_sales(sales), apply)
 
 
+def _uncounted(ids: DataFrame, counted: DataFrame) -> DataFrame:
+    """The rows of ``country_ids`` with their amounts, but without the ids that are counted already."""
+    word = ("country", "is_sale", "word")
+    known = join_null_safe(counted, ids, word, "left_semi").groupBy(*word).agg(F.bit_or("bits").alias("known"))
+    return join_null_safe(ids, known, word, "left").withColumn("bits", without("bits", "known")).drop("known")
+
+
 def week_closer(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> StreamJob:
     """Keep each week's revenue per category, with sales loaded after its close accounted for apart.
 
@@ -112,14 +116,17 @@ def join_spells(spells: DataFrame) -> DataFrame:
 
 
 def spell_tracker(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
-    """Keep each customer's spells of buying. A late sale may extend a spell or join two into one."""
+    """Keep each customer's spells of buying. A late sale may extend a spell or join two into one.
+
+    Spells are stored by the month in which they end, so those that are over are not written again.
+    """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         days = batch.groupBy("customer_id", F.col("sale_date").alias("first_date")).agg(
             F.count("*").alias("sale_rows"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
         )
         spells = join_spells(days.withColumn("last_date", F.col("first_date")))
-        merge_into(transaction, SPELLS, spells, ["customer_id"], join_spells)
+        merge_into(transaction, SPELLS, spells, ["customer_id"], join_spells, month_number("last_date"))
 
     return StreamJob(warehouse, "track-spells", visits(sales).select("customer_id", "sale_date", "quantity"), apply)
 
