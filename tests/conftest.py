@@ -39,6 +39,12 @@ def as_if_large(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["spark", "as_if_large"])
+def session(request) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_shop.tables())

@@ -9,10 +9,11 @@ from datetime import date
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of
 from tillroll.schemas import RECORDS
-from tillroll.sources.formats import read_csv, read_json_columns, read_json_lines
+from tillroll.sources.formats import LONG_FILE_BYTES, read_csv, read_json_columns, read_json_lines
 
 REJECTED = object()
 
@@ -90,6 +91,16 @@ def test_only_the_very_first_line_of_a_csv_file_is_skipped(spark):
     assert rows_of(records) == [(None, "email", "customer_id,name,country,email"), (1, "c", None), (1, "c", None)]
 
 
+def test_the_lines_of_a_very_long_file_are_shared_by_all_tasks(as_if_large):
+    line = f"1,{'long ' * 200},Peru,a@shop.example\n"
+    count = LONG_FILE_BYTES // len(line) + 1
+    files = frame(as_if_large, [("header\n" + line * count + "bad",), ("header\n" + line,)], "body string")
+    records = read_csv(files, RECORDS["customers"])
+    tasks = records.groupBy(F.spark_partition_id()).agg(F.count("name"), F.count("raw_line")).collect()
+    _, accepted, rejected = zip(*tasks, strict=True)
+    assert (sum(accepted), sum(rejected)) == (count + 1, 1) and max(accepted) < count / 3
+
+
 def test_cells_belong_together_by_label_and_a_bad_document_gives_no_rows(spark):
     good = {"sale_id": {"0": 7, "b": 8}, "quantity": {"b": 2, "0": None, "c": 3}, "sale_date": {"c": 0}, "other": "x"}
     bad = json.dumps(good | {"product_id": {"0": "text"}})

@@ -11,7 +11,9 @@ from tests.support import frame, plan_of, rows_of, shop_data
 from tillroll.functions.money import MONEY, as_doubles, dollars
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.silver import clean_customers, clean_products, enrich_bronze
+from tillroll.layers.silver import clean_customers, clean_products, enrich_sales, tally_enriched
+from tillroll.quality.suites import SALES_SILVER
+from tillroll.quality.validation import validate
 from tillroll.schemas import BRONZE, ENTITIES
 
 LINEAGE = ("file", datetime(2025, 1, 1))
@@ -60,7 +62,8 @@ def test_gold_counts_a_sale_once_per_pair_of_versions(spark, stored):
     )
     source = gold.RawSource.of(bronze)
     if stored:
-        source = gold.EnrichedSource(source.customers, source.products, as_doubles(enrich_bronze(bronze)))
+        enriched = enrich_sales(bronze.sales, source.customers, source.products)
+        source = gold.EnrichedSource(source.customers, source.products, as_doubles(enriched))
     # Sale 10 is worth 3 * (0.1 + 0.2) for each of three customer versions: 2.70 in silver.
     assert rows_of(as_doubles(gold.sum_by_country(source))) == [(None, 2.7, 2, 1), ("X", 5.4, 2, 1)]
     assert rows_of(as_doubles(gold.sum_by_customer(source))) == [(1, "A", None, 12, 2.7, DAY), (1, "A", "X", 24, 5.4, DAY)]
@@ -68,7 +71,7 @@ def test_gold_counts_a_sale_once_per_pair_of_versions(spark, stored):
     assert rows_of(as_doubles(products)) == [("P", "C", 18, 2.7), ("Q", "C", 18, 2.7)]
 
 
-def test_gold_never_builds_the_pairs_of_a_much_changed_customer(spark):
+def test_gold_and_validation_never_build_the_pairs_of_a_much_changed_customer(spark):
     """Paired up, these would be 2,000 ** 4 rows."""
     many = range(2000)
     bronze = bronze_of(
@@ -79,6 +82,20 @@ def test_gold_never_builds_the_pairs_of_a_much_changed_customer(spark):
     )
     (row,) = gold.sum_by_customer(gold.RawSource.of(bronze)).collect()
     assert (row.number_of_purchases, row.total_spent) == (2000**4, 2000**3 * sum(n + 1 for n in many))
+    checked = validate(tally_enriched(bronze), SALES_SILVER).select("element_count", "unexpected_count")
+    assert set(rows_of(checked)) == {(2000**3, 0)}
+
+
+def test_the_many_names_of_one_customer_are_spread_over_tasks(as_if_large):
+    bronze = bronze_of(
+        as_if_large,
+        customers=[(1, f"guest {n}", "x", "mail") for n in range(2000)],
+        products=[(1, "p", "c", 1.0)],
+        sales=[(1, 1, 1, 1, DAY)],
+    )
+    activity = gold.sum_by_customer(gold.RawSource.of(bronze))
+    rows_per_task = [rows for _, rows in activity.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 2000 and max(rows_per_task) < 1000
 
 
 def test_products_are_stored_and_returned_by_descending_revenue(spark, warehouse):
@@ -89,8 +106,8 @@ def test_products_are_stored_and_returned_by_descending_revenue(spark, warehouse
         assert revenues == sorted(revenues, reverse=True)
 
 
-def test_gold_reads_only_the_sale_columns_and_rows_that_it_needs(spark):
-    source = gold.RawSource.of(Bronze.from_folder(spark, shop_data("sf0.001")))
+def test_gold_reads_only_the_sale_columns_and_rows_that_it_needs(session):
+    source = gold.RawSource.of(Bronze.from_folder(session, shop_data("sf0.001")))
     plan = plan_of(source.product_totals())
     assert "ReadSchema: struct<sale_id:bigint,customer_id:bigint,product_id:bigint,quantity:bigint>" in plan
     assert "IsNotNull(sale_id)" in plan and "GreaterThan(price,0.0)" in plan

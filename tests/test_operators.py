@@ -21,6 +21,7 @@ from tillroll.operators.ordered import neighbours, with_running_totals
 from tillroll.operators.page_rank import page_rank
 from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.operators.top import greatest_per_key, top_per_key
+from tillroll.operators.weighted import WEIGHT, weighted_percentiles
 
 
 @pytest.fixture
@@ -28,11 +29,6 @@ def draw() -> random.Random:
     return random.Random(3)
 
 
-@pytest.fixture(params=["spark", "as_if_large"])
-def session(request):
-    return request.getfixturevalue(request.param)
-
-
 def skewed_keys(draw: random.Random, count: int) -> list[int | None]:
     return [draw.choice([1, None, draw.randrange(40)]) for _ in range(count)]
 
@@ -61,6 +57,11 @@ def test_a_hot_key_that_one_task_reads_is_joined_evenly_by_all(as_if_large):
     assert sum(rows_per_task) == 9000 and max(rows_per_task) < 3000
 
 
+def test_hot_keys_are_found_in_a_long_column(as_if_large):
+    facts = as_if_large.range(1_000_000).select(F.expr("if(id % 3 = 0, id, -(id % 3)) AS key"))
+    assert sorted(Salting.measure(facts, "key").hot_keys) == [-2, -1]
+
+
 def test_a_small_dimension_is_broadcast_and_not_salted(spark):
     plan = plan_of(skew_join(spark.range(100), spark.range(5), "id"))
     assert SALT not in plan and "BroadcastHashJoin Inner BuildRight" in plan
@@ -92,6 +93,26 @@ def test_heavy_keys_stay_within_their_error(spark):
         assert abs(row.estimated_rows - exact[row.id_value]) <= 0.001 * row.total_rows
 
 
+@pytest.mark.parametrize("lanes", [4, 600])
+def test_weighted_percentiles_stay_within_their_error(spark, draw, lanes):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", lanes)
+    rows = [
+        (draw.choice(["a", None]), draw.choice([None, 7, *draw.sample(range(-9999, 9999), 20)]), draw.randint(1, 90))
+        for _ in range(8000)
+    ]
+    rows += [("heavy", 1, 1), ("heavy", 2, 10**5), ("heavy", 3, 1), ("no values", None, 5)]
+    points = frame(wide, rows, f"key string, value long, {WEIGHT} long")
+    found = weighted_percentiles(points, "key", "value", (1, 50, 99), error=0.01).collect()
+    assert {row.key for row in found} == {"a", None, "heavy"}
+    for row in found:
+        own = [(value, weight) for key, value, weight in rows if key == row.key and value is not None]
+        values = np.repeat(*zip(*own, strict=True))
+        assert (row["count"], row.least, row.greatest) == (len(values), values.min(), values.max())
+        for share, value in ((0.01, row.p1), (0.5, row.p50), (0.99, row.p99)):
+            assert value in values and (values < value).mean() < share + 0.01 and (values <= value).mean() >= share
+
+
 def test_greatest_per_key_takes_null_as_least_and_compares_code_points(spark):
     rows = [(1, 5, None), (1, 5, "Z"), (1, 4, "z"), (2, None, "�"), (2, None, "\U0001d4b3"), (None, 1, "a")]
     winners = greatest_per_key(frame(spark, rows, "key long, at long, text string"), ["key"], ["at", "text"])

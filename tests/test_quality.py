@@ -9,11 +9,12 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from tests.support import frame, rows_of
+from tillroll.operators.weighted import WEIGHT
 from tillroll.quality.report import publish_report, validation_report_pages
 from tillroll.quality.rules import Between, InSet, NotNull, Suite, Unique
 from tillroll.quality.session import RULE_RESULTS, VALIDATIONS, ValidationSession, validation_summary
 from tillroll.quality.suites import SALES_SILVER
-from tillroll.quality.validation import validate
+from tillroll.quality.validation import commonest_unexpected, validate
 
 
 def test_bounds_pass_and_nulls_break_only_not_null(spark):
@@ -23,6 +24,16 @@ def test_bounds_pass_and_nulls_break_only_not_null(spark):
     assert rows_of(counts) == [("between", 6, 1), ("between", 6, 2), ("in_set", 6, 1), ("not_null", 6, 2), ("unique", 6, 2)]
 
 
+def test_a_weighted_row_counts_like_its_copies(spark):
+    rows = [(1, 1), (2, 3), (None, 2), (200, 4), (200, 1)]
+    weighted = frame(spark, rows, f"n long, {WEIGHT} long")
+    copies = frame(spark, [(value,) for value, weight in rows for _ in range(weight)], "n long")
+    suite = Suite("s", (Between("n", 1, 100), Unique("n"), NotNull("n")))
+    assert rows_of(validate(weighted, suite)) == rows_of(validate(copies, suite))
+    found, expected = (commonest_unexpected(table, suite.rules, top=2) for table in (weighted, copies))
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_large_ids_are_not_compared_as_doubles(spark):
     ids = frame(spark, [(2**60,), (2**60 + 1,)], "id long")
     assert validate(ids, Suite("s", (Between("id", max_value=float(2**60)),))).first().unexpected_count == 1

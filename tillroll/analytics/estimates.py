@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import RawSource, country_lines
-from tillroll.layers.silver import enrich_bronze, visits
+from tillroll.layers.silver import tally_enriched, visits
 from tillroll.operators.heavy_keys import heavy_keys
+from tillroll.operators.weighted import weighted_percentiles
 from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Warehouse
 
@@ -20,8 +22,8 @@ DAILY_BUYERS = "gold.daily_buyers"
 SKETCH_BITS = 14
 ACTIVE_PERIODS = (1, 7, 30)
 PERCENTILES = (50, 90, 99)
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5_000
+# A percentile's rank is off by less than this share of the amounts.
+PERCENTILE_ERROR = 0.0002
 # With this error, every key above 0.5% of the rows is reported, and none below 0.25%.
 HEAVY_SHARE, HEAVY_ERROR = 0.00375, 0.0005
 
@@ -48,30 +50,25 @@ def summarize_days(raw_sales: DataFrame) -> DataFrame:
 def active_buyers(days: DataFrame, periods: Sequence[int] = ACTIVE_PERIODS) -> DataFrame:
     """The distinct buyers of the periods that end on each day, from the daily sketches alone."""
     age = F.col("age")
+
+    def buyers_within(period: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(age < period, F.col("buyers"))))
+
     reaching = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
     return (
         reaching.groupBy(F.date_add("sale_date", age).alias("sale_date"))
         .agg(
             F.max(F.when(age == 0, F.col("sale_rows"))).alias("sale_rows"),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(age < period, F.col("buyers")))).alias(f"customers_{period}d")
-                for period in periods
-            ),
+            *(buyers_within(period).alias(f"customers_{period}d") for period in periods),
         )
         .where(F.col("sale_rows").isNotNull())
     )
 
 
 def amount_percentiles(enriched: DataFrame) -> DataFrame:
-    amounts = enriched.select("category", F.col("total_amount").cast("double").alias("amount")).dropna(subset="amount")
-    summary = amounts.groupBy("category").agg(
-        F.count("*").alias("amounts"),
-        F.min("amount").alias("min_amount"),
-        F.percentile_approx("amount", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY).alias("found"),
-        F.max("amount").alias("max_amount"),
-    )
-    found = [F.col("found")[place].alias(f"p{percent}") for place, percent in enumerate(PERCENTILES)]
-    return summary.select("category", "amounts", "min_amount", *found, "max_amount")
+    """Takes the enriched sales or their tally."""
+    summary = weighted_percentiles(as_doubles(enriched), "category", "total_amount", PERCENTILES, PERCENTILE_ERROR)
+    return summary.withColumnsRenamed({"count": "amounts", "least": "min_amount", "greatest": "max_amount"})
 
 
 def approx_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +84,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme sale amounts per category, as a basis for range rules."""
-    return amount_percentiles(enrich_bronze(Bronze.from_folder(spark, data_dir)))
+    return amount_percentiles(tally_enriched(Bronze.from_folder(spark, data_dir)))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.defaults import RUN_DATE
 from tillroll.functions.money import as_doubles, dollars, exact, total
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.silver import clean_customers, clean_products, identified_sales, write_dimensions
+from tillroll.layers.silver import clean_customers, clean_products, customer_versions, identified_sales, write_dimensions
 from tillroll.operators.frames import stack
 from tillroll.operators.id_sets import bits_of, count_ids, word_of
 from tillroll.operators.skew import skew_join
@@ -75,8 +75,8 @@ class RawSource(GoldSource):
 
     def lines(self) -> DataFrame:
         priced = skew_join(identified_sales(self.sales), listed_prices(self.products), "product_id")
-        amount = F.col("quantity") * F.col("price_sum")
-        return priced.select("sale_id", "sale_date", "customer_id", F.col("listings").alias("rows"), amount.alias("amount"))
+        rows, amount = F.col("listings"), F.col("quantity") * F.col("price_sum")
+        return priced.select("sale_id", "sale_date", "customer_id", rows.alias("rows"), amount.alias("amount"))
 
     def accounts(self, *attributes: str) -> DataFrame:
         alike = self.customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("alike"))
@@ -87,11 +87,6 @@ class RawSource(GoldSource):
         return price_demand(product_demand(self.sales, customer_versions(self.customers)), self.products)
 
 
-def customer_versions(customers: DataFrame) -> DataFrame:
-    """Per customer, its number of clean ``versions``."""
-    return customers.groupBy("customer_id").agg(F.count("*").alias("versions"))
-
-
 def listed_prices(products: DataFrame) -> DataFrame:
     """Per product, its number of clean ``listings`` and the ``price_sum`` over them."""
     return products.groupBy("product_id").agg(F.count("*").alias("listings"), F.sum(exact("price")).alias("price_sum"))
@@ -152,11 +147,11 @@ def sum_by_product(product_totals: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sum_by_customer(source: GoldSource) -> DataFrame:
-    """Lines are summed per customer before the join, which leaves the guest checkout one row."""
+    """Lines are summed per customer before the join. Only the guest checkout's many names then need salting."""
     spent = source.lines().groupBy("customer_id").agg(
         F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.max("sale_date").alias("last_purchase_date")
     )
-    return source.accounts("name", "country").join(spent, "customer_id").select(
+    return skew_join(source.accounts("name", "country"), spent, "customer_id", keys_like=source.customers).select(
         "customer_id",
         "name",
         "country",

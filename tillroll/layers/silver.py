@@ -16,6 +16,7 @@ from tillroll.functions.money import as_doubles, exact, round_price
 from tillroll.functions.text import lower_case, title_case, upper_case
 from tillroll.layers.bronze import Bronze
 from tillroll.operators.skew import skew_join
+from tillroll.operators.weighted import WEIGHT
 from tillroll.schemas import RECORDS, SALE_COLUMNS
 from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -62,6 +63,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return tidy_products(raw).select(*RECORDS["products"].names).distinct()
 
 
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """Per customer, its number of clean ``versions``."""
+    return customers.groupBy("customer_id").agg(F.count("*").alias("versions"))
+
+
 def identified_sales(raw: DataFrame) -> DataFrame:
     """The business columns of the sales that have an id. Only these reach silver."""
     return raw.where(F.col("sale_id").isNotNull()).select(*SALE_COLUMNS)
@@ -102,9 +108,20 @@ def enrich_sales(
     )
 
 
-def enrich_bronze(bronze: Bronze) -> DataFrame:
-    """The enriched sales straight from bronze, for reports that store nothing."""
-    return enrich_sales(bronze.sales, clean_customers(bronze.customers), clean_products(bronze.products))
+def tally_enriched(bronze: Bronze) -> DataFrame:
+    """The enriched sales counted instead of built, for checks and reports on their quantities and amounts.
+
+    There is one row per product version and quantity. Its ``WEIGHT`` is the number of enriched rows that it
+    stands for, and its ``sale_id`` and ``customer_id`` are the least among them. No sale is paired with a
+    version, so a much-changed customer or product costs no more than any other.
+    """
+    versions = customer_versions(clean_customers(bronze.customers))
+    sold = skew_join(identified_sales(bronze.sales), versions, "customer_id").groupBy("product_id", "quantity").agg(
+        F.min("sale_id").alias("sale_id"), F.min("customer_id").alias("customer_id"), F.sum("versions").alias(WEIGHT)
+    )
+    goods = clean_products(bronze.products).select("product_id", "category", exact("price").alias("price"))
+    # Both sides are shuffled for this join alone, so adaptive execution can split a hot product.
+    return sold.join(goods, "product_id").withColumn("total_amount", F.col("quantity") * F.col("price")).drop("price")
 
 
 def write_dimensions(transaction: Transaction, customers: DataFrame, products: DataFrame) -> list[DataFrame]:

@@ -11,11 +11,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+def planned_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows.
 
-    The size is the one that ``explain("cost")`` shows. It comes from the files that the frame reads, and
-    takes no credit for filters or grouping. It doesn't see ``explode``, so ask before exploding.
+    It comes from the files that the frame reads, and takes no credit for filters or grouping. It doesn't
+    see ``explode``, so ask before exploding.
     """
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return planned_bytes(frame) <= limit

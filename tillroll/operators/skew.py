@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.heavy_keys import heavy_keys
-from tillroll.operators.sizes import fits_broadcast, shuffle_partitions
+from tillroll.operators.sizes import fits_broadcast, planned_bytes, shuffle_partitions
 
 SALT = "_salt"
 # Bounds the hot keys to a thousand. Adaptive execution deals with the lesser ones, since salted sides
@@ -25,6 +25,8 @@ _LEAST_HOT_SHARE = 0.001
 # Salts reach partitions by hash. Only with many for each partition do their collisions even out.
 _SALTS_PER_PARTITION = 32
 _MOST_SALTS = 2**15
+# In a key column of more than this size, one value in 32 shows the hot keys as well as all of them do.
+_LONG_COLUMN_BYTES, _SKETCHED_SHARE = 2**20, 1 / 32
 
 
 def skew_join(
@@ -48,6 +50,9 @@ def skew_join(
         return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
         return facts.join(dimension.join(facts.select(*keys).distinct(), keys, "left_semi"), keys, how)
+    if keys_like is not None and fits_broadcast(keys_like):
+        # No key of so small a table can hold up a task.
+        return facts.join(dimension, keys, how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
     return salting.deal(facts).join(salting.copy(dimension), [*keys, SALT], how).drop(SALT)
 
@@ -68,18 +73,23 @@ class Salting:
         """Scan the key column once. A key is hot if it alone would half fill a shuffle partition."""
         partitions = shuffle_partitions(facts.sparkSession)
         share = max(0.5 / partitions, _LEAST_HOT_SHARE)
-        found = heavy_keys(facts, [key], share, max_error=share / 2).collect()
+        values = facts.select(key)
+        if planned_bytes(values) > _LONG_COLUMN_BYTES:
+            values = values.sample(_SKETCHED_SHARE, seed=0)
+        found = heavy_keys(values, [key], share, max_error=share / 2).collect()
         all_salts = min(partitions * _SALTS_PER_PARTITION, _MOST_SALTS)
         salts = [math.ceil(all_salts * row.estimated_rows / row.total_rows) for row in found]
         return cls(key, [row.id_value for row in found], salts)
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Salt hot and null keys by the row's values and by the task that holds it.
+        """Salt hot and null keys by the first other column, usually an id, and by the task that holds the row.
 
-        The task's number also separates wholly equal rows. Nothing depends on the order of the rows, so a
-        task that runs again after the loss of an executor sends each to the same place.
+        Hashing more columns would keep Spark from pruning them, and the task's number separates even wholly
+        equal rows. Nothing depends on the order of the rows, so a task that runs again after the loss of an
+        executor sends each to the same place.
         """
-        spread = F.hash(*facts.columns).cast("long") + F.spark_partition_id()
+        other = next((name for name in facts.columns if name != self.key), self.key)
+        spread = F.hash(other).cast("long") + F.spark_partition_id()
         salts = F.when(F.col(self.key).isNull(), _MOST_SALTS).otherwise(self._salts_if_hot())
         return facts.withColumn(SALT, F.coalesce(F.pmod(spread, salts).cast("int"), F.lit(0)))
 

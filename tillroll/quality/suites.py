@@ -9,7 +9,7 @@ from tillroll.functions.dates import load_date
 from tillroll.functions.text import whole
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import RawSource, sum_by_country
-from tillroll.layers.silver import enrich_bronze
+from tillroll.layers.silver import tally_enriched
 from tillroll.operators.frames import stack
 from tillroll.quality.rules import Between, InSet, MatchesRegex, NotNull, Suite, Unique
 from tillroll.quality.validation import failing_rows, validate
@@ -48,7 +48,7 @@ def built_in_checks(bronze: Bronze) -> dict[Suite, DataFrame]:
     return {
         CUSTOMERS_BRONZE: bronze.customers,
         PRODUCTS_BRONZE: bronze.products,
-        SALES_SILVER: enrich_bronze(bronze),
+        SALES_SILVER: tally_enriched(bronze),
         COUNTRIES_GOLD: sum_by_country(RawSource.of(bronze)),
     }
 
@@ -65,7 +65,7 @@ def expect_products_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate silver sales: present ids and amounts, no negative amounts, 1 to 100 units."""
-    return validate(enrich_bronze(Bronze.from_folder(spark, data_dir)), SALES_SILVER)
+    return validate(tally_enriched(Bronze.from_folder(spark, data_dir)), SALES_SILVER)
 
 
 def expect_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

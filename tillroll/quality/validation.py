@@ -1,7 +1,8 @@
 """Evaluate rules against a table of any size.
 
 All rules that look at one row are counted in a single scan. Each uniqueness rule adds one grouped count
-of its own column, in which a much-repeated value shrinks to one row per task before the shuffle.
+of its own column, in which a much-repeated value shrinks to one row per task before the shuffle. A row
+with a ``WEIGHT`` counts as that many rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.operators.top import top_per_key
+from tillroll.operators.weighted import count_weighted, weight_of
 from tillroll.quality.rules import RowRule, Rule, Suite
 
 
@@ -61,30 +63,29 @@ def failing_rows(frame: DataFrame, flags: Mapping[str, Rule]) -> DataFrame:
 def commonest_unexpected(frame: DataFrame, rules: Sequence[Rule], top: int) -> DataFrame:
     """Per ``rule_no``, the ``top`` unexpected values by number of ``rows``, as text, to show in a report."""
 
-    def suspect(rule: Rule) -> Column:
-        return rule.is_broken() if isinstance(rule, RowRule) else F.col(rule.column).isNotNull()
+    def suspect(number: int, rule: Rule) -> Column:
+        value = F.col(rule.column)
+        is_suspect = rule.is_broken() if isinstance(rule, RowRule) else value.isNotNull()
+        return F.when(is_suspect, F.struct(F.lit(number).alias("rule_no"), value.cast("string").alias("value")))
 
-    suspects = [
-        F.when(suspect(rule), F.struct(F.lit(number).alias("rule_no"), F.col(rule.column).cast("string").alias("value")))
-        for number, rule in enumerate(rules)
-    ]
-    values = frame.select(F.inline(F.array(*suspects))).dropna(subset="rule_no")
+    suspects = F.array(*(suspect(number, rule) for number, rule in enumerate(rules)))
+    values = frame.select(F.inline(suspects), weight_of(frame).alias("rows")).dropna(subset="rule_no")
     least_rows = F.get(F.lit([1 if isinstance(rule, RowRule) else 2 for rule in rules]), F.col("rule_no"))
-    counted = values.groupBy("rule_no", "value").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_rows)
+    counted = values.groupBy("rule_no", "value").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= least_rows)
     return top_per_key(counted, "rule_no", [F.col("rows").desc(), F.col("value")], top)
 
 
 def _count_broken_rows(frame: DataFrame, rules: Mapping[int, RowRule], by: Sequence[str]) -> DataFrame:
     per_rule = [
-        F.struct(F.lit(number).alias("rule_no"), F.count_if(rule.is_broken()).alias("unexpected_count"))
+        F.struct(F.lit(number).alias("rule_no"), count_weighted(frame, rule.is_broken()).alias("unexpected_count"))
         for number, rule in rules.items()
     ]
-    totals = frame.groupBy(*by).agg(F.count("*").alias("element_count"), F.array(*per_rule).alias("rules"))
+    totals = frame.groupBy(*by).agg(count_weighted(frame).alias("element_count"), F.array(*per_rule).alias("rules"))
     return totals.select(*by, "element_count", F.inline("rules"))
 
 
 def _count_repeats(frame: DataFrame, number: int, rule: Rule, by: Sequence[str]) -> DataFrame:
-    values = frame.groupBy(*by, F.col(rule.column).alias("_value")).agg(F.count("*").alias("_rows"))
+    values = frame.groupBy(*by, F.col(rule.column).alias("_value")).agg(count_weighted(frame).alias("_rows"))
     repeated = F.col("_value").isNotNull() & (F.col("_rows") > 1)
     return values.groupBy(*by).agg(
         F.lit(number).alias("rule_no"),

@@ -2,7 +2,8 @@
 
 Each reader takes a frame with a ``body`` column and returns its other columns, the record's columns, a
 ``reason`` that is null for accepted records, and the ``raw_line`` of rejected ones. A bad line never
-stops the rest of its file. Nothing is shuffled.
+stops the rest of its file. Files are parsed by the task that reads them. Only the lines of a very long one
+are shuffled, so that all tasks share its work.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql.types import MapType, StructField, StructType
 
 from tillroll.functions import parsing
 from tillroll.functions.dates import from_epoch_millis, to_epoch_millis
+from tillroll.operators.frames import stack
 from tillroll.schemas import DATE, LONG, TEXT
 
+LONG_FILE_BYTES = 8 * 2**20
+
 
 def read_csv(files: DataFrame, record: StructType) -> DataFrame:
     """Comma-separated lines with the record's fields by position. The first line is always skipped."""
@@ -28,14 +32,14 @@ def read_csv(files: DataFrame, record: StructType) -> DataFrame:
     malformed = F.when(fields.isNull(), "a quote is open or misplaced").when(
         F.size(fields) != len(record), F.format_string(f"%d fields instead of {len(record)}", F.size(fields))
     )
-    typed = texts.withColumns({field.name: parsing.to_type(F.col(f"_{field.name}"), field.dataType) for field in record})
+    typed = texts.withColumns({f.name: parsing.to_type(F.col(f"_{f.name}"), f.dataType) for f in record})
     return _judged(typed, files, record, malformed)
 
 
 def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
     """One JSON object per line. Missing members are null, and unknown ones are ignored."""
     # Dates come in two spellings, so they are taken as text first.
-    members = StructType([StructField(field.name, TEXT if field.dataType == DATE else field.dataType) for field in record])
+    members = StructType([StructField(f.name, TEXT if f.dataType == DATE else f.dataType) for f in record])
     parsed = F.col("_parsed")
     lines = _lines(files, skip=0).withColumn("_parsed", parsing.json_object(F.col("raw_line"), members))
     given = lines.withColumns({f"_{name}": parsing.json_members(parsed)[name] for name in record.names})
@@ -81,8 +85,13 @@ def json_line(record: StructType) -> Column:
 
 
 def _lines(files: DataFrame, skip: int) -> DataFrame:
-    numbered = files.select(*_carried(files), F.posexplode(parsing.split_lines("body")).alias("_place", "raw_line"))
-    return numbered.where((F.col("_place") >= skip) & (F.col("raw_line") != ""))
+    def lines_of(chosen: Column) -> DataFrame:
+        lines = F.posexplode(parsing.split_lines("body")).alias("_place", "raw_line")
+        numbered = files.where(chosen).select(*_carried(files), lines)
+        return numbered.where((F.col("_place") >= skip) & (F.col("raw_line") != ""))
+
+    is_long = F.octet_length("body") > LONG_FILE_BYTES
+    return stack(lines_of(~is_long), lines_of(is_long).repartition("_place"))
 
 
 def _judged(typed: DataFrame, files: DataFrame, record: StructType, malformed: Column) -> DataFrame:
@@ -94,9 +103,9 @@ def _judged(typed: DataFrame, files: DataFrame, record: StructType, malformed: C
         )
         for field in record
     ]
-    return typed.withColumn("reason", F.coalesce(malformed, *unreadable)).select(
-        *_carried(files), *record.names, "reason", F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line")
-    )
+    judged = typed.withColumn("reason", F.coalesce(malformed, *unreadable))
+    rejected_line = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    return judged.select(*_carried(files), *record.names, "reason", rejected_line.alias("raw_line"))
 
 
 def _cells_by_label(columns: list[Column]) -> Column:

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.layers.bronze import Bronze, adopt_bronze
-from tillroll.layers.gold import (
-    TOP_PRODUCTS,
-    by_revenue,
+from tillroll.layers.gold import TOP_PRODUCTS, by_revenue, price_demand, product_demand, sum_by_product
+from tillroll.layers.silver import (
+    CUSTOMERS_CLEAN,
+    PRODUCTS_CLEAN,
+    clean_customers,
+    clean_products,
     customer_versions,
-    price_demand,
-    product_demand,
-    sum_by_product,
+    write_dimensions,
 )
-from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, clean_customers, clean_products, write_dimensions
 from tillroll.operators.frames import stack
 from tillroll.storage.merge import add_up, append_new_rows, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
