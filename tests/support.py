@@ -21,7 +21,7 @@ from tillroll.operators.frames import small_frame
 from tillroll.schemas import INPUT_TABLES
 
 # Ratios and scores may differ in their last digits. Every other value must be equal.
-RATIOS = {"score", "lift", "confidence", "retention", "inflation", "revenue_share"}
+RATIOS = {"score", "lift", "confidence", "retention", "inflation", "revenue_share", "shift"}
 
 
 def shop_data(scale: str) -> str:

@@ -6,13 +6,13 @@ defaults. Jobs that store tables take a ``warehouse_dir``, and use a new scratch
 
 from __future__ import annotations
 
-from tillroll.analytics import customers, estimates, products, revenue
-from tillroll.audits import duplicates, loads, reconciliation
+from tillroll.analytics import customers, estimates, products, returns, revenue
+from tillroll.audits import duplicates, loads, reconciliation, resends
 from tillroll.history import activity, backfill, current, restatement, versions
 from tillroll.layers import bronze, gold, silver
 from tillroll.models import categories, forecast, recommendations, repeat_purchase, segments
 from tillroll.plans import daily, first_build
-from tillroll.quality import gate, profile, registered, report, session, suites
+from tillroll.quality import drift, gate, profile, registered, report, session, suites
 from tillroll.sources import archive, deliveries, exports
 from tillroll.streaming import files_to_gold, loader, sales, totals
 
@@ -57,6 +57,7 @@ GROUPS = {
         session.validation_summary,
         report.validation_report_pages,
         profile.bronze_profile,
+        drift.load_drift,
     ),
     "History": (
         current.customers_latest,
@@ -74,6 +75,9 @@ GROUPS = {
         reconciliation.sale_id_conflicts,
         loads.load_lag_report,
         loads.load_volume_anomalies,
+        resends.delivery_outcomes,
+        resends.ignored_corrections,
+        resends.resent_rows_by_file,
         duplicates.customer_identity_clusters,
         duplicates.similar_customer_names,
     ),
@@ -83,6 +87,7 @@ GROUPS = {
         revenue.top_products_per_country,
         products.product_revenue_classes,
         products.price_change_impact,
+        returns.product_returns,
         products.basket_rules,
         products.product_flow_rank,
         customers.customer_rfm,

@@ -25,7 +25,7 @@ LONG_FILE_BYTES = 8 * 2**20
 def read_csv(files: DataFrame, record: StructType) -> DataFrame:
     """Comma-separated lines with the record's fields by position. The first line is always skipped."""
     fields = F.col("_fields")
-    lines = _lines(files, skip=1).withColumn("_fields", parsing.csv_fields(F.col("raw_line")))
+    lines = record_lines(files, skip=1).withColumn("_fields", parsing.csv_fields(F.col("raw_line")))
     texts = lines.withColumns(
         {f"_{name}": parsing.csv_value(F.get(fields, place)) for place, name in enumerate(record.names)}
     )
@@ -41,7 +41,7 @@ def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
     # Dates come in two spellings, so they are taken as text first.
     members = StructType([StructField(f.name, TEXT if f.dataType == DATE else f.dataType) for f in record])
     parsed = F.col("_parsed")
-    lines = _lines(files, skip=0).withColumn("_parsed", parsing.json_object(F.col("raw_line"), members))
+    lines = record_lines(files, skip=0).withColumn("_parsed", parsing.json_object(F.col("raw_line"), members))
     given = lines.withColumns({f"_{name}": parsing.json_members(parsed)[name] for name in record.names})
     typed = given.withColumns(
         {
@@ -84,14 +84,16 @@ def json_line(record: StructType) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _lines(files: DataFrame, skip: int) -> DataFrame:
+def record_lines(files: DataFrame, skip: Column | int) -> DataFrame:
+    """One ``raw_line`` for each line of a body that isn't empty or among its first ``skip``."""
+
     def lines_of(chosen: Column) -> DataFrame:
         lines = F.posexplode(parsing.split_lines("body")).alias("_place", "raw_line")
         numbered = files.where(chosen).select(*_carried(files), lines)
         return numbered.where((F.col("_place") >= skip) & (F.col("raw_line") != ""))
 
     is_long = F.octet_length("body") > LONG_FILE_BYTES
-    return stack(lines_of(~is_long), lines_of(is_long).repartition("_place"))
+    return stack(lines_of(~is_long), lines_of(is_long).repartition("_place")).drop("_place")
 
 
 def _judged(typed: DataFrame, files: DataFrame, record: StructType, malformed: Column) -> DataFrame:
