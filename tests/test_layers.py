@@ -86,6 +86,20 @@ def test_gold_and_validation_never_build_the_pairs_of_a_much_changed_customer(sp
     assert set(rows_of(checked)) == {(2000**3, 0)}
 
 
+def test_a_customer_of_many_countries_does_not_multiply_its_sales(as_if_large):
+    """Credited one by one, these would be four billion rows. Sale 0 is hot, and sale 5 has two customers."""
+    bronze = bronze_of(
+        as_if_large,
+        customers=[(1, "guest", f"{n}", "mail") for n in range(20_000)] + [(2, "b", "0", "m"), (2, "b", "X", "m")],
+        products=[(1, "p", "c", 1.0)],
+        sales=[(n if n % 2 else 0, 1, 1, 1, DAY) for n in range(200_000)] + [(n, 2, 1, 0, DAY) for n in (-1, 0, 5)],
+    )
+    countries = gold.sum_by_country(gold.RawSource.of(bronze)).collect()
+    figures = {country: tuple(rest) for country, *rest in countries}
+    assert (figures.pop("0"), figures.pop("X")) == ((4 * 10**9, 100_002, 2), (0, 3, 1))
+    assert len(figures) == 19_999 and set(figures.values()) == {(4 * 10**9, 100_001, 1)}
+
+
 def test_the_many_names_of_one_customer_are_spread_over_tasks(as_if_large):
     bronze = bronze_of(
         as_if_large,

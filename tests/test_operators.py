@@ -14,7 +14,6 @@ from tests.support import frame, in_order, plan_of, rows_of
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.components import connected_components
 from tillroll.operators.heavy_keys import heavy_keys
-from tillroll.operators.id_sets import bits_of, count_ids, word_of
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.one_edit import one_edit_apart
 from tillroll.operators.ordered import neighbours, with_running_totals
@@ -76,12 +75,6 @@ def test_few_facts_pick_their_rows_out_of_a_large_dimension(spark, draw, how):
     assert rows_of(joined) == rows_of(facts.join(dimension.where("key < 40"), "key", how))
 
 
-def test_id_sets_count_any_64_bit_ids_exactly(spark, draw):
-    ids = [None, -(2**63), 2**63 - 1, 2**63 - 64, *range(-130, 130), *(draw.randrange(10**4) for _ in range(900))]
-    words = frame(spark, zip(ids), "id long").groupBy(word_of("id")).agg(bits_of("id").alias("bits"))
-    assert words.agg(count_ids(F.col("bits"))).first()[0] == len(set(ids) - {None})
-
-
 def test_heavy_keys_stay_within_their_error(spark):
     key = F.when(F.col("id") % 10 == 0, -1).when(F.col("id") % 100 == 1, -2).when(F.col("id") % 7 != 0, F.col("id"))
     keys = spark.range(0, 200_000, numPartitions=8).select(key.alias("key"))

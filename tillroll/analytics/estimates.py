@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, country_lines
+from tillroll.layers.gold import GoldSource, RawSource
 from tillroll.layers.silver import tally_enriched, visits
+from tillroll.operators.frames import stack
 from tillroll.operators.heavy_keys import heavy_keys
+from tillroll.operators.skew import skew_join
 from tillroll.operators.weighted import weighted_percentiles
 from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Warehouse
@@ -20,6 +22,7 @@ DAILY_BUYERS = "gold.daily_buyers"
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%, in at most 8 kB.
 SKETCH_BITS = 14
+FEW_COUNTRIES = 3
 ACTIVE_PERIODS = (1, 7, 30)
 PERCENTILES = (50, 90, 99)
 # A percentile's rank is off by less than this share of the amounts.
@@ -32,11 +35,31 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, SKETCH_BITS)
 
 
-def estimate_by_country(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("country").agg(
-        F.sum("amount").cast("double").alias("total_sales"),
-        F.hll_sketch_estimate(_distinct_sketch("sale_id")).alias("number_of_sales"),
-        F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("number_of_customers"),
+def estimate_by_country(source: GoldSource) -> DataFrame:
+    """Sales go straight into the sketches of their customer's countries.
+
+    A customer with many countries, such as the guest checkout, gets sketches of its own instead, which are
+    then merged into each country's. No sale is therefore sketched more than a few times.
+    """
+    accounts = source.accounts("country")
+    countries = source.customers.select("customer_id", "country").distinct().groupBy("customer_id").count()
+    roaming = countries.where(F.col("count") > FEW_COUNTRIES).select("customer_id")
+    targets = stack(
+        skew_join(accounts, roaming, "customer_id", "left_anti", keys_like=source.customers),
+        roaming.withColumns({"roamer": F.col("customer_id"), "weight": F.lit(1)}),
+    )
+    lines = skew_join(source.lines(), targets, "customer_id", keys_like=source.sales)
+    sketched = lines.groupBy("country", "roamer").agg(
+        F.sum(F.col("amount") * F.col("weight")).alias("amount"),
+        _distinct_sketch("sale_id").alias("sales"),
+        _distinct_sketch("customer_id").alias("customers"),
+    )
+    visited = accounts.withColumnsRenamed({"customer_id": "roamer", "country": "visited"})
+    credited = sketched.join(visited, "roamer", "left").fillna({"weight": 1})
+    return credited.groupBy(F.coalesce("country", "visited").alias("country")).agg(
+        F.sum(F.col("amount") * F.col("weight")).cast("double").alias("total_sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("sales")).alias("number_of_sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("number_of_customers"),
     )
 
 
@@ -73,7 +96,7 @@ def amount_percentiles(enriched: DataFrame) -> DataFrame:
 
 def approx_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold country table with exact revenue, and distinct counts estimated to within a few percent."""
-    return estimate_by_country(country_lines(RawSource.of(Bronze.from_folder(spark, data_dir))))
+    return estimate_by_country(RawSource.of(Bronze.from_folder(spark, data_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tillroll.functions.money import MONEY, total
 from tillroll.history.current import PRODUCTS, current_sales
 from tillroll.history.versions import daily_prices
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.silver import purchases
+from tillroll.layers.silver import identified_sales, purchases
 from tillroll.operators.frames import stack
 from tillroll.operators.itemsets import association_rules, frequent_itemsets
 from tillroll.operators.ordered import neighbours, with_running_totals
@@ -58,30 +58,48 @@ def classify_by_revenue(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sales_around_changes(raw_products: DataFrame, raw_sales: DataFrame, days: int = IMPACT_DAYS) -> DataFrame:
-    """Time is cut into periods of ``days``. A sale meets only the changes of its own and the adjacent periods."""
+    """Sales are counted per day before they meet the changes, and only those of their own and adjacent periods.
+
+    A sale id with several dates counts on its first one within a span: where its previous date lies before it.
+    """
     previous = F.lag("price").over(Window.partitionBy("product_id").orderBy("load_date"))
     change = ("product_id", "change_date", "old_price", "new_price")
     changes = daily_prices(raw_products).select("product_id", "load_date", previous, "price").toDF(*change)
     changes = materialize(changes.where(F.col("old_price") != F.col("new_price")), "changes")
 
-    def period(day: Column) -> Column:
+    def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / days)
 
-    own_period = period(F.col("change_date"))
-    reach = changes.select("product_id", "change_date", F.explode(F.sequence(own_period - 1, own_period + 1)).alias("period"))
-    sales = raw_sales.where(F.col("sale_id").isNotNull()).withColumn("period", period(F.col("sale_date")))
-    days_after = F.datediff("sale_date", "change_date")
+    def sales_from(start: Column) -> Column:
+        is_first = F.col("previous_date").isNull() | (F.col("previous_date") < start)
+        return F.sum(F.when(F.datediff("sale_date", start).between(0, days - 1) & is_first, F.col("count")))
+
+    reach = changes.withColumn("period", F.explode(F.sequence(period("change_date") - 1, period("change_date") + 1)))
+    sales = identified_sales(raw_sales).withColumn("period", period("sale_date"))
+    nearby = skew_join(sales, reach.select("product_id", "period"), "product_id", "left_semi", also_on=["period"])
     counts = (
-        skew_join(sales, reach, "product_id", also_on=["period"])
-        .where(days_after.between(-days, days - 1))
-        .select("product_id", "change_date", "sale_id", (days_after >= 0).alias("is_after"))
-        .distinct()
+        _sales_per_day(nearby)
+        .withColumn("period", period("sale_date"))
+        .join(reach, ["product_id", "period"])
         .groupBy("product_id", "change_date")
-        .agg(F.count_if(~F.col("is_after")).alias("sales_before"), F.count_if("is_after").alias("sales_after"))
+        .agg(
+            sales_from(F.date_sub("change_date", days)).alias("sales_before"),
+            sales_from(F.col("change_date")).alias("sales_after"),
+        )
     )
     return changes.join(counts, ["product_id", "change_date"], "left").fillna(0, ["sales_before", "sales_after"])
 
 
+def _sales_per_day(sales: DataFrame) -> DataFrame:
+    """The ``count`` of a product's sale ids per ``sale_date`` and ``previous_date`` of the same id.
+
+    The calendar bounds the dates that are gathered for an id.
+    """
+    dates = sales.groupBy("product_id", "sale_id").agg(F.sort_array(F.collect_set("sale_date")).alias("dates"))
+    dated = dates.select("*", F.posexplode("dates").alias("place", "sale_date"))
+    return dated.groupBy("product_id", "sale_date", F.get("dates", F.col("place") - 1).alias("previous_date")).count()
+
+
 def bought_together(raw_sales: DataFrame) -> DataFrame:
     """A basket is what one customer bought on one day."""
     basket = ("customer_id", "sale_date")

@@ -9,7 +9,7 @@ from tillroll.functions.dates import load_date, month_start
 from tillroll.functions.money import as_doubles, total
 from tillroll.history.current import current_sales
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, country_lines
+from tillroll.layers.gold import RawSource, sum_by_country
 from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
@@ -52,15 +52,13 @@ def _loss(dimension: str) -> Column:
 
 
 def inflation_by_country(bronze: Bronze) -> DataFrame:
-    gold = country_lines(RawSource.of(bronze)).groupBy("country").agg(
-        F.sum("amount").alias("gold_revenue"), F.count_distinct("sale_id").alias("gold_sales")
-    )
+    gold = sum_by_country(RawSource.of(bronze))
     current = current_sales(bronze).groupBy("country").agg(
         F.sum("total_amount").alias("current_revenue"), F.count("*").alias("current_sales")
     )
     both = stack(gold, current).groupBy("country").agg(
-        total("gold_revenue").alias("gold_revenue"),
-        F.coalesce(F.sum("gold_sales"), F.lit(0)).alias("gold_sales"),
+        total("total_sales").alias("gold_revenue"),
+        F.coalesce(F.sum("number_of_sales"), F.lit(0)).alias("gold_sales"),
         total("current_revenue").alias("current_revenue"),
         F.coalesce(F.sum("current_sales"), F.lit(0)).alias("current_sales"),
     )

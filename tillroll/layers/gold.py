@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
@@ -19,8 +19,7 @@ from tillroll.functions.money import as_doubles, dollars, exact, total
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import clean_customers, clean_products, customer_versions, identified_sales, write_dimensions
 from tillroll.operators.frames import stack
-from tillroll.operators.id_sets import bits_of, count_ids, word_of
-from tillroll.operators.skew import skew_join
+from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
 SALES_BY_COUNTRY = "gold.sales_by_country"
@@ -107,33 +106,41 @@ def price_demand(demand: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def country_lines(source: GoldSource) -> DataFrame:
-    """``country``, ``sale_id``, ``customer_id`` and the ``amount`` that the line adds to that country."""
-    credited = skew_join(source.lines(), source.accounts("country"), "customer_id", keys_like=source.sales)
-    return credited.select("country", "sale_id", "customer_id", (F.col("amount") * F.col("weight")).alias("amount"))
-
+def sum_by_country(source: GoldSource) -> DataFrame:
+    return credit_countries(source.lines(), source.accounts("country"), keys_like=source.sales)
 
-def country_ids(source: GoldSource) -> DataFrame:
-    """Each country's sale ids and customer ids as ``id_sets``. The rows of customers carry the ``amount``."""
-    mentions = country_lines(source).unpivot(["country", "amount"], ["sale_id", "customer_id"], "column", "id")
-    is_sale = F.col("column") == "sale_id"
-    return mentions.groupBy("country", is_sale.alias("is_sale"), word_of("id").alias("word")).agg(
-        bits_of("id").alias("bits"), F.sum(F.when(~is_sale, F.col("amount"))).alias("amount")
-    )
 
+def credit_countries(lines: DataFrame, accounts: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Revenue, distinct sales and distinct customers of each country that ``accounts`` credits the lines to.
 
-def count_country_ids(ids: DataFrame) -> DataFrame:
-    is_sale, bits = F.col("is_sale"), F.col("bits")
-    return ids.groupBy("country").agg(
-        F.sum("amount").alias("total_sales"),
-        count_ids(F.when(is_sale, bits)).alias("number_of_sales"),
-        count_ids(F.when(~is_sale, bits)).alias("number_of_customers"),
+    Lines are summed per customer before they meet the countries. The guest checkout may have every country
+    and a third of the sales, and those are never multiplied out.
+    """
+    credited = skew_join(_sum_by_buyer(lines, keys_like), accounts, "customer_id", keys_like=keys_like)
+    return credited.groupBy("country").agg(
+        F.sum(F.col("amount") * F.col("weight")).alias("total_sales"),
+        (F.sum("own_ids") + F.count_distinct("shared_id")).alias("number_of_sales"),
+        F.count_distinct("customer_id").alias("number_of_customers"),
     )
 
 
-def sum_by_country(source: GoldSource) -> DataFrame:
-    """Both distinct counts come from one shuffle by country and id, which spreads the largest country out."""
-    return count_country_ids(country_ids(source))
+def _sum_by_buyer(lines: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Per customer, the ``amount`` and the number of ``own_ids``: distinct sale ids that no other customer has.
+
+    Those counts add up over customers. An id that was reused for another customer might count twice in a
+    country, so it keeps a row of its own as ``shared_id``. So does a hot id, whose lines no one task sees.
+    """
+    salting = Salting.measure(keys_like, "sale_id")
+    same_id = Window.partitionBy("sale_id", SALT).orderBy("customer_id")
+    whole = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_shared = salting.is_hot() | (F.min("customer_id").over(whole) < F.max("customer_id").over(whole))
+    bought = lines.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "amount")
+    judged = salting.deal(bought).withColumns(
+        {"shared_id": F.when(is_shared, F.col("sale_id")), "counts": ~is_shared & (F.row_number().over(same_id) == 1)}
+    )
+    return judged.groupBy("customer_id", "shared_id").agg(
+        F.sum("amount").alias("amount"), F.count_if("counts").alias("own_ids")
+    )
 
 
 def sum_by_product(product_totals: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +33,9 @@ def score_repeat_purchase(bought: DataFrame, cutoff: date) -> DataFrame:
     scored = _as_of(customers, "now", cutoff)
     if 0 < taught["repeats"] < taught["examples"]:
         training = _as_of(customers, "then", cutoff - HORIZON).withColumn("label", F.col("bought_again").cast("double"))
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-        scored = model.transform(scored).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        # With so few features, this solver needs a fraction of the passes that gradient methods make.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4, predictionCol="probability")
+        scored = learner.fit(training).transform(scored)
     else:
         # With one outcome or none there is nothing to tell apart, so everyone gets the smoothed rate.
         scored = scored.withColumn("probability", F.lit((taught["repeats"] + 1) / (taught["examples"] + 2)))

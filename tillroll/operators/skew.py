@@ -19,9 +19,9 @@ from tillroll.operators.heavy_keys import heavy_keys
 from tillroll.operators.sizes import fits_broadcast, planned_bytes, shuffle_partitions
 
 SALT = "_salt"
-# Bounds the hot keys to a thousand. Adaptive execution deals with the lesser ones, since salted sides
+# Bounds the hot keys to ten thousand. Adaptive execution deals with the lesser ones, since salted sides
 # do come straight out of a shuffle.
-_LEAST_HOT_SHARE = 0.001
+_LEAST_HOT_SHARE = 0.0001
 # Salts reach partitions by hash. Only with many for each partition do their collisions even out.
 _SALTS_PER_PARTITION = 32
 _MOST_SALTS = 2**15
@@ -50,9 +50,6 @@ def skew_join(
         return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
         return facts.join(dimension.join(facts.select(*keys).distinct(), keys, "left_semi"), keys, how)
-    if keys_like is not None and fits_broadcast(keys_like):
-        # No key of so small a table can hold up a task.
-        return facts.join(dimension, keys, how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
     return salting.deal(facts).join(salting.copy(dimension), [*keys, SALT], how).drop(SALT)
 
@@ -71,6 +68,9 @@ class Salting:
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> Salting:
         """Scan the key column once. A key is hot if it alone would half fill a shuffle partition."""
+        if fits_broadcast(facts):
+            # No key of so small a table can hold up a task.
+            return cls(key, [], [])
         partitions = shuffle_partitions(facts.sparkSession)
         share = max(0.5 / partitions, _LEAST_HOT_SHARE)
         values = facts.select(key)
@@ -98,8 +98,10 @@ class Salting:
         last_salt = F.coalesce(self._salts_if_hot() - 1, F.lit(0))
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def is_hot(self) -> Column:
+        return F.col(self.key).isin(self.hot_keys)
+
     def _salts_if_hot(self) -> Column:
         if not self.hot_keys:
             return F.lit(None).cast("int")
-        key = F.col(self.key)
-        return F.when(key.isin(self.hot_keys), F.map_from_arrays(F.lit(self.hot_keys), F.lit(self.salts))[key])
+        return F.when(self.is_hot(), F.map_from_arrays(F.lit(self.hot_keys), F.lit(self.salts))[F.col(self.key)])

@@ -12,10 +12,10 @@ from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, count_country_ids, country_ids
+from tillroll.layers.gold import RawSource, credit_countries
 from tillroll.layers.silver import identified_sales, refresh_dimensions, visits
-from tillroll.operators.frames import join_null_safe
-from tillroll.operators.id_sets import without
+from tillroll.operators.frames import stack
+from tillroll.operators.skew import skew_join
 from tillroll.quality.rules import Between, NotNull
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.storage.merge import add_up, merge_into
@@ -24,7 +24,7 @@ from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
 COUNTRIES_LIVE = "gold.sales_by_country_live"
-COUNTED_IDS = "state.counted_ids"
+COUNTED_SALES = "state.counted_sales"
 WEEKLY_REVENUE = "gold.weekly_revenue"
 SPELLS = "gold.customer_spells"
 FILE_VERDICTS = "quality.file_verdicts"
@@ -42,26 +42,37 @@ FILE_RULES = {
 
 
 def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
-    """Keep revenue and exact distinct counts per country. Each batch appends the ids it is the first to count."""
+    """Keep revenue and exact distinct counts per country.
+
+    A batch is counted together with the earlier sales that share an id with it. What those count on their
+    own is then taken off again, which leaves just the ids that are new to each country.
+    """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
+        source = RawSource(customers, products, batch)
+        earlier = transaction.read(COUNTED_SALES) if transaction.has(COUNTED_SALES) else None
+        lines = transaction.append(COUNTED_SALES, source.lines().select("sale_id", "customer_id", "amount"))
+
+        def count(rows: DataFrame) -> DataFrame:
+            return credit_countries(rows, source.accounts("country"), keys_like=rows)
+
+        if earlier is None:
+            transaction.replace(COUNTRIES_LIVE, count(lines))
+            return
         with scratch_space(transaction.spark) as store:
-            ids = store(country_ids(RawSource(customers, products, batch)))
-            if transaction.has(COUNTED_IDS):
-                ids = store(_uncounted(ids, transaction.read(COUNTED_IDS)))
-            transaction.together(
-                lambda: transaction.append(COUNTED_IDS, ids.where(F.col("bits") != 0).drop("amount")),
-                lambda: merge_into(transaction, COUNTRIES_LIVE, count_country_ids(ids), ["country"], add_up("country")),
-            )
+            known = store(_sharing_an_id(earlier, lines))
+            taken_off = count(known).withColumns({it: -F.col(it) for it in ("number_of_sales", "number_of_customers")})
+            change = stack(count(stack(lines, known)), taken_off)
+            merge_into(transaction, COUNTRIES_LIVE, change, ["country"], add_up("country"))
 
     return StreamJob(warehouse, "count-countries", identified_sales(sales), apply)
 
 
-def _uncounted(ids: DataFrame, counted: DataFrame) -> DataFrame:
-    """The rows of ``country_ids`` with their amounts, but without the ids that are counted already."""
-    word = ("country", "is_sale", "word")
-    known = join_null_safe(counted, ids, word, "left_semi").groupBy(*word).agg(F.bit_or("bits").alias("known"))
-    return join_null_safe(ids, known, word, "left").withColumn("bits", without("bits", "known")).drop("known")
+def _sharing_an_id(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+    """The earlier buyers of the lines' sale ids, and one earlier sale of each of their customers. No amounts."""
+    ids = earlier.select("sale_id", "customer_id")
+    same_sale, same_buyer = (skew_join(ids, lines.select(key).distinct(), key, "left_semi") for key in ids.columns)
+    return stack(same_sale.distinct(), same_buyer.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id")))
 
 
 def week_closer(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> StreamJob:
