@@ -39,7 +39,8 @@ def segment_quality(result: DataFrame, data_dir: str) -> dict:
     means = np.array([points[segments == segment].mean(0) for segment in used])
     nearest = np.array(used)[((points[:, None] - means) ** 2).sum(2).argmin(1)]
     by_score = min(spread(points, customers[score].to_numpy()) for score in ("r_score", "f_score", "m_score"))
-    return {"used": used, "spread_ratio": spread(points, segments) / by_score, "at_nearest": (nearest == segments).mean()}
+    spread_ratio = spread(points, segments) / by_score
+    return {"used": used, "spread_ratio": spread_ratio, "at_nearest": (nearest == segments).mean()}
 
 
 def recommendation_quality(result: DataFrame, data_dir: str) -> dict:
@@ -61,7 +62,8 @@ def recommendation_quality(result: DataFrame, data_dir: str) -> dict:
         assert len(set(offers)) == len(offers) and set(offers) <= catalogue and own.isdisjoint(offers)
         new = later.get(customer, set()) - own
         hits += not new.isdisjoint(offers)
-        baseline_hits += not new.isdisjoint([product for product in popular[: len(own) + 10] if product not in own][:10])
+        eligible = [product for product in popular[: len(own) + 10] if product not in own]
+        baseline_hits += not new.isdisjoint(eligible[:10])
     return {"hits": hits, "baseline_hits": baseline_hits}
 
 

@@ -124,11 +124,12 @@ def _deliveries(draw: random.Random) -> list[tuple]:
 def _archive() -> list[tuple]:
     lines = ("1,2,3,4,2023-05-08", '"2",,"",-1,1683504000000', ",,,,", "3,2,3,4", "4,2,3,x,2023-05-08", '5,"2,3,4,', "")
     columns = {"sale_id": {"0": 71, "1": 95, "x y": None}, "quantity": {"1": 2, "0": 1, "7": 3}, "extra": [1.5]}
+    dates = {"0": -1, "1": 1683504000000}
     return [
         ("sales_a.csv", "\r\n".join(("header", *lines, "6,2,3,4,2023-02-29", lines[0]))),
         ("sales_b.CSV", "header\n1,2,3,4,2023-05-08"),
         ("sales_empty.csv", ""),
-        ("sales_c.json", json.dumps(columns | {"sale_date": {"0": -1, "1": 1683504000000}, "product_id": None}, indent=1)),
+        ("sales_c.json", json.dumps(columns | {"sale_date": dates, "product_id": None}, indent=1)),
         ("sales_text.json", json.dumps(columns | {"customer_id": {"0": "8"}})),
         ("sales_fraction.json", json.dumps(columns | {"customer_id": {"0": 8.0}})),
         ("sales_list.json", json.dumps(columns | {"customer_id": [8]})),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -22,6 +23,7 @@ from tillroll.schemas import INPUT_TABLES
 
 # Ratios and scores may differ in their last digits. Every other value must be equal.
 RATIOS = {"score", "lift", "confidence", "retention", "inflation", "revenue_share", "shift"}
+RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
 
 
 def shop_data(scale: str) -> str:
@@ -76,13 +78,21 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             continue
         for place, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
             close = name in RATIOS and None not in (got, wanted) and math.isclose(got, wanted, rel_tol=1e-9)
-            assert got == wanted or close, (name, actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist())
+            assert got == wanted or close, (name, *(table.slice(place, 1).to_pylist() for table in (actual, expected)))
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql_definition(name), data_dir))
 
 
+def assert_as_documented(name: str, dtypes: list[tuple[str, str]], rows: pa.Table) -> None:
+    """The result has the columns that the documentation lists, and no value of its key twice."""
+    listed = re.search(rf"^\| `{name}` \| (.+) \|$", RESULTS_PAGE.read_text(encoding="utf-8"), re.MULTILINE)[1]
+    assert ", ".join(map(" ".join, dtypes)) == listed.replace("**", "")
+    if key := re.findall(r"\*\*(\w+)\*\*", listed):
+        assert rows.group_by(key).aggregate([]).num_rows == rows.num_rows
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Test rows, dealt over several partitions."""
     return small_frame(spark, rows, schema).repartition(4)

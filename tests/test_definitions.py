@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_table, plan_of, run_sql, shop_data
+from tests.support import assert_as_documented, assert_same_table, plan_of, run_sql, shop_data
 from tillroll.definitions import has_sql_definition, sql_definition
 from tillroll.jobs import JOBS
 
@@ -36,6 +36,7 @@ def outcomes(request, shops) -> dict[tuple[str, str], Future]:
 @pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
 def test_job(outcomes, shops, shop, name):
     result, rows = outcomes[shop, name].result()
+    assert_as_documented(name, result.dtypes, rows)
     plan = plan_of(result)
     assert "Physical Plan" in plan
     for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):

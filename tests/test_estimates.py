@@ -25,12 +25,14 @@ def assert_estimates(found: pd.DataFrame, exact: pd.DataFrame, key: str, estimat
 
 def test_distinct_counts_by_country(spark, data_dir):
     found = estimates.approx_sales_by_country(spark, data_dir).toPandas()
-    assert_estimates(found, defined("sales_by_country", data_dir), "country", ["number_of_sales", "number_of_customers"])
+    exact = defined("sales_by_country", data_dir)
+    assert_estimates(found, exact, "country", ["number_of_sales", "number_of_customers"])
 
 
 def test_active_customers(spark, data_dir):
     found = estimates.approx_active_customers(spark, data_dir).toPandas()
-    assert_estimates(found, defined("active_customers", data_dir), "sale_date", ["customers_1d", "customers_7d", "customers_30d"])
+    exact = defined("active_customers", data_dir)
+    assert_estimates(found, exact, "sale_date", ["customers_1d", "customers_7d", "customers_30d"])
 
 
 def test_amount_percentiles(spark, data_dir):

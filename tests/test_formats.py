@@ -22,7 +22,8 @@ def read_each(spark, reader, entity: str, lines: list[str], header: str = "") ->
     """Per line, its record or ``REJECTED``."""
     files = frame(spark, [(number, header + line) for number, line in enumerate(lines)], "number long, body string")
     rows = sorted(reader(files, RECORDS[entity]).collect(), key=lambda row: row.number)
-    assert [row.raw_line for row in rows] == [line if row.reason else None for line, row in zip(lines, rows, strict=True)]
+    for line, row in zip(lines, rows, strict=True):
+        assert row.raw_line == (line if row.reason else None)
     return [REJECTED if row.reason else tuple(row[name] for name in RECORDS[entity].names) for row in rows]
 
 
@@ -86,7 +87,8 @@ def test_sale_lines(spark):
 
 
 def test_only_the_very_first_line_of_a_csv_file_is_skipped(spark):
-    files = frame(spark, [("\ncustomer_id,name,country,email\r\n\r\n1,a,b,c\r\n1,a,b,c",), ("",), ("2,a,b,c",)], "body string")
+    bodies = ("\ncustomer_id,name,country,email\r\n\r\n1,a,b,c\r\n1,a,b,c", "", "2,a,b,c")
+    files = frame(spark, zip(bodies), "body string")
     records = read_csv(files, RECORDS["customers"]).select("customer_id", "email", "raw_line")
     assert rows_of(records) == [(None, "email", "customer_id,name,country,email"), (1, "c", None), (1, "c", None)]
 
@@ -122,4 +124,5 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records, quote_all):
     body = io.StringIO()
     csv.writer(body, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows([("header",), *records])
     read = read_csv(frame(spark, [(body.getvalue(),)], "body string"), RECORDS["customers"])
-    assert rows_of(read) == in_order((number, *(text or None for text in texts), None, None) for number, *texts in records)
+    expected = [(number, *(text or None for text in texts), None, None) for number, *texts in records]
+    assert rows_of(read) == in_order(expected)

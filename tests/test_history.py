@@ -43,7 +43,8 @@ def test_restated_sales_equal_a_full_rebuild_and_a_second_upsert_writes_nothing(
 
 def test_a_moved_sale_restates_two_dates_and_leaves_other_months_alone(spark, warehouse):
     def sales(loaded: int, *rows):
-        return frame(spark, [(sale, 1, 1, 2, day, "file", datetime(2025, 9, loaded)) for sale, day in rows], BRONZE["sales"])
+        lineage = ("file", datetime(2025, 9, loaded))
+        return frame(spark, [(sale, 1, 1, 2, day, *lineage) for sale, day in rows], BRONZE["sales"])
 
     january, february, march = (date(2025, month, 5) for month in (1, 2, 3))
     with warehouse.transaction() as transaction:

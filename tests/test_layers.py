@@ -66,7 +66,8 @@ def test_gold_counts_a_sale_once_per_pair_of_versions(spark, stored):
         source = gold.EnrichedSource(source.customers, source.products, as_doubles(enriched))
     # Sale 10 is worth 3 * (0.1 + 0.2) for each of three customer versions: 2.70 in silver.
     assert rows_of(as_doubles(gold.sum_by_country(source))) == [(None, 2.7, 2, 1), ("X", 5.4, 2, 1)]
-    assert rows_of(as_doubles(gold.sum_by_customer(source))) == [(1, "A", None, 12, 2.7, DAY), (1, "A", "X", 24, 5.4, DAY)]
+    customers = gold.sum_by_customer(source)
+    assert rows_of(as_doubles(customers)) == [(1, "A", None, 12, 2.7, DAY), (1, "A", "X", 24, 5.4, DAY)]
     products = gold.sum_by_product(source.product_totals(), source.products)
     assert rows_of(as_doubles(products)) == [("P", "C", 18, 2.7), ("Q", "C", 18, 2.7)]
 

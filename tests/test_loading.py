@@ -79,7 +79,8 @@ def test_routed_files_are_stored_under_their_entities(spark, warehouse, odd_dir)
     for entity in RECORDS:
         names = {row.file_name for row in routes if row.entity == entity}
         stored = spark.read.parquet(f"{folder}/entity={entity}").select("file_name", "body")
-        assert rows_of(stored) == in_order((row[1], row[3]) for row in odd_shop.tables()["landing_files"] if row[1] in names)
+        sent = [(name, body) for _, name, _, body in odd_shop.tables()["landing_files"] if name in names]
+        assert rows_of(stored) == in_order(sent)
 
 
 @pytest.mark.parametrize("job", [archive.ingest_sales_csv, archive.ingest_sales_columnar])
@@ -107,7 +108,8 @@ def test_exported_csv_holds_every_value_for_any_reader(spark, warehouse):
         with path.open(newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file)
         assert header == RECORDS["products"].names
-        records += [[kind(text) if text else None for kind, text in zip((int, str, str, float), line, strict=True)] for line in lines]
+        kinds = (int, str, str, float)
+        records += [[kind(text) if text else None for kind, text in zip(kinds, line, strict=True)] for line in lines]
     assert in_order(records) == expected
 
 
@@ -116,4 +118,5 @@ def test_exported_sales_load_back_and_a_rerun_replaces_them(as_if_large, warehou
     exports.export_sales_json(as_if_large, odd_dir, warehouse.root)
     folder = exports.export_folder(warehouse.snapshot(), "sales", RUN_DATE)
     loaded = read_json_lines(folder_deliveries(as_if_large, folder), RECORDS["sales"])
-    assert rows_of(loaded.select(*SALE_COLUMNS)) == rows_of(read_table(as_if_large, odd_dir, "raw_sales").select(*SALE_COLUMNS))
+    sales = read_table(as_if_large, odd_dir, "raw_sales")
+    assert rows_of(loaded.select(*SALE_COLUMNS)) == rows_of(sales.select(*SALE_COLUMNS))

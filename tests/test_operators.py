@@ -35,14 +35,16 @@ def skewed_keys(draw: random.Random, count: int) -> list[int | None]:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(as_if_large, draw, how):
     facts = frame(as_if_large, [(key, draw.randrange(3)) for key in skewed_keys(draw, 600)], "key long, fact long")
-    dimension = frame(as_if_large, [(1, "a"), (1, "b"), (None, "c"), *((n, "d") for n in range(2, 20))], "key long, v string")
+    versions = [(1, "a"), (1, "b"), (None, "c"), *((n, "d") for n in range(2, 20))]
+    dimension = frame(as_if_large, versions, "key long, v string")
     salted = skew_join(facts, dimension, "key", how)
     assert SALT in plan_of(salted)
     assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_salting_spreads_wholly_equal_rows_and_null_keys(as_if_large):
-    facts = as_if_large.range(0, 900, numPartitions=4).select(F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"))
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    facts = as_if_large.range(0, 900, numPartitions=4).select(key)
     salting = Salting.measure(facts, "key")
     salts = salting.deal(facts).groupBy("key").agg(F.count_distinct(SALT).alias("salts"))
     assert salting.hot_keys == [0]
@@ -113,7 +115,8 @@ def test_greatest_per_key_takes_null_as_least_and_compares_code_points(spark):
 
 
 def test_top_per_key_limits_each_task_before_the_shuffle(spark):
-    best = top_per_key(spark.range(0, 100, numPartitions=4).withColumn("key", F.lit(1) * (F.col("id") % 2)), "key", [F.col("id")], 2)
+    numbers = spark.range(0, 100, numPartitions=4).withColumn("key", F.col("id") % 2)
+    best = top_per_key(numbers, "key", [F.col("id")], 2)
     assert "row_number(), 2, Partial" in plan_of(best)
     assert rows_of(best) == [(0, 0, 1), (1, 1, 1), (2, 0, 2), (3, 1, 2)]
 
@@ -128,7 +131,7 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_fact(as_if_large, d
 
     joined = as_of_join(
         frame(as_if_large, facts, "key long, at long"),
-        frame(as_if_large, [(*version, value) for version, value in versions.items()], "key long, since long, value long"),
+        frame(as_if_large, [(*since, value) for since, value in versions.items()], "key long, since long, value long"),
         "key",
         "at",
         "since",
@@ -137,7 +140,8 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_fact(as_if_large, d
 
 
 def test_running_totals_cross_ranges_even_when_most_values_tie(as_if_large, draw):
-    rows = sorted(((draw.choice([0, 0, draw.randrange(-9, 9)]), n) for n in range(300)), key=lambda row: (-row[0], row[1]))
+    rows = [(draw.choice([0, 0, draw.randrange(-9, 9)]), n) for n in range(300)]
+    rows.sort(key=lambda row: (-row[0], row[1]))
     totals = with_running_totals(
         frame(as_if_large, rows, "value long, id long"),
         [F.col("value").desc(), F.col("id")],
@@ -178,7 +182,8 @@ def test_page_rank_equals_the_matrix_iteration(session, draw):
     for _ in range(4):
         expected = 0.15 / size + 0.85 * expected @ matrix
 
-    links = frame(session, [(*link, weight) for link, weight in weights.items()], "source long, target long, weight long")
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = frame(session, rows, "source long, target long, weight long")
     scores = rows_of(page_rank(session.range(size).toDF("node"), links, iterations=4))
     assert [score for _, score in scores] == pytest.approx(list(expected), rel=1e-12)
 
@@ -186,10 +191,14 @@ def test_page_rank_equals_the_matrix_iteration(session, draw):
 def test_itemsets_count_the_largest_baskets_without_expanding_them(session, draw):
     baskets = [set(draw.sample(range(12), draw.randrange(1, 5))) | {draw.randrange(70)} for _ in range(400)]
     baskets += [set(range(70)) - {draw.randrange(70)} for _ in range(5)] + [set(range(500, 900))]
-    counts = Counter(members for basket in baskets[:-1] for size in (1, 2, 3) for members in combinations(sorted(basket), size))
-    contents = frame(session, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket long, item long")
+    counts = Counter(
+        members for basket in baskets[:-1] for size in (1, 2, 3) for members in combinations(sorted(basket), size)
+    )
+    rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    contents = frame(session, rows, "basket long, item long")
     found = frequent_itemsets(contents, ["basket"], "item", min_baskets=6).collect()
-    assert sorted((tuple(row.members), row.baskets) for row in found) == sorted(row for row in counts.items() if row[1] >= 6)
+    expected = sorted(row for row in counts.items() if row[1] >= 6)
+    assert sorted((tuple(row.members), row.baskets) for row in found) == expected
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -204,7 +213,11 @@ def edit_distance(a: str, b: str) -> int:
 def test_one_edit_apart_finds_each_pair_once(session, draw):
     words = {(draw.choice("xy"), "".join(draw.choices("aáb 𝒳", k=draw.randrange(5)))) for _ in range(220)}
     texts = list(enumerate(sorted(words)))
-    expected = [(a, b) for (a, left), (b, right) in combinations(texts, 2) if left[0] == right[0] and edit_distance(left[1], right[1]) == 1]
+    expected = [
+        (a, b)
+        for (a, left), (b, right) in combinations(texts, 2)
+        if left[0] == right[0] and edit_distance(left[1], right[1]) == 1
+    ]
     long_text = "ab" * 1500
     texts += [(900, ("z", long_text)), (901, ("z", long_text[:-1] + "c")), (902, ("z", "c" + long_text[1:-1] + "d"))]
     found = one_edit_apart(frame(session, [(n, *text) for n, text in texts], "id long, block string, text string"))

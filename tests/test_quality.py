@@ -18,10 +18,12 @@ from tillroll.quality.validation import commonest_unexpected, validate
 
 
 def test_bounds_pass_and_nulls_break_only_not_null(spark):
-    values = frame(spark, [(1, "a"), (1, None), (100, "A"), (101, "a"), (None, "a"), (None, "a")], "n long, text string")
+    rows = [(1, "a"), (1, None), (100, "A"), (101, "a"), (None, "a"), (None, "a")]
+    values = frame(spark, rows, "n long, text string")
     rules = (Between("n", 1, 100), Between("n", max_value=99.5), Unique("n"), NotNull("n"), InSet("text", ("a",)))
     counts = validate(values, Suite("s", rules)).select("kind", "element_count", "unexpected_count")
-    assert rows_of(counts) == [("between", 6, 1), ("between", 6, 2), ("in_set", 6, 1), ("not_null", 6, 2), ("unique", 6, 2)]
+    expected = [("between", 6, 1), ("between", 6, 2), ("in_set", 6, 1), ("not_null", 6, 2), ("unique", 6, 2)]
+    assert rows_of(counts) == expected
 
 
 def test_a_weighted_row_counts_like_its_copies(spark):
@@ -45,7 +47,8 @@ def test_a_rule_that_does_not_fit_is_refused(spark):
 
 
 def test_a_session_reuses_suites_by_name_and_counts_every_validation(spark):
-    sales = frame(spark, [(1, 2, 3, 4, 5.5)], "sale_id long, customer_id long, product_id long, quantity long, total_amount double")
+    columns = "sale_id long, customer_id long, product_id long, quantity long, total_amount double"
+    sales = frame(spark, [(1, 2, 3, 4, 5.5)], columns)
     session = ValidationSession(spark)
     session.register("sales", *SALES_SILVER.rules[:4])
     assert session.register("sales", *SALES_SILVER.rules).rules == SALES_SILVER.rules

@@ -70,7 +70,8 @@ def test_a_run_that_stopped_before_gold_resumes_and_repeats_without_doubling(spa
         daily.daily_run_quarantine(spark, odd_dir, warehouse.root)
     assert not warehouse.snapshot().has(gold.SALES_BY_COUNTRY)
 
-    assert_matches_definition(daily.daily_run_quarantine(spark, odd_dir, warehouse.root), "daily_run_quarantine", odd_dir)
+    countries = daily.daily_run_quarantine(spark, odd_dir, warehouse.root)
+    assert_matches_definition(countries, "daily_run_quarantine", odd_dir)
     resumed = contents(warehouse)
     issues = daily.daily_run(spark, odd_dir).first()
     assert len(resumed[daily.QUARANTINED_SALES]) == issues.sales_orphan_check > 0

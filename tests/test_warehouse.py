@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tillroll.cli import compact
 from tillroll.storage.catalog import create_views
 from tillroll.storage.merge import add_up, merge_into
 from tillroll.storage.scratch import materialize, scratch_folder, scratch_space
@@ -107,6 +108,22 @@ def test_sql_sees_attached_appended_partitioned_and_empty_tables(spark, warehous
     assert spark.sql("SELECT * FROM gold.nothing").collect() == []
 
 
+def test_compacting_keeps_rows_partitions_and_attached_data(spark, warehouse, tmp_path):
+    elsewhere = str(tmp_path / "elsewhere")
+    spark.range(2).write.parquet(elsewhere)
+    with warehouse.transaction() as transaction:
+        transaction.attach("bronze.plain", spark.range(0).schema, elsewhere)
+        for start in (2, 4, 6):
+            transaction.append("bronze.plain", spark.range(start, start + 2))
+            transaction.append("silver.split", spark.range(start, start + 2), F.col("id") % 2)
+    assert compact(spark, warehouse.root).count() == 6
+    after = warehouse.snapshot()
+    assert elsewhere in after.folders("bronze.plain")
+    assert len(after.folders("bronze.plain")) == len(after.folders("silver.split")) == 2
+    assert rows_of(after.read("bronze.plain")) == [(number,) for number in range(8)]
+    assert rows_of(after.read("silver.split", {1})) == [(3,), (5,), (7,)]
+
+
 def test_scratch_results_lie_in_the_shared_folder_and_outlive_their_source(spark, tmp_path):
     source = tmp_path / "source"
     spark.range(3).write.parquet(str(source))

@@ -62,7 +62,8 @@ def retention_of(raw_sales: DataFrame) -> DataFrame:
     months = visits(raw_sales).groupBy("customer_id").agg(F.collect_set(month_start("sale_date")).alias("months"))
     active = (
         months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-        .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).cast("long").alias("months_since"))
+        .withColumn("months_since", (month_number("month") - month_number("cohort_month")).cast("long"))
+        .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_customers"))
     )
     # All of a cohort is active in its first month.

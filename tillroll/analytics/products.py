@@ -32,7 +32,9 @@ def classify_by_revenue(products: DataFrame, sales: DataFrame) -> DataFrame:
     gain = F.greatest(revenue, F.lit(0).cast(MONEY))
     listed_or_sold = stack(products.select("product_id"), sales.select("product_id", "sale_id", "total_amount"))
     earned, overall = materialize_with(
-        listed_or_sold.groupBy("product_id").agg(total("total_amount").alias("revenue"), F.count("sale_id").alias("sales")),
+        listed_or_sold.groupBy("product_id").agg(
+            total("total_amount").alias("revenue"), F.count("sale_id").alias("sales")
+        ),
         "revenue",
         gain=total(gain),
     )

@@ -31,9 +31,8 @@ def cube_of(sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
         F.count("*").alias("sales"),
     )
-    per_buyer = finest.groupingSets([(*buyer, *kept) for kept in (detail, detail[:1], detail[1:], ())], *buyer, *detail).agg(
-        F.grouping_id().alias("summed_over"), *sums
-    )
+    subsets = [(*buyer, *kept) for kept in (detail, detail[:1], detail[1:], ())]
+    per_buyer = finest.groupingSets(subsets, *buyer, *detail).agg(F.grouping_id().alias("summed_over"), *sums)
     cell = ("summed_over", *detail)
     per_country = per_buyer.groupBy("country", *cell).agg(*sums, F.count("*").alias("customers"))
     cube = per_country.groupingSets([("country", *cell), cell], "country", *cell).agg(

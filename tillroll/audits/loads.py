@@ -50,13 +50,14 @@ def lag_by_month(raw_sales: DataFrame) -> DataFrame:
 
 def volume_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each day's rows against the median of the same weekday in the five weeks before."""
-    loads = stack(*(rows.select(F.lit(name).alias("table_name"), load_date().alias("day")) for name, rows in tables.items()))
-    loaded = loads.groupBy("table_name", "day").count()
+    named = (rows.select(F.lit(name).alias("table_name"), load_date().alias("day")) for name, rows in tables.items())
+    loaded = stack(*named).groupBy("table_name", "day").count()
     until_next_load = F.coalesce(F.lead("day").over(Window.partitionBy("table_name").orderBy("day")) - 1, "day")
     days = (
         loaded.withColumn("last_day", until_next_load)
         .withColumn("load_date", F.explode(F.sequence("day", "last_day")))
-        .select("table_name", "load_date", F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0).alias("row_count"))
+        .withColumn("row_count", F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0))
+        .select("table_name", "load_date", "row_count")
     )
     by_date = Window.partitionBy("table_name").orderBy("load_date")
     earlier = [F.lag("row_count", 7 * weeks).over(by_date) for weeks in range(1, BASELINE_WEEKS + 1)]

@@ -80,7 +80,9 @@ def repeated_sale_ids(raw_sales: DataFrame) -> DataFrame:
         F.max(load_date()).alias("last_load_date"),
     )
     kind = F.when(F.col("versions") == 1, "copy").when(F.col("parties") == 1, "correction").otherwise("reused")
-    return ids.select("sale_id", "row_count", "files", "versions", kind.alias("kind"), "first_load_date", "last_load_date")
+    return ids.select(
+        "sale_id", "row_count", "files", "versions", kind.alias("kind"), "first_load_date", "last_load_date"
+    )
 
 
 def sales_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

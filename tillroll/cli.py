@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.defaults import RUN_DATE
 from tillroll.jobs import JOBS
+from tillroll.operators.frames import small_frame
 from tillroll.quality.gate import QualityGateError
 from tillroll.session import build_session
 from tillroll.sources.deliveries import folder_deliveries
@@ -76,6 +77,18 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the small folders that many loads leave behind, and list the folders that no table uses any more.
+
+    Run it while no other job writes to the warehouse. It removes nothing: expiring those folders is up to you.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for table in warehouse.snapshot().tables():
+        with warehouse.transaction() as transaction:
+            transaction.compact(table)
+    return small_frame(spark, zip(warehouse.retired_folders()), "retired_folder string")
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
@@ -83,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: 20)")
     parser = argparse.ArgumentParser(prog="tillroll", description="Build, check and query the shop's warehouse.")
     add_command = partial(parser.add_subparsers(required=True, metavar="COMMAND").add_parser, parents=[shared])
-    for command in (generate, load_folder, sql, *JOBS.values()):
+    for command in (generate, load_folder, sql, compact, *JOBS.values()):
         about = inspect.getdoc(command)
         _add_options(add_command(command.__name__, help=about.splitlines()[0], description=about), command)
     return parser

@@ -103,14 +103,12 @@ def _orphan_steps(bronze: Bronze) -> DataFrame:
     loaded = bronze.sales.groupBy("customer_id", _load_month().alias("month")).count()
     matched = loaded.join(_first_loaded(bronze.customers, ["customer_id"]), "customer_id", "left")
     adopted = F.when(F.col("since").isNotNull(), F.col("count")).otherwise(0)
-    return matched.select(
-        F.inline(
-            F.array(
-                F.struct("month", F.col("count").alias("orphans"), F.lit(True).alias("has_sales")),
-                F.struct(F.greatest("month", "since").alias("month"), (-adopted).alias("orphans"), F.lit(False).alias("has_sales")),
-            )
-        )
-    )
+
+    def step(month: Column, orphans: Column, has_sales: bool) -> Column:
+        return F.struct(month.alias("month"), orphans.alias("orphans"), F.lit(has_sales).alias("has_sales"))
+
+    steps = (step(F.col("month"), F.col("count"), True), step(F.greatest("month", "since"), -adopted, False))
+    return matched.select(F.inline(F.array(*steps)))
 
 
 def run_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

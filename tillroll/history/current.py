@@ -50,7 +50,8 @@ class Latest:
 
     def per_day(self, raw: DataFrame) -> DataFrame:
         """The row that was current at the end of each ``load_date`` on which the id was loaded."""
-        return greatest_per_key(self.tidy(raw).withColumn("load_date", load_date()), [self.key, "load_date"], self.order)
+        dated = self.tidy(raw).withColumn("load_date", load_date())
+        return greatest_per_key(dated, [self.key, "load_date"], self.order)
 
     def merge(self, transaction: Transaction, raw: DataFrame) -> DataFrame:
         """Merge a load into the stored table. Merging it again, or out of turn, does no harm."""
@@ -77,7 +78,9 @@ def current_sales(bronze: Bronze) -> DataFrame:
     )
 
 
-def _build_then_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None, latest: Latest, since: datetime) -> DataFrame:
+def _build_then_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, latest: Latest, since: datetime
+) -> DataFrame:
     warehouse = Warehouse.at(spark, warehouse_dir)
     raw = read_table(spark, data_dir, f"raw_{latest.entity}")
     is_new = F.col("loaded_at") >= instant(since)

@@ -34,7 +34,9 @@ def upsert_sales(transaction: Transaction, raw_sales: DataFrame) -> DataFrame |
     # A sale may be stored under any date, so all months are searched. They are not shuffled for it while
     # the incoming ids are few enough to broadcast.
     held = transaction.read(SALES_BY_MONTH).join(incoming, "sale_id", "left_semi")
-    contests = incoming.select("sale_id", row.alias("new")).join(held.select("sale_id", row.alias("old")), "sale_id", "left")
+    contests = incoming.select("sale_id", row.alias("new")).join(
+        held.select("sale_id", row.alias("old")), "sale_id", "left"
+    )
     winners, touched = materialize_with(
         contests.where(F.col("old").isNull() | (F.col("new") > F.col("old"))),
         "winners",

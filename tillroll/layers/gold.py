@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from tillroll.defaults import RUN_DATE
 from tillroll.functions.money import as_doubles, dollars, exact, total
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.silver import clean_customers, clean_products, customer_versions, identified_sales, write_dimensions
+from tillroll.layers.silver import (
+    clean_customers,
+    clean_products,
+    customer_versions,
+    identified_sales,
+    write_dimensions,
+)
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse

@@ -40,7 +40,8 @@ def propose_categories(products: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
     examples = hashing.transform(products.withColumn("words", words))
-    training = examples.where(F.col("role") == "train").withColumn("label", F.array_position(F.lit(labels), category) - 1)
+    label = F.array_position(F.lit(labels), category) - 1
+    training = examples.where(F.col("role") == "train").withColumn("label", label)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(training)
     predicted = F.when(F.col("role") != "unnamed", F.get(F.lit(labels), F.col("prediction").cast("int")))
     return model.transform(examples).select("product_id", "category", "role", predicted.alias("predicted_category"))

@@ -68,7 +68,8 @@ def _level(first_day: date, start: date, half_life: int, pattern: list[float]) -
     decay = 0.5 ** (1 / half_life)
     ages = range(1, (start - first_day).days + 1)
     exposure = sum(decay**age * pattern[(start - timedelta(age)).weekday()] for age in ages)
-    weight = F.when(F.col("sale_date") >= first_day, F.lit(decay) ** F.datediff(F.lit(start), "sale_date")).otherwise(0.0)
+    days_ago = F.datediff(F.lit(start), "sale_date")
+    weight = F.when(F.col("sale_date") >= first_day, F.lit(decay) ** days_ago).otherwise(0.0)
     return F.sum(F.col("sales") * weight) / (exposure or 1.0)
 
 

@@ -37,7 +37,8 @@ def learn_companions(history: DataFrame, companions: int = COMPANIONS) -> DataFr
         F.struct(F.col("source").alias("product_id"), F.col("target").alias("companion")),
         F.struct(F.col("target").alias("product_id"), F.col("source").alias("companion")),
     )
-    links = materialize(purchase_steps(history).select(F.inline(pair)).groupBy("product_id", "companion").count(), "links")
+    both_ways = purchase_steps(history).select(F.inline(pair))
+    links = materialize(both_ways.groupBy("product_id", "companion").count(), "links")
     steps = links.groupBy("product_id").agg(F.sum("count").alias("steps"))
     strength = F.ceil(_STRENGTH_SCALE * F.col("count") / (F.col("steps") + _PRIOR_STEPS))
     closest = top_per_key(links, "product_id", [F.col("count").desc(), F.col("companion")], companions)
@@ -67,9 +68,9 @@ def _popular_offers(owned: DataFrame, places: int) -> DataFrame:
     ranked = with_running_totals(buyers, [F.col("count").desc(), F.col("product_id")], {"rank": F.lit(1)})
     depths = owned.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
     # In two steps, so that no row holds an array as long as the catalogue.
-    wanted = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))).select(
-        "customer_id", F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1))).alias("rank")
-    )
+    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
+    end = F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)
+    wanted = starts.select("customer_id", F.explode(F.sequence("start", end)).alias("rank"))
     return skew_join(wanted, ranked.select("rank", "product_id"), "rank")
 
 

@@ -22,7 +22,11 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str,
     timeline = stack(
         salting.deal(facts).withColumns({"_time": F.col(fact_time), "_is_fact": F.lit(True)}),
         salting.copy(known).select(
-            key, SALT, F.col(version_time).alias("_time"), F.lit(False).alias("_is_fact"), F.struct(*carried).alias("_version")
+            key,
+            SALT,
+            F.col(version_time).alias("_time"),
+            F.lit(False).alias("_is_fact"),
+            F.struct(*carried).alias("_version"),
         ),
     )
     so_far = Window.partitionBy(key, SALT).orderBy("_time", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)

@@ -40,7 +40,8 @@ def frequent_itemsets(contents: DataFrame, basket: Sequence[str], item: str, min
     )
 
     most_set_aside = min(min_baskets // 2, _MOST_SET_ASIDE)
-    large = baskets.where(F.size("ranks") > _LARGE_BASKET).orderBy(F.size("ranks").desc(), *basket).limit(most_set_aside)
+    size = F.size("ranks")
+    large = baskets.where(size > _LARGE_BASKET).orderBy(size.desc(), *basket).limit(most_set_aside)
     ordinary = baskets.join(large, list(basket), "left_anti").select("ranks")
     in_large = large.select(F.explode("ranks").alias("rank"), F.struct(*basket).alias("basket"))
     items = singles.join(in_large.groupBy("rank").agg(F.collect_list("basket").alias("large")), "rank", "left")
@@ -90,5 +91,5 @@ def association_rules(itemsets: DataFrame, all_baskets: int) -> DataFrame:
 
 def _take_first(baskets: DataFrame, name: str) -> DataFrame:
     """Each of the sorted ``ranks`` but the last, as ``name``, with the ranks that follow it."""
-    numbered = baskets.select("*", F.posexplode("ranks").alias("_place", name)).where(F.col("_place") + 1 < F.size("ranks"))
+    numbered = baskets.select("*", F.posexplode("ranks").alias("_place", name)).where("_place + 1 < size(ranks)")
     return numbered.withColumn("ranks", F.slice("ranks", F.col("_place") + 2, F.size("ranks"))).drop("_place")

@@ -51,6 +51,9 @@ def skew_join(
     if fits_broadcast(facts):
         return facts.join(dimension.join(facts.select(*keys).distinct(), keys, "left_semi"), keys, how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
+    if not salting.hot_keys and how in ("inner", "left_semi"):
+        # These joins drop null keys before the shuffle, so nothing is left to spread.
+        return facts.join(dimension, keys, how)
     return salting.deal(facts).join(salting.copy(dimension), [*keys, SALT], how).drop(SALT)
 
 

@@ -92,7 +92,7 @@ def _rebuild_silver_without_offenders(transaction: Transaction, bronze: Bronze)
     The quarantine is replaced like silver is. A retry so adds nothing to it, and a sale leaves it by
     itself once its customer arrives.
     """
-    products = clean_products(bronze.products)
+    customers, products = clean_customers(bronze.customers), clean_products(bronze.products)
     orphans = find_orphans(bronze.sales, bronze.customers).select(*bronze.sales.columns)
     orphans, _, silver = transaction.together(
         lambda: transaction.replace(QUARANTINED_SALES, orphans.withColumn("failed_check", F.lit(ORPHAN_CHECK))),
@@ -100,7 +100,7 @@ def _rebuild_silver_without_offenders(transaction: Transaction, bronze: Bronze)
             QUARANTINED_PRODUCTS, products.where(is_unpriced()).withColumn("failed_check", F.lit(PRICE_CHECK))
         ),
         # Orphans find no clean customer either, so the join leaves them out without a further pass.
-        lambda: write_silver(transaction, clean_customers(bronze.customers), products.where(~is_unpriced()), bronze.sales),
+        lambda: write_silver(transaction, customers, products.where(~is_unpriced()), bronze.sales),
     )
     with_customer = bronze.sales.where(F.col("customer_id").isNotNull())
     return silver, skew_join(with_customer, orphans.select("customer_id").distinct(), "customer_id", "left_anti")
@@ -116,7 +116,11 @@ def _run_from_folder(
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Run one day from its files to gold, and report counts, checks and figures. ``strict`` raises on a failed gate."""
     _, report = _run_from_folder(spark, data_dir, warehouse_dir, run_date, quarantine=False)

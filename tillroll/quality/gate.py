@@ -74,7 +74,8 @@ def check_gate(customers: DataFrame, products: DataFrame, raw_sales: DataFrame,
 def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run the three blocking checks and report each. With ``strict``, a failure raises instead."""
     bronze = Bronze.from_folder(spark, data_dir)
-    result = check_gate(clean_customers(bronze.customers), clean_products(bronze.products), bronze.sales, bronze.customers)
+    customers, products = clean_customers(bronze.customers), clean_products(bronze.products)
+    result = check_gate(customers, products, bronze.sales, bronze.customers)
     if strict:
         result.enforce()
     return result.to_frame(spark)

@@ -46,7 +46,10 @@ def publish_report(warehouse: Warehouse, session: ValidationSession, tables: Map
             raise FileExistsError(f"{folder}/{name}")
     return small_frame(
         session.spark,
-        [(name, suite, count, failed, failed == 0, f"{folder}/{name}", html) for name, suite, count, failed, html in pages],
+        [
+            (name, suite, count, failed, failed == 0, f"{folder}/{name}", html)
+            for name, suite, count, failed, html in pages
+        ],
         "page string, suite string, rules long, failed_rules long, success boolean, path string, html string",
     )
 
@@ -96,7 +99,8 @@ def _page_name(run: Validation) -> str:
 
 def _page(title: str, body: str) -> str:
     head = f'<meta charset="utf-8"><title>{escape(title)}</title><style>{_STYLE}</style>'
-    return f'<!DOCTYPE html>\n<html lang="en"><head>{head}</head>\n<body><h1>{escape(title)}</h1>\n{body}</body></html>\n'
+    content = f"<h1>{escape(title)}</h1>\n{body}"
+    return f'<!DOCTYPE html>\n<html lang="en"><head>{head}</head>\n<body>{content}</body></html>\n'
 
 
 def _table(headings: Iterable[str], rows: Iterable[Iterable[str]]) -> str:

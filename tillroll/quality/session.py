@@ -27,6 +27,10 @@ class RuleResult:
     element_count: int
     unexpected_count: int
 
+    @property
+    def counts(self) -> tuple[int, int]:
+        return self.element_count, self.unexpected_count
+
     @property
     def success(self) -> bool:
         return self.unexpected_count == 0
@@ -94,7 +98,7 @@ class ValidationSession:
         results = small_frame(
             self.spark,
             [
-                (self.started_at, run.suite, it.rule.column, it.rule.kind, it.element_count, it.unexpected_count, it.success)
+                (self.started_at, run.suite, it.rule.column, it.rule.kind, *it.counts, it.success)
                 for run in self.validations
                 for it in run.results
             ],

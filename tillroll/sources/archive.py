@@ -22,6 +22,8 @@ from tillroll.storage.warehouse import Warehouse
 LOADED_FILES = "bronze.archive_history"
 REJECTED = "quarantine.archive_rejects"
 
+_REJECT_COLUMNS = ("source_file", "raw_line", "reason")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,7 +34,9 @@ class Layout:
 
 
 CSV = Layout(".csv", read_csv, "bronze.archived_sales_csv", (*SALE_COLUMNS, "source_file"))
-COLUMNAR = Layout(".json", read_json_columns, "bronze.archived_sales_columnar", ("source_file", "row_label", *SALE_COLUMNS))
+COLUMNAR = Layout(
+    ".json", read_json_columns, "bronze.archived_sales_columnar", ("source_file", "row_label", *SALE_COLUMNS)
+)
 
 
 def load_archive(warehouse: Warehouse, archive: DataFrame, layout: Layout) -> DataFrame:
@@ -45,7 +49,7 @@ def load_archive(warehouse: Warehouse, archive: DataFrame, layout: Layout) -> Da
             rejected = F.col("reason").isNotNull()
             transaction.together(
                 lambda: transaction.append(layout.table, records.where(~rejected).select(*layout.columns)),
-                lambda: transaction.append(REJECTED, records.where(rejected).select("source_file", "raw_line", "reason")),
+                lambda: transaction.append(REJECTED, records.where(rejected).select(*_REJECT_COLUMNS)),
                 lambda: transaction.append(LOADED_FILES, new_files.select("source_file")),
             )
         return transaction.read(layout.table)

@@ -62,4 +62,5 @@ def landing_routes(
     table = f"raw.{run_date.isoformat()}"
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
         transaction.replace_files(table, keyed, "parquet", partitionBy="entity")
-        return transaction.read(table).groupBy("file_name", "entity", "object_key").agg(F.count("*").alias("deliveries"))
+        stored = transaction.read(table)
+        return stored.groupBy("file_name", "entity", "object_key").agg(F.count("*").alias("deliveries"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import MapType, StructField, StructType
 from tillroll.functions import parsing
 from tillroll.functions.dates import from_epoch_millis, to_epoch_millis
 from tillroll.operators.frames import stack
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.schemas import DATE, LONG, TEXT
 
 LONG_FILE_BYTES = 8 * 2**20
@@ -87,13 +88,15 @@ def json_line(record: StructType) -> Column:
 def record_lines(files: DataFrame, skip: Column | int) -> DataFrame:
     """One ``raw_line`` for each line of a body that isn't empty or among its first ``skip``."""
 
-    def lines_of(chosen: Column) -> DataFrame:
+    def lines_of(chosen: DataFrame) -> DataFrame:
         lines = F.posexplode(parsing.split_lines("body")).alias("_place", "raw_line")
-        numbered = files.where(chosen).select(*_carried(files), lines)
+        numbered = chosen.select(*_carried(files), lines)
         return numbered.where((F.col("_place") >= skip) & (F.col("raw_line") != ""))
 
+    if fits_broadcast(files):
+        return lines_of(files).drop("_place")
     is_long = F.octet_length("body") > LONG_FILE_BYTES
-    return stack(lines_of(~is_long), lines_of(is_long).repartition("_place")).drop("_place")
+    return stack(lines_of(files.where(~is_long)), lines_of(files.where(is_long)).repartition("_place")).drop("_place")
 
 
 def _judged(typed: DataFrame, files: DataFrame, record: StructType, malformed: Column) -> DataFrame:

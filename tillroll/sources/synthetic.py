@@ -21,7 +21,9 @@ from tillroll.sources.exports import CSV_DIALECT
 from tillroll.sources.formats import json_line
 
 _SYLLABLES = tuple(consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou")
-_COUNTRIES = ("Argentina", "Canada", "Egypt", "France", "India", "Japan", "Kenya", "Korea, Republic of", "Norway", "Peru")
+_COUNTRIES = (
+    "Argentina", "Canada", "Egypt", "France", "India", "Japan", "Kenya", "Korea, Republic of", "Norway", "Peru",
+)
 _MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 # Prices run from 10.00 to 1000.00, and a sale is of 1 to 5 units.
 _LEAST_CENTS, _MOST_CENTS, _MOST_UNITS = 1_000, 100_000, 5
@@ -74,7 +76,9 @@ class SyntheticDay:
             self._files("sales", self.sale_rows(spark), rows_per_file),
         )
         arrived_at = instant(datetime.combine(self.run_date, time()))
-        return files.select(F.xxhash64("file_name").alias("delivery_id"), "file_name", arrived_at.alias("arrived_at"), "body")
+        return files.select(
+            F.xxhash64("file_name").alias("delivery_id"), "file_name", arrived_at.alias("arrived_at"), "body"
+        )
 
     def _files(self, entity: str, rows: DataFrame, rows_per_file: int) -> DataFrame:
         record = RECORDS[entity]

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.concurrent import concurrently
@@ -24,6 +26,7 @@ from tillroll.storage.files import NO_SUCCESS_FILE, Files
 from tillroll.storage.scratch import scratch_folder
 
 _PARTITION = "part"
+_SMALL_FOLDER_BYTES = 2**30
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -51,12 +54,10 @@ class Snapshot:
         return [path for path, partition in parts if partitions is None or partition in partitions]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        folders = self.folders(table, partitions)
+        schema, folders = self._schema(table), self.folders(table, partitions)
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).load(folders, format=entry["format"])
+        return self.spark.read.schema(schema).load(folders, format=self._tables[table]["format"])
 
     def read_or_empty(self, table: str, like: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first write."""
@@ -66,6 +67,9 @@ class Snapshot:
         """What ``record_progress`` last stored for the step, or None."""
         return self._progress.get(step)
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
 
 class Transaction(Snapshot):
     """A snapshot that also reads its own writes. Nobody else sees them before the commit.
@@ -113,6 +117,19 @@ class Transaction(Snapshot):
         self._set(table, rows.schema, [[folder, None]], file_format)
         return folder
 
+    def compact(self, table: str) -> None:
+        """Merge the small folders that appends have left, per partition. Attached data stays where it is."""
+        home, schema = self._warehouse.table_folder(table), self._schema(table)
+        small = defaultdict(set)
+        for path, partition in self._parts(table):
+            if path.startswith(f"{home}/") and self._warehouse.files.size(path) < _SMALL_FOLDER_BYTES:
+                small[partition].add(path)
+        for partition, folders in small.items():
+            if len(folders) > 1:
+                rows = self.spark.read.schema(schema).parquet(*folders)
+                merged = self._write(table, rows, None if partition is None else F.lit(partition))
+                self._set(table, schema, [part for part in self._parts(table) if part[0] not in folders] + merged)
+
     def record_progress(self, step: str, value: Any) -> None:
         """Store a JSON value that is committed together with the tables."""
         self._progress[step] = value
@@ -139,8 +156,7 @@ class Transaction(Snapshot):
         return self._tables[table]["parts"] if self.has(table) else []
 
     def _columns(self, table: str) -> list[tuple[str, str]]:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return [(field.name, field.dataType.simpleString()) for field in schema]
+        return [(field.name, field.dataType.simpleString()) for field in self._schema(table)]
 
     def _set(self, table: str, schema: StructType, parts: list[list], file_format: str = "parquet") -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "format": file_format, "parts": parts}

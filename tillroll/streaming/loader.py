@@ -66,10 +66,7 @@ def load_deliveries(
     with ExitStack() as held:
         if len(entities) > 1:
             held.enter_context(cached(files))
-        records = {
-            entity: held.enter_context(cached(_READERS[entity](files.where(F.col("entity") == entity), RECORDS[entity])))
-            for entity in entities
-        }
+        records = {entity: held.enter_context(cached(_read_records(files, entity))) for entity in entities}
         *added, _ = transaction.together(
             *(partial(append_accepted, transaction, entity, records[entity]) for entity in entities),
             partial(append_rejected, transaction, stack(*records.values())),
@@ -86,6 +83,10 @@ def append_rejected(transaction: Transaction, records: DataFrame) -> DataFrame:
     return transaction.append(REJECTED_LINES, records.where(F.col("reason").isNotNull()).select(*_REJECTS.names))
 
 
+def _read_records(files: DataFrame, entity: str) -> DataFrame:
+    return _READERS[entity](files.where(F.col("entity") == entity), RECORDS[entity])
+
+
 def _new_history(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """History rows for the deliveries not seen before. It is decided on names alone: no body is moved."""
     arrivals = deliveries.drop("body").join(history, ["file_name", "delivery_id"], "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import load_date, month_number
-from tillroll.functions.money import as_doubles, exact, total
+from tillroll.functions.money import MONEY, as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import RawSource, credit_countries
@@ -72,7 +72,8 @@ def _sharing_an_id(earlier: DataFrame, lines: DataFrame) -> DataFrame:
     """The earlier buyers of the lines' sale ids, and one earlier sale of each of their customers. No amounts."""
     ids = earlier.select("sale_id", "customer_id")
     same_sale, same_buyer = (skew_join(ids, lines.select(key).distinct(), key, "left_semi") for key in ids.columns)
-    return stack(same_sale.distinct(), same_buyer.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id")))
+    one_each = same_buyer.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
+    return stack(same_sale.distinct(), one_each).withColumn("amount", F.lit(None).cast(MONEY))
 
 
 def week_closer(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> StreamJob:
