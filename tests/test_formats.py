@@ -86,6 +86,22 @@ def test_sale_lines(spark):
     assert read_each(spark, read_json_lines, "sales", list(cases)) == list(cases.values())
 
 
+def test_lines_in_the_usual_layout_read_as_the_json_parser_reads_them(spark):
+    """A leading space means nothing in JSON, but takes a line off the short cut."""
+    numbers = ("0", "-0", "7", "-7", "07", "+7", "-", "1.0", "9" * 18, "9" * 19, f"{-(2**63)}", "1759276800000")
+    others = ("null", '"null"', "nul", "true", "", '""', '"7"', '"-"', '"-1"', '"2025-10-01"', '"2025-02-30"', '"7')
+    names = RECORDS["sales"].names
+    lines = [
+        "{" + ",".join(f'"{name}":{value if name == odd else 1}' for name in names) + end
+        for odd in names
+        for value in numbers + others
+        for end in ("}", "}}", "")
+    ]
+    records = read_each(spark, read_json_lines, "sales", lines)
+    assert records == read_each(spark, read_json_lines, "sales", [f" {line}" for line in lines])
+    assert {(1, 1, 1, 1, date(2025, 10, 1)), (1, None, 1, 1, date(1970, 1, 1)), REJECTED} < set(records)
+
+
 def test_only_the_very_first_line_of_a_csv_file_is_skipped(spark):
     bodies = ("\ncustomer_id,name,country,email\r\n\r\n1,a,b,c\r\n1,a,b,c", "", "2,a,b,c")
     files = frame(spark, zip(bodies), "body string")

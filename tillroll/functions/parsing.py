@@ -6,6 +6,8 @@ open quotes, take ``1d`` for a number and ignore whatever follows a JSON object.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -19,6 +21,8 @@ _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# JSON values that need no decoding: null, an integer that surely fits 64 bits, and digits and dashes in quotes.
+_PLAIN_JSON = {LONG: r"null|0|-?[1-9][0-9]{0,17}+", TEXT: r'null|0|-?[1-9][0-9]{0,17}+|"[0-9-]++"'}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -40,6 +44,22 @@ def csv_value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def plain_json_fields(line: Column, schema: StructType) -> Column:
+    """The ``"name":value`` fields of a JSON object in the usual layout, or null for any other line.
+
+    The usual layout has exactly the schema's members, in its order, with plain values and no white space.
+    Cutting such a line at its commas is cheaper than starting a JSON parser for it.
+    """
+    members = ",".join(f'"{re.escape(field.name)}":(?:{_PLAIN_JSON.get(field.dataType, "null")})' for field in schema)
+    return F.when(line.rlike(whole(rf"\{{{members}\}}")), F.split(line, ","))
+
+
+def plain_json_value(field: Column) -> Column:
+    """The text of one of the ``plain_json_fields``, or null for a JSON null."""
+    value = F.btrim(F.substring_index(field, ":", -1), F.lit('"}'))
+    return F.when(~field.contains(":null"), value)
+
+
 def json_object(text: Column, schema: StructType) -> Column:
     """A struct for ``json_members`` and ``is_json_object``: the text parsed with the given members.
 

@@ -41,16 +41,26 @@ def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
     """One JSON object per line. Missing members are null, and unknown ones are ignored."""
     # Dates come in two spellings, so they are taken as text first.
     members = StructType([StructField(f.name, TEXT if f.dataType == DATE else f.dataType) for f in record])
-    parsed = F.col("_parsed")
-    lines = record_lines(files, skip=0).withColumn("_parsed", parsing.json_object(F.col("raw_line"), members))
-    given = lines.withColumns({f"_{name}": parsing.json_members(parsed)[name] for name in record.names})
+    line, fields, parsed = F.col("raw_line"), F.col("_fields"), F.col("_parsed")
+    lines = (
+        record_lines(files, skip=0)
+        .withColumn("_fields", parsing.plain_json_fields(line, members))
+        .withColumn("_parsed", F.when(fields.isNull(), parsing.json_object(line, members)))
+    )
+
+    def value(place: int, member: StructField) -> Column:
+        plain = parsing.plain_json_value(fields[place]).cast(member.dataType)
+        return F.when(fields.isNotNull(), plain).otherwise(parsing.json_members(parsed)[member.name])
+
+    given = lines.withColumns({f"_{member.name}": value(place, member) for place, member in enumerate(members)})
     typed = given.withColumns(
         {
             field.name: parsing.to_date(F.col(f"_{field.name}")) if field.dataType == DATE else F.col(f"_{field.name}")
             for field in record
         }
     )
-    malformed = F.when(~parsing.is_json_object(parsed), "not one JSON object with members of the declared types")
+    is_object = fields.isNotNull() | parsing.is_json_object(parsed)
+    malformed = F.when(~is_object, "not one JSON object with members of the declared types")
     return _judged(typed, files, record, malformed)
 
 
