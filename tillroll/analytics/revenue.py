@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
@@ -19,34 +19,37 @@ DAYS_TO_YEAR_AGO = 364
 
 
 def cube_of(sales: DataFrame) -> DataFrame:
-    """A customer has one current country, so distinct customers add up over countries.
+    """Only the finest cells are cubed, where a plain cube with a distinct count would copy each sale 16 times.
 
-    Only category and month are therefore cubed per customer, and only after the sales are summed per
-    customer. Countries are rolled up on the small result. A plain cube would copy each sale 16 times.
+    A customer has one current country, so distinct customers add up over countries. To make them add up over
+    months and categories too, each customer's first cell of a category, of a month and of all is marked.
+    Even the busiest customer has no more cells than the result has rows.
     """
-    sums = (F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("sales").alias("sales"))
-    buyer, detail = ("customer_id", "country"), ("category", "sale_month")
-    finest = sales.groupBy(*buyer, "category", month_start("sale_date").alias("sale_month")).agg(
+    cell, figures = ("country", "category", "sale_month"), ("revenue", "units", "number_of_sales")
+    bought = sales.withColumn("sale_month", month_start("sale_date")).groupBy("customer_id", *cell).agg(
         total("total_amount").alias("revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
-        F.count("*").alias("sales"),
-    )
-    subsets = [(*buyer, *kept) for kept in (detail, detail[:1], detail[1:], ())]
-    per_buyer = finest.groupingSets(subsets, *buyer, *detail).agg(F.grouping_id().alias("summed_over"), *sums)
-    cell = ("summed_over", *detail)
-    per_country = per_buyer.groupBy("country", *cell).agg(*sums, F.count("*").alias("customers"))
-    cube = per_country.groupingSets([("country", *cell), cell], "country", *cell).agg(
-        F.grouping("country").alias("all_countries"), *sums, F.sum("customers").alias("customers")
-    )
-    return cube.select(
-        (4 * F.col("all_countries") + F.col("summed_over")).alias("rolled_up"),
-        "country",
-        *detail,
-        F.col("revenue").cast("double"),
-        "units",
-        F.col("sales").alias("number_of_sales"),
-        F.col("customers").alias("number_of_customers"),
+        F.count("*").alias("number_of_sales"),
     )
+    # Neither order ties, so a task that runs again marks the same cells.
+    by_category = Window.partitionBy("customer_id").orderBy("category", "sale_month")
+    by_month = Window.partitionBy("customer_id").orderBy("sale_month", "category")
+
+    def opens(column: str, order: WindowSpec) -> Column:
+        return (F.row_number().over(order) == 1) | ~F.lag(column).over(order).eqNullSafe(F.col(column))
+
+    # In the order of rolled_up: nothing summed over, months, categories, both.
+    marks = {
+        "in_cell": F.lit(True),
+        "in_category": opens("category", by_category),
+        "in_month": opens("sale_month", by_month),
+        "in_all": F.row_number().over(by_month) == 1,
+    }
+    sums = [F.sum(name).alias(name) for name in figures]
+    cells = bought.withColumns(marks).groupBy(*cell).agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+    cube = cells.cube(*cell).agg(F.grouping_id().alias("rolled_up"), *sums, F.array(*map(F.sum, marks)).alias("marked"))
+    customers = F.col("marked")[F.col("rolled_up") % len(marks)]
+    return as_doubles(cube.select("rolled_up", *cell, *figures, customers.alias("number_of_customers")))
 
 
 def trend_of(sales: DataFrame) -> DataFrame:
