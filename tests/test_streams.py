@@ -79,6 +79,19 @@ def test_a_late_sale_bridges_two_spells(spark, warehouse, tmp_path):
     assert arrive(bridge, apart) == [(7, first, last, 3, 6), (7, apart, apart, 1, 2)]
 
 
+def test_ids_that_return_in_a_later_batch_count_once(as_if_large, tmp_path):
+    lineage = ("file", datetime(2025, 9, 1))
+    customers = [(number, "a", country, "mail", *lineage) for number, country in ((1, "X"), (2, "X"), (3, "Y"))]
+    data_dir = write_tables(tmp_path / "data", raw_customers=customers, raw_products=[(1, "p", "c", 1.0, *lineage)])
+
+    def arrive(*sales: tuple) -> list[tuple]:
+        add_file(data_dir, "raw_sales", [(sale, customer, 1, 1, None, *lineage) for sale, customer in sales])
+        return rows_of(JOBS["stream_sales_by_country"](as_if_large, data_dir, str(tmp_path / "warehouse")))
+
+    assert arrive((10, 1), (20, 1), (30, None)) == arrive((None, 1)) == [("X", 2.0, 2, 1)]
+    assert arrive((20, 2), (20, 3), (30, 1)) == [("X", 4.0, 3, 2), ("Y", 1.0, 1, 1)]
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, odd_dir):
     sizes = []
     stream = stream_table(spark, odd_dir, "raw_sales", bytes_per_batch=1)

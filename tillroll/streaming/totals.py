@@ -25,6 +25,7 @@ from tillroll.streaming.runner import StreamJob
 
 COUNTRIES_LIVE = "gold.sales_by_country_live"
 COUNTED_SALES = "state.counted_sales"
+COUNTED_BUYERS = "state.counted_buyers"
 WEEKLY_REVENUE = "gold.weekly_revenue"
 SPELLS = "gold.customer_spells"
 FILE_VERDICTS = "quality.file_verdicts"
@@ -45,35 +46,45 @@ def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame
     """Keep revenue and exact distinct counts per country.
 
     A batch is counted together with the earlier sales that share an id with it. What those count on their
-    own is then taken off again, which leaves just the ids that are new to each country.
+    own is then taken off again, which leaves just the ids that are new to each country. One earlier sale
+    stands for each customer, and is kept apart so that no batch has to search all sales for its buyers.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         source = RawSource(customers, products, batch)
         earlier = transaction.read(COUNTED_SALES) if transaction.has(COUNTED_SALES) else None
         lines = transaction.append(COUNTED_SALES, source.lines().select("sale_id", "customer_id", "amount"))
+        buyers = lines.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
 
         def count(rows: DataFrame) -> DataFrame:
             return credit_countries(rows, source.accounts("country"), keys_like=rows)
 
+        def add(change: DataFrame, new_buyers: DataFrame) -> None:
+            transaction.together(
+                lambda: merge_into(transaction, COUNTRIES_LIVE, change, ["country"], add_up("country")),
+                lambda: transaction.append(COUNTED_BUYERS, new_buyers),
+            )
+
         if earlier is None:
-            transaction.replace(COUNTRIES_LIVE, count(lines))
+            add(count(lines), buyers)
             return
         with scratch_space(transaction.spark) as store:
-            known = store(_sharing_an_id(earlier, lines))
+            same_buyer = transaction.read(COUNTED_BUYERS).join(buyers, "customer_id", "left_semi")
+            known = store(stack(_same_sale_ids(earlier, lines), same_buyer))
+            known = known.withColumn("amount", F.lit(None).cast(MONEY))
             taken_off = count(known).withColumns({it: -F.col(it) for it in ("number_of_sales", "number_of_customers")})
-            change = stack(count(stack(lines, known)), taken_off)
-            merge_into(transaction, COUNTRIES_LIVE, change, ["country"], add_up("country"))
+            new_buyers = buyers.join(known.select("customer_id").distinct(), "customer_id", "left_anti")
+            add(stack(count(stack(lines, known)), taken_off), new_buyers)
 
-    return StreamJob(warehouse, "count-countries", identified_sales(sales), apply)
+    bought = identified_sales(sales).where(F.col("customer_id").isNotNull())
+    return StreamJob(warehouse, "count-countries", bought, apply)
 
 
-def _sharing_an_id(earlier: DataFrame, lines: DataFrame) -> DataFrame:
-    """The earlier buyers of the lines' sale ids, and one earlier sale of each of their customers. No amounts."""
-    ids = earlier.select("sale_id", "customer_id")
-    same_sale, same_buyer = (skew_join(ids, lines.select(key).distinct(), key, "left_semi") for key in ids.columns)
-    one_each = same_buyer.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
-    return stack(same_sale.distinct(), one_each).withColumn("amount", F.lit(None).cast(MONEY))
+def _same_sale_ids(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+    """The earlier buyers of the lines' sale ids. Parquet skips the stored ids outside the range of the new ones."""
+    least, greatest = lines.agg(F.min("sale_id"), F.max("sale_id")).first()
+    in_range = earlier.select("sale_id", "customer_id").where(F.col("sale_id").between(least, greatest))
+    return skew_join(in_range, lines.select("sale_id").distinct(), "sale_id", "left_semi").distinct()
 
 
 def week_closer(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> StreamJob:
