@@ -11,6 +11,8 @@ from tests.support import assert_matches_definition, frame, rows_of
 from tillroll.history.activity import client_activity_merge
 from tillroll.history.current import CUSTOMERS, PRODUCTS, SALES
 from tillroll.history.restatement import SALES_BY_MONTH, late_sales_restatement, store_sales, upsert_sales
+from tillroll.history.versions import revenue_as_it_was
+from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import CLIENT_ACTIVITY
 from tillroll.schemas import BRONZE
 from tillroll.sources.tables import read_table
@@ -55,3 +57,21 @@ def test_a_moved_sale_restates_two_dates_and_leaves_other_months_alone(spark, wa
         kept = before & set(transaction.folders(SALES_BY_MONTH))
     assert rows_of(restated) == [(None, 0, 1, 0, 2), (january, 1, 0, 2, 0)]
     assert [row.sale_date for row in spark.read.parquet(*kept).collect()] == [february]
+
+
+def test_a_move_and_a_new_price_leave_earlier_months_as_they_were(session):
+    def table(entity: str, *rows):
+        return frame(session, [(*row, "file", datetime(2025, month, 1, 23)) for *row, month in rows], BRONZE[entity])
+
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
+    dated = [(number, 1, 1, 2, day, 4) for number, day in enumerate((january, february, march, None))]
+    bronze = Bronze(
+        table("customers", (1, "a", "x", "mail", 2), (1, "a", None, "mail", 3)),
+        table("products", (1, "p", "c", 0.1, 2), (1, "p", "c", 0.3, 3)),
+        table("sales", *dated, dated[0], (8, 9, 1, 2, march, 4), (9, 1, 9, 2, march, 4)),
+    )
+    assert rows_of(revenue_as_it_was(bronze)) == [
+        (None, march, 1, 0, 0.6, 0.6),
+        ("X", january, 1, 1, 0.2, 0.6),
+        ("X", february, 1, 1, 0.2, 0.6),
+    ]

@@ -31,6 +31,11 @@ def split_lines(body: Column | str) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def first_line(body: Column | str) -> Column:
+    """The first of the ``split_lines``, without a byte order mark."""
+    return F.regexp_replace(F.substring_index(F.substring_index(body, "\r\n", 1), "\n", 1), r"\A\uFEFF", "")
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, still in their quotes. Null if a quote is open or misplaced."""
     well_quoted = line.rlike(whole(f"(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+"))

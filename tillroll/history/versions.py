@@ -6,11 +6,15 @@ there are days, however often the id was sent.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import as_doubles, exact
-from tillroll.history.current import CUSTOMERS, PRODUCTS
+from tillroll.functions.dates import month_start
+from tillroll.functions.money import as_doubles, exact, total
+from tillroll.history.current import CUSTOMERS, PRODUCTS, SALES
+from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import identified_sales
 from tillroll.operators.as_of import as_of_join
 from tillroll.sources.tables import read_table
@@ -51,6 +55,44 @@ def price_as_of_sale(raw_sales: DataFrame, raw_products: DataFrame) -> DataFrame
     return as_doubles(priced.withColumn("total_amount", F.col("quantity") * exact("unit_price")))
 
 
+def revenue_as_it_was(bronze: Bronze) -> DataFrame:
+    """Per country and month, each dated sale once, with the country and the price that held on its day.
+
+    ``moved_sales`` counts those whose customer now has another country. Reports on the current rows credit
+    them elsewhere, and value all sales as ``revenue_at_current_prices`` does.
+    """
+    homes = _then_and_now(CUSTOMERS.per_day(bronze.customers), "customer_id", "country")
+    prices = _then_and_now(daily_prices(bronze.products).withColumn("price", exact("price")), "product_id", "price")
+    sales = identified_sales(SALES.of(bronze.sales)).dropna(subset="sale_date")
+    for key, versions in (("customer_id", homes), ("product_id", prices)):
+        sales = as_of_join(sales, versions, key, "sale_date", "since", keys_like=bronze.sales)
+        sales = sales.where("is_known").drop("is_known")
+    months = sales.groupBy("country", month_start("sale_date").alias("sale_month")).agg(
+        F.count("*").alias("number_of_sales"),
+        F.count_if(~F.col("country").eqNullSafe(F.col("current_country"))).alias("moved_sales"),
+        total(F.col("quantity") * F.col("price")).alias("revenue"),
+        total(F.col("quantity") * F.col("current_price")).alias("revenue_at_current_prices"),
+    )
+    return as_doubles(months)
+
+
+def _then_and_now(days: DataFrame, key: str, column: str) -> DataFrame:
+    """Each day's value of a column, ``since`` when it holds, and the id's current value.
+
+    A customer or product may be loaded after its first sale, so its first value also holds for all earlier days.
+    """
+    by_date = Window.partitionBy(key).orderBy("load_date")
+    current = F.last(column).over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    since = F.when(F.row_number().over(by_date) == 1, F.lit(date.min.isoformat()).cast("date"))
+    return days.select(
+        key,
+        since.otherwise(F.col("load_date")).alias("since"),
+        column,
+        current.alias(f"current_{column}"),
+        F.lit(True).alias("is_known"),
+    )
+
+
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the repeated customer loads into a stored table of dated versions, without gaps or overlaps."""
     versions = customer_versions_by_date(read_table(spark, data_dir, "raw_customers"))
@@ -60,3 +102,8 @@ def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def sales_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each sale at the price listed on its day, so that a later price never changes it."""
     return price_as_of_sale(read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "raw_products"))
+
+
+def revenue_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per country as it was on the day of each sale, and what later moves and prices make of it."""
+    return revenue_as_it_was(Bronze.from_folder(spark, data_dir))

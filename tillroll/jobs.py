@@ -7,7 +7,7 @@ defaults. Jobs that store tables take a ``warehouse_dir``, and use a new scratch
 from __future__ import annotations
 
 from tillroll.analytics import customers, estimates, products, returns, revenue
-from tillroll.audits import duplicates, loads, reconciliation, resends
+from tillroll.audits import duplicates, headers, loads, reconciliation, resends
 from tillroll.history import activity, backfill, current, restatement, versions
 from tillroll.layers import bronze, gold, silver
 from tillroll.models import categories, forecast, recommendations, repeat_purchase, segments
@@ -65,6 +65,7 @@ GROUPS = {
         current.sales_current,
         versions.customer_history,
         versions.sales_priced_as_of,
+        versions.revenue_as_of_sale,
         activity.client_activity_merge,
         restatement.late_sales_restatement,
         backfill.run_metrics_backfill,
@@ -77,6 +78,7 @@ GROUPS = {
         loads.load_volume_anomalies,
         resends.delivery_outcomes,
         resends.ignored_corrections,
+        headers.csv_header_audit,
         resends.resent_rows_by_file,
         duplicates.customer_identity_clusters,
         duplicates.similar_customer_names,

@@ -9,16 +9,25 @@ from tillroll.operators.frames import stack
 from tillroll.operators.skew import SALT, Salting
 
 
-def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str) -> DataFrame:
+def as_of_join(
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    fact_time: str,
+    version_time: str,
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Every fact with the other columns of its key's last version at or before its time, else nulls.
 
     ``versions`` holds at most one row per key and time. Facts and versions are sorted into one timeline
     per key, along which each version is carried forward. That takes one shuffle and pairs nothing up, so
-    a key with many versions costs no more per fact. Hot keys get several timelines.
+    a key with many versions costs no more per fact. Hot keys get several timelines. They are looked for in
+    ``keys_like`` if it is given, as in ``skew_join``.
     """
     carried = [name for name in versions.columns if name not in (key, version_time)]
     known = versions.where(F.col(key).isNotNull() & F.col(version_time).isNotNull())
-    salting = Salting.measure(facts, key)
+    salting = Salting.measure(facts if keys_like is None else keys_like, key)
     timeline = stack(
         salting.deal(facts).withColumns({"_time": F.col(fact_time), "_is_fact": F.lit(True)}),
         salting.copy(known).select(

@@ -23,10 +23,10 @@ from tillroll.schemas import DATE, LONG, TEXT
 LONG_FILE_BYTES = 8 * 2**20
 
 
-def read_csv(files: DataFrame, record: StructType) -> DataFrame:
-    """Comma-separated lines with the record's fields by position. The first line is always skipped."""
+def read_csv(files: DataFrame, record: StructType, header_lines: int = 1) -> DataFrame:
+    """Comma-separated lines with the record's fields by position. Header lines are skipped whatever they hold."""
     fields = F.col("_fields")
-    lines = record_lines(files, skip=1).withColumn("_fields", parsing.csv_fields(F.col("raw_line")))
+    lines = record_lines(files, header_lines).withColumn("_fields", parsing.csv_fields(F.col("raw_line")))
     texts = lines.withColumns(
         {f"_{name}": parsing.csv_value(F.get(fields, place)) for place, name in enumerate(record.names)}
     )
