@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of, shop_data
 from tillroll.functions.money import MONEY, as_doubles, dollars
+from tillroll.jobs import JOBS
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import clean_customers, clean_products, enrich_sales, tally_enriched
+from tillroll.operators.skew import Salting
 from tillroll.quality.suites import SALES_SILVER
 from tillroll.quality.validation import validate
 from tillroll.schemas import BRONZE, ENTITIES
@@ -128,6 +130,21 @@ def test_gold_reads_only_the_sale_columns_and_rows_that_it_needs(session):
     assert "IsNotNull(sale_id)" in plan and "GreaterThan(price,0.0)" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["top_products", "client_activity", "approx_sales_by_country", "revenue_as_of_sale", "product_flow_rank"]
+)
+def test_hot_keys_are_looked_for_in_stored_tables_without_a_shuffle(as_if_large, odd_dir, monkeypatch, name):
+    plans = []
+
+    def note_plan(facts, key):
+        plans.append(plan_of(facts))
+        return Salting(key, [], [])
+
+    monkeypatch.setattr(Salting, "measure", note_plan)
+    JOBS[name](as_if_large, odd_dir)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_money_as_text(spark):
     amounts = frame(spark, [("1234.5",), ("0",), ("-7",), ("90071992547409.93",)], "amount string")
     texts = amounts.select(dollars(F.col("amount").cast(MONEY)))

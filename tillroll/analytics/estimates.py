@@ -45,7 +45,7 @@ def estimate_by_country(source: GoldSource) -> DataFrame:
     countries = source.customers.select("customer_id", "country").distinct().groupBy("customer_id").count()
     roaming = countries.where(F.col("count") > FEW_COUNTRIES).select("customer_id")
     targets = stack(
-        skew_join(accounts, roaming, "customer_id", "left_anti", keys_like=source.customers),
+        skew_join(accounts, roaming, "customer_id", "left_anti", keys_like=source.stored.customers),
         roaming.withColumns({"roamer": F.col("customer_id"), "weight": F.lit(1)}),
     )
     lines = skew_join(source.lines(), targets, "customer_id", keys_like=source.sales)

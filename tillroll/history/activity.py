@@ -13,6 +13,7 @@ from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.gold import CLIENT_ACTIVITY, RawSource, sum_by_customer
 from tillroll.layers.silver import clean_customers, clean_products, identified_sales
+from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import join_null_safe, stack
 from tillroll.operators.skew import skew_join
 from tillroll.storage.merge import merge_into
@@ -30,12 +31,15 @@ def merge_activity(transaction: Transaction, bronze: Bronze, since: datetime) ->
     """
     published = f"changes.client_activity_{since:%Y%m%dT%H%M%S}"
     with scratch_space(transaction.spark) as store:
-        touched = store(_touched_customers(bronze, since))
-        source = RawSource(
-            clean_customers(skew_join(bronze.customers, touched, "customer_id", "left_semi")),
-            clean_products(bronze.products),
-            skew_join(identified_sales(bronze.sales), touched, "customer_id", "left_semi"),
+        touched = store(_touched_customers(bronze, since, store(_relisted_products(bronze.products, since))))
+        # Stored, so that bronze is searched once however often their rows are then read.
+        customers, products, sales = concurrently(
+            transaction.spark,
+            lambda: store(clean_customers(skew_join(bronze.customers, touched, "customer_id", "left_semi"))),
+            lambda: store(clean_products(bronze.products)),
+            lambda: store(skew_join(identified_sales(bronze.sales), touched, "customer_id", "left_semi")),
         )
+        source = RawSource(customers, products, sales)
         changes = store(_changes(as_doubles(sum_by_customer(source)), transaction.read(CLIENT_ACTIVITY)))
         if not transaction.has(published) or not changes.isEmpty():
             transaction.together(
@@ -45,13 +49,17 @@ def merge_activity(transaction: Transaction, bronze: Bronze, since: datetime) ->
     return transaction.read(published)
 
 
-def _touched_customers(bronze: Bronze, since: datetime) -> DataFrame:
-    """Those with a new row or a new sale, and all who ever bought a product that has a new version."""
+def _relisted_products(raw_products: DataFrame, since: datetime) -> DataFrame:
+    """The ids of the products that have gained a version."""
     is_new = F.col("loaded_at") >= instant(since)
-    new = bronze.where(is_new)
-    relisted = clean_products(new.products).subtract(clean_products(bronze.products.where(~is_new)))
-    bought = bronze.sales.select("customer_id", "product_id")
-    their_sales = skew_join(bought, relisted.select("product_id").distinct(), "product_id", "left_semi")
+    gained = clean_products(raw_products.where(is_new)).subtract(clean_products(raw_products.where(~is_new)))
+    return gained.select("product_id").distinct()
+
+
+def _touched_customers(bronze: Bronze, since: datetime, relisted: DataFrame) -> DataFrame:
+    """Those with a new row or a new sale, and all who ever bought a relisted product."""
+    new = bronze.where(F.col("loaded_at") >= instant(since))
+    their_sales = skew_join(bronze.sales.select("customer_id", "product_id"), relisted, "product_id", "left_semi")
     return stack(*(rows.select("customer_id") for rows in (new.customers, new.sales, their_sales))).dropna().distinct()
 
 

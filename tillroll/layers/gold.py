@@ -40,6 +40,12 @@ class GoldSource(ABC):
     customers: DataFrame
     products: DataFrame
     sales: DataFrame
+    cleaned_from: Bronze | None = None
+
+    @property
+    def stored(self) -> GoldSource | Bronze:
+        """Where to look for hot keys. Dimensions that are cleaned on the fly would be shuffled for each look."""
+        return self.cleaned_from or self
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -76,7 +82,7 @@ class RawSource(GoldSource):
 
     @classmethod
     def of(cls, bronze: Bronze) -> RawSource:
-        return cls(clean_customers(bronze.customers), clean_products(bronze.products), bronze.sales)
+        return cls(clean_customers(bronze.customers), clean_products(bronze.products), bronze.sales, bronze)
 
     def lines(self) -> DataFrame:
         priced = skew_join(identified_sales(self.sales), listed_prices(self.products), "product_id")
@@ -85,7 +91,7 @@ class RawSource(GoldSource):
 
     def accounts(self, *attributes: str) -> DataFrame:
         alike = self.customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("alike"))
-        both = skew_join(alike, customer_versions(self.customers), "customer_id", keys_like=self.customers)
+        both = skew_join(alike, customer_versions(self.customers), "customer_id", keys_like=self.stored.customers)
         return both.select("customer_id", *attributes, (F.col("alike") * F.col("versions")).alias("weight"))
 
     def product_totals(self) -> DataFrame:
@@ -149,10 +155,10 @@ def _sum_by_buyer(lines: DataFrame, keys_like: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_product(product_totals: DataFrame, products: DataFrame) -> DataFrame:
+def sum_by_product(product_totals: DataFrame, products: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Each listing of a product credits the product's totals to its own name and category."""
     listings = products.groupBy("product_id", "name", "category").agg(F.count("*").alias("weight"))
-    credited = skew_join(listings, product_totals, "product_id", keys_like=products)
+    credited = skew_join(listings, product_totals, "product_id", keys_like=products if keys_like is None else keys_like)
     return credited.groupBy("name", "category").agg(
         F.sum(F.col("units") * F.col("weight")).alias("total_quantity_sold"),
         F.sum(F.col("amount") * F.col("weight")).alias("total_revenue"),
@@ -164,7 +170,8 @@ def sum_by_customer(source: GoldSource) -> DataFrame:
     spent = source.lines().groupBy("customer_id").agg(
         F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.max("sale_date").alias("last_purchase_date")
     )
-    return skew_join(source.accounts("name", "country"), spent, "customer_id", keys_like=source.customers).select(
+    accounts = source.accounts("name", "country")
+    return skew_join(accounts, spent, "customer_id", keys_like=source.stored.customers).select(
         "customer_id",
         "name",
         "country",
@@ -210,7 +217,7 @@ def sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of units and revenue per product name and category, highest revenue first."""
     source = RawSource.of(Bronze.from_folder(spark, data_dir))
-    products = by_revenue(sum_by_product(source.product_totals(), source.products))
+    products = by_revenue(sum_by_product(source.product_totals(), source.products, source.stored.products))
     # The files are written in order, but a scan may take them in any.
     return by_revenue(Warehouse.at(spark, warehouse_dir).publish(TOP_PRODUCTS, products))
 

@@ -27,7 +27,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     """
     with scratch_space(nodes.sparkSession) as store:
         walks = [store(nodes.select("node", F.lit(1.0).alias("score"), F.lit(0).alias("steps")))]
-        placed, follow = _place_links(_link_shares(links), walks[0])
+        placed, follow = _place_links(links, walks[0])
         with cached(placed):
             for steps in range(1, iterations + 1):
                 received = F.sum(F.col("score") * F.col("share")).alias("score")
@@ -48,13 +48,13 @@ def _link_shares(links: DataFrame) -> DataFrame:
     return skew_join(links, weight_out, "source").select(F.col("source").alias("node"), "target", share.alias("share"))
 
 
-def _place_links(shares: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The links in their partitions, and a function that joins them with a score per node."""
-    partitions = shuffle_partitions(shares.sparkSession)
+def _place_links(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The links' shares in their partitions, and a function that joins them with a score per node."""
+    shares, partitions = _link_shares(links), shuffle_partitions(links.sparkSession)
     if fits_broadcast(nodes):
         by_target = shares.repartition(partitions, "target")
         return by_target, lambda scores: by_target.join(F.broadcast(scores), "node")
-    salting, keys = Salting.measure(shares, "node"), ["node", SALT]
+    salting, keys = Salting.measure(links.withColumnRenamed("source", "node"), "node"), ["node", SALT]
     by_source = salting.deal(shares).repartition(partitions, *keys).sortWithinPartitions(*keys)
     return by_source, lambda scores: by_source.join(salting.copy(scores), keys)
 
