@@ -117,3 +117,22 @@ def test_the_command_line_generates_runs_and_queries(spark, tmp_path, capsys):
 
     add_file(tmp_path / "data", "landing_files", [(1, "sales_2025-10-02.json", datetime(2025, 10, 2), ORPHAN)])
     assert cli.main(["daily_run", *data, *house, "--strict", "--run-date", "2025-10-02"]) == 1
+
+
+def test_real_files_reach_gold_one_run_date_at_a_time(spark, warehouse, tmp_path):
+    sale = '{"sale_id":1,"customer_id":1,"product_id":1,"quantity":3,"sale_date":1759276800000}\n'
+    files = {
+        "customers_2025-10-01.csv": "customer_id,name,country,email\n1,ann,peru,a@shop.example\n",
+        "products_2025-10-01.csv": "product_id,name,category,price\n1,lamp,Home,2.5\n",
+        "sales_2025-10-01.json": sale,
+        "sales_2025-10-02.json": sale,
+    }
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, body in files.items():
+        (landing / name).write_text(body, encoding="utf-8")
+    folders = {"data_dir": str(tmp_path), "warehouse_dir": warehouse.root, "landing_dir": str(landing)}
+
+    reports = [daily.daily_run(spark, run_date=day, **folders).first() for day in (FIRST, SECOND, FIRST)]
+    assert [(report.raw_sales, report.total_revenue) for report in reports] == [(1, 7.5), (2, 15.0), (2, 15.0)]
+    assert ("gold", "sales_by_country", 1, 15.0) in rows_of(warehouse_first_build(spark, **folders))

@@ -2,6 +2,8 @@
 
 Each layer is one commit. A run that stops anywhere can simply be started again: files that are loaded
 are skipped, and silver and gold are rebuilt in full. Scheduling and retries are left to the caller.
+
+The day's files come from the ``landing_files`` table, or from a folder of real files if ``landing_dir`` is given.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import small_frame
 from tillroll.operators.skew import skew_join
 from tillroll.quality.gate import CHECKS, ORPHAN_CHECK, PRICE_CHECK, GateResult, check_gate, find_orphans, is_unpriced
-from tillroll.sources.deliveries import of_run_date
-from tillroll.sources.tables import read_table
+from tillroll.sources.deliveries import of_run_date, read_deliveries
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.loader import load_deliveries
 
@@ -107,12 +108,18 @@ def _rebuild_silver_without_offenders(transaction: Transaction, bronze: Bronze)
 
 
 def _run_from_folder(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, run_date: date, quarantine: bool
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    run_date: date,
+    landing_dir: str | None,
+    quarantine: bool,
 ) -> tuple[Warehouse, DayReport]:
     warehouse = Warehouse.at(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         adopt_bronze(transaction, data_dir)
-    return warehouse, run_day(warehouse, read_table(spark, data_dir, "landing_files"), run_date, quarantine)
+    deliveries = read_deliveries(spark, data_dir, landing_dir, glob=f"*{run_date.isoformat()}*")
+    return warehouse, run_day(warehouse, deliveries, run_date, quarantine)
 
 
 def daily_run(
@@ -121,18 +128,23 @@ def daily_run(
     warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
     strict: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run one day from its files to gold, and report counts, checks and figures. ``strict`` raises on a failed gate."""
-    _, report = _run_from_folder(spark, data_dir, warehouse_dir, run_date, quarantine=False)
+    _, report = _run_from_folder(spark, data_dir, warehouse_dir, run_date, landing_dir, quarantine=False)
     if strict:
         report.gate.enforce()
     return report.to_frame(spark)
 
 
 def daily_run_quarantine(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run one day through to gold by setting aside the gate's offenders, and return the country table."""
-    warehouse, report = _run_from_folder(spark, data_dir, warehouse_dir, run_date, quarantine=True)
+    warehouse, report = _run_from_folder(spark, data_dir, warehouse_dir, run_date, landing_dir, quarantine=True)
     report.gate.enforce()
     return warehouse.read(SALES_BY_COUNTRY)

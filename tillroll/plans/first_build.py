@@ -10,7 +10,7 @@ from tillroll.layers.bronze import BRONZE_TABLES, Bronze
 from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS, EnrichedSource, write_gold
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, SALES_ENRICHED, rebuild_silver
 from tillroll.operators.frames import stack
-from tillroll.sources.tables import read_table
+from tillroll.sources.deliveries import read_deliveries
 from tillroll.storage.warehouse import Snapshot, Warehouse
 from tillroll.streaming.loader import load_deliveries, prepare_tables
 
@@ -55,8 +55,10 @@ def inventory(snapshot: Snapshot) -> DataFrame:
     return stack(*(describe(table, amount) for table, amount in _AMOUNTS.items()))
 
 
-def warehouse_first_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_first_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Build all nine tables from the delivered files alone, and list their rows and amounts."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    build_from_nothing(warehouse, read_table(spark, data_dir, "landing_files"))
+    build_from_nothing(warehouse, read_deliveries(spark, data_dir, landing_dir))
     return inventory(warehouse.snapshot())

@@ -35,10 +35,13 @@ def of_run_date(deliveries: DataFrame, run_date: date) -> DataFrame:
     return deliveries.where(F.col("file_name").contains(run_date.isoformat()))
 
 
-def folder_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The UTF-8 files in and below a folder as deliveries, each named by its path inside the folder."""
-    reader = spark.readStream if streaming else spark.read
-    files = reader.schema(_FILE_COLUMNS).option("recursiveFileLookup", "true").load(folder, format="binaryFile")
+def folder_deliveries(spark: SparkSession, folder: str, streaming: bool = False, glob: str = "*") -> DataFrame:
+    """The UTF-8 files in and below a folder as deliveries, each named by its path inside the folder.
+
+    Files whose own name doesn't match ``glob`` are never opened.
+    """
+    reader = (spark.readStream if streaming else spark.read).schema(_FILE_COLUMNS)
+    files = reader.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
     inside = len(Files(spark, folder).qualified(folder).rstrip("/")) + 2
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
@@ -49,6 +52,13 @@ def folder_deliveries(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, landing_dir: str | None, glob: str = "*") -> DataFrame:
+    """The real files in ``landing_dir`` that match ``glob``, or without that folder the ``landing_files`` table."""
+    if landing_dir:
+        return folder_deliveries(spark, landing_dir, glob=glob)
+    return read_table(spark, data_dir, "landing_files")
+
+
 def landing_routes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
