@@ -57,12 +57,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
+        return self.create(path, text.encode("utf-8"))
+
+    def create(self, path: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. False if the name is already taken."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.exists(target) and self._system.rename(draft, target):

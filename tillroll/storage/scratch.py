@@ -7,9 +7,11 @@ folder an expiry policy. What is needed only for a while goes through ``scratch_
 
 from __future__ import annotations
 
-import tempfile
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,16 +45,20 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.options(**NO_SUCCESS_FILE).parquet(path)
+    frame.write.options(compression="zstd", **NO_SUCCESS_FILE).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillroll"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return f"{shared.rstrip('/')}/tillroll"
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"file://{_single_machine_folder().name}"
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    """Stands in for the shared folder where Spark runs in one process. It is removed when Python exits."""
+    return TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
