@@ -1,0 +1,163 @@
+"""Find secrets in every version of every text, and never scan the same content with the same rule twice.
+
+A text is addressed by its SHA-256, as a blob. A ledger records which rule versions have seen each blob, and what
+they found. A run scans only the pairs that the ledger lacks, commits them, and joins the findings back to every
+path that holds the blob. A new crawl then costs its new content, and a changed rule costs that rule alone.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.llm.batches import Columns, map_batches, with_computed
+from tillroll.llm.corpus import attach, one_row_each, read_corpus, text_bytes
+from tillroll.llm.words import replace_spans
+from tillroll.operators.skew import skew_join
+from tillroll.storage.scratch import materialize
+from tillroll.storage.warehouse import Warehouse
+
+LEDGER = "secrets.ledger"
+_ENTRIES = "blob binary, rules array<long>, findings array<struct<rule: long, start: long, end: long>>"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Reports the leftmost matches of ``pattern`` that don't overlap, if ``group`` has ``min_chars`` characters."""
+
+    kind: str
+    pattern: str
+    group: int = 0
+    min_chars: int = 1
+
+    @property
+    def version(self) -> int:
+        """Changes with anything that could change the findings, so nobody has to remember to raise it."""
+        definition = repr((self.kind, self.pattern, self.group, self.min_chars))
+        return int.from_bytes(hashlib.sha256(definition.encode()).digest()[:8], signed=True)
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return (match.span() for match in matches if len(match[self.group]) >= self.min_chars)
+
+
+BASE_RULES = (
+    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
+)
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,32}-----"),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{10,}+\.eyJ[\w-]{10,}+\.[\w-]{16,}"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
+)
+
+
+def scan_unseen(versions: DataFrame, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Scan the pairs of blob and rule version that the warehouse's ledger lacks, and return the new entries."""
+    return _scan_unseen(versions, _addresses(versions), warehouse, rules)
+
+
+def find_secrets(versions: DataFrame, warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Bring the ledger up to date, and add to every row the ``secrets`` in its ``text``.
+
+    Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are sorted by start and then in
+    the order of ``rules``. Only ``text`` is read: the columns that name a version, such as a path and a commit,
+    are carried through, null or not. A null text is empty, and a text of any length is scanned whole. Copies and
+    repeated rows are scanned once and all come back. No rows give no rows.
+    """
+    addresses = _addresses(versions)
+    _scan_unseen(versions, addresses, warehouse, rules)
+    rank = F.array_position(_versions(rules), F.col("rule")).cast("int")
+    kind = F.get(F.lit([rule.kind for rule in rules]).cast("array<string>"), F.col("rank") - 1)
+    found = (
+        warehouse.read(LEDGER)
+        .select("blob", F.inline("findings"))
+        .withColumn("rank", rank)
+        .where("rank > 0")
+        .groupBy(F.xxhash64("blob").alias("blob_key"), "blob")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", kind.alias("kind")))).alias("secrets"))
+    )
+    keys = {"blob_key": F.xxhash64(_blob()), "blob": _blob()}
+    joined = attach(versions, keys, found, keys_like=addresses.select(F.xxhash64("blob").alias("blob_key")))
+    secrets = F.transform("secrets", lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
+    return joined.withColumn("secrets", F.coalesce(secrets, F.array()))
+
+
+def redact_secrets(found: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+    """In a result of ``find_secrets``, put the placeholder in the ``text`` for each stretch that secrets cover."""
+    inputs = {"text": F.col("text").cast("binary"), "secrets": F.col("secrets")}
+    redacted = with_computed(found, inputs, partial(_redact, placeholder), "text binary")
+    return redacted.withColumn("text", F.col("text").cast("string"))
+
+
+def secret_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Per document, its secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    Pass the same ``warehouse_dir`` again to scan only what is new.
+    """
+    found = find_secrets(read_corpus(spark, data_dir), Warehouse.at(spark, warehouse_dir))
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _blob() -> Column:
+    return F.unhex(F.sha2(text_bytes(), 256))
+
+
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules]).cast("array<long>")
+
+
+def _addresses(versions: DataFrame) -> DataFrame:
+    return materialize(versions.select(_blob().alias("blob")), "blobs")
+
+
+def _scan_unseen(versions: DataFrame, addresses: DataFrame, warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
+    with warehouse.transaction() as transaction:
+        unseen = addresses.distinct().withColumn("rules", F.array_distinct(_versions(rules)))
+        if transaction.has(LEDGER):
+            entries = skew_join(transaction.read(LEDGER), unseen.select("blob"), "blob", "left_semi")
+            seen = entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+            missing = F.array_except("rules", F.coalesce("seen", F.array())).alias("rules")
+            unseen = unseen.join(seen, "blob", "left").select("blob", missing).where(F.size("rules") > 0)
+            unseen = materialize(unseen, "unseen")
+        texts = one_row_each(versions.select(_blob().alias("blob"), text_bytes().alias("text")), unseen, ["blob"])
+        return transaction.append(LEDGER, map_batches(texts, partial(_scan, rules), _ENTRIES))
+
+
+def _scan(rules: Sequence[Rule], batch: pa.RecordBatch) -> Columns:
+    by_version, findings = {rule.version: rule for rule in rules}, []
+    for content, versions in zip(batch["text"].to_pylist(), batch["rules"].to_pylist(), strict=True):
+        text = content.decode(errors="replace")
+        findings.append([(version, *span) for version in versions for span in by_version[version].spans(text)])
+    return {"blob": batch["blob"], "rules": batch["rules"], "findings": findings}
+
+
+def _redact(placeholder: str, batch: pa.RecordBatch) -> Columns:
+    texts = batch["text"].to_pylist()
+    for row, secrets in enumerate(batch["secrets"].to_pylist()):
+        if secrets:
+            spans = [(secret["start"], secret["end"]) for secret in secrets]
+            texts[row] = replace_spans(texts[row].decode(errors="replace"), spans, placeholder).encode()
+    return {"text": texts}
