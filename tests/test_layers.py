@@ -12,7 +12,7 @@ from tillroll.functions.money import MONEY, as_doubles, dollars
 from tillroll.jobs import JOBS
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.silver import clean_customers, clean_products, enrich_sales, tally_enriched
+from tillroll.layers.silver import clean_customers, clean_products, tally_enriched
 from tillroll.operators.skew import Salting
 from tillroll.quality.suites import SALES_SILVER
 from tillroll.quality.validation import validate
@@ -54,18 +54,14 @@ def test_cleaning_clean_rows_changes_nothing(spark, odd_dir):
     assert rows_of(clean_products(products)) == rows_of(products)
 
 
-@pytest.mark.parametrize("stored", [False, True])
-def test_gold_counts_a_sale_once_per_pair_of_versions(spark, stored):
+def test_gold_counts_a_sale_once_per_pair_of_versions(spark):
     bronze = bronze_of(
         spark,
         customers=[(1, "a", "x", "one"), (1, "a", "x", "two"), (1, "a", None, "one"), (2, "idle", "y", "e")],
         products=[(1, "p", "c", 0.1), (1, "q", "c", 0.2)],
         sales=[(10, 1, 1, 3, DAY), (11, 1, 1, None, None), (None, 1, 1, 5, DAY), (12, 9, 1, 5, DAY)],
     )
-    source = gold.RawSource.of(bronze)
-    if stored:
-        enriched = enrich_sales(bronze.sales, source.customers, source.products)
-        source = gold.EnrichedSource(source.customers, source.products, as_doubles(enriched))
+    source = gold.GoldSource.of(bronze)
     # Sale 10 is worth 3 * (0.1 + 0.2) for each of three customer versions: 2.70 in silver.
     assert rows_of(as_doubles(gold.sum_by_country(source))) == [(None, 2.7, 2, 1), ("X", 5.4, 2, 1)]
     customers = gold.sum_by_customer(source)
@@ -83,7 +79,7 @@ def test_gold_and_validation_never_build_the_pairs_of_a_much_changed_customer(sp
         products=[(1, "p", "c", n + 1.0) for n in many],
         sales=[(n, 1, 1, 1, DAY) for n in many],
     )
-    (row,) = gold.sum_by_customer(gold.RawSource.of(bronze)).collect()
+    (row,) = gold.sum_by_customer(gold.GoldSource.of(bronze)).collect()
     assert (row.number_of_purchases, row.total_spent) == (2000**4, 2000**3 * sum(n + 1 for n in many))
     checked = validate(tally_enriched(bronze), SALES_SILVER).select("element_count", "unexpected_count")
     assert set(rows_of(checked)) == {(2000**3, 0)}
@@ -97,7 +93,7 @@ def test_a_customer_of_many_countries_does_not_multiply_its_sales(as_if_large):
         products=[(1, "p", "c", 1.0)],
         sales=[(n if n % 2 else 0, 1, 1, 1, DAY) for n in range(200_000)] + [(n, 2, 1, 0, DAY) for n in (-1, 0, 5)],
     )
-    countries = gold.sum_by_country(gold.RawSource.of(bronze)).collect()
+    countries = gold.sum_by_country(gold.GoldSource.of(bronze)).collect()
     figures = {country: tuple(rest) for country, *rest in countries}
     assert (figures.pop("0"), figures.pop("X")) == ((4 * 10**9, 100_002, 2), (0, 3, 1))
     assert len(figures) == 19_999 and set(figures.values()) == {(4 * 10**9, 100_001, 1)}
@@ -110,7 +106,7 @@ def test_the_many_names_of_one_customer_are_spread_over_tasks(as_if_large):
         products=[(1, "p", "c", 1.0)],
         sales=[(1, 1, 1, 1, DAY)],
     )
-    activity = gold.sum_by_customer(gold.RawSource.of(bronze))
+    activity = gold.sum_by_customer(gold.GoldSource.of(bronze))
     rows_per_task = [rows for _, rows in activity.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 2000 and max(rows_per_task) < 1000
 
@@ -124,7 +120,7 @@ def test_products_are_stored_and_returned_by_descending_revenue(spark, warehouse
 
 
 def test_gold_reads_only_the_sale_columns_and_rows_that_it_needs(session):
-    source = gold.RawSource.of(Bronze.from_folder(session, shop_data("sf0.001")))
+    source = gold.GoldSource.of(Bronze.from_folder(session, shop_data("sf0.001")))
     plan = plan_of(source.product_totals())
     assert "ReadSchema: struct<sale_id:bigint,customer_id:bigint,product_id:bigint,quantity:bigint>" in plan
     assert "IsNotNull(sale_id)" in plan and "GreaterThan(price,0.0)" in plan

@@ -16,6 +16,7 @@ from tillroll.plans.first_build import warehouse_first_build
 from tillroll.quality.gate import CHECKS, GateResult, QualityGateError, check_gate, quality_gate
 from tillroll.schemas import BRONZE, INPUT_TABLES
 from tillroll.sources.synthetic import SyntheticDay
+from tillroll.storage.warehouse import Transaction
 
 FIRST, SECOND = date(2025, 10, 1), date(2025, 10, 2)
 ORPHAN = '{"sale_id":5000,"customer_id":999,"product_id":1,"quantity":1}'
@@ -80,6 +81,20 @@ def test_a_run_that_stopped_before_gold_resumes_and_repeats_without_doubling(spa
     assert contents(warehouse) == resumed
 
 
+@pytest.mark.parametrize("job", [daily.daily_run_quarantine, warehouse_first_build])
+def test_gold_is_built_without_reading_the_multiplied_sales(spark, odd_dir, monkeypatch, job):
+    read, replace = {}, Transaction.replace
+
+    def note_files(transaction, table, rows):
+        read[table] = " ".join(rows.inputFiles())
+        return replace(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "replace", note_files)
+    job(spark, odd_dir)
+    for table in (gold.SALES_BY_COUNTRY, gold.TOP_PRODUCTS, gold.CLIENT_ACTIVITY):
+        assert "products_clean" in read[table] and "sales_enriched" not in read[table]
+
+
 def test_building_twice_gives_the_same_tables(spark, warehouse, odd_dir):
     warehouse_first_build(spark, odd_dir, warehouse.root)
     built = contents(warehouse)

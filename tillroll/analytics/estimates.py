@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import GoldSource, RawSource
+from tillroll.layers.gold import GoldSource
 from tillroll.layers.silver import tally_enriched, visits
 from tillroll.operators.frames import stack
 from tillroll.operators.heavy_keys import heavy_keys
@@ -96,7 +96,7 @@ def amount_percentiles(enriched: DataFrame) -> DataFrame:
 
 def approx_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold country table with exact revenue, and distinct counts estimated to within a few percent."""
-    return estimate_by_country(RawSource.of(Bronze.from_folder(spark, data_dir)))
+    return estimate_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tillroll.functions.dates import load_date, month_start
 from tillroll.functions.money import as_doubles, total
 from tillroll.history.current import current_sales
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, sum_by_country
+from tillroll.layers.gold import GoldSource, sum_by_country
 from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
@@ -52,7 +52,7 @@ def _loss(dimension: str) -> Column:
 
 
 def inflation_by_country(bronze: Bronze) -> DataFrame:
-    gold = sum_by_country(RawSource.of(bronze))
+    gold = sum_by_country(GoldSource.of(bronze))
     current = current_sales(bronze).groupBy("country").agg(
         F.sum("total_amount").alias("current_revenue"), F.count("*").alias("current_sales")
     )

@@ -11,7 +11,7 @@ from tillroll.defaults import MERGE_FROM
 from tillroll.functions.dates import instant
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import CLIENT_ACTIVITY, RawSource, sum_by_customer
+from tillroll.layers.gold import CLIENT_ACTIVITY, GoldSource, sum_by_customer
 from tillroll.layers.silver import clean_customers, clean_products, identified_sales
 from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import join_null_safe, stack
@@ -39,7 +39,7 @@ def merge_activity(transaction: Transaction, bronze: Bronze, since: datetime) ->
             lambda: store(clean_products(bronze.products)),
             lambda: store(skew_join(identified_sales(bronze.sales), touched, "customer_id", "left_semi")),
         )
-        source = RawSource(customers, products, sales)
+        source = GoldSource(customers, products, sales)
         changes = store(_changes(as_doubles(sum_by_customer(source)), transaction.read(CLIENT_ACTIVITY)))
         if not transaction.has(published) or not changes.isEmpty():
             transaction.together(
@@ -82,7 +82,7 @@ def client_activity_merge(
     warehouse = Warehouse.at(spark, warehouse_dir)
     bronze = Bronze.from_folder(spark, data_dir)
     if not warehouse.snapshot().has(CLIENT_ACTIVITY):
-        earlier = RawSource.of(bronze.where(F.col("loaded_at") < instant(since)))
+        earlier = GoldSource.of(bronze.where(F.col("loaded_at") < instant(since)))
         warehouse.publish(CLIENT_ACTIVITY, as_doubles(sum_by_customer(earlier)))
     with warehouse.transaction() as transaction:
         return merge_activity(transaction, bronze, since)

@@ -7,7 +7,6 @@ versions are counted per id, and the counts multiply the sums.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,67 +33,37 @@ CLIENT_ACTIVITY = "gold.client_activity"
 
 
 @dataclass(frozen=True)
-class GoldSource(ABC):
-    """Clean customers and products, and sales in one of two forms that give the same gold tables."""
+class GoldSource:
+    """Clean customers and products, and raw sales. A sale stays one row, however many versions it is paired with."""
 
     customers: DataFrame
     products: DataFrame
     sales: DataFrame
     cleaned_from: Bronze | None = None
 
+    @classmethod
+    def of(cls, bronze: Bronze) -> GoldSource:
+        return cls(clean_customers(bronze.customers), clean_products(bronze.products), bronze.sales, bronze)
+
     @property
     def stored(self) -> GoldSource | Bronze:
         """Where to look for hot keys. Dimensions that are cleaned on the fly would be shuffled for each look."""
         return self.cleaned_from or self
 
-    @abstractmethod
     def lines(self) -> DataFrame:
         """``sale_id``, ``sale_date`` and ``customer_id``, with a number of ``rows`` and their ``amount``."""
-
-    @abstractmethod
-    def accounts(self, *attributes: str) -> DataFrame:
-        """Per customer and attribute values, the ``weight``: how often they count each of its lines."""
-
-    @abstractmethod
-    def product_totals(self) -> DataFrame:
-        """Per sold product, the ``units`` and ``amount`` of its enriched rows."""
-
-
-class EnrichedSource(GoldSource):
-    """Sales as silver stores them: already one row per customer version and product version."""
-
-    def lines(self) -> DataFrame:
-        return self.sales.select(
-            "sale_id", "sale_date", "customer_id", F.lit(1).alias("rows"), exact("total_amount").alias("amount")
-        )
-
-    def accounts(self, *attributes: str) -> DataFrame:
-        return self.customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("weight"))
-
-    def product_totals(self) -> DataFrame:
-        return self.sales.groupBy("product_id").agg(
-            F.sum("quantity").alias("units"), F.sum(exact("total_amount")).alias("amount")
-        )
-
-
-class RawSource(GoldSource):
-    """Sales as bronze holds them. Each stays one row, however many versions it would be paired with."""
-
-    @classmethod
-    def of(cls, bronze: Bronze) -> RawSource:
-        return cls(clean_customers(bronze.customers), clean_products(bronze.products), bronze.sales, bronze)
-
-    def lines(self) -> DataFrame:
         priced = skew_join(identified_sales(self.sales), listed_prices(self.products), "product_id")
         rows, amount = F.col("listings"), F.col("quantity") * F.col("price_sum")
         return priced.select("sale_id", "sale_date", "customer_id", rows.alias("rows"), amount.alias("amount"))
 
     def accounts(self, *attributes: str) -> DataFrame:
+        """Per customer and attribute values, the ``weight``: how often they count each of its lines."""
         alike = self.customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("alike"))
         both = skew_join(alike, customer_versions(self.customers), "customer_id", keys_like=self.stored.customers)
         return both.select("customer_id", *attributes, (F.col("alike") * F.col("versions")).alias("weight"))
 
     def product_totals(self) -> DataFrame:
+        """Per sold product, the ``units`` and ``amount`` of its enriched rows."""
         return price_demand(product_demand(self.sales, customer_versions(self.customers)), self.products)
 
 
@@ -210,13 +179,13 @@ def summarize_gold(snapshot: Snapshot, run_date: date) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of revenue, distinct sales and distinct customers per country."""
-    countries = sum_by_country(RawSource.of(Bronze.from_folder(spark, data_dir)))
+    countries = sum_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).publish(SALES_BY_COUNTRY, as_doubles(countries))
 
 
 def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of units and revenue per product name and category, highest revenue first."""
-    source = RawSource.of(Bronze.from_folder(spark, data_dir))
+    source = GoldSource.of(Bronze.from_folder(spark, data_dir))
     products = by_revenue(sum_by_product(source.product_totals(), source.products, source.stored.products))
     # The files are written in order, but a scan may take them in any.
     return by_revenue(Warehouse.at(spark, warehouse_dir).publish(TOP_PRODUCTS, products))
@@ -224,7 +193,7 @@ def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def client_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of purchases, spend and last purchase date per customer."""
-    customers = sum_by_customer(RawSource.of(Bronze.from_folder(spark, data_dir)))
+    customers = sum_by_customer(GoldSource.of(Bronze.from_folder(spark, data_dir)))
     return Warehouse.at(spark, warehouse_dir).publish(CLIENT_ACTIVITY, as_doubles(customers))
 
 
@@ -235,5 +204,5 @@ def run_metrics(
     bronze = Bronze.from_folder(spark, data_dir)
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
         dimensions = write_dimensions(transaction, clean_customers(bronze.customers), clean_products(bronze.products))
-        write_gold(transaction, RawSource(*dimensions, bronze.sales))
+        write_gold(transaction, GoldSource(*dimensions, bronze.sales))
         return summarize_gold(transaction, run_date)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
 from tillroll.layers.bronze import Bronze, adopt_bronze, count_rows
-from tillroll.layers.gold import SALES_BY_COUNTRY, EnrichedSource, summarize_gold, write_gold
+from tillroll.layers.gold import SALES_BY_COUNTRY, GoldSource, summarize_gold, write_gold
 from tillroll.layers.silver import Silver, clean_customers, clean_products, rebuild_silver, write_silver
 from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import small_frame
@@ -81,7 +81,7 @@ def run_day(warehouse: Warehouse, deliveries: DataFrame, run_date: date, quarant
         return DayReport(run_date, row_counts, gate, None)
 
     with warehouse.transaction() as transaction:
-        write_gold(transaction, EnrichedSource(*silver))
+        write_gold(transaction, GoldSource(silver.customers, silver.products, bronze.sales))
     metrics = summarize_gold(transaction, run_date).first()
     _log.info("%s: %d countries, %s, %d products", run_date, metrics.countries, metrics.revenue_text, metrics.products)
     return DayReport(run_date, row_counts, gate, metrics)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, exact
 from tillroll.layers.bronze import BRONZE_TABLES, Bronze
-from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS, EnrichedSource, write_gold
+from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS, GoldSource, write_gold
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, SALES_ENRICHED, rebuild_silver
 from tillroll.operators.frames import stack
 from tillroll.sources.deliveries import read_deliveries
@@ -36,8 +36,9 @@ def build_from_nothing(warehouse: Warehouse, deliveries: DataFrame) -> None:
     with warehouse.transaction() as transaction:
         prepare_tables(transaction, reset=True)
         load_deliveries(transaction, deliveries)
-        silver = rebuild_silver(transaction, Bronze.from_warehouse(transaction))
-        write_gold(transaction, EnrichedSource(*silver))
+        bronze = Bronze.from_warehouse(transaction)
+        silver = rebuild_silver(transaction, bronze)
+        write_gold(transaction, GoldSource(silver.customers, silver.products, bronze.sales))
 
 
 def inventory(snapshot: Snapshot) -> DataFrame:

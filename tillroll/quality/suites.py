@@ -8,7 +8,7 @@ from tillroll.defaults import CATEGORIES, EMAIL_PATTERN
 from tillroll.functions.dates import load_date
 from tillroll.functions.text import whole
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, sum_by_country
+from tillroll.layers.gold import GoldSource, sum_by_country
 from tillroll.layers.silver import tally_enriched
 from tillroll.operators.frames import stack
 from tillroll.quality.rules import Between, InSet, MatchesRegex, NotNull, Suite, Unique
@@ -49,7 +49,7 @@ def built_in_checks(bronze: Bronze) -> dict[Suite, DataFrame]:
         CUSTOMERS_BRONZE: bronze.customers,
         PRODUCTS_BRONZE: bronze.products,
         SALES_SILVER: tally_enriched(bronze),
-        COUNTRIES_GOLD: sum_by_country(RawSource.of(bronze)),
+        COUNTRIES_GOLD: sum_by_country(GoldSource.of(bronze)),
     }
 
 
@@ -70,7 +70,7 @@ def expect_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the gold country table: no negative revenue, and a customer in every country."""
-    return validate(sum_by_country(RawSource.of(Bronze.from_folder(spark, data_dir))), COUNTRIES_GOLD)
+    return validate(sum_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir))), COUNTRIES_GOLD)
 
 
 def expectations_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import MONEY, as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze
-from tillroll.layers.gold import RawSource, credit_countries
+from tillroll.layers.gold import GoldSource, credit_countries
 from tillroll.layers.silver import identified_sales, refresh_dimensions, visits
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
@@ -51,7 +51,7 @@ def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        source = RawSource(customers, products, batch)
+        source = GoldSource(customers, products, batch)
         earlier = transaction.read(COUNTED_SALES) if transaction.has(COUNTED_SALES) else None
         lines = transaction.append(COUNTED_SALES, source.lines().select("sale_id", "customer_id", "amount"))
         buyers = lines.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
