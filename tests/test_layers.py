@@ -48,7 +48,7 @@ def test_prices_are_filtered_raw_and_rounded_half_up_as_spelled(spark):
 
 
 def test_cleaning_clean_rows_changes_nothing(spark, odd_dir):
-    bronze = Bronze.from_folder(spark, odd_dir)
+    bronze = Bronze.of(spark, odd_dir)
     customers, products = clean_customers(bronze.customers), clean_products(bronze.products).where("price > 0")
     assert rows_of(clean_customers(customers)) == rows_of(customers)
     assert rows_of(clean_products(products)) == rows_of(products)
@@ -120,7 +120,7 @@ def test_products_are_stored_and_returned_by_descending_revenue(spark, warehouse
 
 
 def test_gold_reads_only_the_sale_columns_and_rows_that_it_needs(session):
-    source = gold.GoldSource.of(Bronze.from_folder(session, shop_data("sf0.001")))
+    source = gold.GoldSource.of(Bronze.of(session, shop_data("sf0.001")))
     plan = plan_of(source.product_totals())
     assert "ReadSchema: struct<sale_id:bigint,customer_id:bigint,product_id:bigint,quantity:bigint>" in plan
     assert "IsNotNull(sale_id)" in plan and "GreaterThan(price,0.0)" in plan

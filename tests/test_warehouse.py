@@ -102,7 +102,7 @@ def test_sql_sees_attached_appended_partitioned_and_empty_tables(spark, warehous
         transaction.attach("bronze.grown", spark.range(0).schema, str(tmp_path / "elsewhere"))
         transaction.append("bronze.grown", spark.range(2, 4))
         transaction.append("bronze.grown", spark.range(4, 8), F.col("id") % 2)
-        transaction.create("gold.nothing", spark.range(0).schema)
+        transaction.attach("gold.nothing", spark.range(0).schema)
     assert create_views(warehouse) == ["bronze.grown", "gold.nothing"]
     assert rows_of(spark.sql("SELECT * FROM bronze.grown")) == [(number,) for number in range(8)]
     assert spark.sql("SELECT * FROM gold.nothing").collect() == []

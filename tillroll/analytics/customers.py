@@ -11,10 +11,9 @@ from tillroll.defaults import RUN_DATE
 from tillroll.functions.dates import month_number, month_start
 from tillroll.functions.money import MONEY, as_doubles, total
 from tillroll.history.current import current_sales
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import visits
 from tillroll.operators.ordered import with_running_totals
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize_with
 
 SCORES = 5
@@ -71,11 +70,13 @@ def retention_of(raw_sales: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_rfm(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and spend."""
-    return score_customers(measure_customers(current_sales(Bronze.from_folder(spark, data_dir)), run_date))
+    return score_customers(measure_customers(current_sales(Bronze.of(spark, data_dir, warehouse_dir)), run_date))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how many of each month's first-time buyers buy again in each later month."""
-    return retention_of(read_table(spark, data_dir, "raw_sales"))
+    return retention_of(read_bronze(spark, data_dir, warehouse_dir, "sales"))

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.gold import GoldSource
 from tillroll.layers.silver import tally_enriched, visits
 from tillroll.operators.frames import stack
 from tillroll.operators.heavy_keys import heavy_keys
 from tillroll.operators.skew import skew_join
 from tillroll.operators.weighted import weighted_percentiles
-from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Warehouse
 
 DAILY_BUYERS = "gold.daily_buyers"
@@ -94,22 +93,23 @@ def amount_percentiles(enriched: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"count": "amounts", "least": "min_amount", "greatest": "max_amount"})
 
 
-def approx_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The gold country table with exact revenue, and distinct counts estimated to within a few percent."""
-    return estimate_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir)))
+    return estimate_by_country(GoldSource.of(Bronze.of(spark, data_dir, warehouse_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate daily, weekly and monthly active buyers from them."""
-    days = summarize_days(read_table(spark, data_dir, "raw_sales"))
+    days = summarize_days(read_bronze(spark, data_dir, warehouse_dir, "sales"))
     return active_buyers(Warehouse.at(spark, warehouse_dir).publish(DAILY_BUYERS, days))
 
 
-def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_percentiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate typical and extreme sale amounts per category, as a basis for range rules."""
-    return amount_percentiles(tally_enriched(Bronze.from_folder(spark, data_dir)))
+    return amount_percentiles(tally_enriched(Bronze.of(spark, data_dir, warehouse_dir)))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Spot the customers and products that hold at least half a percent of the sales feed."""
-    return heavy_keys(read_table(spark, data_dir, "raw_sales"), ["customer_id", "product_id"], HEAVY_SHARE, HEAVY_ERROR)
+    sales = read_bronze(spark, data_dir, warehouse_dir, "sales")
+    return heavy_keys(sales, ["customer_id", "product_id"], HEAVY_SHARE, HEAVY_ERROR)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY, total
 from tillroll.history.current import PRODUCTS, current_sales
 from tillroll.history.versions import daily_prices
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import identified_sales, purchases
 from tillroll.operators.frames import stack
 from tillroll.operators.itemsets import association_rules, frequent_itemsets
 from tillroll.operators.ordered import neighbours, with_running_totals
 from tillroll.operators.page_rank import page_rank
 from tillroll.operators.skew import skew_join
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize, materialize_with
 
 # Class A earns the first 80% of the revenue, and class B the next 15%.
@@ -133,22 +132,23 @@ def rank_by_flow(raw_sales: DataFrame, iterations: int = FLOW_ITERATIONS) -> Dat
     return scores.join(weight_in, "node", "left").fillna({"weight_in": 0}).withColumnRenamed("node", "product_id")
 
 
-def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the whole catalogue by current revenue, and class it as A, B, C or unsold."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     return classify_by_revenue(PRODUCTS.of(bronze.products), current_sales(bronze))
 
 
-def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count a product's distinct sales in the four weeks before and after each change of its price."""
-    return sales_around_changes(read_table(spark, data_dir, "raw_products"), read_table(spark, data_dir, "raw_sales"))
+    products, sales = (read_bronze(spark, data_dir, warehouse_dir, entity) for entity in ("products", "sales"))
+    return sales_around_changes(products, sales)
 
 
-def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_rules(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the pairs and triples of products bought together, as rules with confidence and lift."""
-    return bought_together(read_table(spark, data_dir, "raw_sales"))
+    return bought_together(read_bronze(spark, data_dir, warehouse_dir, "sales"))
 
 
-def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_flow_rank(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank products by PageRank over the order in which customers buy them."""
-    return rank_by_flow(read_table(spark, data_dir, "raw_sales"))
+    return rank_by_flow(read_bronze(spark, data_dir, warehouse_dir, "sales"))

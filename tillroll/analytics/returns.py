@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.history.current import SALES
-from tillroll.sources.tables import read_table
+from tillroll.layers.bronze import read_bronze
 
 
 def returns_by_product(sales: DataFrame) -> DataFrame:
@@ -43,6 +43,6 @@ def _sum_if(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
 
 
-def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Match returns with the purchases that they undo, and show per product how much comes back and how soon."""
-    return returns_by_product(SALES.of(read_table(spark, data_dir, "raw_sales")))
+    return returns_by_product(SALES.of(read_bronze(spark, data_dir, warehouse_dir, "sales")))

@@ -84,19 +84,19 @@ def best_sellers_of(sales: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     )
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue, units, sales and distinct customers by country, category and month, with every subtotal.
 
     ``rolled_up`` adds 4 where countries are summed over, 2 for categories and 1 for months.
     """
-    return cube_of(current_sales(Bronze.from_folder(spark, data_dir)))
+    return cube_of(current_sales(Bronze.of(spark, data_dir, warehouse_dir)))
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each country's daily revenue with its trailing week, year to date and the same weekday a year ago."""
-    return trend_of(current_sales(Bronze.from_folder(spark, data_dir)))
+    return trend_of(current_sales(Bronze.of(spark, data_dir, warehouse_dir)))
 
 
-def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each country's ten products with the highest revenue, and their share of its revenue."""
-    return best_sellers_of(current_sales(Bronze.from_folder(spark, data_dir)))
+    return best_sellers_of(current_sales(Bronze.of(spark, data_dir, warehouse_dir)))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_email
 from tillroll.history.current import CUSTOMERS
+from tillroll.layers.bronze import read_bronze
 from tillroll.operators.components import connected_components
 from tillroll.operators.frames import stack
 from tillroll.operators.one_edit import one_edit_apart
 from tillroll.operators.skew import skew_join
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize
 
 # The accounts of a common name are paired in lanes of about this many, each lane in its own task.
@@ -76,11 +76,11 @@ def pair_by_name(customers: DataFrame) -> DataFrame:
     )
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group the accounts that e-mail addresses link, directly or through a chain of any length."""
-    return cluster_by_email(read_table(spark, data_dir, "raw_customers"))
+    return cluster_by_email(read_bronze(spark, data_dir, warehouse_dir, "customers"))
 
 
-def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_customer_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find likely duplicate accounts: the same current country, and names at most one typo apart."""
-    return pair_by_name(CUSTOMERS.of(read_table(spark, data_dir, "raw_customers")))
+    return pair_by_name(CUSTOMERS.of(read_bronze(spark, data_dir, warehouse_dir, "customers")))

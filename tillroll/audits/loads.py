@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import load_date, month_start
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.operators.frames import stack
-from tillroll.sources.tables import read_table
 
 PERCENTILES = (50, 95, 99)
 BASELINE_WEEKS = 5
@@ -73,11 +72,11 @@ def volume_by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
     return days.withColumn("baseline", median).withColumn("status", status)
 
 
-def load_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lag_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure, month by month, how many days sales take to reach bronze."""
-    return lag_by_month(read_table(spark, data_dir, "raw_sales"))
+    return lag_by_month(read_bronze(spark, data_dir, warehouse_dir, "sales"))
 
 
-def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_volume_anomalies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Flag the days on which a bronze table got no load, or far fewer or more rows than usual."""
-    return volume_by_day(Bronze.from_folder(spark, data_dir).by_name())
+    return volume_by_day(Bronze.of(spark, data_dir, warehouse_dir).by_name())

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import load_date, month_start
 from tillroll.functions.money import as_doubles, total
 from tillroll.history.current import current_sales
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.gold import GoldSource, sum_by_country
 from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize
 
 
@@ -85,16 +84,16 @@ def repeated_sale_ids(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_drop_reasons(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per load month, how many bronze sales silver lost, for which first reason, and what the rest became."""
-    return drop_reasons(Bronze.from_folder(spark, data_dir))
+    return drop_reasons(Bronze.of(spark, data_dir, warehouse_dir))
 
 
-def gold_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_inflation_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per country, how far repeated sales and dimension versions inflate the published revenue."""
-    return inflation_by_country(Bronze.from_folder(spark, data_dir))
+    return inflation_by_country(Bronze.of(spark, data_dir, warehouse_dir))
 
 
-def sale_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_id_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the sale ids loaded more than once, and tell copies from corrections and reused ids."""
-    return repeated_sale_ids(read_table(spark, data_dir, "raw_sales"))
+    return repeated_sale_ids(read_bronze(spark, data_dir, warehouse_dir, "sales"))

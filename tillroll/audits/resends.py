@@ -84,7 +84,7 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_never_loaded(read_table(spark, data_dir, "landing_files"))
 
 
-def resent_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_rows_by_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per loaded file, the rows that an earlier file had already brought, to spot a day that was sent twice."""
-    tables = Bronze.from_folder(spark, data_dir).by_name()
+    tables = Bronze.of(spark, data_dir, warehouse_dir).by_name()
     return stack(*(resent_by_file(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()))

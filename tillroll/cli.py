@@ -20,6 +20,7 @@ from tillroll.sources.deliveries import folder_deliveries
 from tillroll.sources.synthetic import SyntheticDay
 from tillroll.sources.tables import table_path
 from tillroll.storage.catalog import create_views
+from tillroll.storage.increments import is_followed
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming.loader import load_report, loader
 
@@ -81,11 +82,13 @@ def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge the small folders that many loads leave behind, and list the folders that no table uses any more.
 
     Run it while no other job writes to the warehouse. It removes nothing: expiring those folders is up to you.
+    Tables that a stream follows stay as they are.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     for table in warehouse.snapshot().tables():
         with warehouse.transaction() as transaction:
-            transaction.compact(table)
+            if not is_followed(transaction, table):
+                transaction.compact(table)
     return small_frame(spark, zip(warehouse.retired_folders()), "retired_folder string")
 
 

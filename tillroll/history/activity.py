@@ -80,7 +80,7 @@ def client_activity_merge(
 ) -> DataFrame:
     """Store customer activity as it stood before ``since``, merge in the later loads, and list the changes."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     if not warehouse.snapshot().has(CLIENT_ACTIVITY):
         earlier = GoldSource.of(bronze.where(F.col("loaded_at") < instant(since)))
         warehouse.publish(CLIENT_ACTIVITY, as_doubles(sum_by_customer(earlier)))

@@ -111,6 +111,6 @@ def _orphan_steps(bronze: Bronze) -> DataFrame:
     return matched.select(F.inline(F.array(*steps)))
 
 
-def run_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metrics_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recompute countries, revenue, products and orphan sales as of the end of each month with a sales load."""
-    return month_end_metrics(Bronze.from_folder(spark, data_dir))
+    return month_end_metrics(Bronze.of(spark, data_dir, warehouse_dir))

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tillroll.defaults import MERGE_FROM
 from tillroll.functions.dates import instant, load_date
 from tillroll.functions.money import as_doubles
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import enrich_sales, tidy_customers, tidy_products
 from tillroll.operators.top import greatest_per_key
 from tillroll.schemas import RECORDS
-from tillroll.sources.tables import read_table
 from tillroll.storage.merge import merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
 
@@ -82,7 +81,7 @@ def _build_then_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, latest: Latest, since: datetime
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, warehouse_dir)
-    raw = read_table(spark, data_dir, f"raw_{latest.entity}")
+    raw = read_bronze(spark, data_dir, warehouse_dir, latest.entity)
     is_new = F.col("loaded_at") >= instant(since)
     with warehouse.transaction() as transaction:
         if not transaction.has(latest.table):
@@ -108,5 +107,5 @@ def products_latest(
 
 def sales_current(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table of enriched sales in which every sale counts once, as last corrected."""
-    sales = current_sales(Bronze.from_folder(spark, data_dir))
+    sales = current_sales(Bronze.of(spark, data_dir, warehouse_dir))
     return Warehouse.at(spark, warehouse_dir).publish(SALES_CURRENT, as_doubles(sales))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.defaults import RESTATE_FROM
 from tillroll.functions.dates import instant, month_partition
 from tillroll.history.current import SALES
+from tillroll.layers.bronze import read_bronze
 from tillroll.operators.frames import stack
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize, materialize_with
 from tillroll.storage.warehouse import Transaction, Warehouse
 
@@ -72,7 +72,7 @@ def late_sales_restatement(
 ) -> DataFrame:
     """Store the sales loaded before ``since``, upsert the later ones, and report the dates restated."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    sales = read_table(spark, data_dir, "raw_sales")
+    sales = read_bronze(spark, data_dir, warehouse_dir, "sales")
     is_new = F.col("loaded_at") >= instant(since)
     with warehouse.transaction() as transaction:
         if not transaction.has(SALES_BY_MONTH):
@@ -83,5 +83,5 @@ def late_sales_restatement(
         if restated is not None:
             transaction.replace(published, restated)
         elif not transaction.has(published):
-            transaction.create(published, restated_dates(sales, sales).schema)
+            transaction.attach(published, restated_dates(sales, sales).schema)
         return transaction.read(published)

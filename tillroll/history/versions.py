@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import as_doubles, exact, total
 from tillroll.history.current import CUSTOMERS, PRODUCTS, SALES
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import identified_sales
 from tillroll.operators.as_of import as_of_join
-from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Warehouse
 
 CUSTOMER_HISTORY = "silver.customer_history"
@@ -95,15 +94,16 @@ def _then_and_now(days: DataFrame, key: str, column: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the repeated customer loads into a stored table of dated versions, without gaps or overlaps."""
-    versions = customer_versions_by_date(read_table(spark, data_dir, "raw_customers"))
+    versions = customer_versions_by_date(read_bronze(spark, data_dir, warehouse_dir, "customers"))
     return Warehouse.at(spark, warehouse_dir).publish(CUSTOMER_HISTORY, versions)
 
 
-def sales_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_priced_as_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Value each sale at the price listed on its day, so that a later price never changes it."""
-    return price_as_of_sale(read_table(spark, data_dir, "raw_sales"), read_table(spark, data_dir, "raw_products"))
+    sales, products = (read_bronze(spark, data_dir, warehouse_dir, entity) for entity in ("sales", "products"))
+    return price_as_of_sale(sales, products)
 
 
-def revenue_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_as_of_sale(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monthly revenue per country as it was on the day of each sale, and what later moves and prices make of it."""
-    return revenue_as_it_was(Bronze.from_folder(spark, data_dir))
+    return revenue_as_it_was(Bronze.of(spark, data_dir, warehouse_dir))

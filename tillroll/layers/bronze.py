@@ -1,4 +1,8 @@
-"""Bronze: every customer, product and sale record as it was loaded. Rows are only ever appended."""
+"""Bronze: every customer, product and sale record as it was loaded. Rows are only ever appended.
+
+Every job reads the bronze of its warehouse, which is where the loads put their rows. A table that the warehouse
+doesn't have yet is read from the data folder.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
 from tillroll.schemas import BRONZE, ENTITIES
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import read_table, stream_folders, stream_table, table_path
 from tillroll.storage.files import Files
-from tillroll.storage.warehouse import Snapshot, Transaction
+from tillroll.storage.increments import bookmark, follow, only_grew, split_at
+from tillroll.storage.warehouse import Snapshot, Warehouse
 
 BRONZE_TABLES = {entity: f"bronze.raw_{entity}" for entity in ENTITIES}
 
@@ -24,8 +29,10 @@ class Bronze(NamedTuple):
     sales: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Bronze:
-        return cls(*(read_table(spark, data_dir, f"raw_{entity}") for entity in ENTITIES))
+    def of(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Bronze:
+        """The tables as they stand now, all from the same commit."""
+        snapshot = _snapshot(spark, warehouse_dir)
+        return cls(*(_read(spark, data_dir, snapshot, entity) for entity in ENTITIES))
 
     @classmethod
     def from_warehouse(cls, snapshot: Snapshot) -> Bronze:
@@ -38,13 +45,45 @@ class Bronze(NamedTuple):
         return {f"raw_{entity}": table for entity, table in zip(ENTITIES, self, strict=True)}
 
 
-def adopt_bronze(transaction: Transaction, data_dir: str) -> None:
-    """Start the tables that the warehouse lacks from those that ``data_dir`` has, without copying them."""
-    files = Files(transaction.spark, data_dir)
-    for entity, table in BRONZE_TABLES.items():
-        path = files.qualified(table_path(data_dir, f"raw_{entity}"))
-        if not transaction.has(table) and files.exists(path):
-            transaction.attach(table, BRONZE[entity], path)
+def read_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: str) -> DataFrame:
+    """One of the tables as it stands now."""
+    return _read(spark, data_dir, _snapshot(spark, warehouse_dir), entity)
+
+
+def stream_bronze(warehouse: Warehouse, data_dir: str, entity: str) -> DataFrame:
+    """One of the tables as a stream. Each start of a job takes in the loads that were committed since the last."""
+    if not warehouse.snapshot().has(BRONZE_TABLES[entity]):
+        return stream_table(warehouse.spark, data_dir, f"raw_{entity}")
+    return stream_folders(warehouse.spark, follow(warehouse, BRONZE_TABLES[entity]), BRONZE[entity])
+
+
+def _snapshot(spark: SparkSession, warehouse_dir: str | None) -> Snapshot | None:
+    return Warehouse(spark, warehouse_dir).snapshot() if warehouse_dir else None
+
+
+def _read(spark: SparkSession, data_dir: str, snapshot: Snapshot | None, entity: str) -> DataFrame:
+    if snapshot and snapshot.has(BRONZE_TABLES[entity]):
+        return snapshot.read(BRONZE_TABLES[entity])
+    return read_table(spark, data_dir, f"raw_{entity}")
+
+
+def open_for_loading(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse, with the tables that it lacks started from those that ``data_dir`` has. Nothing is copied."""
+    warehouse, files = Warehouse.at(spark, warehouse_dir), Files(spark, data_dir)
+    with warehouse.transaction() as transaction:
+        for entity, table in BRONZE_TABLES.items():
+            path = files.qualified(table_path(data_dir, f"raw_{entity}"))
+            if not transaction.has(table) and files.exists(path):
+                transaction.attach(table, BRONZE[entity], path)
+                transaction.record_progress(f"adopted {table}", bookmark(transaction, table))
+    return warehouse
+
+
+def loaded_rows(snapshot: Snapshot, entity: str) -> DataFrame:
+    """The rows that the warehouse's own loads brought, without those that it was started from."""
+    table = BRONZE_TABLES[entity]
+    mark = snapshot.progress(f"adopted {table}")
+    return split_at(snapshot, table, mark)[1] if mark and only_grew(snapshot, table, mark) else snapshot.read(table)
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -54,6 +93,6 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the rows of each bronze table, to confirm that a load has arrived."""
-    return count_rows(Bronze.from_folder(spark, data_dir).by_name())
+    return count_rows(Bronze.of(spark, data_dir, warehouse_dir).by_name())

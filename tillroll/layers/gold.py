@@ -179,13 +179,13 @@ def summarize_gold(snapshot: Snapshot, run_date: date) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of revenue, distinct sales and distinct customers per country."""
-    countries = sum_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir)))
+    countries = sum_by_country(GoldSource.of(Bronze.of(spark, data_dir, warehouse_dir)))
     return Warehouse.at(spark, warehouse_dir).publish(SALES_BY_COUNTRY, as_doubles(countries))
 
 
 def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of units and revenue per product name and category, highest revenue first."""
-    source = GoldSource.of(Bronze.from_folder(spark, data_dir))
+    source = GoldSource.of(Bronze.of(spark, data_dir, warehouse_dir))
     products = by_revenue(sum_by_product(source.product_totals(), source.products, source.stored.products))
     # The files are written in order, but a scan may take them in any.
     return by_revenue(Warehouse.at(spark, warehouse_dir).publish(TOP_PRODUCTS, products))
@@ -193,7 +193,7 @@ def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def client_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the gold table of purchases, spend and last purchase date per customer."""
-    customers = sum_by_customer(GoldSource.of(Bronze.from_folder(spark, data_dir)))
+    customers = sum_by_customer(GoldSource.of(Bronze.of(spark, data_dir, warehouse_dir)))
     return Warehouse.at(spark, warehouse_dir).publish(CLIENT_ACTIVITY, as_doubles(customers))
 
 
@@ -201,7 +201,7 @@ def run_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Replace the whole gold layer in one commit, and report countries, revenue and products from it."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
         dimensions = write_dimensions(transaction, clean_customers(bronze.customers), clean_products(bronze.products))
         write_gold(transaction, GoldSource(*dimensions, bronze.sales))

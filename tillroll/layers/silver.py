@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles, exact, round_price
 from tillroll.functions.text import lower_case, title_case, upper_case
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.operators.skew import skew_join
 from tillroll.operators.weighted import WEIGHT
 from tillroll.schemas import RECORDS, SALE_COLUMNS
-from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
 CUSTOMERS_CLEAN = "silver.customers_clean"
@@ -151,17 +150,17 @@ def rebuild_silver(transaction: Transaction, bronze: Bronze) -> Silver:
 
 def customers_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the silver customers: incomplete rows dropped, text normalised, equal rows merged."""
-    customers = clean_customers(read_table(spark, data_dir, "raw_customers"))
+    customers = clean_customers(read_bronze(spark, data_dir, warehouse_dir, "customers"))
     return Warehouse.at(spark, warehouse_dir).publish(CUSTOMERS_CLEAN, customers)
 
 
 def products_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the silver products: unpriced rows dropped, text and prices normalised, equal rows merged."""
-    products = clean_products(read_table(spark, data_dir, "raw_products"))
+    products = clean_products(read_bronze(spark, data_dir, warehouse_dir, "products"))
     return Warehouse.at(spark, warehouse_dir).publish(PRODUCTS_CLEAN, products)
 
 
 def sales_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the whole silver layer in one commit, and return the sales with customer, product and amount."""
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
-        return rebuild_silver(transaction, Bronze.from_folder(spark, data_dir)).sales
+        return rebuild_silver(transaction, Bronze.of(spark, data_dir, warehouse_dir)).sales

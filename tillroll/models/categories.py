@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import CATEGORIES
 from tillroll.history.current import PRODUCTS
-from tillroll.sources.tables import read_table
+from tillroll.layers.bronze import read_bronze
 from tillroll.storage.scratch import materialize_with
 
 # Every fifth labelled product is held out, so that the result itself shows how good the model is.
@@ -47,6 +47,6 @@ def propose_categories(products: DataFrame) -> DataFrame:
     return model.transform(examples).select("product_id", "category", "role", predicted.alias("predicted_category"))
 
 
-def product_category_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Propose an allowed category for every named product, from a model trained on the well-labelled ones."""
-    return propose_categories(PRODUCTS.of(read_table(spark, data_dir, "raw_products")))
+    return propose_categories(PRODUCTS.of(read_bronze(spark, data_dir, warehouse_dir, "products")))

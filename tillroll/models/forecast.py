@@ -73,6 +73,8 @@ def _level(first_day: date, start: date, half_life: int, pattern: list[float]) -
     return F.sum(F.col("sales") * weight) / (exposure or 1.0)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = FORECAST_FROM
+) -> DataFrame:
     """Forecast four weeks of daily sales from ``cutoff`` per country and category, next to what happened."""
-    return forecast_sales(current_sales(Bronze.from_folder(spark, data_dir)), cutoff)
+    return forecast_sales(current_sales(Bronze.of(spark, data_dir, warehouse_dir)), cutoff)

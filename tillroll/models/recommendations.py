@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.products import purchase_steps
 from tillroll.defaults import HOLDOUT_FROM
+from tillroll.layers.bronze import read_bronze
 from tillroll.layers.silver import purchases
 from tillroll.operators.frames import stack
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.skew import skew_join
 from tillroll.operators.top import top_per_key
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize
 
 PLACES = 10
@@ -74,6 +74,8 @@ def _popular_offers(owned: DataFrame, places: int) -> DataFrame:
     return skew_join(wanted, ranked.select("rank", "product_id"), "rank")
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HOLDOUT_FROM
+) -> DataFrame:
     """Learn from the purchases before ``cutoff`` which ten new products to offer each customer."""
-    return recommend(purchases(read_table(spark, data_dir, "raw_sales")).where(F.col("sale_date") < cutoff))
+    return recommend(purchases(read_bronze(spark, data_dir, warehouse_dir, "sales")).where(F.col("sale_date") < cutoff))

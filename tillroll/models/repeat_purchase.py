@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import HOLDOUT_FROM
+from tillroll.layers.bronze import read_bronze
 from tillroll.layers.silver import purchases
-from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize_with
 
 HORIZON = timedelta(days=90)
@@ -67,6 +67,8 @@ def _as_of(customers: DataFrame, standing: str, day: date) -> DataFrame:
     )
 
 
-def repeat_purchase_scores(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
+def repeat_purchase_scores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HOLDOUT_FROM
+) -> DataFrame:
     """Learn each customer's chance of buying in the 90 days from ``cutoff``, to find those about to lapse."""
-    return score_repeat_purchase(purchases(read_table(spark, data_dir, "raw_sales")), cutoff)
+    return score_repeat_purchase(purchases(read_bronze(spark, data_dir, warehouse_dir, "sales")), cutoff)

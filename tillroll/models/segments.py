@@ -47,6 +47,8 @@ def learn_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int = 1)
     return model.transform(points).select("customer_id", segment.alias("segment"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Learn five segments of customers with similar recency, frequency and spend."""
-    return learn_segments(measure_customers(current_sales(Bronze.from_folder(spark, data_dir)), run_date))
+    return learn_segments(measure_customers(current_sales(Bronze.of(spark, data_dir, warehouse_dir)), run_date))

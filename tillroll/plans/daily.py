@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
-from tillroll.layers.bronze import Bronze, adopt_bronze, count_rows
+from tillroll.layers.bronze import Bronze, count_rows, open_for_loading
 from tillroll.layers.gold import SALES_BY_COUNTRY, GoldSource, summarize_gold, write_gold
 from tillroll.layers.silver import Silver, clean_customers, clean_products, rebuild_silver, write_silver
 from tillroll.operators.concurrent import concurrently
@@ -115,9 +115,7 @@ def _run_from_folder(
     landing_dir: str | None,
     quarantine: bool,
 ) -> tuple[Warehouse, DayReport]:
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        adopt_bronze(transaction, data_dir)
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, landing_dir, glob=f"*{run_date.isoformat()}*")
     return warehouse, run_day(warehouse, deliveries, run_date, quarantine)
 

@@ -68,6 +68,6 @@ def bronze_drift(bronze: Bronze) -> DataFrame:
     return month_to_month(materialize(stack(*counts), "counts"))
 
 
-def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure how far the mix of countries, categories, prices and quantities moved from one load month to the next."""
-    return bronze_drift(Bronze.from_folder(spark, data_dir))
+    return bronze_drift(Bronze.of(spark, data_dir, warehouse_dir))

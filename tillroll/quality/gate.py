@@ -71,9 +71,11 @@ def check_gate(customers: DataFrame, products: DataFrame, raw_sales: DataFrame,
     return GateResult({check: issues[check] or 0 for check in CHECKS})
 
 
-def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run the three blocking checks and report each. With ``strict``, a failure raises instead."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     customers, products = clean_customers(bronze.customers), clean_products(bronze.products)
     result = check_gate(customers, products, bronze.sales, bronze.customers)
     if strict:
@@ -81,7 +83,7 @@ def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return result.to_frame(spark)
 
 
-def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the sales behind a failed orphan check, with the files that brought them."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     return find_orphans(bronze.sales, bronze.customers).select(*SALE_COLUMNS, "source_file")

@@ -49,11 +49,11 @@ def profile(table: DataFrame) -> DataFrame:
     return columns.select(F.get(F.lit(table.columns), F.col("column_no")).alias("column_name"), "*").drop("column_no")
 
 
-def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Profile every business column of bronze: nulls, distinct values, the commonest value's rows, extremes."""
     return stack(
         *(
             profile(table.drop(*LINEAGE.names)).select(F.lit(name).alias("table_name"), "*")
-            for name, table in Bronze.from_folder(spark, data_dir).by_name().items()
+            for name, table in Bronze.of(spark, data_dir, warehouse_dir).by_name().items()
         )
     )

@@ -85,6 +85,7 @@ def _compiles(spark: SparkSession, regex: str) -> bool:
     return True
 
 
-def expect_registered_suites(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_registered_suites(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every rule in ``suite_rules`` against the bronze tables, and give each suite a verdict."""
-    return run_registered(read_table(spark, data_dir, "suite_rules"), Bronze.from_folder(spark, data_dir).by_name())
+    tables = Bronze.of(spark, data_dir, warehouse_dir).by_name()
+    return run_registered(read_table(spark, data_dir, "suite_rules"), tables)

@@ -121,6 +121,6 @@ def _value(value: str | None) -> str:
 def validation_report_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the four built-in suites and publish the session as browsable, time-stamped HTML pages."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    checks = built_in_checks(Bronze.from_folder(spark, data_dir))
+    checks = built_in_checks(Bronze.of(spark, data_dir, warehouse_dir))
     tables = {suite.name: table for suite, table in checks.items()}
     return publish_report(warehouse, run_session(warehouse, checks), tables)

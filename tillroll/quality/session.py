@@ -137,5 +137,5 @@ def _now() -> datetime:
 
 def validation_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the four built-in suites in one session, store the results, and summarise them per suite."""
-    checks = built_in_checks(Bronze.from_folder(spark, data_dir))
+    checks = built_in_checks(Bronze.of(spark, data_dir, warehouse_dir))
     return run_session(Warehouse.at(spark, warehouse_dir), checks).summary()

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.defaults import CATEGORIES, EMAIL_PATTERN
 from tillroll.functions.dates import load_date
 from tillroll.functions.text import whole
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.gold import GoldSource, sum_by_country
 from tillroll.layers.silver import tally_enriched
 from tillroll.operators.frames import stack
 from tillroll.quality.rules import Between, InSet, MatchesRegex, NotNull, Suite, Unique
 from tillroll.quality.validation import failing_rows, validate
-from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Warehouse
 
 FAILED_CUSTOMERS = "quarantine.failed_customers"
@@ -53,29 +52,29 @@ def built_in_checks(bronze: Bronze) -> dict[Suite, DataFrame]:
     }
 
 
-def expect_customers_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_customers_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate bronze customers: unique and present ids, present names, well-formed e-mail addresses."""
-    return validate(read_table(spark, data_dir, "raw_customers"), CUSTOMERS_BRONZE)
+    return validate(read_bronze(spark, data_dir, warehouse_dir, "customers"), CUSTOMERS_BRONZE)
 
 
-def expect_products_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_products_bronze(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate bronze products: prices from 0 to 10,000, and categories that the shop sells."""
-    return validate(read_table(spark, data_dir, "raw_products"), PRODUCTS_BRONZE)
+    return validate(read_bronze(spark, data_dir, warehouse_dir, "products"), PRODUCTS_BRONZE)
 
 
-def expect_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_sales_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate silver sales: present ids and amounts, no negative amounts, 1 to 100 units."""
-    return validate(tally_enriched(Bronze.from_folder(spark, data_dir)), SALES_SILVER)
+    return validate(tally_enriched(Bronze.of(spark, data_dir, warehouse_dir)), SALES_SILVER)
 
 
-def expect_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def expect_sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate the gold country table: no negative revenue, and a customer in every country."""
-    return validate(sum_by_country(GoldSource.of(Bronze.from_folder(spark, data_dir))), COUNTRIES_GOLD)
+    return validate(sum_by_country(GoldSource.of(Bronze.of(spark, data_dir, warehouse_dir))), COUNTRIES_GOLD)
 
 
-def expectations_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectations_by_load_day(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate each day's load of customers and of products on its own, to show when quality slipped."""
-    bronze = Bronze.from_folder(spark, data_dir)
+    bronze = Bronze.of(spark, data_dir, warehouse_dir)
     return stack(
         validate(bronze.customers.withColumn("load_date", load_date()), CUSTOMERS_BRONZE, by=["load_date"]),
         validate(bronze.products.withColumn("load_date", load_date()), PRODUCTS_BRONZE, by=["load_date"]),
@@ -84,5 +83,5 @@ def expectations_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_failed_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Put the bronze customers that fail validation in quarantine, each with the rules that it breaks."""
-    failed = failing_rows(read_table(spark, data_dir, "raw_customers").drop("loaded_at"), CUSTOMER_FLAGS)
+    failed = failing_rows(read_bronze(spark, data_dir, warehouse_dir, "customers").drop("loaded_at"), CUSTOMER_FLAGS)
     return Warehouse.at(spark, warehouse_dir).publish(FAILED_CUSTOMERS, failed)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
+from tillroll.layers.bronze import read_bronze
 from tillroll.operators.frames import stack
 from tillroll.schemas import RECORDS
 from tillroll.sources.formats import json_line
-from tillroll.sources.tables import read_table
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
 # Inner quotes are doubled, and blanks are data. Spark's defaults are a backslash and trimming.
@@ -51,8 +51,8 @@ def export_dimensions_csv(
     """Export bronze customers and products as CSV, and return the records read back from the files."""
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
         customers, products = transaction.together(
-            lambda: write_csv(transaction, "customers", read_table(spark, data_dir, "raw_customers"), run_date),
-            lambda: write_csv(transaction, "products", read_table(spark, data_dir, "raw_products"), run_date),
+            lambda: write_csv(transaction, "customers", read_bronze(spark, data_dir, warehouse_dir, "customers"), run_date),
+            lambda: write_csv(transaction, "products", read_bronze(spark, data_dir, warehouse_dir, "products"), run_date),
         )
     return stack(
         customers.select(F.lit("customers").alias("entity"), "*").withColumnRenamed("customer_id", "record_id"),
@@ -65,4 +65,4 @@ def export_sales_json(
 ) -> DataFrame:
     """Export bronze sales as JSON lines, and return the lines read back from the files."""
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
-        return write_json_lines(transaction, "sales", read_table(spark, data_dir, "raw_sales"), run_date)
+        return write_json_lines(transaction, "sales", read_bronze(spark, data_dir, warehouse_dir, "sales"), run_date)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.schemas import INPUT_TABLES
 
 # Bounds the work that a stream loses when it stops, and the size of a catch-up batch.
 BYTES_PER_BATCH = 256 * 2**30
+_FILE_SYSTEM_AND_PATH = re.compile(r"((?:[\w+.-]+:(?://[^/]*)?)?/?)(.*)", re.DOTALL)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -18,12 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The table as a stream of its present and future files."""
+    return stream_folders(spark, [table_path(data_dir, table)], INPUT_TABLES[table], bytes_per_batch)
+
+
+def stream_folders(
+    spark: SparkSession, folders: Sequence[str], schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The table as a stream of its present and future files. With no limit, a batch takes all new ones."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
-    # A file stream accepts a single file only as a glob. Braces match the file as well as the folder.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{table}.parquet}}")
+    """Parquet folders or single files on one file system as one stream.
+
+    Its checkpoint knows files by their paths, so it can be resumed with more folders.
+    """
+    systems, paths = zip(*(_FILE_SYSTEM_AND_PATH.fullmatch(folder).groups() for folder in folders), strict=True)
+    if len(set(systems)) > 1:
+        raise ValueError(f"One stream can't read from {' and '.join(sorted(set(systems)))}")
+    literal_paths = ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path) for path in paths)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(bytes_per_batch))
+    return reader.parquet(f"{systems[0]}{{{literal_paths}}}")

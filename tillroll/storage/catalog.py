@@ -18,12 +18,12 @@ def create_views(warehouse: Warehouse) -> list[str]:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     for table in tables:
         name = ".".join(map(_quoted, table.split(".")))
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(snapshot, table, warehouse.table_folder(table))}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(snapshot, table, warehouse.root)}")
     return tables
 
 
 def _select(snapshot: Snapshot, table: str, home: str) -> str:
-    """One scan for all of the table's own folders, and one for each folder attached from elsewhere."""
+    """One scan for all of the table's folders in the warehouse, and one for each folder attached from elsewhere."""
     columns = snapshot.read(table).dtypes
     folders = snapshot.folders(table)
     own = [folder.removeprefix(f"{home}/") for folder in folders if folder.startswith(f"{home}/")]

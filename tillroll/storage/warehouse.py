@@ -54,7 +54,10 @@ class Snapshot:
         return [path for path, partition in parts if partitions is None or partition in partitions]
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        schema, folders = self._schema(table), self.folders(table, partitions)
+        return self.read_folders(table, self.folders(table, partitions))
+
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        schema = self._schema(table)
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).load(folders, format=self._tables[table]["format"])
@@ -82,13 +85,9 @@ class Transaction(Snapshot):
         super().__init__(warehouse.spark, state)
         self._warehouse = warehouse
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Create the table with no rows, replacing any table of that name."""
-        self._set(table, schema, [])
-
-    def attach(self, table: str, schema: StructType, path: str) -> None:
-        """Start the table from Parquet data that lies elsewhere. It is neither copied nor changed."""
-        self._set(table, schema, [[path, None]])
+    def attach(self, table: str, schema: StructType, *paths: str) -> None:
+        """Make the table of Parquet data that is already written, or of none. It is neither copied nor changed."""
+        self._set(table, schema, [[path, None] for path in paths])
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Replace the table in full, and return it."""
@@ -106,9 +105,7 @@ class Transaction(Snapshot):
             raise ValueError(f"{table} has the columns {self._columns(table)}, not {rows.dtypes}")
         added = self._write(table, rows, partition)
         self._set(table, rows.schema, self._parts(table) + added)
-        if not added:
-            return empty_frame(self.spark, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(*(path for path, _ in added))
+        return self.read_folders(table, [path for path, _ in added])
 
     def replace_files(self, table: str, rows: DataFrame, file_format: str, **options: Any) -> str:
         """Replace a table whose file format or layout matters to its readers, and return its folder."""
@@ -118,8 +115,8 @@ class Transaction(Snapshot):
         return folder
 
     def compact(self, table: str) -> None:
-        """Merge the small folders that appends have left, per partition. Attached data stays where it is."""
-        home, schema = self._warehouse.table_folder(table), self._schema(table)
+        """Merge the small folders that appends have left, per partition. Data outside the warehouse stays."""
+        home, schema = self._warehouse.root, self._schema(table)
         small = defaultdict(set)
         for path, partition in self._parts(table):
             if path.startswith(f"{home}/") and self._warehouse.files.size(path) < _SMALL_FOLDER_BYTES:
@@ -205,13 +202,10 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes. Safe to expire while no job is running."""
         snapshot = self.snapshot()
-        retired = []
-        for table in snapshot.tables():
-            home = self.table_folder(table)
-            used = {path.partition(f"/{_PARTITION}=")[0] for path in snapshot.folders(table)}
-            written = self.files.folder_names(home) if self.files.exists(home) else []
-            retired += [f"{home}/{name}" for name in written if f"{home}/{name}" not in used]
-        return retired
+        used = {path.partition(f"/{_PARTITION}=")[0] for table in snapshot.tables() for path in snapshot.folders(table)}
+        homes = filter(self.files.exists, map(self.table_folder, snapshot.tables()))
+        written = (f"{home}/{name}" for home in homes for name in self.files.folder_names(home))
+        return [folder for folder in written if folder not in used]
 
     def _commit(self, base: dict, wanted: dict) -> None:
         changes = {

@@ -4,30 +4,28 @@ A product's figures are its demand times its listings. Demand is a sum over sale
 customer's number of versions, and that sum is what is kept. A batch adds its own sales to it, and the
 earlier sales of customers who gained a version. New product versions need no sales read at all.
 
-The job must be the only one that loads its warehouse, since it sees only the rows that it adds itself.
+The versions that the sum was weighted with are the job's own state, since other jobs replace silver. Bookmarks
+tell it what bronze has gained, so it also counts the files that another job loaded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.layers.bronze import Bronze, adopt_bronze
+from tillroll.layers.bronze import BRONZE_TABLES, Bronze, open_for_loading
 from tillroll.layers.gold import TOP_PRODUCTS, by_revenue, price_demand, product_demand, sum_by_product
-from tillroll.layers.silver import (
-    CUSTOMERS_CLEAN,
-    PRODUCTS_CLEAN,
-    clean_customers,
-    clean_products,
-    customer_versions,
-    write_dimensions,
-)
+from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, clean_customers, clean_products, customer_versions
 from tillroll.operators.frames import stack
+from tillroll.storage.increments import bookmark, only_grew, split_at
 from tillroll.storage.merge import add_up, append_new_rows, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.loader import landing_stream, load_deliveries
 from tillroll.streaming.runner import StreamJob
 
 DEMAND = "state.product_demand"
+CUSTOMERS = "state.demand_customers"
+PRODUCTS = "state.demand_products"
+_BOOKMARKS = "bronze in product demand"
 
 
 def gold_feeder(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
@@ -36,28 +34,35 @@ def gold_feeder(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
 
 
 def _carry_to_gold(transaction: Transaction, deliveries: DataFrame) -> None:
-    if transaction.has(DEMAND):
-        earlier_sales = Bronze.from_warehouse(transaction).sales
-        demand = _follow_load(transaction, Bronze(**load_deliveries(transaction, deliveries)), earlier_sales)
+    load_deliveries(transaction, deliveries)
+    marks, tables = transaction.progress(_BOOKMARKS), BRONZE_TABLES.values()
+    if marks and all(only_grew(transaction, table, marks[table]) for table in tables):
+        earlier, added = zip(*(split_at(transaction, table, marks[table]) for table in tables), strict=True)
+        demand = _follow_load(transaction, Bronze(*added), Bronze(*earlier).sales)
     else:
-        load_deliveries(transaction, deliveries)
         demand = _start_from(transaction, Bronze.from_warehouse(transaction))
-    products = transaction.read(PRODUCTS_CLEAN)
+    transaction.record_progress(_BOOKMARKS, {table: bookmark(transaction, table) for table in tables})
+    for silver, state in ((CUSTOMERS_CLEAN, CUSTOMERS), (PRODUCTS_CLEAN, PRODUCTS)):
+        transaction.attach(silver, transaction.read(state).schema, *transaction.folders(state))
+    products = transaction.read(PRODUCTS)
     transaction.replace(TOP_PRODUCTS, by_revenue(sum_by_product(price_demand(demand, products), products)))
 
 
 def _start_from(transaction: Transaction, bronze: Bronze) -> DataFrame:
-    customers, _ = write_dimensions(transaction, clean_customers(bronze.customers), clean_products(bronze.products))
+    customers, _ = transaction.together(
+        lambda: transaction.replace(CUSTOMERS, clean_customers(bronze.customers)),
+        lambda: transaction.replace(PRODUCTS, clean_products(bronze.products)),
+    )
     return transaction.replace(DEMAND, product_demand(bronze.sales, customer_versions(customers)))
 
 
 def _follow_load(transaction: Transaction, added: Bronze, earlier_sales: DataFrame) -> DataFrame:
     new_versions, _ = transaction.together(
-        lambda: append_new_rows(transaction, CUSTOMERS_CLEAN, clean_customers(added.customers)),
-        lambda: append_new_rows(transaction, PRODUCTS_CLEAN, clean_products(added.products)),
+        lambda: append_new_rows(transaction, CUSTOMERS, clean_customers(added.customers)),
+        lambda: append_new_rows(transaction, PRODUCTS, clean_products(added.products)),
     )
     buyer_ids = added.sales.select("customer_id").distinct()
-    buyers = transaction.read(CUSTOMERS_CLEAN).join(buyer_ids, "customer_id", "left_semi")
+    buyers = transaction.read(CUSTOMERS).join(buyer_ids, "customer_id", "left_semi")
     change = product_demand(added.sales, customer_versions(buyers))
     if not new_versions.isEmpty():
         change = add_up("product_id")(stack(change, product_demand(earlier_sales, customer_versions(new_versions))))
@@ -66,8 +71,6 @@ def _follow_load(transaction: Transaction, added: Bronze, earlier_sales: DataFra
 
 def stream_files_to_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load arriving files and keep the gold product table current, while customers and products change too."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        adopt_bronze(transaction, data_dir)
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     gold_feeder(warehouse, landing_stream(spark, data_dir)).refresh()
     return warehouse.read(TOP_PRODUCTS)

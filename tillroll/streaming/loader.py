@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.defaults import RESTART_AT
 from tillroll.functions.dates import instant
-from tillroll.layers.bronze import BRONZE_TABLES
+from tillroll.layers.bronze import BRONZE_TABLES, loaded_rows, open_for_loading
 from tillroll.operators.frames import cached, stack
 from tillroll.schemas import BRONZE, ENTITIES, INSTANT, LONG, RECORDS, TEXT
 from tillroll.sources.deliveries import route
@@ -47,7 +47,7 @@ def prepare_tables(transaction: Transaction, reset: bool = False) -> None:
     """Create the bronze tables, the load history and the rejects where missing, or all anew with ``reset``."""
     for table, schema in _TABLES.items():
         if reset or not transaction.has(table):
-            transaction.create(table, schema)
+            transaction.attach(table, schema)
 
 
 def load_deliveries(
@@ -104,7 +104,7 @@ def load_report(snapshot: Snapshot) -> DataFrame:
     source_file = F.col("source_file").alias("file_name")
     events = stack(
         snapshot.read(LOAD_HISTORY),
-        *(snapshot.read(table).select(source_file, F.lit(1).alias("row")) for table in BRONZE_TABLES.values()),
+        *(loaded_rows(snapshot, entity).select(source_file, F.lit(1).alias("row")) for entity in ENTITIES),
         snapshot.read(REJECTED_LINES).select(source_file, F.lit(1).alias("reject")),
     )
     files = events.groupBy("file_name").agg(
@@ -140,33 +140,33 @@ def loader(
 
 def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch takes all that has arrived, so a name's earliest delivery wins whichever file holds it."""
-    return stream_table(spark, data_dir, "landing_files", bytes_per_batch=None)
+    return stream_table(spark, data_dir, "landing_files", bytes_per_batch=2**62)
 
 
 def _ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: str) -> DataFrame:
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     loader(warehouse, landing_stream(spark, data_dir), [entity]).refresh()
-    return warehouse.read(BRONZE_TABLES[entity]).drop("loaded_at")
+    return loaded_rows(warehouse.snapshot(), entity).drop("loaded_at")
 
 
 def ingest_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the customer CSV files that have arrived, and return the bronze customers."""
+    """Load the customer CSV files that have arrived, and return the customers that files have brought to bronze."""
     return _ingest(spark, data_dir, warehouse_dir, "customers")
 
 
 def ingest_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the product CSV files that have arrived, and return the bronze products."""
+    """Load the product CSV files that have arrived, and return the products that files have brought to bronze."""
     return _ingest(spark, data_dir, warehouse_dir, "products")
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the JSON-lines sales files that have arrived, and return the bronze sales."""
+    """Load the JSON-lines sales files that have arrived, and return the sales that files have brought to bronze."""
     return _ingest(spark, data_dir, warehouse_dir, "sales")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all files that have arrived, and return each skipped line with the reason, to be sent again."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     loader(warehouse, landing_stream(spark, data_dir)).refresh()
     return warehouse.read(REJECTED_LINES)
 
@@ -175,7 +175,7 @@ def ingest_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Load up to a cut-off, stop, catch up, and refresh once more. Returns the load history per file."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     for until in (restart_at, None, None):
         loader(warehouse, landing_stream(spark, data_dir), until=until).refresh()
     return load_report(warehouse.snapshot())

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import load_date, month_number, month_partition
 from tillroll.functions.money import as_doubles
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, stream_bronze
 from tillroll.layers.silver import enrich_sales, identified_sales, refresh_dimensions
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
-from tillroll.sources.tables import stream_table
 from tillroll.storage.merge import append_new_rows, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
@@ -106,8 +105,8 @@ def _alerts(sales: DataFrame, known: DataFrame) -> DataFrame:
 def stream_sales_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Enrich sales as they reach bronze. Those without a customer or product are kept, flagged as not enriched."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    dimensions = refresh_dimensions(warehouse, Bronze.from_folder(spark, data_dir))
-    enricher(warehouse, stream_table(spark, data_dir, "raw_sales"), *dimensions).refresh()
+    dimensions = refresh_dimensions(warehouse, Bronze.of(spark, data_dir, warehouse_dir))
+    enricher(warehouse, stream_bronze(warehouse, data_dir, "sales"), *dimensions).refresh()
     stored = warehouse.snapshot()
     return stack(
         stored.read(ENRICHED_LIVE).withColumn("enriched", F.lit(True)),
@@ -118,13 +117,13 @@ def stream_sales_enriched(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_sales_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Pass each sale on once, however often and however late its file is sent again."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    deduplicator(warehouse, stream_table(spark, data_dir, "raw_sales")).refresh()
+    deduplicator(warehouse, stream_bronze(warehouse, data_dir, "sales")).refresh()
     return warehouse.read(DISTINCT_SALES)
 
 
 def stream_orphan_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Watch sales and customers arrive, and tell sales whose customer is merely late from true orphans."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    sales, customers = (stream_table(spark, data_dir, table) for table in ("raw_sales", "raw_customers"))
+    sales, customers = (stream_bronze(warehouse, data_dir, entity) for entity in ("sales", "customers"))
     orphan_watcher(warehouse, sales, customers).refresh()
     return warehouse.read(ORPHAN_ALERTS).drop("loaded_at")

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import MONEY, as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
-from tillroll.layers.bronze import Bronze
+from tillroll.layers.bronze import Bronze, read_bronze, stream_bronze
 from tillroll.layers.gold import GoldSource, credit_countries
 from tillroll.layers.silver import identified_sales, refresh_dimensions, visits
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.quality.rules import Between, NotNull
-from tillroll.sources.tables import read_table, stream_table
 from tillroll.storage.merge import add_up, merge_into
 from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
@@ -172,28 +171,28 @@ def file_checker(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
 def stream_sales_by_country(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the gold country table current while sales arrive, with exact distinct counts."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    dimensions = refresh_dimensions(warehouse, Bronze.from_folder(spark, data_dir))
-    country_counter(warehouse, stream_table(spark, data_dir, "raw_sales"), *dimensions).refresh()
+    dimensions = refresh_dimensions(warehouse, Bronze.of(spark, data_dir, warehouse_dir))
+    country_counter(warehouse, stream_bronze(warehouse, data_dir, "sales"), *dimensions).refresh()
     return as_doubles(warehouse.read(COUNTRIES_LIVE))
 
 
 def stream_weekly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each week's revenue per category, and count apart the sales loaded after the week closed."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    products = warehouse.publish(PRODUCTS.table, PRODUCTS.of(read_table(spark, data_dir, "raw_products")))
-    week_closer(warehouse, stream_table(spark, data_dir, "raw_sales"), products).refresh()
+    products = warehouse.publish(PRODUCTS.table, PRODUCTS.of(read_bronze(spark, data_dir, warehouse_dir, "products")))
+    week_closer(warehouse, stream_bronze(warehouse, data_dir, "sales"), products).refresh()
     return as_doubles(warehouse.read(WEEKLY_REVENUE))
 
 
 def stream_customer_spells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Track each customer's spells of buying, with gaps of at most 30 days, as sales arrive."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    spell_tracker(warehouse, stream_table(spark, data_dir, "raw_sales")).refresh()
+    spell_tracker(warehouse, stream_bronze(warehouse, data_dir, "sales")).refresh()
     return warehouse.read(SPELLS)
 
 
 def stream_file_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check sales against the silver rules as they arrive, and keep a verdict for every source file."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    file_checker(warehouse, stream_table(spark, data_dir, "raw_sales")).refresh()
+    file_checker(warehouse, stream_bronze(warehouse, data_dir, "sales")).refresh()
     return warehouse.read(FILE_VERDICTS)
