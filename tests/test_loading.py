@@ -97,13 +97,12 @@ def test_exported_csv_holds_every_value_for_any_reader(spark, warehouse):
     prices = (0.1 + 0.2, 1e-7, 1e22, -0.0, None)
     rows = [(None if n == 0 else n, name, None, prices[n % 5]) for n, name in enumerate(names)] + [(None,) * 4]
     products = frame(spark, [(*row, "file", datetime(2025, 1, 1)) for row in rows], BRONZE["products"])
-    with warehouse.transaction() as transaction:
-        read_back = exports.write_csv(transaction, "products", products, RUN_DATE)
+    read_back = exports.write_csv(warehouse, "products", products, RUN_DATE)
     expected = in_order((number, name or None, category, price) for number, name, category, price in rows)
     assert rows_of(read_back) == expected
 
-    folder = local(exports.export_folder(warehouse.snapshot(), "products", RUN_DATE))
-    assert folder.parent.name == "products_2025-10-01"
+    folder = local(exports.export_folder(warehouse, "products", RUN_DATE))
+    assert folder.name == "products_2025-10-01"
     records = []
     for path in folder.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
@@ -117,7 +116,20 @@ def test_exported_csv_holds_every_value_for_any_reader(spark, warehouse):
 def test_exported_sales_load_back_and_a_rerun_replaces_them(as_if_large, warehouse, odd_dir):
     exports.export_sales_json(as_if_large, odd_dir, warehouse.root)
     exports.export_sales_json(as_if_large, odd_dir, warehouse.root)
-    folder = exports.export_folder(warehouse.snapshot(), "sales", RUN_DATE)
+    folder = f"{warehouse.root}/exports/sales_2025-10-01"
     loaded = read_json_lines(folder_deliveries(as_if_large, folder), RECORDS["sales"])
     sales = read_table(as_if_large, odd_dir, "raw_sales")
     assert rows_of(loaded.select(*SALE_COLUMNS)) == rows_of(sales.select(*SALE_COLUMNS))
+
+
+def test_a_plain_reader_finds_each_record_once_after_a_rerun_and_after_a_failed_one(spark, warehouse, odd_dir):
+    customers = read_table(spark, odd_dir, "raw_customers")
+    for _ in range(2):
+        exports.export_dimensions_csv(spark, odd_dir, warehouse.root)
+    with pytest.raises(Exception, match="midway"):
+        exports.write_csv(warehouse, "customers", customers.where("raise_error('midway') IS NULL"), RUN_DATE)
+    records = 0
+    for path in (local(warehouse.root) / "exports" / "customers_2025-10-01").rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += len(list(csv.reader(file))) - 1
+    assert records == customers.count()

@@ -71,6 +71,5 @@ def landing_routes(
     keyed = routed.withColumn("object_key", F.concat_ws("/", F.lit("raw"), "entity", "file_name"))
     table = f"raw.{run_date.isoformat()}"
     with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
-        transaction.replace_files(table, keyed, "parquet", partitionBy="entity")
-        stored = transaction.read(table)
+        stored = transaction.replace_by_column(table, keyed, "entity")
         return stored.groupBy("file_name", "entity", "object_key").agg(F.count("*").alias("deliveries"))

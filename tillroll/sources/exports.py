@@ -1,59 +1,69 @@
 """Write bronze back out in the layout in which files are delivered.
 
-An export is the folder ``exports/<entity>_<run date>/<id>`` in the warehouse. Running a date again
-writes a new folder and commits it as that date's export, so a reader never meets a half-written one.
+An export is the folder ``exports/<entity>_<run date>`` in the warehouse, and holds the files of one run only.
+A run writes them elsewhere and then swaps the folder in, so a reader never meets a half-written export. The one
+that it replaces is kept under ``_superseded``.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
 from tillroll.layers.bronze import read_bronze
+from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import stack
 from tillroll.schemas import RECORDS
 from tillroll.sources.formats import json_line
-from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
+from tillroll.storage.warehouse import Warehouse
 
 # Inner quotes are doubled, and blanks are data. Spark's defaults are a backslash and trimming.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 _CSV_FILES = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def export_name(entity: str, run_date: date) -> str:
-    return f"exports.{entity}_{run_date.isoformat()}"
+def export_folder(warehouse: Warehouse, entity: str, run_date: date) -> str:
+    return f"{warehouse.root}/exports/{entity}_{run_date.isoformat()}"
 
 
-def export_folder(snapshot: Snapshot, entity: str, run_date: date) -> str:
-    """The folder that holds a date's current export."""
-    return snapshot.folders(export_name(entity, run_date))[0]
-
-
-def write_csv(transaction: Transaction, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
+def write_csv(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
     """Export customers or products, and return what the written files hold."""
-    record = RECORDS[entity]
-    folder = transaction.replace_files(export_name(entity, run_date), rows.select(*record.names), "csv", **_CSV_FILES)
-    return transaction.spark.read.options(**_CSV_FILES).csv(folder, record, multiLine=True, mode="FAILFAST")
+    record, folder = RECORDS[entity], export_folder(warehouse, entity, run_date)
+    _publish(warehouse, folder, rows.select(*record.names), "csv", **_CSV_FILES)
+    return rows.sparkSession.read.options(**_CSV_FILES).csv(folder, record, multiLine=True, mode="FAILFAST")
 
 
-def write_json_lines(transaction: Transaction, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
+def write_json_lines(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
     """Export sales, and return the ``json_line`` column that the written files hold."""
-    folder = transaction.replace_files(export_name(entity, run_date), rows.select(json_line(RECORDS[entity])), "text")
-    return transaction.spark.read.text(folder).toDF("json_line")
+    folder = export_folder(warehouse, entity, run_date)
+    _publish(warehouse, folder, rows.select(json_line(RECORDS[entity])), "text")
+    return rows.sparkSession.read.text(folder).toDF("json_line")
+
+
+def _publish(warehouse: Warehouse, folder: str, rows: DataFrame, file_format: str, **options: str) -> None:
+    files, name = warehouse.files, folder.rpartition("/")[2]
+    with files.temporary_folder(f"{warehouse.root}/_drafts") as drafts:
+        rows.write.save(f"{drafts}/{name}", format=file_format, **options)
+        if files.exists(folder):
+            files.move(folder, f"{warehouse.root}/_superseded/{name}-{uuid4().hex}")
+        files.move(f"{drafts}/{name}", folder)
 
 
 def export_dimensions_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Export bronze customers and products as CSV, and return the records read back from the files."""
-    with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
-        customers, products = transaction.together(
-            lambda: write_csv(transaction, "customers", read_bronze(spark, data_dir, warehouse_dir, "customers"), run_date),
-            lambda: write_csv(transaction, "products", read_bronze(spark, data_dir, warehouse_dir, "products"), run_date),
-        )
+    warehouse = Warehouse.at(spark, warehouse_dir)
+
+    def export(entity: str) -> DataFrame:
+        return write_csv(warehouse, entity, read_bronze(spark, data_dir, warehouse_dir, entity), run_date)
+
+    customers, products = concurrently(spark, partial(export, "customers"), partial(export, "products"))
     return stack(
         customers.select(F.lit("customers").alias("entity"), "*").withColumnRenamed("customer_id", "record_id"),
         products.select(F.lit("products").alias("entity"), "*").withColumnRenamed("product_id", "record_id"),
@@ -64,5 +74,5 @@ def export_sales_json(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Export bronze sales as JSON lines, and return the lines read back from the files."""
-    with Warehouse.at(spark, warehouse_dir).transaction() as transaction:
-        return write_json_lines(transaction, "sales", read_bronze(spark, data_dir, warehouse_dir, "sales"), run_date)
+    sales = read_bronze(spark, data_dir, warehouse_dir, "sales")
+    return write_json_lines(Warehouse.at(spark, warehouse_dir), "sales", sales, run_date)

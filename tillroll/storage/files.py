@@ -30,6 +30,12 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot move {path} to {target}")
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder with a random name inside ``parent``. It alone is removed when the block ends."""

@@ -60,7 +60,7 @@ class Snapshot:
         schema = self._schema(table)
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).load(folders, format=self._tables[table]["format"])
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read_or_empty(self, table: str, like: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first write."""
@@ -107,12 +107,12 @@ class Transaction(Snapshot):
         self._set(table, rows.schema, self._parts(table) + added)
         return self.read_folders(table, [path for path, _ in added])
 
-    def replace_files(self, table: str, rows: DataFrame, file_format: str, **options: Any) -> str:
-        """Replace a table whose file format or layout matters to its readers, and return its folder."""
+    def replace_by_column(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a table whose readers expect one subfolder for each value of a column, and return it."""
         folder = self._new_folder(table)
-        rows.write.save(folder, format=file_format, **options)
-        self._set(table, rows.schema, [[folder, None]], file_format)
-        return folder
+        rows.write.partitionBy(column).parquet(folder)
+        self.attach(table, rows.schema, folder)
+        return self.read(table)
 
     def compact(self, table: str) -> None:
         """Merge the small folders that appends have left, per partition. Data outside the warehouse stays."""
@@ -155,8 +155,8 @@ class Transaction(Snapshot):
     def _columns(self, table: str) -> list[tuple[str, str]]:
         return [(field.name, field.dataType.simpleString()) for field in self._schema(table)]
 
-    def _set(self, table: str, schema: StructType, parts: list[list], file_format: str = "parquet") -> None:
-        self._tables[table] = {"schema": schema.toNullable().jsonValue(), "format": file_format, "parts": parts}
+    def _set(self, table: str, schema: StructType, parts: list[list]) -> None:
+        self._tables[table] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
 
 class Warehouse:
