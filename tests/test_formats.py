@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of
 from tillroll.schemas import RECORDS
+from tillroll.sources import formats
 from tillroll.sources.formats import LONG_FILE_BYTES, read_csv, read_json_columns, read_json_lines
 
 REJECTED = object()
@@ -86,20 +87,33 @@ def test_sale_lines(spark):
     assert read_each(spark, read_json_lines, "sales", list(cases)) == list(cases.values())
 
 
-def test_lines_in_the_usual_layout_read_as_the_json_parser_reads_them(spark):
-    """A leading space means nothing in JSON, but takes a line off the short cut."""
-    numbers = ("0", "-0", "7", "-7", "07", "+7", "-", "1.0", "9" * 18, "9" * 19, f"{-(2**63)}", "1759276800000")
-    others = ("null", '"null"', "nul", "true", "", '""', '"7"', '"-"', '"-1"', '"2025-10-01"', '"2025-02-30"', '"7')
-    names = RECORDS["sales"].names
-    lines = [
-        "{" + ",".join(f'"{name}":{value if name == odd else 1}' for name in names) + end
-        for odd in names
-        for value in numbers + others
-        for end in ("}", "}}", "")
+def test_a_text_cannot_close_the_list_that_it_is_parsed_in(spark):
+    endings = ('],"x":[1', '],"closed":true} junk', "]}", ',{}],"x":[{}', '],"objects":[{}', '],"error":null,"x":[1')
+    lines = ['{"sale_id":1}' + ending for ending in endings]
+    assert read_each(spark, read_json_lines, "sales", lines) == [REJECTED] * len(lines)
+    documents = ['{"sale_id":{"0":1}}' + ending for ending in endings]
+    assert read_each(spark, read_json_columns, "sales", documents) == [REJECTED] * len(lines)
+
+
+def test_a_columnar_date_of_any_year_loads_and_one_beyond_all_dates_is_reported(spark):
+    body = json.dumps({"sale_date": {"far": 300_000_000_000_000, "early": -(10**17) - 1, "none": -(2**63)}})
+    records = read_json_columns(frame(spark, [(body,)], "body string"), RECORDS["sales"])
+    assert rows_of(records.select("row_label", F.unix_date("sale_date"), "reason", "raw_line")) == [
+        ("early", (-(10**17) - 1) // 86_400_000, None, None),
+        ("far", 3_472_222, None, None),
+        ("none", None, None, None),
+        ("none", None, "sale_date lies beyond all dates", str(-(2**63))),
     ]
-    records = read_each(spark, read_json_lines, "sales", lines)
-    assert records == read_each(spark, read_json_lines, "sales", [f" {line}" for line in lines])
-    assert {(1, 1, 1, 1, date(2025, 10, 1)), (1, None, 1, 1, date(1970, 1, 1)), REJECTED} < set(records)
+
+
+def test_the_cells_of_a_very_long_document_are_shared_by_all_tasks(spark, as_if_large, monkeypatch):
+    cells = {"sale_id": dict(enumerate(range(2000))), "quantity": {label: None for label in range(1500, 2400)}}
+    bodies = [(json.dumps(cells),), (json.dumps(cells)[:-1],), ('{"quantity":{"a":1,"a":2}}',), ('{"other":{}}',)]
+    in_place = rows_of(read_json_columns(frame(spark, bodies, "body string"), RECORDS["sales"]))
+    monkeypatch.setattr(formats, "LONG_FILE_BYTES", 10)
+    spread = read_json_columns(frame(as_if_large, bodies, "body string"), RECORDS["sales"])
+    assert rows_of(spread) == in_place and len(in_place) == 2402
+    assert max(rows for _, rows in spread.groupBy(F.spark_partition_id()).count().collect()) < 800
 
 
 def test_only_the_very_first_line_of_a_csv_file_is_skipped(spark):

@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLIS_PER_DAY = 86_400_000
-# Midnight of 0001-01-01, and the last millisecond of 9999-12-31.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+# Inclusive ranges of epoch milliseconds: the years 1 to 9999, and all days that a date can hold.
+FOUR_DIGIT_YEARS = (-62_135_596_800_000, 253_402_300_799_999)
+ALL_DATES = (-(2**31) * MILLIS_PER_DAY, 2**31 * MILLIS_PER_DAY - 1)
 
 
 def instant(moment: datetime) -> Column:
@@ -41,7 +42,7 @@ def to_epoch_millis(day: Column | str) -> Column:
     return F.unix_date(day).cast("long") * MILLIS_PER_DAY
 
 
-def from_epoch_millis(millis: Column) -> Column:
-    """The UTC day of epoch milliseconds. Null outside the years 1 to 9999."""
-    day = F.floor(millis / MILLIS_PER_DAY).cast("int")
-    return F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), F.date_from_unix_date(day))
+def from_epoch_millis(millis: Column, within: tuple[int, int] = FOUR_DIGIT_YEARS) -> Column:
+    """The UTC day of epoch milliseconds. Null outside the range."""
+    day = F.call_function("div", millis - F.pmod(millis, F.lit(MILLIS_PER_DAY)), F.lit(MILLIS_PER_DAY))
+    return F.when(millis.between(*within), F.date_from_unix_date(day.try_cast("int")))

@@ -6,7 +6,7 @@ open quotes, take ``1d`` for a number and ignore whatever follows a JSON object.
 
 from __future__ import annotations
 
-import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# JSON values that need no decoding: null, an integer that surely fits 64 bits, and digits and dashes in quotes.
-_PLAIN_JSON = {LONG: r"null|0|-?[1-9][0-9]{0,17}+", TEXT: r'null|0|-?[1-9][0-9]{0,17}+|"[0-9-]++"'}
+# A member name that no delivered text can know.
+_SEAL = f"_{secrets.token_hex(8)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -49,39 +49,24 @@ def csv_value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def plain_json_fields(line: Column, schema: StructType) -> Column:
-    """The ``"name":value`` fields of a JSON object in the usual layout, or null for any other line.
-
-    The usual layout has exactly the schema's members, in its order, with plain values and no white space.
-    Cutting such a line at its commas is cheaper than starting a JSON parser for it.
-    """
-    members = ",".join(f'"{re.escape(field.name)}":(?:{_PLAIN_JSON.get(field.dataType, "null")})' for field in schema)
-    return F.when(line.rlike(whole(rf"\{{{members}\}}")), F.split(line, ","))
-
-
-def plain_json_value(field: Column) -> Column:
-    """The text of one of the ``plain_json_fields``, or null for a JSON null."""
-    value = F.btrim(F.substring_index(field, ":", -1), F.lit('"}'))
-    return F.when(~field.contains(":null"), value)
-
-
 def json_object(text: Column, schema: StructType) -> Column:
     """A struct for ``json_members`` and ``is_json_object``: the text parsed with the given members.
 
-    The text is parsed inside an envelope. Anything after the object then breaks the envelope instead of
-    being ignored.
+    The text is parsed as the first element of a list, and a seal as the second. A text that goes on after its
+    object, or closes the list itself, keeps the seal out of second place.
     """
-    envelope = StructType().add("objects", ArrayType(schema)).add("closed", "boolean").add("error", TEXT)
-    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}')), envelope, _STRICT_JSON)
+    elements = ArrayType(StructType(list(schema)).add(_SEAL, LONG))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    return F.from_json(sealed, StructType().add(_SEAL, elements).add("error", TEXT), _STRICT_JSON)
 
 
 def json_members(parsed: Column) -> Column:
-    return F.get(parsed["objects"], 0)
+    return F.get(parsed[_SEAL], 0)
 
 
 def is_json_object(parsed: Column) -> Column:
     """Whether the text was exactly one object, with no member of a wrong type. Never null."""
-    intact = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["objects"]) == 1)
+    intact = parsed["error"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL].isNotNull()
     return F.coalesce(intact & json_members(parsed).isNotNull(), F.lit(False))
 
 

@@ -2,20 +2,22 @@
 
 Each reader takes a frame with a ``body`` column and returns its other columns, the record's columns, a
 ``reason`` that is null for accepted records, and the ``raw_line`` of rejected ones. A bad line never
-stops the rest of its file. Files are parsed by the task that reads them. Only the lines of a very long one
-are shuffled, so that all tasks share its work.
+stops the rest of its file. Files are parsed by the task that reads them. Only the lines or cells of a very
+long one are shuffled, so that all tasks share its work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
 from tillroll.functions import parsing
-from tillroll.functions.dates import from_epoch_millis, to_epoch_millis
+from tillroll.functions.dates import ALL_DATES, from_epoch_millis, to_epoch_millis
 from tillroll.operators.frames import stack
 from tillroll.operators.sizes import fits_broadcast
 from tillroll.schemas import DATE, LONG, TEXT
@@ -23,70 +25,106 @@ from tillroll.schemas import DATE, LONG, TEXT
 LONG_FILE_BYTES = 8 * 2**20
 
 
-def read_csv(files: DataFrame, record: StructType, header_lines: int = 1) -> DataFrame:
-    """Comma-separated lines with the record's fields by position. Header lines are skipped whatever they hold."""
+class LineFormat(NamedTuple):
+    """``parse`` adds, under a given name, a struct of the record that a line holds and the ``reason``."""
+
+    parse: Callable[[DataFrame, Column, StructType, str], DataFrame]
+    header_lines: int
+
+
+def _parse_csv(lines: DataFrame, line: Column, record: StructType, name: str) -> DataFrame:
     fields = F.col("_fields")
-    lines = record_lines(files, header_lines).withColumn("_fields", parsing.csv_fields(F.col("raw_line")))
-    texts = lines.withColumns(
-        {f"_{name}": parsing.csv_value(F.get(fields, place)) for place, name in enumerate(record.names)}
+    texts = lines.withColumn("_fields", parsing.csv_fields(line)).withColumns(
+        {f"_{field}": parsing.csv_value(F.get(fields, place)) for place, field in enumerate(record.names)}
     )
     malformed = F.when(fields.isNull(), "a quote is open or misplaced").when(
         F.size(fields) != len(record), F.format_string(f"%d fields instead of {len(record)}", F.size(fields))
     )
-    typed = texts.withColumns({f.name: parsing.to_type(F.col(f"_{f.name}"), f.dataType) for f in record})
-    return _judged(typed, files, record, malformed)
+    return _judged(texts, {f.name: parsing.to_type(F.col(f"_{f.name}"), f.dataType) for f in record}, malformed, name)
 
 
-def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
-    """One JSON object per line. Missing members are null, and unknown ones are ignored."""
+def _parse_json(lines: DataFrame, line: Column, record: StructType, name: str) -> DataFrame:
     # Dates come in two spellings, so they are taken as text first.
     members = StructType([StructField(f.name, TEXT if f.dataType == DATE else f.dataType) for f in record])
-    line, fields, parsed = F.col("raw_line"), F.col("_fields"), F.col("_parsed")
-    lines = (
-        record_lines(files, skip=0)
-        .withColumn("_fields", parsing.plain_json_fields(line, members))
-        .withColumn("_parsed", F.when(fields.isNull(), parsing.json_object(line, members)))
+    parsed = F.col("_parsed")
+    given = lines.withColumn("_parsed", parsing.json_object(line, members)).withColumns(
+        {f"_{member}": parsing.json_members(parsed)[member] for member in members.names}
     )
+    values = {member: F.col(f"_{member}") for member in members.names}
+    values |= {field.name: parsing.to_date(values[field.name]) for field in record if field.dataType == DATE}
+    malformed = F.when(~parsing.is_json_object(parsed), "not one JSON object with members of the declared types")
+    return _judged(given, values, malformed, name)
 
-    def value(place: int, member: StructField) -> Column:
-        plain = parsing.plain_json_value(fields[place]).cast(member.dataType)
-        return F.when(fields.isNotNull(), plain).otherwise(parsing.json_members(parsed)[member.name])
 
-    given = lines.withColumns({f"_{member.name}": value(place, member) for place, member in enumerate(members)})
-    typed = given.withColumns(
-        {
-            field.name: parsing.to_date(F.col(f"_{field.name}")) if field.dataType == DATE else F.col(f"_{field.name}")
-            for field in record
-        }
-    )
-    is_object = fields.isNotNull() | parsing.is_json_object(parsed)
-    malformed = F.when(~is_object, "not one JSON object with members of the declared types")
-    return _judged(typed, files, record, malformed)
+CSV_LINES, JSON_LINES = LineFormat(_parse_csv, header_lines=1), LineFormat(_parse_json, header_lines=0)
+
+
+def read_csv(files: DataFrame, record: StructType) -> DataFrame:
+    """Comma-separated lines with the record's fields by position. The first line is skipped whatever it holds."""
+    return read_lines(files, F.lit("csv"), {"csv": (CSV_LINES, record)})
+
+
+def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
+    """One JSON object per line. Missing members are null, and unknown ones are ignored."""
+    return read_lines(files, F.lit("json"), {"json": (JSON_LINES, record)})
+
+
+def read_lines(files: DataFrame, kind: Column, layouts: Mapping[str, tuple[LineFormat, StructType]]) -> DataFrame:
+    """Read files of several kinds in one pass, each by the format and record of its ``kind``.
+
+    The result has the columns of all records. Those of the other kinds are null.
+    """
+    headers = F.coalesce(*(F.when(kind == name, lines.header_lines) for name, (lines, _) in layouts.items()))
+    parsed, values = record_lines(files, headers), {}
+    for name, (lines, record) in layouts.items():
+        parsed = lines.parse(parsed, F.when(kind == name, F.col("raw_line")), record, f"_as_{name}")
+        for field in (*record.names, "reason"):
+            values.setdefault(field, []).append(F.when(kind == name, F.col(f"_as_{name}")[field]))
+    reason = F.coalesce(*values.pop("reason")).alias("reason")
+    columns = (F.coalesce(*choices).alias(field) for field, choices in values.items())
+    judged = parsed.select(*_carried(files), *columns, reason, "raw_line")
+    return judged.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
 
 
 def read_json_columns(files: DataFrame, record: StructType) -> DataFrame:
     """One JSON object per file, which maps each column to its integer cells by ``row_label``.
 
-    A malformed document is rejected as a whole. Dates are epoch milliseconds.
+    A malformed document is rejected as a whole. Dates are epoch milliseconds. One that no date can hold is null
+    in its record, and is also given as a rejected line.
     """
     members = StructType([StructField(name, MapType(TEXT, LONG)) for name in record.names])
     parsed = F.col("_parsed")
     usable = parsing.is_json_object(parsed)
-    columns = [parsing.json_members(parsed)[name] for name in record.names]
-    rows = files.withColumn("_parsed", parsing.json_object(F.col("body"), members)).select(
-        *_carried(files),
-        F.when(~usable, "not one JSON object of columns with integer cells").alias("reason"),
-        F.when(~usable, F.col("body")).alias("raw_line"),
-        F.when(usable, _cells_by_label(columns)).alias("_rows"),
+
+    def documents(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn("_parsed", parsing.json_object(F.col("body"), members)).select(
+            *_carried(files),
+            F.xxhash64("body").alias("_file"),
+            F.when(~usable, F.col("body")).alias("_malformed"),
+            F.when(usable, F.array(*(parsing.json_members(parsed)[name] for name in record.names))).alias("_columns"),
+        )
+
+    rows = _by_length(
+        files,
+        lambda short: _zip_in_place(documents(short), len(record)),
+        lambda long: _zip_by_shuffle(documents(long), len(record)),
     )
-    labelled = rows.select("*", F.explode_outer("_rows").alias("row_label", "_cells"))
     cells = {field.name: F.col("_cells")[place] for place, field in enumerate(record)}
-    typed = {f.name: from_epoch_millis(cells[f.name]) if f.dataType == DATE else cells[f.name] for f in record}
-    return (
-        labelled.where(F.col("row_label").isNotNull() | F.col("reason").isNotNull())
-        .withColumns(typed)
-        .select(*_carried(files), "row_label", *record.names, "reason", "raw_line")
+    dates = {f.name: from_epoch_millis(cells[f.name], ALL_DATES) for f in record if f.dataType == DATE}
+
+    def outcome(applies: Column, reason: str | None, raw_line: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(reason).cast(TEXT).alias("reason"), raw_line.cast(TEXT).alias("raw_line")))
+
+    outcomes = F.array(
+        outcome(F.col("row_label").isNotNull(), None, F.lit(None)),
+        outcome(F.col("_malformed").isNotNull(), "not one JSON object of integer columns", F.col("_malformed")),
+        *(
+            outcome(cells[name].isNotNull() & day.isNull(), f"{name} lies beyond all dates", cells[name])
+            for name, day in dates.items()
+        ),
     )
+    values = (value.alias(name) for name, value in (cells | dates).items())
+    return rows.select(*_carried(files), "row_label", *values, F.inline(F.array_compact(outcomes)))
 
 
 def json_line(record: StructType) -> Column:
@@ -103,24 +141,45 @@ def record_lines(files: DataFrame, skip: Column | int) -> DataFrame:
         numbered = chosen.select(*_carried(files), lines)
         return numbered.where((F.col("_place") >= skip) & (F.col("raw_line") != ""))
 
+    return _by_length(files, lines_of, lambda long: lines_of(long).repartition("_place")).drop("_place")
+
+
+def _by_length(
+    files: DataFrame, in_place: Callable[[DataFrame], DataFrame], spread: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut up ordinary files where they are read, and very long ones in the way that spreads them over tasks."""
     if fits_broadcast(files):
-        return lines_of(files).drop("_place")
+        return in_place(files)
     is_long = F.octet_length("body") > LONG_FILE_BYTES
-    return stack(lines_of(files.where(~is_long)), lines_of(files.where(is_long)).repartition("_place")).drop("_place")
+    return stack(in_place(files.where(~is_long)), spread(files.where(is_long)))
 
 
-def _judged(typed: DataFrame, files: DataFrame, record: StructType, malformed: Column) -> DataFrame:
-    """Reject malformed lines, and those in which a given value (``_name``) didn't convert (``name``)."""
+def _judged(given: DataFrame, values: Mapping[str, Column], malformed: Column, name: str) -> DataFrame:
+    """Reject malformed lines, and those in which a given value (``_field``) didn't convert."""
+    typed = given.withColumns({f"_typed_{field}": value for field, value in values.items()})
     unreadable = [
         F.when(
-            F.col(f"_{field.name}").isNotNull() & F.col(field.name).isNull(),
-            f"{field.name} is not a valid {field.dataType.simpleString()}",
+            F.col(f"_{field}").isNotNull() & F.col(f"_typed_{field}").isNull(),
+            f"{field} is not a valid {typed.schema[f'_typed_{field}'].dataType.simpleString()}",
         )
-        for field in record
+        for field in values
     ]
-    judged = typed.withColumn("reason", F.coalesce(malformed, *unreadable))
-    rejected_line = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    return judged.select(*_carried(files), *record.names, "reason", rejected_line.alias("raw_line"))
+    fields = (F.col(f"_typed_{field}").alias(field) for field in values)
+    return typed.withColumn(name, F.struct(*fields, F.coalesce(malformed, *unreadable).alias("reason")))
+
+
+def _zip_in_place(documents: DataFrame, width: int) -> DataFrame:
+    """One row per ``row_label`` with its ``_cells``, and one of nulls for a document without any."""
+    rows = _cells_by_label([F.col("_columns")[place] for place in range(width)])
+    return documents.select("*", F.explode_outer(rows).alias("row_label", "_cells")).drop("_columns")
+
+
+def _zip_by_shuffle(documents: DataFrame, width: int) -> DataFrame:
+    """The same rows, with the cells of a label brought together by all tasks. Its first cell in a column counts."""
+    columns = documents.select("*", F.posexplode_outer("_columns").alias("_column", "_labelled"))
+    cells = columns.select("*", F.posexplode_outer("_labelled").alias("_place", "row_label", "_cell"))
+    firsts = (F.min_by("_cell", F.when(F.col("_column") == column, F.col("_place"))) for column in range(width))
+    return cells.groupBy(*documents.drop("_columns").columns, "row_label").agg(F.array(*firsts).alias("_cells"))
 
 
 def _cells_by_label(columns: list[Column]) -> Column:
