@@ -12,11 +12,13 @@ import pytest
 from tests import odd_shop
 from tests.support import add_file, assert_matches_definition, frame, in_order, rows_of, shop_data, write_tables
 from tillroll.layers.bronze import BRONZE_TABLES
+from tillroll.plans import first_build
 from tillroll.schemas import BRONZE, RECORDS, SALE_COLUMNS
 from tillroll.sources import archive, exports
 from tillroll.sources.deliveries import folder_deliveries, landing_routes
 from tillroll.sources.formats import read_json_lines
 from tillroll.sources.tables import read_table
+from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming import loader
 
 RUN_DATE = date(2025, 10, 1)
@@ -38,19 +40,46 @@ def test_loading_in_several_goes_equals_loading_at_once(spark, warehouse, tmp_pa
     deliveries = sorted(odd_shop.tables()["landing_files"], key=lambda row: (row[2], row[0]))
     for batch in (deliveries[:5], deliveries[5:20], [], deliveries[20:]):
         add_file(tmp_path, "landing_files", batch)
-        loader.loader(warehouse, loader.landing_stream(spark, str(tmp_path))).refresh()
+        loader.loader(warehouse, loader.landing_feed(spark, str(tmp_path))).refresh()
     data_dir = write_tables(tmp_path / "whole", landing_files=deliveries)
     assert_matches_definition(loader.load_report(warehouse.snapshot()), "ingest_incremental", data_dir)
     for entity, table in BRONZE_TABLES.items():
         assert_matches_definition(warehouse.read(table), f"loaded_{entity}", data_dir)
 
 
+def test_a_backlog_loads_in_committed_batches_and_the_earliest_delivery_wins_from_the_last(session, tmp_path):
+    deliveries = sorted(odd_shop.tables()["landing_files"], key=lambda row: (row[2], row[0]), reverse=True)
+    for part in range(4):
+        add_file(tmp_path, "landing_files", deliveries[part * len(deliveries) // 4 : (part + 1) * len(deliveries) // 4])
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    loader.loader(warehouse, loader.landing_feed(session, str(tmp_path), batch_bytes=1)).refresh()
+    assert len(warehouse.snapshot().folders(loader.LOAD_HISTORY)) == 4
+    data_dir = write_tables(tmp_path / "whole", landing_files=deliveries)
+    assert_matches_definition(loader.load_report(warehouse.snapshot()), "ingest_incremental", data_dir)
+    assert_matches_definition(warehouse.read("bronze.raw_sales"), "loaded_sales", data_dir)
+
+
+def test_a_first_build_in_batches_goes_on_where_it_stopped(spark, warehouse, odd_dir, monkeypatch):
+    half = warehouse.files.size(f"{odd_dir}/landing_files.parquet") // 2
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(first_build, "write_gold", None)
+        first_build.warehouse_first_build(spark, odd_dir, warehouse.root, batch_bytes=half)
+    loaded = warehouse.snapshot().folders("bronze.raw_sales")
+    assert loaded and len(warehouse.snapshot().folders(loader.LOAD_HISTORY)) > 1
+    built = first_build.warehouse_first_build(spark, odd_dir, warehouse.root)
+    assert_matches_definition(built, "warehouse_first_build", odd_dir)
+    assert warehouse.snapshot().folders("bronze.raw_sales") == loaded
+
+
 def test_a_load_that_stops_before_its_commit_leaves_no_trace(spark, warehouse, odd_dir, monkeypatch):
-    def fail(*_):
+    append_each = Transaction.append_each
+
+    def fail(*arguments):
+        append_each(*arguments)
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(loader, "append_rejected", fail)
+        patch.setattr(Transaction, "append_each", fail)
         loader.ingest_sales(spark, odd_dir, warehouse.root)
     assert rows_of(warehouse.read("bronze.raw_sales")) == rows_of(read_table(spark, odd_dir, "raw_sales"))
     assert warehouse.read(loader.LOAD_HISTORY).count() == 0
@@ -61,7 +90,7 @@ def test_a_watched_folder_of_real_files_is_loaded_as_they_arrive(as_if_large, wa
     drop = tmp_path / "drop box"
     (drop / "customers").mkdir(parents=True)
     (drop / "customers" / "día 1.csv").write_text("header\n1,Ána,Peru,a@shop.example\nbad\n", encoding="utf-8")
-    query = loader.loader(warehouse, folder_deliveries(warehouse.spark, str(drop), streaming=True)).watch("1 second")
+    query = loader.loader(warehouse, loader.folder_feed(warehouse.spark, str(drop))).watch("1 second")
     try:
         query.processAllAvailable()
         assert warehouse.read("bronze.raw_customers").count() == 1
@@ -86,7 +115,8 @@ def test_routed_files_are_stored_under_their_entities(spark, warehouse, odd_dir)
 
 @pytest.mark.parametrize("job", [archive.ingest_sales_csv, archive.ingest_sales_columnar])
 def test_archive_files_are_loaded_once(spark, warehouse, odd_dir, job):
-    job(spark, odd_dir, warehouse.root)
+    job(spark, odd_dir, warehouse.root, batch_bytes=warehouse.files.size(f"{odd_dir}/archive_files.parquet") // 2)
+    assert len(warehouse.snapshot().folders(archive.LOADED_FILES)) > 1
     rejects = rows_of(warehouse.read(archive.REJECTED))
     assert_matches_definition(job(spark, odd_dir, warehouse.root), job.__name__, odd_dir)
     assert rejects and rows_of(warehouse.read(archive.REJECTED)) == rejects

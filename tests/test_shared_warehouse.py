@@ -77,3 +77,13 @@ def test_a_stream_follows_the_loads_into_the_warehouse_and_counts_each_once(spar
     run("warehouse_first_build")
     with pytest.raises(RuntimeError, match="built anew"):
         run("stream_sales_by_country")
+
+
+def test_archived_sales_reach_gold_on_request_and_only_once(shop, run):
+    columns = json.dumps({"sale_id": {"0": 8}, "customer_id": {"0": 1}, "product_id": {"0": 1}, "quantity": {"0": 4}})
+    add_file(shop, "archive_files", [("sales_2023-05-01_1.csv", "header\n7,1,1,2,2023-05-01"), ("old.json", columns)])
+    run("ingest_sales_csv")
+    assert run("sales_by_country") == [("PERU", 10.0, 1, 1)]
+    for name in ("ingest_sales_csv", "ingest_sales_columnar", "ingest_sales_csv"):
+        assert len(run(name, into_sales=True)) == 1
+    assert run("sales_by_country") == [("PERU", 70.0, 3, 1)]

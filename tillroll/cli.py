@@ -16,13 +16,12 @@ from tillroll.jobs import JOBS
 from tillroll.operators.frames import small_frame
 from tillroll.quality.gate import QualityGateError
 from tillroll.session import build_session
-from tillroll.sources.deliveries import folder_deliveries
 from tillroll.sources.synthetic import SyntheticDay
 from tillroll.sources.tables import table_path
 from tillroll.storage.catalog import create_views
 from tillroll.storage.increments import is_followed
 from tillroll.storage.warehouse import Warehouse
-from tillroll.streaming.loader import load_report, loader
+from tillroll.streaming.loader import folder_feed, load_report, loader
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -64,7 +63,7 @@ def generate(
 def load_folder(spark: SparkSession, folder: str, warehouse_dir: str, watch: bool = False) -> DataFrame:
     """Load the CSV and JSON-lines files in a folder into bronze: once, or continuously with --watch."""
     warehouse = Warehouse(spark, warehouse_dir)
-    job = loader(warehouse, folder_deliveries(spark, folder, streaming=True), source=folder)
+    job = loader(warehouse, folder_feed(spark, folder), source=folder)
     if watch:
         job.watch().awaitTermination()
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from tillroll.layers.bronze import BRONZE_TABLES, Bronze
 from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS, GoldSource, write_gold
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, SALES_ENRICHED, rebuild_silver
 from tillroll.operators.frames import stack
-from tillroll.sources.deliveries import read_deliveries
+from tillroll.sources.deliveries import delivery_batches, read_deliveries
+from tillroll.sources.tables import LOAD_BATCH_BYTES
 from tillroll.storage.warehouse import Snapshot, Warehouse
 from tillroll.streaming.loader import load_deliveries, prepare_tables
 
 LAYERS = ("bronze", "silver", "gold")
+_UNFINISHED = "first build unfinished"
 
 # Every table of the three layers, with the column that holds its money, if any.
 _AMOUNTS = {
@@ -26,16 +30,21 @@ _AMOUNTS = {
 }
 
 
-def build_from_nothing(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Start bronze empty, load all deliveries, and build silver and gold, with no gate.
+def build_from_nothing(warehouse: Warehouse, deliveries: DataFrame, batches: Sequence[DataFrame]) -> None:
+    """Start bronze empty, load all deliveries batch by batch, and build silver and gold, with no gate.
 
-    It is one commit: whatever the warehouse held stays readable until all of it is replaced.
+    Each batch is committed, and a build that stopped goes on with the files that it hadn't loaded. The old silver
+    and gold stay readable until one last commit replaces both.
     """
     for layer in LAYERS:
         warehouse.files.make_folder(f"{warehouse.root}/{layer}")
+    for batch in batches:
+        with warehouse.transaction() as transaction:
+            prepare_tables(transaction, reset=not transaction.progress(_UNFINISHED))
+            load_deliveries(transaction, batch, arrived=deliveries if len(batches) > 1 else None)
+            transaction.record_progress(_UNFINISHED, True)
     with warehouse.transaction() as transaction:
-        prepare_tables(transaction, reset=True)
-        load_deliveries(transaction, deliveries)
+        transaction.record_progress(_UNFINISHED, False)
         bronze = Bronze.from_warehouse(transaction)
         silver = rebuild_silver(transaction, bronze)
         write_gold(transaction, GoldSource(silver.customers, silver.products, bronze.sales))
@@ -57,9 +66,14 @@ def inventory(snapshot: Snapshot) -> DataFrame:
 
 
 def warehouse_first_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = LOAD_BATCH_BYTES,
 ) -> DataFrame:
     """Build all nine tables from the delivered files alone, and list their rows and amounts."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    build_from_nothing(warehouse, read_deliveries(spark, data_dir, landing_dir))
+    batches = delivery_batches(spark, data_dir, landing_dir, batch_bytes)
+    build_from_nothing(warehouse, read_deliveries(spark, data_dir, landing_dir), batches)
     return inventory(warehouse.snapshot())

@@ -1,7 +1,8 @@
 """Load sales exports in the two older layouts: CSV, and JSON by column.
 
 Each layout has a bronze table of its own, since these files have no arrival time to order them among the
-daily loads. A file is loaded once, however often the job runs.
+daily loads. On request they also join the raw sales, and so reach silver and gold. A file is loaded once, however
+often the job runs, and a large archive in batches that are committed one by one.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.frames import cached
-from tillroll.schemas import RECORDS, SALE_COLUMNS
+from tillroll.layers.bronze import BRONZE_TABLES, open_for_loading
+from tillroll.operators.skew import skew_join
+from tillroll.schemas import BRONZE, RECORDS, SALE_COLUMNS
 from tillroll.sources.formats import read_csv, read_json_columns
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import LOAD_BATCH_BYTES, table_batches
 from tillroll.storage.warehouse import Warehouse
 
 LOADED_FILES = "bronze.archive_history"
+ADDED_TO_SALES = "bronze.archive_files_in_sales"
 REJECTED = "quarantine.archive_rejects"
 
 _REJECT_COLUMNS = ("source_file", "raw_line", "reason")
@@ -39,27 +42,68 @@ COLUMNAR = Layout(
 )
 
 
-def load_archive(warehouse: Warehouse, archive: DataFrame, layout: Layout) -> DataFrame:
-    """Append the new files of one layout to its bronze table, and return that table."""
+def load_archive(warehouse: Warehouse, archive: DataFrame, layout: Layout) -> None:
+    """Append the new files of one layout to its bronze table, and their bad lines to the rejects, in one pass."""
     files = archive.where(F.col("file_name").endswith(layout.suffix)).withColumnRenamed("file_name", "source_file")
     with warehouse.transaction() as transaction:
         loaded = transaction.read_or_empty(LOADED_FILES, files.select("source_file"))
         new_files = files.join(loaded, "source_file", "left_anti")
-        with cached(layout.read(new_files, RECORDS["sales"])) as records:
-            rejected = F.col("reason").isNotNull()
-            transaction.together(
-                lambda: transaction.append(layout.table, records.where(~rejected).select(*layout.columns)),
-                lambda: transaction.append(REJECTED, records.where(rejected).select(*_REJECT_COLUMNS)),
-                lambda: transaction.append(LOADED_FILES, new_files.select("source_file")),
-            )
-        return transaction.read(layout.table)
-
-
-def ingest_sales_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the archived CSV sales files, skipping bad lines."""
-    return load_archive(Warehouse.at(spark, warehouse_dir), read_table(spark, data_dir, "archive_files"), CSV)
-
-
-def ingest_sales_columnar(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+        records = layout.read(new_files, RECORDS["sales"])
+        columns = {layout.table: layout.columns, REJECTED: _REJECT_COLUMNS}
+        tables = {table: records.select(*names).schema for table, names in columns.items()}
+        for table, schema in tables.items():
+            if not transaction.has(table):
+                transaction.attach(table, schema)
+        target = F.when(F.col("reason").isNull(), layout.table).otherwise(REJECTED)
+        transaction.together(
+            lambda: transaction.append_each(tables, records, target),
+            lambda: transaction.append(LOADED_FILES, new_files.select("source_file")),
+        )
+
+
+def add_to_sales(warehouse: Warehouse, layout: Layout) -> None:
+    """Append each loaded file of a layout to the raw sales, once.
+
+    It counts as loaded on the date in its name, or else on 1970-01-01, so that a later correction still wins.
+    """
+    named_date = F.regexp_extract("source_file", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+    loaded_at = F.coalesce(named_date, F.date_from_unix_date(F.lit(0))).cast("timestamp_ntz")
+    with warehouse.transaction() as transaction:
+        archived = transaction.read(layout.table)
+        added = transaction.read_or_empty(ADDED_TO_SALES, archived.select("source_file"))
+        rows = skew_join(archived, added, "source_file", "left_anti").withColumn("loaded_at", loaded_at)
+        rows = transaction.append(BRONZE_TABLES["sales"], rows.select(*BRONZE["sales"].names))
+        transaction.append(ADDED_TO_SALES, rows.select("source_file").distinct())
+
+
+def _ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, layout: Layout, into_sales: bool, batch_bytes: int
+) -> DataFrame:
+    warehouse = open_for_loading(spark, data_dir, warehouse_dir) if into_sales else Warehouse.at(spark, warehouse_dir)
+    for batch in table_batches(spark, data_dir, "archive_files", batch_bytes):
+        load_archive(warehouse, batch, layout)
+    if into_sales:
+        add_to_sales(warehouse, layout)
+    return warehouse.read(layout.table)
+
+
+def ingest_sales_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    into_sales: bool = False,
+    batch_bytes: int = LOAD_BATCH_BYTES,
+) -> DataFrame:
+    """Load the archived CSV sales files, skipping bad lines. With ``into_sales`` they also reach silver and gold."""
+    return _ingest(spark, data_dir, warehouse_dir, CSV, into_sales, batch_bytes)
+
+
+def ingest_sales_columnar(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    into_sales: bool = False,
+    batch_bytes: int = LOAD_BATCH_BYTES,
+) -> DataFrame:
     """Load the archived sales that are stored as one JSON object of columns per file, skipping bad files."""
-    return load_archive(Warehouse.at(spark, warehouse_dir), read_table(spark, data_dir, "archive_files"), COLUMNAR)
+    return _ingest(spark, data_dir, warehouse_dir, COLUMNAR, into_sales, batch_bytes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
 from tillroll.schemas import ENTITIES
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import LOAD_BATCH_BYTES, file_batches, read_table, table_batches
 from tillroll.storage.files import Files
 from tillroll.storage.warehouse import Warehouse
 
@@ -40,9 +40,13 @@ def folder_deliveries(spark: SparkSession, folder: str, streaming: bool = False,
 
     Files whose own name doesn't match ``glob`` are never opened.
     """
-    reader = (spark.readStream if streaming else spark.read).schema(_FILE_COLUMNS)
-    files = reader.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
-    inside = len(Files(spark, folder).qualified(folder).rstrip("/")) + 2
+    reader = spark.readStream.option("maxBytesPerTrigger", str(LOAD_BATCH_BYTES)) if streaming else spark.read
+    files = reader.load(folder, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True, pathGlobFilter=glob)
+    return _as_deliveries(files, folder)
+
+
+def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
+    inside = len(Files(files.sparkSession, folder).qualified(folder).rstrip("/")) + 2
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
@@ -59,6 +63,14 @@ def read_deliveries(spark: SparkSession, data_dir: str, landing_dir: str | None,
     return read_table(spark, data_dir, "landing_files")
 
 
+def delivery_batches(spark: SparkSession, data_dir: str, landing_dir: str | None, batch_bytes: int) -> list[DataFrame]:
+    """All of ``read_deliveries``, in parts of about ``batch_bytes``."""
+    if not landing_dir:
+        return table_batches(spark, data_dir, "landing_files", batch_bytes)
+    files = spark.read.load(landing_dir, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
+    return [_as_deliveries(part, landing_dir) for part in file_batches(files, landing_dir, batch_bytes)]
+
+
 def landing_routes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -113,7 +113,7 @@ def read_json_columns(files: DataFrame, record: StructType) -> DataFrame:
     dates = {f.name: from_epoch_millis(cells[f.name], ALL_DATES) for f in record if f.dataType == DATE}
 
     def outcome(applies: Column, reason: str | None, raw_line: Column) -> Column:
-        return F.when(applies, F.struct(F.lit(reason).cast(TEXT).alias("reason"), raw_line.cast(TEXT).alias("raw_line")))
+        return F.when(applies, F.struct(F.lit(reason), raw_line).cast("struct<reason: string, raw_line: string>"))
 
     outcomes = F.array(
         outcome(F.col("row_label").isNotNull(), None, F.lit(None)),

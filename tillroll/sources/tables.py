@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import INPUT_TABLES
+from tillroll.storage.files import Files
 
 # Bounds the work that a stream loses when it stops, and the size of a catch-up batch.
 BYTES_PER_BATCH = 256 * 2**30
+# The same for files that still have to be parsed.
+LOAD_BATCH_BYTES = 64 * 2**30
 _FILE_SYSTEM_AND_PATH = re.compile(r"((?:[\w+.-]+:(?://[^/]*)?)?/?)(.*)", re.DOTALL)
 
 
@@ -23,6 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def table_batches(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> list[DataFrame]:
+    """The whole table in parts of about ``batch_bytes``."""
+    return file_batches(read_table(spark, data_dir, table), table_path(data_dir, table), batch_bytes)
+
+
+def file_batches(scan: DataFrame, path: str, batch_bytes: int) -> list[DataFrame]:
+    """Deal the files of a scan of ``path`` into parts of about ``batch_bytes``. A part opens only its own."""
+    parts = math.ceil(Files(scan.sparkSession, path).size(path) / batch_bytes)
+    number = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(parts))
+    return [scan.where(number == part) for part in range(parts)] if parts > 1 else [scan]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The table as a stream of its present and future files."""
     return stream_folders(spark, [table_path(data_dir, table)], INPUT_TABLES[table], bytes_per_batch)

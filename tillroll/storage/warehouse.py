@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -107,6 +107,13 @@ class Transaction(Snapshot):
         self._set(table, rows.schema, self._parts(table) + added)
         return self.read_folders(table, [path for path, _ in added])
 
+    def append_each(self, tables: Mapping[str, StructType], rows: DataFrame, table: Column) -> None:
+        """In one write and with no shuffle, add each row to the ``table`` that it names. Each reads its own columns."""
+        names = list(tables)
+        numbered = rows.withColumn(_PARTITION, F.array_position(F.lit(names), table) - 1)
+        for path, number in self._write_partitions(names[0], numbered):
+            self._set(names[number], tables[names[number]], [*self._parts(names[number]), [path, None]])
+
     def replace_by_column(self, table: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace a table whose readers expect one subfolder for each value of a column, and return it."""
         folder = self._new_folder(table)
@@ -136,13 +143,16 @@ class Transaction(Snapshot):
         return concurrently(self.spark, *writes)
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> list[list]:
-        folder = self._new_folder(table)
         if partition is None:
+            folder = self._new_folder(table)
             rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
             return [[folder, None]]
         # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        labelled.write.options(**NO_SUCCESS_FILE).partitionBy(_PARTITION).parquet(folder)
+        return self._write_partitions(table, rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION))
+
+    def _write_partitions(self, table: str, rows: DataFrame) -> list[list]:
+        folder = self._new_folder(table)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(_PARTITION).parquet(folder)
         names = self._warehouse.files.folder_names(folder)
         return [[f"{folder}/{name}", int(name.partition("=")[2])] for name in names]
 

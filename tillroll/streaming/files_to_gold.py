@@ -10,6 +10,8 @@ tell it what bronze has gained, so it also counts the files that another job loa
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.layers.bronze import BRONZE_TABLES, Bronze, open_for_loading
@@ -19,7 +21,7 @@ from tillroll.operators.frames import stack
 from tillroll.storage.increments import bookmark, only_grew, split_at
 from tillroll.storage.merge import add_up, append_new_rows, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
-from tillroll.streaming.loader import landing_stream, load_deliveries
+from tillroll.streaming.loader import Feed, landing_feed, load_deliveries
 from tillroll.streaming.runner import StreamJob
 
 DEMAND = "state.product_demand"
@@ -28,13 +30,13 @@ PRODUCTS = "state.demand_products"
 _BOOKMARKS = "bronze in product demand"
 
 
-def gold_feeder(warehouse: Warehouse, deliveries: DataFrame) -> StreamJob:
+def gold_feeder(warehouse: Warehouse, feed: Feed) -> StreamJob:
     """The job that commits each batch of deliveries to bronze, silver and gold at once."""
-    return StreamJob(warehouse, "files-to-gold", deliveries, _carry_to_gold)
+    return StreamJob(warehouse, "files-to-gold", feed.stream, partial(_carry_to_gold, arrived=feed.arrived))
 
 
-def _carry_to_gold(transaction: Transaction, deliveries: DataFrame) -> None:
-    load_deliveries(transaction, deliveries)
+def _carry_to_gold(transaction: Transaction, deliveries: DataFrame, arrived: DataFrame) -> None:
+    load_deliveries(transaction, deliveries, arrived=arrived)
     marks, tables = transaction.progress(_BOOKMARKS), BRONZE_TABLES.values()
     if marks and all(only_grew(transaction, table, marks[table]) for table in tables):
         earlier, added = zip(*(split_at(transaction, table, marks[table]) for table in tables), strict=True)
@@ -72,5 +74,5 @@ def _follow_load(transaction: Transaction, added: Bronze, earlier_sales: DataFra
 def stream_files_to_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load arriving files and keep the gold product table current, while customers and products change too."""
     warehouse = open_for_loading(spark, data_dir, warehouse_dir)
-    gold_feeder(warehouse, landing_stream(spark, data_dir)).refresh()
+    gold_feeder(warehouse, landing_feed(spark, data_dir)).refresh()
     return warehouse.read(TOP_PRODUCTS)

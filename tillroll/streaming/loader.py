@@ -1,16 +1,17 @@
 """Load delivered files into bronze: each file name once, bad lines set aside.
 
 The load history has a row for every delivery seen. It is committed together with the bronze rows and the
-rejected lines, so no stop, retry or second loader can load a name twice.
+rejected lines, so no stop, retry or second loader can load a name twice. A backlog is worked off in batches
+of bounded size, each parsed and written in one pass and committed on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,21 @@ from pyspark.sql.types import StructType
 from tillroll.defaults import RESTART_AT
 from tillroll.functions.dates import instant
 from tillroll.layers.bronze import BRONZE_TABLES, loaded_rows, open_for_loading
-from tillroll.operators.frames import cached, stack
+from tillroll.operators.frames import empty_frame, stack
+from tillroll.operators.sizes import fits_broadcast
 from tillroll.schemas import BRONZE, ENTITIES, INSTANT, LONG, RECORDS, TEXT
-from tillroll.sources.deliveries import route
-from tillroll.sources.formats import read_csv, read_json_lines
-from tillroll.sources.tables import stream_table
+from tillroll.sources.deliveries import folder_deliveries, route
+from tillroll.sources.formats import CSV_LINES, JSON_LINES, read_lines
+from tillroll.sources.tables import LOAD_BATCH_BYTES, read_table, stream_table
+from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
 LOAD_HISTORY = "bronze.load_history"
 REJECTED_LINES = "quarantine.rejected_lines"
 
-_READERS = {"customers": read_csv, "products": read_csv, "sales": read_json_lines}
+_FORMATS = {"customers": CSV_LINES, "products": CSV_LINES, "sales": JSON_LINES}
+_DELIVERY = ["file_name", "delivery_id"]
 _HISTORY = (
     StructType()
     .add("file_name", TEXT)
@@ -43,6 +47,25 @@ _REJECTS = StructType().add("entity", TEXT).add("source_file", TEXT).add("raw_li
 _TABLES = {LOAD_HISTORY: _HISTORY, REJECTED_LINES: _REJECTS} | {BRONZE_TABLES[name]: BRONZE[name] for name in ENTITIES}
 
 
+class Feed(NamedTuple):
+    """Deliveries as a ``stream`` of bounded batches, and as a table of all that had ``arrived`` when it started."""
+
+    stream: DataFrame
+    arrived: DataFrame
+
+
+def landing_feed(spark: SparkSession, data_dir: str, batch_bytes: int = LOAD_BATCH_BYTES) -> Feed:
+    """The ``landing_files`` table of a data folder."""
+    stream = stream_table(spark, data_dir, "landing_files", batch_bytes)
+    return Feed(stream, read_table(spark, data_dir, "landing_files"))
+
+
+def folder_feed(spark: SparkSession, folder: str) -> Feed:
+    """The real files in and below a folder. It can hold a name only once, so no batch needs to look ahead."""
+    stream = folder_deliveries(spark, folder, streaming=True)
+    return Feed(stream, empty_frame(spark, stream.schema))
+
+
 def prepare_tables(transaction: Transaction, reset: bool = False) -> None:
     """Create the bronze tables, the load history and the rejects where missing, or all anew with ``reset``."""
     for table, schema in _TABLES.items():
@@ -51,52 +74,46 @@ def prepare_tables(transaction: Transaction, reset: bool = False) -> None:
 
 
 def load_deliveries(
-    transaction: Transaction, deliveries: DataFrame, entities: Sequence[str] = ENTITIES
-) -> dict[str, DataFrame]:
-    """Load the first delivery of each name that isn't loaded yet. Returns the rows added per entity.
+    transaction: Transaction,
+    deliveries: DataFrame,
+    entities: Sequence[str] = ENTITIES,
+    arrived: DataFrame | None = None,
+) -> None:
+    """Load the first delivery of each name that isn't loaded yet, unless an earlier one waits among ``arrived``.
 
     A row's ``loaded_at`` is its file's arrival, so that loading the same files again gives the same rows.
     """
     prepare_tables(transaction)
-    routed = route(deliveries).where(F.col("entity").isin(*entities))
-    noted = transaction.append(LOAD_HISTORY, _new_history(routed, transaction.read(LOAD_HISTORY)))
-    files = routed.join(noted.where("loaded"), ["file_name", "delivery_id"], "left_semi").select(
-        "entity", F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"), "body"
-    )
-    with ExitStack() as held:
-        if len(entities) > 1:
-            held.enter_context(cached(files))
-        records = {entity: held.enter_context(cached(_read_records(files, entity))) for entity in entities}
-        *added, _ = transaction.together(
-            *(partial(append_accepted, transaction, entity, records[entity]) for entity in entities),
-            partial(append_rejected, transaction, stack(*records.values())),
-        )
-    return dict(zip(entities, added, strict=True))
-
-
-def append_accepted(transaction: Transaction, entity: str, records: DataFrame) -> DataFrame:
-    accepted = records.where(F.col("reason").isNull()).select(*BRONZE[entity].names)
-    return transaction.append(BRONZE_TABLES[entity], accepted)
-
-
-def append_rejected(transaction: Transaction, records: DataFrame) -> DataFrame:
-    return transaction.append(REJECTED_LINES, records.where(F.col("reason").isNotNull()).select(*_REJECTS.names))
-
-
-def _read_records(files: DataFrame, entity: str) -> DataFrame:
-    return _READERS[entity](files.where(F.col("entity") == entity), RECORDS[entity])
-
-
-def _new_history(deliveries: DataFrame, history: DataFrame) -> DataFrame:
-    """History rows for the deliveries not seen before. It is decided on names alone: no body is moved."""
-    arrivals = deliveries.drop("body").join(history, ["file_name", "delivery_id"], "left_anti")
+    entity = F.col("entity")
+    routed = route(deliveries).where(entity.isin(*entities))
+    noted = transaction.append(LOAD_HISTORY, _new_history(routed, transaction.read(LOAD_HISTORY), arrived))
+    taken = noted.where("loaded").select(*_DELIVERY)
+    with scratch_space(transaction.spark) as store:
+        if fits_broadcast(taken):
+            files = routed.join(F.broadcast(taken), _DELIVERY, "left_semi")
+        else:
+            # Those passed over are usually few. While they can be broadcast, no body is shuffled.
+            passed_over = store(routed.select(*_DELIVERY).join(taken, _DELIVERY, "left_anti"))
+            files = routed.join(passed_over, _DELIVERY, "left_anti")
+        files = files.withColumnsRenamed({"file_name": "source_file", "arrived_at": "loaded_at"}).drop("delivery_id")
+        records = read_lines(files, entity, {name: (_FORMATS[name], RECORDS[name]) for name in entities})
+        bronze = F.coalesce(*(F.when(entity == name, BRONZE_TABLES[name]) for name in entities))
+        tables = {BRONZE_TABLES[name]: BRONZE[name] for name in entities} | {REJECTED_LINES: _REJECTS}
+        transaction.append_each(tables, records, F.when(F.col("reason").isNull(), bronze).otherwise(REJECTED_LINES))
+
+
+def _new_history(deliveries: DataFrame, history: DataFrame, arrived: DataFrame | None) -> DataFrame:
+    """History rows for the deliveries not seen before. It is decided on names alone: no body is read."""
+    arrivals = rivals = deliveries.drop("body").join(history, _DELIVERY, "left_anti")
+    if arrived is not None:
+        rivals = stack(deliveries, arrived).select(*_DELIVERY, "arrived_at")
     firsts = (
-        arrivals.groupBy("file_name")
+        rivals.groupBy("file_name")
         .agg(F.min(F.struct("arrived_at", "delivery_id"))["delivery_id"].alias("delivery_id"))
         .join(history.where("loaded"), "file_name", "left_anti")
         .withColumn("loaded", F.lit(True))
     )
-    return arrivals.join(firsts, ["file_name", "delivery_id"], "left").fillna({"loaded": False}).select(*_HISTORY.names)
+    return arrivals.join(firsts, _DELIVERY, "left").fillna({"loaded": False}).select(*_HISTORY.names)
 
 
 def load_report(snapshot: Snapshot) -> DataFrame:
@@ -119,7 +136,7 @@ def load_report(snapshot: Snapshot) -> DataFrame:
 
 def loader(
     warehouse: Warehouse,
-    deliveries: DataFrame,
+    feed: Feed,
     entities: Sequence[str] = ENTITIES,
     until: datetime | None = None,
     source: str = "landing_files",
@@ -129,23 +146,19 @@ def loader(
     With ``until`` it takes only what arrived before that time. Each ``source`` and each selection from it
     has a checkpoint of its own, because the files that one passes over may hold deliveries for another.
     """
+    deliveries = feed.stream
     name = "-".join(("load", *entities, sha256(source.encode()).hexdigest()[:12]))
     if until:
         name += f"-until-{until:%Y%m%dT%H%M%S}"
         deliveries = deliveries.where(F.col("arrived_at") < instant(until))
     with warehouse.transaction() as transaction:
         prepare_tables(transaction)
-    return StreamJob(warehouse, name, deliveries, partial(load_deliveries, entities=entities))
-
-
-def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch takes all that has arrived, so a name's earliest delivery wins whichever file holds it."""
-    return stream_table(spark, data_dir, "landing_files", bytes_per_batch=2**62)
+    return StreamJob(warehouse, name, deliveries, partial(load_deliveries, entities=entities, arrived=feed.arrived))
 
 
 def _ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: str) -> DataFrame:
     warehouse = open_for_loading(spark, data_dir, warehouse_dir)
-    loader(warehouse, landing_stream(spark, data_dir), [entity]).refresh()
+    loader(warehouse, landing_feed(spark, data_dir), [entity]).refresh()
     return loaded_rows(warehouse.snapshot(), entity).drop("loaded_at")
 
 
@@ -167,7 +180,7 @@ def ingest_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def ingest_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load all files that have arrived, and return each skipped line with the reason, to be sent again."""
     warehouse = open_for_loading(spark, data_dir, warehouse_dir)
-    loader(warehouse, landing_stream(spark, data_dir)).refresh()
+    loader(warehouse, landing_feed(spark, data_dir)).refresh()
     return warehouse.read(REJECTED_LINES)
 
 
@@ -177,5 +190,5 @@ def ingest_incremental(
     """Load up to a cut-off, stop, catch up, and refresh once more. Returns the load history per file."""
     warehouse = open_for_loading(spark, data_dir, warehouse_dir)
     for until in (restart_at, None, None):
-        loader(warehouse, landing_stream(spark, data_dir), until=until).refresh()
+        loader(warehouse, landing_feed(spark, data_dir), until=until).refresh()
     return load_report(warehouse.snapshot())
