@@ -8,6 +8,9 @@ CATEGORIES = ("Electronics", "Clothing", "Sports", "Home", "Books")
 # A well-formed e-mail address, to be matched against the whole value.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
+# Streams keep the sales that they have seen in ranges of 2 ** 24 ids, a few hundred megabytes each.
+SALE_RANGE_BITS = 24
+
 # The day that a daily run, an export or a report is made for.
 RUN_DATE = date(2025, 10, 1)
 

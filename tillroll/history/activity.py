@@ -16,7 +16,7 @@ from tillroll.layers.silver import clean_customers, clean_products, identified_s
 from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import join_null_safe, stack
 from tillroll.operators.skew import skew_join
-from tillroll.storage.merge import merge_into
+from tillroll.storage.merge import id_range, merge_in_partitions, touched_partitions
 from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
 
@@ -39,11 +39,12 @@ def merge_activity(transaction: Transaction, bronze: Bronze, since: datetime) ->
             lambda: store(clean_products(bronze.products)),
             lambda: store(skew_join(identified_sales(bronze.sales), touched, "customer_id", "left_semi")),
         )
-        source = GoldSource(customers, products, sales)
-        changes = store(_changes(as_doubles(sum_by_customer(source)), transaction.read(CLIENT_ACTIVITY)))
+        fresh, partition = as_doubles(sum_by_customer(GoldSource(customers, products, sales))), id_range("customer_id")
+        changes = store(_changes(fresh, transaction.read(CLIENT_ACTIVITY, touched_partitions(touched, partition))))
+        rows = changes.select(*_KEY, *_FIGURES)
         if not transaction.has(published) or not changes.isEmpty():
             transaction.together(
-                lambda: merge_into(transaction, CLIENT_ACTIVITY, changes.select(*_KEY, *_FIGURES), _KEY),
+                lambda: merge_in_partitions(transaction, CLIENT_ACTIVITY, rows, _KEY, partition),
                 lambda: transaction.replace(published, changes),
             )
     return transaction.read(published)
@@ -81,8 +82,9 @@ def client_activity_merge(
     """Store customer activity as it stood before ``since``, merge in the later loads, and list the changes."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     bronze = Bronze.of(spark, data_dir, warehouse_dir)
-    if not warehouse.snapshot().has(CLIENT_ACTIVITY):
-        earlier = GoldSource.of(bronze.where(F.col("loaded_at") < instant(since)))
-        warehouse.publish(CLIENT_ACTIVITY, as_doubles(sum_by_customer(earlier)))
+    with warehouse.transaction() as transaction:
+        if not transaction.has(CLIENT_ACTIVITY):
+            earlier = GoldSource.of(bronze.where(F.col("loaded_at") < instant(since)))
+            transaction.replace(CLIENT_ACTIVITY, as_doubles(sum_by_customer(earlier)), id_range("customer_id"))
     with warehouse.transaction() as transaction:
         return merge_activity(transaction, bronze, since)

@@ -20,7 +20,7 @@ from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import enrich_sales, tidy_customers, tidy_products
 from tillroll.operators.top import greatest_per_key
 from tillroll.schemas import RECORDS
-from tillroll.storage.merge import merge_into
+from tillroll.storage.merge import id_range, merge_in_partitions
 from tillroll.storage.warehouse import Transaction, Warehouse
 
 SALES_CURRENT = "silver.sales_current"
@@ -54,7 +54,7 @@ class Latest:
 
     def merge(self, transaction: Transaction, raw: DataFrame) -> DataFrame:
         """Merge a load into the stored table. Merging it again, or out of turn, does no harm."""
-        return merge_into(transaction, self.table, self.of(raw), [self.key], self._winners)
+        return merge_in_partitions(transaction, self.table, self.of(raw), [self.key], id_range(self.key), self._winners)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, [self.key], self.order)

@@ -52,9 +52,7 @@ class GoldSource:
 
     def lines(self) -> DataFrame:
         """``sale_id``, ``sale_date`` and ``customer_id``, with a number of ``rows`` and their ``amount``."""
-        priced = skew_join(identified_sales(self.sales), listed_prices(self.products), "product_id")
-        rows, amount = F.col("listings"), F.col("quantity") * F.col("price_sum")
-        return priced.select("sale_id", "sale_date", "customer_id", rows.alias("rows"), amount.alias("amount"))
+        return price_lines(self.sales, listed_prices(self.products))
 
     def accounts(self, *attributes: str) -> DataFrame:
         """Per customer and attribute values, the ``weight``: how often they count each of its lines."""
@@ -72,6 +70,13 @@ def listed_prices(products: DataFrame) -> DataFrame:
     return products.groupBy("product_id").agg(F.count("*").alias("listings"), F.sum(exact("price")).alias("price_sum"))
 
 
+def price_lines(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``lines`` of a ``GoldSource``, from raw sales and ``listed_prices``."""
+    priced = skew_join(identified_sales(sales), prices, "product_id")
+    rows, amount = F.col("listings"), F.col("quantity") * F.col("price_sum")
+    return priced.select("sale_id", "sale_date", "customer_id", rows.alias("rows"), amount.alias("amount"))
+
+
 def product_demand(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Per sold product, the ``units`` of its raw sales, each counted once per version of its customer."""
     bought = skew_join(identified_sales(sales), versions, "customer_id")

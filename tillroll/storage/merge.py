@@ -9,7 +9,45 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import join_null_safe, stack
 from tillroll.storage.scratch import scratch_space
-from tillroll.storage.warehouse import Transaction, partitions_of
+from tillroll.storage.warehouse import Transaction
+
+# Bounds the folders of one write, however far apart the ids lie. Ranges beyond it share partitions.
+_MOST_ID_RANGES = 4096
+
+
+def id_range(column: str, bits: int = 20) -> Column:
+    """A partition for every 2 ** ``bits`` consecutive ids. New ids fall in the last few, and a late one in its own."""
+    return F.pmod(F.shiftright(column, bits), F.lit(_MOST_ID_RANGES))
+
+
+def touched_partitions(rows: DataFrame, partition: Column) -> set[int | None]:
+    """The few partitions that ``rows`` fall into. None stands for whatever was stored without a partition."""
+    return {None, *(row[0] for row in rows.select(partition).distinct().collect())}
+
+
+def merge_in_partitions(
+    transaction: Transaction,
+    table: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    homes: Column | None = None,
+) -> DataFrame:
+    """Like ``merge_into``, where a row tells its key's partition. No other partition is read or written.
+
+    For keys that can move, ``homes`` is an array of all partitions that an incoming row's key may be stored in.
+    """
+    if not transaction.has(table):
+        return transaction.replace(table, incoming, partition)
+    with scratch_space(transaction.spark) as store:
+        incoming = store(incoming)
+        touched = touched_partitions(incoming, partition if homes is None else F.explode(homes))
+        stored = transaction.read(table, touched)
+        held, others = (join_null_safe(stored, incoming.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+        merged = combine(stack(held, incoming)) if combine else incoming
+        transaction.replace_partitions(table, stack(others, merged), partition, touched)
+        return transaction.read(table)
 
 
 def merge_into(
@@ -42,7 +80,7 @@ def merge_into(
         if partition is None:
             return transaction.replace(table, stack(other_keys(), merged))
         merged = store(merged.select(*held.columns))
-        changed = partitions_of(stack(held.exceptAll(merged), merged.exceptAll(held)), partition)
+        changed = touched_partitions(stack(held.exceptAll(merged), merged.exceptAll(held)), partition)
         rows = stack(other_keys(changed), merged.where(partition.isin(changed)))
         transaction.replace_partitions(table, rows, partition, changed)
         return transaction.read(table)
@@ -59,7 +97,7 @@ def append_new_rows(
         return transaction.append(table, rows, partition)
     with scratch_space(transaction.spark) as store:
         rows = store(rows)
-        stored = transaction.read(table, None if partition is None else partitions_of(rows, partition))
+        stored = transaction.read(table, None if partition is None else touched_partitions(rows, partition))
         known = join_null_safe(stored, rows, rows.columns, "left_semi")
         return transaction.append(table, join_null_safe(rows, known, rows.columns, "left_anti"), partition)
 

@@ -147,8 +147,9 @@ class Transaction(Snapshot):
             folder = self._new_folder(table)
             rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
             return [[folder, None]]
-        # Rebalancing gives a small partition one file and still spreads a large one over many tasks.
-        return self._write_partitions(table, rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION))
+        # Ranges give a small partition one file, and cut a large one into even shares of its first column and task.
+        order = _PARTITION, rows.columns[0], F.spark_partition_id()
+        return self._write_partitions(table, rows.withColumn(_PARTITION, partition).repartitionByRange(*order))
 
     def _write_partitions(self, table: str, rows: DataFrame) -> list[list]:
         folder = self._new_folder(table)
@@ -256,8 +257,3 @@ class Warehouse:
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
-    """The partitions that ``rows`` fall into. Partitions are periods, so there are few."""
-    return {row[0] for row in rows.select(partition).distinct().collect()}

@@ -19,7 +19,7 @@ from tillroll.layers.gold import TOP_PRODUCTS, by_revenue, price_demand, product
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, clean_customers, clean_products, customer_versions
 from tillroll.operators.frames import stack
 from tillroll.storage.increments import bookmark, only_grew, split_at
-from tillroll.storage.merge import add_up, append_new_rows, merge_into
+from tillroll.storage.merge import add_up, append_new_rows, id_range, merge_in_partitions, touched_partitions
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.loader import Feed, landing_feed, load_deliveries
 from tillroll.streaming.runner import StreamJob
@@ -52,23 +52,26 @@ def _carry_to_gold(transaction: Transaction, deliveries: DataFrame, arrived: Dat
 
 def _start_from(transaction: Transaction, bronze: Bronze) -> DataFrame:
     customers, _ = transaction.together(
-        lambda: transaction.replace(CUSTOMERS, clean_customers(bronze.customers)),
-        lambda: transaction.replace(PRODUCTS, clean_products(bronze.products)),
+        lambda: transaction.replace(CUSTOMERS, clean_customers(bronze.customers), id_range("customer_id")),
+        lambda: transaction.replace(PRODUCTS, clean_products(bronze.products), id_range("product_id")),
     )
-    return transaction.replace(DEMAND, product_demand(bronze.sales, customer_versions(customers)))
+    demand = product_demand(bronze.sales, customer_versions(customers))
+    return transaction.replace(DEMAND, demand, id_range("product_id"))
 
 
 def _follow_load(transaction: Transaction, added: Bronze, earlier_sales: DataFrame) -> DataFrame:
-    new_versions, _ = transaction.together(
-        lambda: append_new_rows(transaction, CUSTOMERS, clean_customers(added.customers)),
-        lambda: append_new_rows(transaction, PRODUCTS, clean_products(added.products)),
+    by_customer, by_product = id_range("customer_id"), id_range("product_id")
+    new_versions, _, buyer_ranges = transaction.together(
+        lambda: append_new_rows(transaction, CUSTOMERS, clean_customers(added.customers), by_customer),
+        lambda: append_new_rows(transaction, PRODUCTS, clean_products(added.products), by_product),
+        lambda: touched_partitions(added.sales, by_customer),
     )
     buyer_ids = added.sales.select("customer_id").distinct()
-    buyers = transaction.read(CUSTOMERS).join(buyer_ids, "customer_id", "left_semi")
+    buyers = transaction.read(CUSTOMERS, buyer_ranges).join(buyer_ids, "customer_id", "left_semi")
     change = product_demand(added.sales, customer_versions(buyers))
     if not new_versions.isEmpty():
         change = add_up("product_id")(stack(change, product_demand(earlier_sales, customer_versions(new_versions))))
-    return merge_into(transaction, DEMAND, change, ["product_id"], add_up("product_id"))
+    return merge_in_partitions(transaction, DEMAND, change, ["product_id"], by_product, add_up("product_id"))
 
 
 def stream_files_to_gold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

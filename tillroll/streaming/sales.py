@@ -1,7 +1,7 @@
 """Streams that pass sales on row by row: enriched, without repeats, or as alerts.
 
 No row is ever too late for them, so they set no watermark. What they must remember is kept in warehouse
-tables by month, of which a batch reads only the months that it can affect.
+tables by month or id range, of which a batch reads only the parts that it can affect.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import load_date, month_number, month_partition
+from tillroll.defaults import SALE_RANGE_BITS
+from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze, stream_bronze
 from tillroll.layers.silver import enrich_sales, identified_sales, refresh_dimensions
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
-from tillroll.storage.merge import append_new_rows, merge_into
+from tillroll.storage.merge import append_new_rows, id_range, merge_into
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
@@ -50,14 +51,14 @@ def enricher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, produ
 
 
 def deduplicator(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
-    """Append each distinct sale once. A copy has the date of its original, so only that month is searched.
+    """Append each distinct sale once. A copy has the id of its original, so only that range of ids is searched.
 
     Unlike a stateful ``dropDuplicates``, this merges copies within each task before the shuffle, and keeps
     no second copy of all sales as state.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        append_new_rows(transaction, DISTINCT_SALES, batch.distinct(), month_partition("sale_date"))
+        append_new_rows(transaction, DISTINCT_SALES, batch.distinct(), id_range("sale_id", SALE_RANGE_BITS))
 
     return StreamJob(warehouse, "deduplicate-sales", identified_sales(sales), apply)
 

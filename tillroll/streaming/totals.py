@@ -8,16 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.defaults import SALE_RANGE_BITS
 from tillroll.functions.dates import load_date, month_number
 from tillroll.functions.money import MONEY, as_doubles, exact, total
 from tillroll.history.current import PRODUCTS
 from tillroll.layers.bronze import Bronze, read_bronze, stream_bronze
-from tillroll.layers.gold import GoldSource, credit_countries
+from tillroll.layers.gold import GoldSource, credit_countries, listed_prices, price_lines
 from tillroll.layers.silver import identified_sales, refresh_dimensions, visits
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
 from tillroll.quality.rules import Between, NotNull
-from tillroll.storage.merge import add_up, merge_into
+from tillroll.storage.merge import add_up, id_range, merge_in_partitions, merge_into, touched_partitions
 from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
@@ -25,6 +26,8 @@ from tillroll.streaming.runner import StreamJob
 COUNTRIES_LIVE = "gold.sales_by_country_live"
 COUNTED_SALES = "state.counted_sales"
 COUNTED_BUYERS = "state.counted_buyers"
+ACCOUNT_WEIGHTS = "state.account_weights"
+LISTED_PRICES = "state.listed_prices"
 WEEKLY_REVENUE = "gold.weekly_revenue"
 SPELLS = "gold.customer_spells"
 FILE_VERDICTS = "quality.file_verdicts"
@@ -47,45 +50,44 @@ def country_counter(warehouse: Warehouse, sales: DataFrame, customers: DataFrame
     A batch is counted together with the earlier sales that share an id with it. What those count on their
     own is then taken off again, which leaves just the ids that are new to each country. One earlier sale
     stands for each customer, and is kept apart so that no batch has to search all sales for its buyers.
+    All this state lies in ranges of ids, of which a batch opens only its own.
     """
+    by_sale, by_customer = id_range("sale_id", SALE_RANGE_BITS), id_range("customer_id")
+    weights = GoldSource(customers, products, sales).accounts("country")
+    with warehouse.transaction() as start:
+        prices, _ = start.together(
+            lambda: start.replace(LISTED_PRICES, listed_prices(products)),
+            lambda: start.replace(ACCOUNT_WEIGHTS, weights, by_customer),
+        )
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        source = GoldSource(customers, products, batch)
-        earlier = transaction.read(COUNTED_SALES) if transaction.has(COUNTED_SALES) else None
-        lines = transaction.append(COUNTED_SALES, source.lines().select("sale_id", "customer_id", "amount"))
-        buyers = lines.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
-
-        def count(rows: DataFrame) -> DataFrame:
-            return credit_countries(rows, source.accounts("country"), keys_like=rows)
-
-        def add(change: DataFrame, new_buyers: DataFrame) -> None:
+        with scratch_space(transaction.spark) as store:
+            lines = store(price_lines(batch, prices).select("sale_id", "customer_id", "amount"))
+            buyers = lines.groupBy("customer_id").agg(F.min("sale_id").alias("sale_id"))
+            known = None
+            if transaction.has(COUNTED_SALES):
+                earlier = transaction.read(COUNTED_SALES, touched_partitions(lines, by_sale))
+                same_id = skew_join(earlier, lines.select("sale_id").distinct(), "sale_id", "left_semi").distinct()
+                counted = transaction.read(COUNTED_BUYERS, touched_partitions(lines, by_customer))
+                known = store(stack(same_id, counted.join(buyers, "customer_id", "left_semi")))
+                buyers = buyers.join(known.select("customer_id").distinct(), "customer_id", "left_anti")
+            met = lines if known is None else stack(lines, known)
+            accounts = transaction.read(ACCOUNT_WEIGHTS, touched_partitions(met, by_customer))
+            change = credit_countries(met, accounts, keys_like=met)
+            if known is not None:
+                twice = credit_countries(known.withColumn("amount", F.lit(None).cast(MONEY)), accounts, keys_like=known)
+                counts = ("number_of_sales", "number_of_customers")
+                change = stack(change, twice.withColumns({name: -F.col(name) for name in counts}))
             transaction.together(
                 lambda: merge_into(transaction, COUNTRIES_LIVE, change, ["country"], add_up("country")),
-                lambda: transaction.append(COUNTED_BUYERS, new_buyers),
+                lambda: transaction.append(COUNTED_SALES, lines.drop("amount"), by_sale),
+                lambda: transaction.append(COUNTED_BUYERS, buyers, by_customer),
             )
 
-        if earlier is None:
-            add(count(lines), buyers)
-            return
-        with scratch_space(transaction.spark) as store:
-            same_buyer = transaction.read(COUNTED_BUYERS).join(buyers, "customer_id", "left_semi")
-            known = store(stack(_same_sale_ids(earlier, lines), same_buyer))
-            known = known.withColumn("amount", F.lit(None).cast(MONEY))
-            taken_off = count(known).withColumns({it: -F.col(it) for it in ("number_of_sales", "number_of_customers")})
-            new_buyers = buyers.join(known.select("customer_id").distinct(), "customer_id", "left_anti")
-            add(stack(count(stack(lines, known)), taken_off), new_buyers)
-
     bought = identified_sales(sales).where(F.col("customer_id").isNotNull())
     return StreamJob(warehouse, "count-countries", bought, apply)
 
 
-def _same_sale_ids(earlier: DataFrame, lines: DataFrame) -> DataFrame:
-    """The earlier buyers of the lines' sale ids. Parquet skips the stored ids outside the range of the new ones."""
-    least, greatest = lines.agg(F.min("sale_id"), F.max("sale_id")).first()
-    in_range = earlier.select("sale_id", "customer_id").where(F.col("sale_id").between(least, greatest))
-    return skew_join(in_range, lines.select("sale_id").distinct(), "sale_id", "left_semi").distinct()
-
-
 def week_closer(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> StreamJob:
     """Keep each week's revenue per category, with sales loaded after its close accounted for apart.
 
@@ -154,16 +156,22 @@ def spell_tracker(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
 
 
 def file_checker(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
-    """Keep a verdict per source file. Spark holds the counts as state and emits the files that changed."""
+    """Keep a verdict per source file. Spark holds the counts as state and emits the files that changed.
+
+    A verdict is stored under the first month in which its file was loaded, so earlier months are left alone.
+    """
     broken = {name: rule.is_broken() for name, rule in FILE_RULES.items()}
     verdicts = sales.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         *(F.count_if(condition).alias(name) for name, condition in broken.items()),
         F.count_if(F.greatest(*broken.values())).alias("bad_rows"),
+        F.min(month_number(load_date())).alias("first_month"),
+        F.max(month_number(load_date())).alias("last_month"),
     )
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        merge_into(transaction, FILE_VERDICTS, changed.withColumn("success", F.col("bad_rows") == 0), ["source_file"])
+        rows, months = changed.withColumn("success", F.col("bad_rows") == 0), F.sequence("first_month", "last_month")
+        merge_in_partitions(transaction, FILE_VERDICTS, rows, ["source_file"], F.col("first_month"), homes=months)
 
     return StreamJob(warehouse, "check-files", verdicts, apply, output_mode="update")
 
@@ -195,4 +203,4 @@ def stream_file_checks(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Check sales against the silver rules as they arrive, and keep a verdict for every source file."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     file_checker(warehouse, stream_bronze(warehouse, data_dir, "sales")).refresh()
-    return warehouse.read(FILE_VERDICTS)
+    return warehouse.read(FILE_VERDICTS).drop("first_month", "last_month")
