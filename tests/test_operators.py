@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, plan_of, rows_of
+from tillroll.operators import itemsets
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.components import connected_components
 from tillroll.operators.heavy_keys import heavy_keys
@@ -68,6 +69,14 @@ def test_a_small_dimension_is_broadcast_and_not_salted(spark):
     assert SALT not in plan and "BroadcastHashJoin Inner BuildRight" in plan
 
 
+def test_a_dimension_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    spark.range(10_000).withColumn("name", F.repeat(F.lit("long "), 2000)).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    assert "Broadcast" in plan_of(spark.range(10**7).join(wide, "id"))
+    assert "Broadcast" not in plan_of(skew_join(spark.range(10**7), wide, "id"))
+    assert "Broadcast" in plan_of(skew_join(spark.range(10**7), wide.select("id"), "id"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_few_facts_pick_their_rows_out_of_a_large_dimension(spark, draw, how):
     facts = frame(spark, zip(skewed_keys(draw, 100)), "key long")
@@ -201,6 +210,13 @@ def test_itemsets_count_the_largest_baskets_without_expanding_them(session, draw
     assert sorted((tuple(row.members), row.baskets) for row in found) == expected
 
 
+def test_a_large_basket_that_is_not_set_aside_is_expanded_by_all_tasks(spark):
+    basket = spark.range(0, 1, 1, 1).select(F.sequence(F.lit(1), F.lit(4000)).alias("ranks"))
+    firsts = itemsets._take_first(itemsets._in_lanes(basket), "a")
+    pairs = [count for _, count in firsts.groupBy(F.spark_partition_id()).agg(F.sum(F.size("ranks"))).collect()]
+    assert sum(pairs) == 4000 * 3999 // 2 and max(pairs) < 0.4 * sum(pairs)
+
+
 def edit_distance(a: str, b: str) -> int:
     costs = list(range(len(b) + 1))
     for row, letter in enumerate(a, 1):

@@ -7,6 +7,7 @@ best-sellers give it exponentially many. This works level by level instead:
   basket size, which also bounds every array below.
 * The largest baskets are never expanded. Fewer are set aside than a set needs, so each frequent set still
   shows up in the others, and its count is then completed by intersecting its items' lists of them.
+* The other large baskets are dealt out by position, so that many tasks share the expansion of each.
 * A triple is only formed from pairs that are frequent, rarest item first.
 """
 
@@ -15,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
+from tillroll.operators.sizes import shuffle_partitions
 from tillroll.operators.skew import skew_join
 from tillroll.storage.scratch import materialize
 
@@ -58,11 +60,14 @@ def frequent_itemsets(contents: DataFrame, basket: Sequence[str], item: str, min
             (F.col("count") + F.coalesce(F.array_size(shared), F.lit(0))).alias("baskets"),
         ).where(F.col("baskets") >= min_baskets)
 
-    pairs = materialize(frequent(_take_first(ordinary, "a").select("a", F.explode("ranks").alias("b"))), "pairs")
+    in_pairs = _take_first(_in_lanes(ordinary), "a").select("a", F.explode("ranks").alias("b"))
+    pairs = materialize(frequent(in_pairs), "pairs")
     partners = pairs.groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("partners"))
     stems = ordinary.where(F.size("ranks") > 2)
+    occurrences = baskets.select(F.explode("ranks"))
     for rank in ("a", "b"):
-        followed = _take_first(stems, rank).join(partners.withColumnRenamed("a", rank), rank)
+        firsts = _take_first(_in_lanes(stems) if rank == "a" else stems.withColumns(_one_lane()), rank)
+        followed = skew_join(firsts, partners.withColumnRenamed("a", rank), rank, keys_like=occurrences.toDF(rank))
         stems = followed.withColumn("ranks", F.array_intersect("ranks", "partners")).drop("partners")
     triples = frequent(stems.select("a", "b", F.explode("ranks").alias("c")))
 
@@ -89,7 +94,22 @@ def association_rules(itemsets: DataFrame, all_baskets: int) -> DataFrame:
     )
 
 
+def _in_lanes(baskets: DataFrame) -> DataFrame:
+    """Copy each large basket to one task for each of its ``_lanes``. Ordinary ones stay where they are."""
+    size = F.size("ranks")
+    large = baskets.where(size > _LARGE_BASKET).withColumn("_lanes", F.ceil(size / _LARGE_BASKET).cast("int"))
+    copies = large.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    # With a number of partitions given, Spark doesn't merge them for being small before they are expanded.
+    dealt = copies.repartition(shuffle_partitions(baskets.sparkSession), "_lane", "ranks")
+    return stack(baskets.where(size <= _LARGE_BASKET).withColumns(_one_lane()), dealt)
+
+
+def _one_lane() -> dict[str, Column]:
+    return {"_lanes": F.lit(1), "_lane": F.lit(0)}
+
+
 def _take_first(baskets: DataFrame, name: str) -> DataFrame:
-    """Each of the sorted ``ranks`` but the last, as ``name``, with the ranks that follow it."""
-    numbered = baskets.select("*", F.posexplode("ranks").alias("_place", name)).where("_place + 1 < size(ranks)")
-    return numbered.withColumn("ranks", F.slice("ranks", F.col("_place") + 2, F.size("ranks"))).drop("_place")
+    """Each of the sorted ``ranks`` in the row's lane but the last, as ``name``, with the ranks that follow it."""
+    numbered = baskets.select("*", F.posexplode("ranks").alias("_place", name))
+    own = numbered.where("_place + 1 < size(ranks) AND _place % _lanes = _lane").drop("_lane", "_lanes")
+    return own.withColumn("ranks", F.slice("ranks", F.col("_place") + 2, F.size("ranks"))).drop("_place")

@@ -1,8 +1,13 @@
-"""How large Spark takes a frame to be, and how widely it shuffles. No rows are read to find out."""
+"""How large a frame is, and how widely Spark shuffles it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+# Spark's threshold is meant for sizes on disk. Decoded, the values may take this many times as much.
+_DECODED_ALLOWANCE = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,7 +25,23 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the frame's planned size is within ``spark.sql.autoBroadcastJoinThreshold``. No rows are read."""
+    return planned_bytes(frame) <= _threshold(frame.sparkSession)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes(frame) <= limit
+    """Whether the frame looks small and is. Long, repetitive values hide in small files, so they are measured."""
+    if not looks_small(frame):
+        return False
+    numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
+    texts = [field.name for field in numbered.schema if isinstance(field.dataType, StringType | BinaryType)]
+    nested = [field.name for field in numbered.schema if not isinstance(field.dataType, AtomicType)]
+    if not texts and not nested:
+        return True
+    sizes = numbered.agg(*(F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts + nested)).collect()
+    return sum(size or 0 for size in sizes[0]) <= _DECODED_ALLOWANCE * _threshold(frame.sparkSession)
+
+
+def _threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.heavy_keys import heavy_keys
-from tillroll.operators.sizes import fits_broadcast, planned_bytes, shuffle_partitions
+from tillroll.operators.sizes import fits_broadcast, looks_small, planned_bytes, shuffle_partitions
 
 SALT = "_salt"
 # Bounds the hot keys to ten thousand. Adaptive execution deals with the lesser ones, since salted sides
@@ -48,7 +48,10 @@ def skew_join(
     keys = [key, *also_on]
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if fits_broadcast(facts):
+    if looks_small(dimension):
+        # Left to itself, Spark would go by that look and broadcast it.
+        dimension = dimension.hint("merge")
+    elif looks_small(facts):
         return facts.join(dimension.join(facts.select(*keys).distinct(), keys, "left_semi"), keys, how)
     salting = Salting.measure(facts if keys_like is None else keys_like, key)
     if not salting.hot_keys and how in ("inner", "left_semi"):
@@ -71,7 +74,7 @@ class Salting:
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> Salting:
         """Scan the key column once. A key is hot if it alone would half fill a shuffle partition."""
-        if fits_broadcast(facts):
+        if looks_small(facts):
             # No key of so small a table can hold up a task.
             return cls(key, [], [])
         partitions = shuffle_partitions(facts.sparkSession)

@@ -19,7 +19,7 @@ from pyspark.sql.types import MapType, StructField, StructType
 from tillroll.functions import parsing
 from tillroll.functions.dates import ALL_DATES, from_epoch_millis, to_epoch_millis
 from tillroll.operators.frames import stack
-from tillroll.operators.sizes import fits_broadcast
+from tillroll.operators.sizes import looks_small
 from tillroll.schemas import DATE, LONG, TEXT
 
 LONG_FILE_BYTES = 8 * 2**20
@@ -148,7 +148,7 @@ def _by_length(
     files: DataFrame, in_place: Callable[[DataFrame], DataFrame], spread: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Cut up ordinary files where they are read, and very long ones in the way that spreads them over tasks."""
-    if fits_broadcast(files):
+    if looks_small(files):
         return in_place(files)
     is_long = F.octet_length("body") > LONG_FILE_BYTES
     return stack(in_place(files.where(~is_long)), spread(files.where(is_long)))
