@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from tests import accuracy, odd_shop
 from tests.support import frame, rows_of, shop_data, write_tables
 from tillroll.defaults import CATEGORIES
 from tillroll.models.categories import product_category_repair, propose_categories
-from tillroll.models.forecast import demand_forecast
-from tillroll.models.recommendations import product_recommendations, recommend
+from tillroll.models.forecast import demand_forecast, forecast_sales
+from tillroll.models.recommendations import learn_tastes, product_recommendations, recommend
 from tillroll.models.repeat_purchase import repeat_purchase_scores
 from tillroll.models.segments import customer_segments, learn_segments
 
@@ -55,6 +57,24 @@ def test_recommendations_are_whole_and_ignore_later_sales(as_if_large, tmp_path)
     assert rows_of(offers) == rows_of(product_recommendations(as_if_large, history))
 
 
+def test_offers_equal_those_of_scoring_every_product_for_every_customer(spark):
+    draw = Random(0)
+    bought = [(n // 12, 100 * draw.choice([n // 12 % 3] * 5 + [3]) + draw.randrange(30), n) for n in range(2400)]
+    history = frame(spark, bought, "customer_id long, product_id long, sale_id long")
+    history = history.withColumn("sale_date", F.lit(date(2025, 1, 1)))
+    tastes, owned = dict(learn_tastes(history).collect()), {row[:2] for row in bought}
+    buyers, of_taste = Counter(product for _, product in owned), Counter(tastes[product] for _, product in owned)
+    shown = Counter((customer, tastes[product]) for customer, product in owned)
+    expected = []
+    for customer in range(200):
+        scores = {new: shown[customer, taste] ** 2 * (buyers[new] / of_taste[taste]) for new, taste in tastes.items()}
+        ranked = sorted(scores, key=lambda new: (-scores[new], 0 if scores[new] else -buyers[new], new))
+        offers = [product for product in ranked if (customer, product) not in owned][:10]
+        expected += [(customer, place, product) for place, product in enumerate(offers, 1)]
+    assert rows_of(recommend(history)) == expected
+    assert sum(product // 100 == customer % 3 for customer, _, product in expected) > 0.8 * len(expected)
+
+
 def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
     owned = [(1, product) for product in range(25_000)] + [(2, product) for product in (0, 25_000, 25_001)]
     history = frame(spark, owned, "customer_id long, product_id long")
@@ -79,6 +99,18 @@ def test_forecasts_beat_repeating_the_last_week(spark, sample_dir):
     assert accuracy.forecast_quality(demand_forecast(spark, sample_dir), sample_dir)["error_ratio"] < 0.75
 
 
+def test_a_sale_of_any_age_moves_the_forecast_and_a_placeholder_date_does_not(spark):
+    cutoff = date(2025, 9, 1)
+
+    def forecasts(*sales: tuple) -> dict[str, float]:
+        rows = frame(spark, sales, "country string, sale_date date").withColumn("category", F.lit("Home"))
+        return dict(forecast_sales(rows, cutoff).groupBy("country").avg("forecast_sales").collect())
+
+    steady = [("steady", cutoff - timedelta(age)) for age in range(1, 15)]
+    assert forecasts(*steady, ("steady", date(1970, 1, 1))) == pytest.approx({"steady": 1})
+    assert forecasts(*steady, ("old", cutoff - timedelta(500)))["old"] > 0
+
+
 def test_forecasts_ignore_later_sales(spark, tmp_path):
     everything, history = odd_shop_before(tmp_path, date.max), odd_shop_before(tmp_path, date(2025, 9, 1))
     forecasts = demand_forecast(spark, everything)

@@ -10,11 +10,13 @@ import pytest
 
 from tests.support import frame, rows_of
 from tillroll.operators.weighted import WEIGHT
-from tillroll.quality.report import publish_report, validation_report_pages
+from tillroll.quality.registered import RULES_PER_SCAN, run_registered
+from tillroll.quality.report import UNEXPECTED_VALUES, publish_report, validation_report_pages
 from tillroll.quality.rules import Between, InSet, NotNull, Suite, Unique
 from tillroll.quality.session import RULE_RESULTS, VALIDATIONS, ValidationSession, validation_summary
 from tillroll.quality.suites import SALES_SILVER
-from tillroll.quality.validation import commonest_unexpected, validate
+from tillroll.quality.validation import unexpected_values, validate
+from tillroll.schemas import INPUT_TABLES
 
 
 def test_bounds_pass_and_nulls_break_only_not_null(spark):
@@ -32,7 +34,7 @@ def test_a_weighted_row_counts_like_its_copies(spark):
     copies = frame(spark, [(value,) for value, weight in rows for _ in range(weight)], "n long")
     suite = Suite("s", (Between("n", 1, 100), Unique("n"), NotNull("n")))
     assert rows_of(validate(weighted, suite)) == rows_of(validate(copies, suite))
-    found, expected = (commonest_unexpected(table, suite.rules, top=2) for table in (weighted, copies))
+    found, expected = (unexpected_values(table, suite.rules) for table in (weighted, copies))
     assert rows_of(found) == rows_of(expected)
 
 
@@ -87,3 +89,43 @@ def test_values_and_names_cannot_break_out_of_a_page(spark, warehouse):
     page = publish_report(warehouse, session, tables).where("suite IS NOT NULL").first()
     assert "<code>&lt;script&gt;</code> &times; 2" in page.html and "once" not in page.html
     assert "/" not in page.page and "../<b>" not in page.html
+
+
+def test_a_report_shows_five_failing_values_and_stores_them_all(spark, warehouse):
+    tables = {"ids": spark.range(1200).union(spark.range(700, 701))}
+    session = ValidationSession(spark)
+    session.register("ids", NotNull("id"), Between("id", max_value=99))
+    session.validate(tables)
+    html = publish_report(warehouse, session, tables).where("suite IS NOT NULL").first().html
+    assert "<td><code>700</code> &times; 2" in html and f"5 of 1,100 values. All are in {UNEXPECTED_VALUES}" in html
+    stored = warehouse.read(UNEXPECTED_VALUES).selectExpr("rule_no", "kind", "int(value)")
+    assert rows_of(stored) == [(1, "between", value) for value in range(100, 1200)]
+
+
+def registered(spark, *rules: tuple) -> list[tuple]:
+    """Runs rules of suite, table, column, kind and arguments against five rows."""
+    table = frame(spark, [(1, "a"), (1, "ab"), (7, None), (150, "B"), (None, "a")], "n long, text string")
+    rows = [(number, *rule, *[None] * (8 - len(rule))) for number, rule in enumerate(rules)]
+    results = run_registered(frame(spark, rows, INPUT_TABLES["suite_rules"]), {"t": table})
+    return [row[2:] for row in rows_of(results)]
+
+
+def test_registered_rules_worked_out_by_hand(session):
+    cases = [
+        (("passes", "t", "n", "between", 1.0), (5, 0, True, True)),
+        (("fails", "t", "n", "between", 1.0), (5, 0, True, False)),
+        (("fails", "t", "n", "unique"), (5, 2, False, False)),
+        (("fails", "t", "text", "not_null"), (5, 1, False, False)),
+        (("fails", "t", "text", "match_regex", None, None, "b"), (5, 3, False, False)),
+        (("fails", "t", "text", "in_set", None, None, None, ["a", None]), (5, 2, False, False)),
+        (("invalid", "t", "text", "match_regex", None, None, "("), (None, None, False, False)),
+        (("invalid", "t", "text", "between", 1.0), (None, None, False, False)),
+        (("invalid", "T", "n", "unique"), (None, None, False, False)),
+    ]
+    assert registered(session, *(rule for rule, _ in cases)) == [result for _, result in cases]
+
+
+def test_any_number_of_registered_rules_is_run(spark):
+    bounds = [number % (2 * RULES_PER_SCAN) for number in range(10_001)]
+    results = registered(spark, *(("many", "t", "n", "between", None, float(bound)) for bound in bounds))
+    assert [row[1] for row in results] == [sum(value > bound for value in (1, 1, 7, 150)) for bound in bounds]

@@ -1,8 +1,8 @@
 """Forecast daily sales per country and category.
 
 A forecast is the series' level times the shop's weekday pattern. The pattern is pooled, because most series
-are too thin to show their own. The level is an exponentially weighted mean, and how fast it forgets is
-learned by forecasting the last weeks before the cut-off from the weeks before them.
+are too thin to show their own. The level is an exponentially weighted mean of all earlier days. How fast it
+forgets is learned by forecasting the last weeks before the cut-off from the weeks before them.
 """
 
 from __future__ import annotations
@@ -21,18 +21,18 @@ from tillroll.storage.scratch import materialize
 HORIZON_DAYS = 28
 HALF_LIVES = (7, 14, 28, 56, 112)
 _SERIES = ("country", "category")
-_MEMORY_DAYS = 364
+# Stands in for an unknown date, so it says nothing about weekdays or about when the shop opened.
+_PLACEHOLDER_DATE = date(1970, 1, 1)
 
 
 def forecast_sales(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Per series and day of the horizon: ``actual_sales``, and ``forecast_sales`` from earlier days alone."""
     counts = sales.dropna(subset="sale_date").groupBy(*_SERIES, "sale_date").agg(F.count("*").alias("sales"))
     daily = materialize(counts, "daily")
-    # The whole shop's sales on each day that the model remembers: a few hundred numbers.
-    remembered = F.col("sale_date").between(cutoff - timedelta(_MEMORY_DAYS), cutoff - timedelta(1))
-    shop = dict(daily.where(remembered).groupBy("sale_date").agg(F.sum("sales")).collect())
-    pattern = _weekday_pattern(shop)
-    first_day = min(shop, default=cutoff)
+    history = daily.where((F.col("sale_date") > _PLACEHOLDER_DATE) & (F.col("sale_date") < cutoff))
+    weekdays = history.groupBy(F.weekday("sale_date")).agg(F.sum("sales"), F.min("sale_date")).collect()
+    pattern = _weekday_pattern({weekday: sold for weekday, sold, _ in weekdays})
+    first_day = min((first for _, _, first in weekdays), default=cutoff)
 
     def predictions(start: date, half_lives: tuple[int, ...]) -> DataFrame:
         levels = F.array(*(_level(first_day, start, half_life, pattern) for half_life in half_lives))
@@ -57,9 +57,9 @@ def forecast_sales(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     )
 
 
-def _weekday_pattern(shop: dict[date, int]) -> list[float]:
+def _weekday_pattern(by_weekday: dict[int, int]) -> list[float]:
     """From Monday on, each weekday's sales relative to the mean. Smoothed, so that none is 0."""
-    sales = [1 + sum(count for day, count in shop.items() if day.weekday() == weekday) for weekday in range(7)]
+    sales = [1 + by_weekday.get(weekday, 0) for weekday in range(7)]
     return [7 * count / sum(sales) for count in sales]
 
 
@@ -69,7 +69,7 @@ def _level(first_day: date, start: date, half_life: int, pattern: list[float]) -
     ages = range(1, (start - first_day).days + 1)
     exposure = sum(decay**age * pattern[(start - timedelta(age)).weekday()] for age in ages)
     days_ago = F.datediff(F.lit(start), "sale_date")
-    weight = F.when(F.col("sale_date") >= first_day, F.lit(decay) ** days_ago).otherwise(0.0)
+    weight = F.lit(decay) ** days_ago
     return F.sum(F.col("sales") * weight) / (exposure or 1.0)
 
 

@@ -1,8 +1,9 @@
-"""Recommend new products from what other customers bought just before or after a customer's own.
+"""Recommend the popular products of the tastes that a customer has shown.
 
-The model is each product's closest companions. It is learned from neighbouring purchases, so the work is
-linear in the sales, where pairing up all of a customer's products would be quadratic in the guest
-checkout's. Overall popularity breaks ties and fills every list up.
+A taste is a group of products that are often bought one after the other. Tastes are learned from all neighbouring
+purchases, so the work is linear in the sales, where pairing up all of a customer's products would be quadratic in
+the guest checkout's. Every product of a customer's tastes has a score, and the best are found exactly. Overall
+popularity fills every list up.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tillroll.analytics.products import purchase_steps
 from tillroll.defaults import HOLDOUT_FROM
 from tillroll.layers.bronze import read_bronze
 from tillroll.layers.silver import purchases
+from tillroll.operators.communities import communities
 from tillroll.operators.frames import stack
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.skew import skew_join
@@ -23,55 +25,70 @@ from tillroll.operators.top import top_per_key
 from tillroll.storage.scratch import materialize
 
 PLACES = 10
-COMPANIONS = 10
-# Added to a product's steps, so that a few coincidences don't make a strong link.
-_PRIOR_STEPS = 10
-# Strengths are whole millionths: their sums don't depend on the order of the rows.
-_STRENGTH_SCALE = 1_000_000
 _RANKS_PER_ROW = 10_000
 
 
-def learn_companions(history: DataFrame, companions: int = COMPANIONS) -> DataFrame:
-    """Per product, the products most often bought next to it, with the ``strength`` of each link."""
+def learn_tastes(history: DataFrame) -> DataFrame:
+    """The ``taste`` of every product that was ever bought next to another."""
     pair = F.array(
-        F.struct(F.col("source").alias("product_id"), F.col("target").alias("companion")),
-        F.struct(F.col("target").alias("product_id"), F.col("source").alias("companion")),
+        F.struct(F.col("source").alias("node"), F.col("target").alias("neighbour")),
+        F.struct(F.col("target").alias("node"), F.col("source").alias("neighbour")),
     )
     both_ways = purchase_steps(history).select(F.inline(pair))
-    links = materialize(both_ways.groupBy("product_id", "companion").count(), "links")
-    steps = links.groupBy("product_id").agg(F.sum("count").alias("steps"))
-    strength = F.ceil(_STRENGTH_SCALE * F.col("count") / (F.col("steps") + _PRIOR_STEPS))
-    closest = top_per_key(links, "product_id", [F.col("count").desc(), F.col("companion")], companions)
-    return closest.join(steps, "product_id").select("product_id", "companion", strength.alias("strength"))
+    links = materialize(both_ways.groupBy("node", "neighbour").agg(F.count("*").alias("weight")), "links")
+    return communities(links).toDF("product_id", "taste")
 
 
 def recommend(history: DataFrame, places: int = PLACES) -> DataFrame:
-    """For each customer, ``places`` products of the history that it has not bought, or all if fewer."""
+    """For each customer, ``places`` products of the history that it has not bought, or all if fewer.
+
+    A product scores its share of its taste's buyers, times the square of the customer's products in that taste.
+    """
     owned = materialize(history.select("customer_id", "product_id").distinct(), "owned")
-    companions = materialize(learn_companions(history), "companions")
-    suggested = skew_join(owned, companions, "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), "strength"
+    shelves = _shelves(owned, learn_tastes(history))
+    wanted = _positions_to_try(skew_join(owned, shelves.select("product_id", "first", "last"), "product_id"), places)
+    suggested = skew_join(wanted, shelves.drop("first", "last"), "position").select(
+        "customer_id",
+        "product_id",
+        (F.col("bought") ** 2 * F.col("share")).alias("score"),
+        F.when(F.col("share").isNull(), F.col("position")).alias("rank"),
     )
     offers = (
-        stack(suggested, _popular_offers(owned, places), owned.withColumn("is_owned", F.lit(True)))
+        stack(suggested, owned.withColumn("is_owned", F.lit(True)))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("strength").alias("strength"), F.min("rank").alias("rank"), F.count("is_owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.min("rank").alias("rank"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    order = [F.col("strength").desc_nulls_last(), F.col("rank").asc_nulls_last(), F.col("product_id")]
+    filler_rank = F.when(F.col("score").isNull(), F.col("rank"))
+    order = [F.col("score").desc_nulls_last(), filler_rank, F.col("product_id")]
     return top_per_key(offers, "customer_id", order, places).select("customer_id", "place", "product_id")
 
 
-def _popular_offers(owned: DataFrame, places: int) -> DataFrame:
-    """A customer who owns n products finds enough new ones among the n + ``places`` most popular."""
+def _shelves(owned: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The whole catalogue and then each taste as a shelf, most bought first, from position ``first`` to ``last``.
+
+    On the shelf of its taste, a product also has its ``share`` of the buyers.
+    """
     buyers = owned.groupBy("product_id").count()
-    ranked = with_running_totals(buyers, [F.col("count").desc(), F.col("product_id")], {"rank": F.lit(1)})
-    depths = owned.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
+    stocked = stack(buyers, buyers.join(tastes, "product_id")).withColumn("is_taste", F.col("taste").isNotNull())
+    order = [F.col("is_taste"), F.col("taste"), F.col("count").desc(), F.col("product_id")]
+    placed = with_running_totals(stocked.fillna({"taste": 0}), order, {"position": F.lit(1)})
+    ends = placed.groupBy("taste", "is_taste").agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("count").alias("buyers")
+    )
+    share = F.when(F.col("is_taste"), F.col("count") / F.col("buyers")).alias("share")
+    shelves = skew_join(placed, ends, "taste", also_on=["is_taste"])
+    return materialize(shelves.select("product_id", "position", "first", "last", share), "shelves")
+
+
+def _positions_to_try(on_shelves: DataFrame, places: int) -> DataFrame:
+    """A customer who has ``bought`` n products of a shelf finds its best new ones among the first n + ``places``."""
+    visited = on_shelves.groupBy("customer_id", "first", "last").agg(F.count("*").alias("bought"))
+    end = F.least("last", F.col("first") + F.col("bought") + places - 1)
     # In two steps, so that no row holds an array as long as the catalogue.
-    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
-    end = F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)
-    wanted = starts.select("customer_id", F.explode(F.sequence("start", end)).alias("rank"))
-    return skew_join(wanted, ranked.select("rank", "product_id"), "rank")
+    starts = visited.withColumn("start", F.explode(F.sequence("first", end, F.lit(_RANKS_PER_ROW))))
+    positions = F.sequence("start", F.least(end, F.col("start") + _RANKS_PER_ROW - 1))
+    return starts.select("customer_id", "bought", F.explode(positions).alias("position"))
 
 
 def product_recommendations(

@@ -1,65 +1,65 @@
 """Run the suites that users registered as rows of ``suite_rules``.
 
-Those rows are settings, not data: they are read into memory to build the query. A rule that can't be run
-fails its suite, and stops no other.
+There may be any number of them. The distinct rules are fetched a chunk at a time, each chunk is counted in one scan
+of its table, and the counts are joined back. A rule that can't be run fails its suite, and stops no other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layers.bronze import Bronze
 from tillroll.operators.frames import small_frame, stack
+from tillroll.operators.skew import skew_join
 from tillroll.quality.rules import Between, InSet, MatchesRegex, NotNull, Rule, Unique
 from tillroll.quality.validation import count_unexpected
 from tillroll.sources.tables import read_table
+from tillroll.storage.scratch import scratch_folder
 
-MOST_RULES = 10_000
+# Keeps the code that Spark generates for a scan small enough to compile quickly.
+RULES_PER_SCAN = 90
+_ARGUMENTS = ("table_name", "column_name", "kind", "min_value", "max_value", "regex", "value_set")
+_COUNTS = "rule string, element_count long, unexpected_count long"
 
 
 def run_registered(definitions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per definition with its counts, which are null if it is invalid. Equal rules run once."""
-    spark = definitions.sparkSession
-    rows = definitions.take(MOST_RULES + 1)
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"More than {MOST_RULES} rules don't fit one query. Run them suite by suite.")
-    numbers: dict[str, dict[Rule, int]] = {name: {} for name in tables}
-    listed = []
-    for row in rows:
-        rule = _rule_of(spark, row)
-        if rule and row.table_name in tables and rule.fits(tables[row.table_name].schema):
-            known = numbers[row.table_name]
-            listed.append((row.rule_id, row.suite, row.table_name, known.setdefault(rule, len(known))))
-        else:
-            listed.append((row.rule_id, row.suite, None, None))
-
-    counts = stack(
-        small_frame(spark, [], "table_name string, rule_no int, element_count long, unexpected_count long"),
-        *(
-            count_unexpected(tables[name], list(rules)).withColumn("table_name", F.lit(name))
-            for name, rules in numbers.items()
-            if rules
-        ),
-    )
-    results = small_frame(spark, listed, "rule_id long, suite string, table_name string, rule_no int").join(
-        counts, ["table_name", "rule_no"], "left"
-    )
-    success = F.col("unexpected_count").eqNullSafe(0)
-    return results.select(
-        "rule_id",
-        "suite",
-        "element_count",
-        "unexpected_count",
-        success.alias("success"),
-        F.bool_and(success).over(Window.partitionBy("suite")).alias("suite_success"),
+    spark, folder = definitions.sparkSession, scratch_folder(definitions.sparkSession, "rule-counts")
+    definitions = definitions.withColumn("rule", F.sha2(F.to_json(F.struct(*_ARGUMENTS)), 256))
+    distinct = definitions.select("rule", *_ARGUMENTS).distinct().sortWithinPartitions("table_name", "column_name")
+    waiting = distinct.toLocalIterator()
+    while True:
+        chunk = list(islice(waiting, RULES_PER_SCAN))
+        _count_chunk(spark, chunk, tables).write.parquet(folder, mode="append")
+        if len(chunk) < RULES_PER_SCAN:
+            break
+
+    counts = spark.read.schema(_COUNTS).parquet(folder)
+    results = skew_join(definitions.select("rule_id", "suite", "rule"), counts, "rule", "left")
+    results = results.withColumn("success", F.col("unexpected_count").eqNullSafe(0))
+    suites = results.groupBy("suite").agg(F.bool_and("success").alias("suite_success"))
+    return skew_join(results, suites, "suite", keys_like=definitions).select(
+        "rule_id", "suite", "element_count", "unexpected_count", "success", "suite_success"
     )
 
 
+def _count_chunk(spark: SparkSession, chunk: list[Row], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The counts of the valid rules among some distinct definitions."""
+    counts = [small_frame(spark, [], _COUNTS)]
+    for name, table in tables.items():
+        rules = {row.rule: _rule_of(spark, row) for row in chunk if row.table_name == name}
+        if valid := {key: rule for key, rule in rules.items() if rule and rule.fits(table.schema)}:
+            counted = count_unexpected(table, list(valid.values()))
+            counts.append(counted.withColumn("rule", F.get(F.lit(list(valid)), F.col("rule_no"))).drop("rule_no"))
+    return stack(*counts)
+
+
 def _rule_of(spark: SparkSession, row: Row) -> Rule | None:
     """The rule that a row defines. None if its kind is unknown or an argument is missing or malformed."""
     match row.kind:

@@ -1,22 +1,28 @@
-"""A validation session as static HTML: an index, and a page per suite with the values that failed."""
+"""A validation session as static HTML: an index, and a page per suite with the values that failed.
+
+A page shows the commonest of those values. All of them are kept in the table ``quality.unexpected_values``.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import partial
 from html import escape
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.dates import instant
 from tillroll.layers.bronze import Bronze
-from tillroll.operators.concurrent import concurrently
-from tillroll.operators.frames import small_frame
+from tillroll.operators.frames import small_frame, stack
+from tillroll.operators.top import top_per_key
 from tillroll.quality.session import Validation, ValidationSession, run_session
 from tillroll.quality.suites import built_in_checks
-from tillroll.quality.validation import commonest_unexpected
+from tillroll.quality.validation import unexpected_values
 from tillroll.storage.warehouse import Warehouse
 
+UNEXPECTED_VALUES = "quality.unexpected_values"
 EXAMPLES_PER_RULE = 5
 _INDEX = "index.html"
 _STYLE = (
@@ -32,10 +38,9 @@ def publish_report(warehouse: Warehouse, session: ValidationSession, tables: Map
     ``tables`` holds each suite's table. The index is written last, so its links always lead somewhere.
     """
     runs = list({run.suite: run for run in session.validations}.values())
-    examples = concurrently(session.spark, *(partial(_examples, run, tables[run.suite]) for run in runs))
+    examples = _store_unexpected(warehouse, session, runs, tables)
     pages = [
-        (_page_name(run), run.suite, len(run.results), run.failed_rules, _suite_page(run, shown))
-        for run, shown in zip(runs, examples, strict=True)
+        (_page_name(run), run.suite, len(run.results), run.failed_rules, _suite_page(run, examples)) for run in runs
     ]
     rules, failed_rules = sum(len(run.results) for run in runs), sum(run.failed_rules for run in runs)
     pages.append((_INDEX, None, rules, failed_rules, _index_page(session, runs)))
@@ -54,12 +59,37 @@ def publish_report(warehouse: Warehouse, session: ValidationSession, tables: Map
     )
 
 
-def _examples(run: Validation, table: DataFrame) -> dict[object, list[Row]]:
-    """Per failed rule, its commonest unexpected values. A suite that passed is not scanned again."""
-    failed = [result.rule for result in run.results if not result.success]
-    rows = commonest_unexpected(table, failed, EXAMPLES_PER_RULE).collect() if failed else []
-    ranked = sorted(rows, key=lambda row: row.place)
-    return {rule: [row for row in ranked if row.rule_no == number] for number, rule in enumerate(failed)}
+def _store_unexpected(
+    warehouse: Warehouse, session: ValidationSession, runs: list[Validation], tables: Mapping[str, DataFrame]
+) -> dict[tuple[str, int], list[Row]]:
+    """Store all failing values, and return the commonest by suite and rule. A suite that passed isn't scanned."""
+    examples = defaultdict(list)
+    if found := [_unexpected(session, run, tables[run.suite]) for run in runs if not run.success]:
+        with warehouse.transaction() as transaction:
+            stored = transaction.append(UNEXPECTED_VALUES, stack(*found))
+        keyed = stored.withColumn("rule", F.struct("suite", "rule_no"))
+        commonest = top_per_key(keyed, "rule", [F.col("rows").desc(), F.col("value")], EXAMPLES_PER_RULE)
+        totals = keyed.groupBy("rule").agg(F.count("*").alias("all_values"))
+        for row in sorted(commonest.join(totals, "rule").collect(), key=lambda row: row.place):
+            examples[row.suite, row.rule_no].append(row)
+    return examples
+
+
+def _unexpected(session: ValidationSession, run: Validation, table: DataFrame) -> DataFrame:
+    """The failing values of a suite. ``rule_no`` is the rule's place in it."""
+    failed = {number: result.rule for number, result in enumerate(run.results) if not result.success}
+    described = {
+        "rule_no": list(failed),
+        "column_name": [rule.column for rule in failed.values()],
+        "kind": [rule.kind for rule in failed.values()],
+    }
+    return unexpected_values(table, list(failed.values())).select(
+        instant(session.started_at).alias("session"),
+        F.lit(run.suite).alias("suite"),
+        *(F.get(F.lit(values), F.col("rule_no")).alias(name) for name, values in described.items()),
+        "value",
+        "rows",
+    )
 
 
 def _index_page(session: ValidationSession, runs: list[Validation]) -> str:
@@ -77,22 +107,29 @@ def _index_page(session: ValidationSession, runs: list[Validation]) -> str:
     return _page(f"Validation of {session.started_at:%Y-%m-%d %H:%M:%S} UTC", passed + table)
 
 
-def _suite_page(run: Validation, examples: Mapping[object, list[Row]]) -> str:
+def _suite_page(run: Validation, examples: Mapping[tuple[str, int], list[Row]]) -> str:
     rows = [
         (
             escape(result.rule.column),
             escape(result.rule.describe()),
             _verdict(result.success),
             f"{result.unexpected_count:,} of {result.element_count:,}",
-            "<br>".join(f"{_value(row.value)} &times; {row.rows:,}" for row in examples.get(result.rule, ())),
+            _listing(examples.get((run.suite, number), [])),
         )
-        for result in run.results
+        for number, result in enumerate(run.results)
     ]
     heading = f'<p><a href="{_INDEX}">All suites</a> &middot; {run.validated_at:%Y-%m-%d %H:%M:%S} UTC</p>'
     table = _table(("Column", "Values", "Result", "Unexpected rows", "Commonest unexpected values"), rows)
     return _page(run.suite, heading + table)
 
 
+def _listing(examples: list[Row]) -> str:
+    lines = [f"{_value(row.value)} &times; {row.rows:,}" for row in examples]
+    if examples and examples[0].all_values > len(examples):
+        lines.append(f"<i>{len(examples)} of {examples[0].all_values:,} values. All are in {UNEXPECTED_VALUES}.</i>")
+    return "<br>".join(lines)
+
+
 def _page_name(run: Validation) -> str:
     return f"suite_{quote(run.suite, safe='')}.html"
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
-from tillroll.operators.top import top_per_key
 from tillroll.operators.weighted import count_weighted, weight_of
 from tillroll.quality.rules import RowRule, Rule, Suite
 
@@ -60,8 +59,8 @@ def failing_rows(frame: DataFrame, flags: Mapping[str, Rule]) -> DataFrame:
     return flagged.where(F.greatest(*flags, F.lit(False))).select(*frame.columns, *flags)
 
 
-def commonest_unexpected(frame: DataFrame, rules: Sequence[Rule], top: int) -> DataFrame:
-    """Per ``rule_no``, the ``top`` unexpected values by number of ``rows``, as text, to show in a report."""
+def unexpected_values(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per ``rule_no``, every unexpected ``value`` as text, with its number of ``rows``."""
 
     def suspect(number: int, rule: Rule) -> Column:
         value = F.col(rule.column)
@@ -71,8 +70,7 @@ def commonest_unexpected(frame: DataFrame, rules: Sequence[Rule], top: int) -> D
     suspects = F.array(*(suspect(number, rule) for number, rule in enumerate(rules)))
     values = frame.select(F.inline(suspects), weight_of(frame).alias("rows")).dropna(subset="rule_no")
     least_rows = F.get(F.lit([1 if isinstance(rule, RowRule) else 2 for rule in rules]), F.col("rule_no"))
-    counted = values.groupBy("rule_no", "value").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= least_rows)
-    return top_per_key(counted, "rule_no", [F.col("rows").desc(), F.col("value")], top)
+    return values.groupBy("rule_no", "value").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= least_rows)
 
 
 def _count_broken_rows(frame: DataFrame, rules: Mapping[int, RowRule], by: Sequence[str]) -> DataFrame:
