@@ -71,7 +71,7 @@ def test_a_move_and_a_new_price_leave_earlier_months_as_they_were(session):
         table("sales", *dated, dated[0], (8, 9, 1, 2, march, 4), (9, 1, 9, 2, march, 4)),
     )
     assert rows_of(revenue_as_it_was(bronze)) == [
-        (None, march, 1, 0, 0.6, 0.6),
-        ("X", january, 1, 1, 0.2, 0.6),
-        ("X", february, 1, 1, 0.2, 0.6),
+        (None, january, 1, 0, 1, 1, 0.0, 0.0),
+        (None, march, 1, 0, 0, 0, 0.6, 0.6),
+        ("X", february, 1, 1, 0, 0, 0.2, 0.6),
     ]

@@ -12,31 +12,38 @@ from tillroll.layers.bronze import read_bronze
 def returns_by_product(sales: DataFrame) -> DataFrame:
     """Per returned product, its units sold and returned, and how its returns relate to purchases.
 
-    A return is matched with the same customer's last purchase of the product on or before its day. Without
-    one, or without a customer or a date, it is unmatched. Sales are summed per day first, so the calendar
-    bounds the rows that are put in order for even the guest checkout's best-seller.
+    A customer can only give back units that they hold: those bought on or before the day, less those already
+    returned. The rest are ``unmatched_units``, as are all without a customer or a date, and a return with any of
+    them is one of the ``unmatched_returns``. Within a day, purchases come first and then the smaller returns.
+    ``mean_days_kept`` runs from the last purchase, per matched unit. Equal sales of a day are summed first, so even
+    the guest checkout's best-seller has only a few rows for each day to put in order.
     """
     quantity = F.col("quantity")
     moving = sales.where(F.col("product_id").isNotNull() & (quantity != 0))
-    days = moving.groupBy("product_id", "customer_id", "sale_date").agg(
-        _sum_if(quantity > 0, quantity).alias("sold"),
-        _sum_if(quantity < 0, -quantity).alias("returned"),
-        F.count_if(quantity < 0).alias("returns"),
+    steps = moving.groupBy("product_id", "customer_id", "sale_date", F.greatest(-quantity, F.lit(0)).alias("size")).agg(
+        _sum_if(quantity > 0, quantity).alias("sold"), F.count_if(quantity < 0).alias("returns")
     )
-    bought_on = F.when((F.col("sold") > 0) & F.col("customer_id").isNotNull(), F.col("sale_date"))
-    so_far = Window.partitionBy("product_id", "customer_id").orderBy("sale_date")
-    dated = days.withColumn("days_kept", F.datediff("sale_date", F.max(bought_on).over(so_far)))
-
-    returns, matched = F.col("returns"), F.col("days_kept").isNotNull()
-    products = dated.groupBy("product_id").agg(
+    in_order = Window.partitionBy("product_id", "customer_id").orderBy("sale_date", "size")
+    is_held = (F.col("sold") > 0) & F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()
+    returned = F.col("size") * F.col("returns")
+    # The lowest that the running balance has been is all that was ever returned without being held.
+    judged = (
+        steps.withColumn("balance", F.sum(F.when(is_held, F.col("sold")).otherwise(-returned)).over(in_order))
+        .withColumn("days_kept", F.datediff("sale_date", F.max(F.when(is_held, F.col("sale_date"))).over(in_order)))
+        .withColumn("shortfall", F.greatest(-F.min("balance").over(in_order), F.lit(0)))
+        .withColumn("unmatched", F.col("shortfall") - F.lag("shortfall", default=0).over(in_order))
+    )
+    matched = returned - F.col("unmatched")
+    products = judged.groupBy("product_id").agg(
         F.sum("sold").alias("units_sold"),
-        F.sum("returned").alias("units_returned"),
-        F.try_divide(F.sum("returned"), F.sum("sold")).alias("return_rate"),
-        F.sum(returns).alias("returns"),
-        _sum_if(~matched, returns).alias("unmatched_returns"),
-        F.try_divide(F.sum(returns * F.col("days_kept")), _sum_if(matched, returns)).alias("mean_days_kept"),
+        F.sum(returned).alias("units_returned"),
+        F.try_divide(F.sum(returned), F.sum("sold")).alias("return_rate"),
+        F.sum("returns").alias("returns"),
+        _sum_if(F.col("unmatched") > 0, F.expr("(unmatched - 1) div size + 1")).alias("unmatched_returns"),
+        F.sum("unmatched").alias("unmatched_units"),
+        F.try_divide(F.sum(matched * F.col("days_kept")), F.sum(matched)).alias("mean_days_kept"),
     )
-    return products.where(returns > 0)
+    return products.where(F.col("returns") > 0)
 
 
 def _sum_if(condition: Column, value: Column) -> Column:

@@ -1,8 +1,8 @@
-SELECT entity, file_name, first(delivery_id ORDER BY arrived_at, delivery_id) AS delivery_id, raw_line
+SELECT entity, file_name, delivery_id, raw_line
 FROM (
     SELECT entity, file_name, delivery_id, arrived_at, unnest(lines) AS raw_line, generate_subscripts(lines, 1) AS line_no
     FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS lines FROM ${routed_deliveries})
 )
-ANTI JOIN (SELECT source_file AS file_name, raw_line FROM ${delivered_lines}) USING (file_name, raw_line)
+ANTI JOIN ${delivered_lines} USING (entity, raw_line)
 WHERE raw_line != '' AND (line_no > 1 OR entity = 'sales')
-GROUP BY ALL
+QUALIFY row_number() OVER (PARTITION BY entity, raw_line ORDER BY arrived_at, delivery_id) = 1

@@ -42,18 +42,24 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def lines_never_loaded(deliveries: DataFrame) -> DataFrame:
-    """Only the changed deliveries, and those that were loaded in their place, are cut into lines."""
-    changed = judge_deliveries(deliveries).where(F.col("outcome") == "changed")
-    compared = changed.unpivot([], ["delivery_id", "loaded_delivery_id"], "role", "id").distinct()
-    roles = compared.select(F.col("id").alias("delivery_id"), (F.col("role") != "delivery_id").alias("was_loaded"))
-    header_lines = F.when(F.col("entity") == "sales", 0).otherwise(1)
-    return (
-        record_lines(route(deliveries).join(roles, "delivery_id"), header_lines)
-        .groupBy("entity", "file_name", "raw_line")
-        .agg(F.min(F.struct("arrived_at", "delivery_id", "was_loaded")).alias("first"))
-        .where(~F.col("first.was_loaded"))
-        .select("entity", "file_name", "first.delivery_id", "raw_line")
-    )
+    """The lines of changed deliveries that no loaded file of their entity holds, each once, with its first delivery.
+
+    All other lines meet those few as digests, so none of their text is shuffled.
+    """
+    outcomes = materialize(judge_deliveries(deliveries).select("delivery_id", "outcome"), "outcomes")
+    changed, loaded = (outcomes.where(F.col("outcome") == name).drop("outcome") for name in ("changed", "loaded"))
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        lines = record_lines(route(files), skip=F.when(F.col("entity") == "sales", 0).otherwise(1))
+        return lines.withColumn("line", F.sha2(F.concat_ws(" ", "entity", "raw_line"), 256))
+
+    first = F.min(F.struct("arrived_at", "delivery_id", "file_name", "entity", "raw_line")).alias("first")
+    suspects = materialize(lines_of(deliveries.join(changed, "delivery_id")).groupBy("line").agg(first), "suspects")
+    sent = lines_of(deliveries).select("delivery_id", "line")
+    sightings = skew_join(sent, suspects.select("line"), "line", "left_semi")
+    in_bronze = sightings.join(loaded, "delivery_id", "left_semi").select("line").distinct()
+    missing = suspects.join(in_bronze, "line", "left_anti").select("first.*")
+    return missing.select("entity", "file_name", "delivery_id", "raw_line")
 
 
 def resent_by_file(table: DataFrame) -> DataFrame:

@@ -58,19 +58,23 @@ def revenue_as_it_was(bronze: Bronze) -> DataFrame:
     """Per country and month, each dated sale once, with the country and the price that held on its day.
 
     ``moved_sales`` counts those whose customer now has another country. Reports on the current rows credit
-    them elsewhere, and value all sales as ``revenue_at_current_prices`` does.
+    them elsewhere, and value all sales as ``revenue_at_current_prices`` does. Nothing is dated back: sales from
+    before a product's first price are ``unpriced_sales`` and add to neither revenue, and those from before a
+    customer's first load are ``unplaced_sales`` and have no country. Ids that never arrive are left out.
     """
     homes = _then_and_now(CUSTOMERS.per_day(bronze.customers), "customer_id", "country")
     prices = _then_and_now(daily_prices(bronze.products).withColumn("price", exact("price")), "product_id", "price")
     sales = identified_sales(SALES.of(bronze.sales)).dropna(subset="sale_date")
     for key, versions in (("customer_id", homes), ("product_id", prices)):
         sales = as_of_join(sales, versions, key, "sale_date", "since", keys_like=bronze.sales)
-        sales = sales.where("is_known").drop("is_known")
+    sales = sales.dropna(subset=["had_country", "had_price"])
     months = sales.groupBy("country", month_start("sale_date").alias("sale_month")).agg(
         F.count("*").alias("number_of_sales"),
-        F.count_if(~F.col("country").eqNullSafe(F.col("current_country"))).alias("moved_sales"),
+        F.count_if(F.col("had_country") & ~F.col("country").eqNullSafe(F.col("current_country"))).alias("moved_sales"),
+        F.count_if(~F.col("had_country")).alias("unplaced_sales"),
+        F.count_if(~F.col("had_price")).alias("unpriced_sales"),
         total(F.col("quantity") * F.col("price")).alias("revenue"),
-        total(F.col("quantity") * F.col("current_price")).alias("revenue_at_current_prices"),
+        total(F.expr("if(had_price, quantity * current_price, NULL)")).alias("revenue_at_current_prices"),
     )
     return as_doubles(months)
 
@@ -78,18 +82,15 @@ def revenue_as_it_was(bronze: Bronze) -> DataFrame:
 def _then_and_now(days: DataFrame, key: str, column: str) -> DataFrame:
     """Each day's value of a column, ``since`` when it holds, and the id's current value.
 
-    A customer or product may be loaded after its first sale, so its first value also holds for all earlier days.
+    One more row covers the days before the id's first load. It has no value, and ``had_<column>`` is false.
     """
     by_date = Window.partitionBy(key).orderBy("load_date")
     current = F.last(column).over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    since = F.when(F.row_number().over(by_date) == 1, F.lit(date.min.isoformat()).cast("date"))
-    return days.select(
-        key,
-        since.otherwise(F.col("load_date")).alias("since"),
-        column,
-        current.alias(f"current_{column}"),
-        F.lit(True).alias("is_known"),
-    )
+    dated = days.withColumns({f"current_{column}": current, "is_first": F.row_number().over(by_date) == 1})
+    had = F.col(f"had_{column}")
+    both = dated.withColumn(f"had_{column}", F.explode(F.lit([True, False]))).where(had | F.col("is_first"))
+    since = F.when(had, F.col("load_date")).otherwise(F.lit(date.min.isoformat()).cast("date"))
+    return both.select(key, since.alias("since"), F.when(had, F.col(column)).alias(column), f"current_{column}", had)
 
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
