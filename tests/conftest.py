@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests import odd_shop
 from tests.support import write_tables
 from tillroll.session import build_session
-from tillroll.storage.warehouse import Warehouse
+from tillroll.storage.warehouse import Snapshot, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +58,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def opened_folders(monkeypatch) -> set[str]:
+    """Fills with every folder of a warehouse table that is asked for by its partition."""
+    opened, folders = set(), Snapshot.folders
+
+    def note(snapshot, table, partitions=None):
+        found = folders(snapshot, table, partitions)
+        opened.update(found if partitions is not None else ())
+        return found
+
+    monkeypatch.setattr(Snapshot, "folders", note)
+    return opened

@@ -27,6 +27,22 @@ def test_loads_may_be_merged_in_any_order_and_twice(spark, warehouse, odd_dir, l
     assert rows_of(merged) == rows_of(latest.of(raw))
 
 
+def test_a_merge_of_one_key_reads_and_writes_only_its_range(spark, warehouse, opened_folders):
+    def customers(day: int, *ids: int):
+        rows = [(customer, "a", "x", "mail", "file", datetime(2025, 9, day)) for customer in ids]
+        return frame(spark, rows, BRONZE["customers"])
+
+    # A table that was published in one piece is cut into ranges by its first merge.
+    warehouse.publish(CUSTOMERS.table, CUSTOMERS.of(customers(1, 1, 2**20)))
+    with warehouse.transaction() as transaction:
+        CUSTOMERS.merge(transaction, customers(1, 2**20 + 1, 2**21))
+        first, second, third = transaction.folders(CUSTOMERS.table)
+        opened_folders.clear()
+        merged = CUSTOMERS.merge(transaction, customers(2, 2**20))
+    assert opened_folders == {second} and transaction.folders(CUSTOMERS.table)[:2] == [first, third]
+    assert rows_of(merged.select("customer_id", F.day("loaded_at"))) == [(1, 1), (2**20, 2), (2**20 + 1, 1), (2**21, 1)]
+
+
 def test_merged_activity_equals_a_full_rebuild_and_a_second_merge_writes_nothing(spark, warehouse, odd_dir):
     changes = rows_of(client_activity_merge(spark, odd_dir, warehouse.root))
     assert_matches_definition(warehouse.read(CLIENT_ACTIVITY), "client_activity", odd_dir)

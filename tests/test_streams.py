@@ -92,6 +92,30 @@ def test_ids_that_return_in_a_later_batch_count_once(as_if_large, tmp_path):
     assert arrive((20, 2), (20, 3), (30, 1)) == [("X", 4.0, 3, 2), ("Y", 1.0, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("stream_sales_by_country", "state.counted_sales"),
+        ("stream_sales_dedup", "silver.sales_distinct"),
+        ("stream_file_checks", "quality.file_verdicts"),
+    ],
+)
+def test_late_rows_open_only_their_own_parts_of_the_state(spark, warehouse, tmp_path, opened_folders, name, state):
+    lineage = ("file", datetime(2025, 1, 1))
+    dimensions = {"raw_customers": [(1, "a", "X", "mail", *lineage)], "raw_products": [(1, "p", "c", 1.0, *lineage)]}
+    data_dir = write_tables(tmp_path / "data", **dimensions)
+
+    def arrive(*parts: int) -> list[str]:
+        rows = [(part << 24, 1, 1, 1, None, f"file {part}", datetime(2025, part, 1)) for part in parts]
+        add_file(data_dir, "raw_sales", rows)
+        assert_matches_definition(JOBS[name](spark, data_dir, warehouse.root), name, data_dir)
+        return warehouse.snapshot().folders(state)
+
+    oldest, *between, newest = arrive(1, 2, 3, 4)
+    assert len(between) == 2 and set(between) < set(arrive(1, 4))
+    assert opened_folders & {oldest, *between, newest} == {oldest, newest}
+
+
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, odd_dir):
     sizes = []
     stream = stream_table(spark, odd_dir, "raw_sales", bytes_per_batch=1)

@@ -66,6 +66,12 @@ def test_replacing_partitions_keeps_the_other_folders_and_can_empty_one(spark, w
     assert after.read("silver.a", {1}).count() == 0
 
 
+def test_a_hot_partition_is_written_by_several_tasks(as_if_large, tmp_path):
+    with Warehouse(as_if_large, str(tmp_path)).transaction() as transaction:
+        stored = transaction.replace("silver.a", as_if_large.range(8000), F.expr("if(id % 10 = 0, id % 7, 3)"))
+    assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) < 2600
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     warehouse.publish("bronze.a", spark.range(1))
     with pytest.raises(ValueError, match="columns"), warehouse.transaction() as transaction:
@@ -142,3 +148,8 @@ def test_a_scratch_space_removes_its_own_results_and_no_others(spark):
         raise OSError("stop")
     assert not any(file.exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_the_callers_checkpoint_folder_is_left_unset(spark):
+    materialize(spark.range(1), "test")
+    assert spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() is None
