@@ -59,8 +59,8 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndar
     documents, bits = len(offsets) - 1, min(_KEY_BITS // dimensions, 16)
     bucket_of = (mix(np.arange(ids.max() + 1, dtype=np.uint64) + GOLDEN) % np.uint64(_BUCKETS)).astype(np.int16)
     counts = np.bincount(owners(offsets) * _BUCKETS + bucket_of[ids], minlength=documents * _BUCKETS)
-    # Roots of shares have length one, and keep the commonest tokens from drowning the others.
-    vectors = np.sqrt(counts.reshape(documents, _BUCKETS) / np.diff(offsets)[:, None])
+    vectors = counts.reshape(documents, _BUCKETS)
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     coins = mix(np.arange(1, _BUCKETS * dimensions + 1, dtype=np.uint64) * GOLDEN) >> np.uint64(63)
     points = np.einsum("db,ab->da", vectors, coins.reshape(dimensions, _BUCKETS) * 2.0 - 1)
     # Such a projection is about standard normal, which tanh spreads over the grid.
