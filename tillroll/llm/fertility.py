@@ -47,8 +47,8 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fences: float = 3.0
-    slack: float = 0.2
+    fences: float = 1.5
+    slack: float = 0.1
     fallback_slack: float = 0.05
     min_entropy: float = 0.5
     min_documents: int = 10
