@@ -34,9 +34,9 @@ _SPANS = "fingerprint long, id_order long, start int, end int, span long, span_c
 class SpanRule:
     """Which runs of sentences are compared. A sentence ends at a stop before white space, or with its line.
 
-    A span is ``sentences`` sentences, and more where those have under ``min_words`` words, since short phrases
-    recur innocently. Fewer sentences that already have ``long_words`` words are a span too. A longer sentence is
-    taken in pieces of that length, counted from its end, so a passage is found even if it was pasted mid-sentence.
+    A span has at least ``sentences`` sentences and ``min_words`` words, since short phrases recur innocently. Fewer
+    sentences will do if they have ``long_words`` words. A longer sentence is taken in pieces of that length,
+    counted from its end, so a passage is found even if it was pasted mid-sentence.
     """
 
     sentences: int = 3
@@ -60,19 +60,22 @@ class SpanRule:
         return np.flatnonzero(is_edge)
 
     def spans(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every span in the batch: its text, its first word, and the word after its last."""
+        """The shortest span from and to every sentence: its text, its first word, and the word after its last.
+
+        These cover all of any longer span, so a longer one needs no hash of its own.
+        """
         edges = self.sentence_edges(words)
-        first, text_edges = np.arange(len(edges) - 1), np.searchsorted(edges, words.offsets)
-        texts = np.searchsorted(text_edges, first, side="right") - 1
-        limit = text_edges[texts + 1]
-        enough, plenty = (np.searchsorted(edges, edges[:-1] + count) for count in (self.min_words, self.long_words))
-        usual = np.maximum(first + self.sentences, enough)
-        fits = usual <= limit
-        # The last usual span of a text may leave a few short sentences. One more takes them in.
-        closing = fits & (usual < limit) & ~np.append(fits[1:], False)
-        chosen = [(fits, usual), (closing, limit), ((plenty < usual) & (plenty <= limit), plenty)]
-        starts = np.concatenate([first[applies] for applies, _ in chosen])
-        return texts[starts], edges[starts], edges[np.concatenate([end[applies] for applies, end in chosen])]
+        places, text_edges = np.arange(len(edges)), np.searchsorted(edges, words.offsets)
+        counts = self.min_words, self.long_words
+        enough, plenty = (np.searchsorted(edges, edges + count) for count in counts)
+        ahead = np.minimum(np.maximum(places + self.sentences, enough), plenty)
+        enough, plenty = (np.searchsorted(edges, edges - count, side="right") - 1 for count in counts)
+        behind = np.maximum(np.minimum(places - self.sentences, enough), plenty)
+        is_other = (behind >= 0) & (ahead[behind] != places)
+        starts, ends = np.append(places[:-1], behind[is_other]), np.append(ahead[:-1], places[is_other])
+        texts = np.searchsorted(text_edges, starts, side="right") - 1
+        fits = ends <= text_edges[texts + 1]
+        return texts[fits], edges[starts[fits]], edges[ends[fits]]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
