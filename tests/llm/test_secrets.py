@@ -1,0 +1,78 @@
+"""Secrets are found in every version, and nothing is scanned twice. All credentials here are made up."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+
+from tests.llm.corpora import assert_extras_carried, docs_frame, documents, read_rows, with_extras, write_corpus
+from tests.support import frame, in_order, rows_of
+from tillroll.llm.secrets import BASE_RULES, LEDGER, Rule, find_secrets, redact_secrets, scan_unseen, secret_report
+
+_PLAIN_RULES = {
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]+", 0, 24),
+}
+VERSIONS = "path string, commit int, text string"
+
+
+def scan_plainly(doc_id: int | None, text: str | None) -> tuple:
+    found = sorted(
+        (match.start(), rank, kind, match.end())
+        for rank, (kind, (pattern, group, least)) in enumerate(_PLAIN_RULES.items())
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    )
+    spans = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+    counts = [sum(kind == wanted for _, _, kind, _ in found) for wanted in _PLAIN_RULES]
+    return doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans
+
+
+def test_the_report_equals_a_scan_of_every_row(corpus):
+    assert rows_of(secret_report(*corpus)) == in_order(scan_plainly(*row) for row in read_rows(corpus[1]))
+
+
+def test_limits_overlaps_and_code_points(as_if_large, tmp_path):
+    texts = [
+        "𝒳é PassWord' = \"made-up\" token:12345 token:123456",
+        "token:token: swallowed by the short match before it",
+        "toKen=lookalike paſswd=lookalike",
+        f"AKIA{'X' * 15} AKIA{'X' * 16}x AKIA{'1' * 30}",
+        f"{'a' * 23} {'a' * 24} {'A' * 24} {'0' * 23}apikey={'f' * 24}",
+    ]
+    rows = list(enumerate(texts * 2))
+    report = secret_report(as_if_large, write_corpus(tmp_path, documents=documents(rows)))
+    assert rows_of(report) == [scan_plainly(*row) for row in rows]
+    assert rows_of(report.where("doc_id < 3").select("spans")) == [("",), ("",), ("assign:3:23,assign:37:49",)]
+
+
+def test_only_unseen_blobs_and_changed_rules_are_scanned(session, warehouse):
+    history = [("a", 1, "token=made-up-1"), ("b", 1, "token=made-up-1"), ("a", 2, "pin 1234"), (None, 2, None)]
+    versions = frame(session, history, VERSIONS)
+    assert scan_unseen(versions, warehouse).count() == 3
+    assert scan_unseen(versions, warehouse).count() == 0
+
+    versions = frame(session, [*history, ("c", 3, "pin 1234"), ("a", 3, "pin 123456")], VERSIONS)
+    assert scan_unseen(versions, warehouse).count() == 1
+    for digits, paths in ((4, [("a", 2), ("a", 3), ("c", 3)]), (6, [("a", 3)])):
+        rules = (*BASE_RULES, Rule("pin", r"\d+", min_chars=digits))
+        assert [row.rules for row in scan_unseen(versions, warehouse, rules).collect()] == [[rules[-1].version]] * 4
+        found = find_secrets(versions, warehouse, rules).selectExpr("explode(secrets.kind)", "path", "commit")
+        assert rows_of(found) == [("assign", "a", 1), ("assign", "b", 1), *(("pin", *path) for path in paths)]
+    assert warehouse.read(LEDGER).count() == 12
+
+
+def test_every_kind_is_redacted_and_other_text_stays(session, warehouse):
+    key = "-----BEGIN RSA PRIVATE KEY-----\nmade-up\n-----END RSA PRIVATE KEY-----"
+    texts = [
+        (1, f'é token = "{"ab" * 20}" and AKIA{"X" * 16}.'),
+        (2, f"{key} eyJ{'x' * 12}.eyJ{'y' * 12}.{'z' * 20} db://user:made-up@host"),
+        (3, "nothing here"),
+        (4, None),
+    ]
+    docs = with_extras(docs_frame(session, texts), "secrets", "blob_key")
+    redacted = redact_secrets(find_secrets(docs, warehouse), "#")
+    expected = [(1, 'é #" and #.'), (2, "# # db#host"), *texts[2:]]
+    assert rows_of(redacted.select("doc_id", "text")) == expected
+    assert_extras_carried(redacted)
