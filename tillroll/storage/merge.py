@@ -16,8 +16,8 @@ _MOST_ID_RANGES = 4096
 
 
 def id_range(column: str, bits: int = 20) -> Column:
-    """A partition for every 2 ** ``bits`` consecutive ids. New ids fall in the last few, and a late one in its own."""
-    return F.pmod(F.shiftright(column, bits), F.lit(_MOST_ID_RANGES))
+    """A partition for every 2 ** ``bits`` consecutive ids, and one for null. New ids fall in the last few."""
+    return F.coalesce(F.pmod(F.shiftright(column, bits), F.lit(_MOST_ID_RANGES)), F.lit(-1))
 
 
 def touched_partitions(rows: DataFrame, partition: Column) -> set[int | None]:
