@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import Columns, map_batches, with_computed
 from tillroll.llm.corpus import attach, one_row_each, read_corpus, text_bytes
 from tillroll.llm.words import replace_spans
-from tillroll.operators.skew import skew_join
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
 
@@ -137,7 +136,7 @@ def _scan_unseen(versions: DataFrame, addresses: DataFrame, warehouse: Warehouse
     with warehouse.transaction() as transaction:
         unseen = addresses.distinct().withColumn("rules", F.array_distinct(_versions(rules)))
         if transaction.has(LEDGER):
-            entries = skew_join(transaction.read(LEDGER), unseen.select("blob"), "blob", "left_semi")
+            entries = transaction.read(LEDGER).join(unseen.select("blob"), "blob", "left_semi")
             seen = entries.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
             missing = F.array_except("rules", F.coalesce("seen", F.array())).alias("rules")
             unseen = unseen.join(seen, "blob", "left").select("blob", missing).where(F.size("rules") > 0)
