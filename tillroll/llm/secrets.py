@@ -87,7 +87,8 @@ def find_secrets(versions: DataFrame, warehouse: Warehouse, rules: Sequence[Rule
     )
     keys = {"blob_key": F.xxhash64(_blob()), "blob": _blob()}
     joined = attach(versions, keys, found, keys_like=addresses.select(F.xxhash64("blob").alias("blob_key")))
-    secrets = F.transform("secrets", lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
+    fields = ("kind", "start", "end")
+    secrets = F.transform("secrets", lambda secret: F.struct(*(secret[name].alias(name) for name in fields)))
     return joined.withColumn("secrets", F.coalesce(secrets, F.array()))
 
 
