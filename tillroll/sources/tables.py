@@ -52,6 +52,7 @@ def stream_folders(
 
     Its checkpoint knows files by their paths, so it can be resumed with more folders.
     """
+    folders = [Files(spark, folder).qualified(folder) for folder in folders]
     systems, paths = zip(*(_FILE_SYSTEM_AND_PATH.fullmatch(folder).groups() for folder in folders), strict=True)
     if len(set(systems)) > 1:
         raise ValueError(f"One stream can't read from {' and '.join(sorted(set(systems)))}")
