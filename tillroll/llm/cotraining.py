@@ -92,9 +92,7 @@ def co_train(docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedul
     """
     sampled = materialize(_sample_labels(docs, labels, targets, schedule.max_labelled), "labels")
     inputs = docs.select("doc_id", *(value.alias(name) for name, value in view_inputs(schedule.fields).items()))
-    sample = _describe_sample(inputs, sampled)
-    views = {name: _sparse_rows(sample, name) for name in WIDTHS}
-    learners = {target: _Learner(views, sample[target].to_numpy()) for target in targets}
+    learners = _learners(_describe_sample(inputs, sampled), targets)
     judges = {target: learner.fit() for target, learner in learners.items()}
 
     unlabelled = inputs.join(F.broadcast(sampled.select("doc_id")), "doc_id", "left_anti")
@@ -139,13 +137,13 @@ class _Learner:
     """Fits one label. Each view's prior holds the quadratic bounds of all pseudo-labels that it was given."""
 
     def __init__(self, views: dict[str, SparseRows], labels: np.ndarray):
-        known = np.flatnonzero(~np.isnan(labels))
+        known, is_held = np.flatnonzero(~np.isnan(labels)), np.zeros(len(labels), bool)
         # Sorting by label first gives both parts the same share of each class.
-        known = known[np.argsort(labels[known], kind="stable")]
-        is_held = np.arange(1, len(known) + 1) % _HELD_OUT_EVERY == 0
-        self._labels, self._held_labels = labels[known[~is_held]], labels[known[is_held]]
-        self._rows = {name: rows.take(known[~is_held]) for name, rows in views.items()}
-        self._held = {name: rows.take(known[is_held]) for name, rows in views.items()}
+        is_held[known[np.argsort(labels[known], kind="stable")][_HELD_OUT_EVERY - 1 :: _HELD_OUT_EVERY]] = True
+        is_fitted = ~np.isnan(labels) & ~is_held
+        self._labels, self._held_labels = labels[is_fitted], labels[is_held]
+        self._rows = {name: rows.where(is_fitted) for name, rows in views.items()}
+        self._held = {name: rows.where(is_held) for name, rows in views.items()}
         self._base_rate = (labels[known].sum() + 1) / (len(known) + 2)
         self._stiffness = {name: self._prior_widths(name) ** -2 for name in views}
         self._pull = {name: np.zeros(width) for name, width in WIDTHS.items()}
@@ -179,7 +177,8 @@ class _Learner:
 
     def _prior_widths(self, view: str) -> np.ndarray:
         classes = (self._labels, self._base_rate), (1 - self._labels, 1 - self._base_rate)
-        yes, no = (self._rows[view].column_sums(is_in, WIDTHS[view]) / rate + _SMOOTHING for is_in, rate in classes)
+        rows, width = self._rows[view], WIDTHS[view]
+        yes, no = (rows.add_to(np.zeros(width), is_in) / rate + _SMOOTHING for is_in, rate in classes)
         return np.append(_INTERCEPT_WIDTH, np.abs(np.log(yes / no))[1:] + _LEAST_WIDTH)
 
 
@@ -205,8 +204,12 @@ def _describe_sample(inputs: DataFrame, sampled: DataFrame) -> pa.Table:
     schema = ", ".join(["doc_id long", *map(" ".join, columns.items())])
     described = map_batches(inputs.join(F.broadcast(sampled), "doc_id", "left_semi"), _list_features, schema)
     one_each = described.groupBy("doc_id").agg(F.max(F.struct(*columns)).alias("views")).select("doc_id", "views.*")
-    sample = one_each.join(F.broadcast(sampled), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    return sample.toArrow().sort_by("draw")
+    return one_each.join(F.broadcast(sampled), "doc_id").orderBy(F.xxhash64("doc_id")).toArrow()
+
+
+def _learners(sample: pa.Table, targets: Sequence[str]) -> dict[str, _Learner]:
+    views = {name: _sparse_rows(sample, name) for name in WIDTHS}
+    return {target: _Learner(views, sample[target].to_numpy()) for target in targets}
 
 
 def _sparse_rows(sample: pa.Table, view: str) -> SparseRows:
@@ -234,13 +237,13 @@ def _exchange(judges: Broadcast, schedule: Schedule, batches: Iterator[pa.Record
             for view, other in _OTHER_VIEW.items():
                 gain = np.sign(logits[other]) * (logits[other] - judge.base_logit)
                 teaches = (np.abs(logits[other]) >= sure) & (gain >= math.log(schedule.evidence))
-                chosen = np.flatnonzero(teaches & (np.abs(logits[view]) < sure))
-                rows, (slope, curvature) = views[view].take(chosen), sums[target, view]
+                chosen = teaches & (np.abs(logits[view]) < sure)
+                rows, (slope, curvature) = views[view].where(chosen), sums[target, view]
                 errors = sigmoid(rows.dot(judge.weights[view])) - (logits[other][chosen] > 0)
-                np.add.at(slope, rows.features, rows.scaled(errors))
+                rows.add_to(slope, errors)
                 # The log loss curves by at most a quarter, however the step is shared among a row's features.
-                np.add.at(curvature, rows.features, rows.scaled(row_sums(rows.values, rows.offsets) / 4))
-                taught[target, view] += len(chosen)
+                rows.add_to(curvature, row_sums(rows.values, rows.offsets) / 4)
+                taught[target, view] += len(errors)
     for (target, view), documents in (+taught).items():
         slope, curvature = sums[target, view]
         features = np.flatnonzero(curvature)

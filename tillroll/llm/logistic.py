@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import offsets_of, ranges, row_sums
+from tillroll.llm.arrays import offsets_of, row_sums
 
 _MOST_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 100, 6, 1e-4
+# Products are formed for this many rows at a time, so that they stay small beside the rows themselves.
+_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -25,20 +27,29 @@ class SparseRows:
         rows, width = matrix.shape
         return cls(np.tile(np.arange(width), rows), matrix.ravel(), np.arange(rows + 1) * width)
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        lengths = np.diff(self.offsets)[rows]
-        cells = ranges(self.offsets[:-1][rows], lengths)
-        return SparseRows(self.features[cells], self.values[cells], offsets_of(lengths))
+    def where(self, wanted: np.ndarray) -> SparseRows:
+        lengths = np.diff(self.offsets)
+        cells = np.repeat(wanted, lengths)
+        return SparseRows(self.features[cells], self.values[cells], offsets_of(lengths[wanted]))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return row_sums(weights[self.features] * self.values, self.offsets)
+        products = np.empty(len(self.offsets) - 1)
+        for rows, block in self._blocks():
+            products[rows] = row_sums(weights.take(block.features) * block.values, block.offsets)
+        return products
 
-    def scaled(self, factors: np.ndarray) -> np.ndarray:
-        """The values, each times the factor of its row."""
-        return np.repeat(factors, np.diff(self.offsets)) * self.values
+    def add_to(self, sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Add each row, times its factor, to the ``sums`` per feature, and return those."""
+        for rows, block in self._blocks():
+            np.add.at(sums, block.features, np.repeat(factors[rows], np.diff(block.offsets)) * block.values)
+        return sums
 
-    def column_sums(self, factors: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.features, self.scaled(factors), width)
+    def _blocks(self) -> Iterator[tuple[slice, SparseRows]]:
+        for first in range(0, len(self.offsets) - 1, _BLOCK_ROWS):
+            offsets = self.offsets[first : first + _BLOCK_ROWS + 1]
+            cells = slice(offsets[0], offsets[-1])
+            block = SparseRows(self.features[cells], self.values[cells], offsets - offsets[0])
+            yield slice(first, first + _BLOCK_ROWS), block
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -47,17 +58,20 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def fit_logistic(rows: SparseRows, labels: np.ndarray, stiffness: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """The weights that minimise the log loss plus half of ``stiffness`` times their squared distance to ``centre``."""
-    is_used = np.bincount(rows.features, minlength=len(centre)) > 0
-    rows, width = SparseRows((np.cumsum(is_used) - 1)[rows.features], rows.values, rows.offsets), is_used.sum()
+    is_used = np.zeros(len(centre), bool)
+    is_used[rows.features] = True
+    renumbered, width = np.cumsum(is_used, dtype=np.int32) - 1, is_used.sum()
+    rows = SparseRows(renumbered[rows.features], rows.values, rows.offsets)
     base, stiffness = rows.dot(centre[is_used]), stiffness[is_used]
     # In these units the loss curves about equally in every direction.
-    units = 1 / np.sqrt(stiffness + 0.02 * np.bincount(rows.features, rows.values**2, width))
+    squares = SparseRows(rows.features, rows.values**2, rows.offsets).add_to(np.zeros(width), np.ones(len(labels)))
+    units = 1 / np.sqrt(stiffness + 0.02 * squares)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         shift = point * units
         logits = base + rows.dot(shift)
         value = np.sum(np.logaddexp(0, logits) - labels * logits) + np.sum(stiffness * shift**2) / 2
-        return value, (rows.column_sums(sigmoid(logits) - labels, width) + stiffness * shift) * units
+        return value, (rows.add_to(np.zeros(width), sigmoid(logits) - labels) + stiffness * shift) * units
 
     weights = centre.copy()
     weights[is_used] += _minimise(loss, np.zeros(width)) * units
