@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, map_batches, with_computed
-from tillroll.llm.corpus import attach, one_row_each, read_corpus, text_bytes
+from tillroll.llm.corpus import Carried, attach, one_row_each, read_corpus, text_bytes
 from tillroll.llm.words import replace_spans
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
@@ -94,9 +94,12 @@ def find_secrets(versions: DataFrame, warehouse: Warehouse, rules: Sequence[Rule
 
 def redact_secrets(found: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """In a result of ``find_secrets``, put the placeholder in the ``text`` for each stretch that secrets cover."""
-    inputs = {"text": F.col("text").cast("binary"), "secrets": F.col("secrets")}
-    redacted = with_computed(found, inputs, partial(_redact, placeholder), "text binary")
-    return redacted.withColumn("text", F.col("text").cast("string"))
+    carried = Carried(found)
+    inputs = {"text": F.when(F.size("secrets") > 0, text_bytes()), "secrets": F.col("secrets")}
+    rows = carried.beside(inputs)
+    redacted = with_computed(rows, {name: F.col(name) for name in inputs}, partial(_redact, placeholder), "text string")
+    text = carried.neutral("text")
+    return carried.restore(redacted.withColumn(text, F.coalesce("text", text)), [])
 
 
 def secret_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -159,5 +162,5 @@ def _redact(placeholder: str, batch: pa.RecordBatch) -> Columns:
     for row, secrets in enumerate(batch["secrets"].to_pylist()):
         if secrets:
             spans = [(secret["start"], secret["end"]) for secret in secrets]
-            texts[row] = replace_spans(texts[row].decode(errors="replace"), spans, placeholder).encode()
+            texts[row] = replace_spans(texts[row].decode(errors="replace"), spans, placeholder)
     return {"text": texts}
