@@ -82,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``rewrite`` keeps, with its texts and none of the columns that it adds."""
     carried = Carried(docs)
-    rows = rewrite(carried.beside({name: F.col(name) for name in ("doc_id", "text")}))
+    rows = rewrite(carried.beside({"doc_id": F.col("doc_id"), "text": F.col("text"), "length": F.length("text")}))
     text, n_chars = carried.neutral("text"), carried.neutral("n_chars")
-    length = F.when(F.col("text") != F.col(text), F.length("text")).otherwise(F.col(n_chars))
+    length = F.when(F.length("text") != F.col("length"), F.length("text")).otherwise(F.col(n_chars))
     return carried.restore(rows.withColumns({text: F.col("text"), n_chars: length}), [])
