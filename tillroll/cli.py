@@ -26,9 +26,14 @@ from tillroll.streaming.loader import folder_feed, load_report, loader
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the quality gate stopped it."""
-    options = vars(_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None,
+    commands: Sequence[Callable[..., DataFrame]] = (),
+    about: str = "Build, check and query the shop's warehouse.",
+) -> int:
+    """Run one of the ``commands``, by default the warehouse's. The exit status is 1 if the quality gate stopped it."""
+    commands = commands or (generate, load_folder, sql, compact, *JOBS.values())
+    options = vars(_parser(commands, about).parse_args(argv))
     command, output, rows = options.pop("command"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
@@ -91,14 +96,14 @@ def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return small_frame(spark, zip(warehouse.retired_folders()), "retired_folder string")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Sequence[Callable[..., DataFrame]], description: str) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
     shared.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: 20)")
-    parser = argparse.ArgumentParser(prog="tillroll", description="Build, check and query the shop's warehouse.")
+    parser = argparse.ArgumentParser(prog="tillroll", description=description)
     add_command = partial(parser.add_subparsers(required=True, metavar="COMMAND").add_parser, parents=[shared])
-    for command in (generate, load_folder, sql, compact, *JOBS.values()):
+    for command in commands:
         about = inspect.getdoc(command)
         _add_options(add_command(command.__name__, help=about.splitlines()[0], description=about), command)
     return parser
