@@ -7,7 +7,15 @@ import re
 
 from tests.llm.corpora import assert_extras_carried, docs_frame, documents, read_rows, with_extras, write_corpus
 from tests.support import frame, in_order, rows_of
-from tillroll.llm.secrets import BASE_RULES, LEDGER, Rule, find_secrets, redact_secrets, scan_unseen, secret_report
+from tillroll.llm.secret_ledger import (
+    BASE_RULES,
+    LEDGER,
+    Rule,
+    find_secrets,
+    redact_secrets,
+    scan_unseen,
+    secret_report,
+)
 
 _PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),

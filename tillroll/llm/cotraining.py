@@ -55,7 +55,7 @@ class Schedule:
 
 
 @dataclass(frozen=True)
-class Judge:
+class Model:
     """The model of one label: per view its ``weights`` and ``calibration``, and the ``blend`` of the two."""
 
     base_logit: float
@@ -72,17 +72,17 @@ class Judge:
 
 @dataclass(frozen=True)
 class CoTrained:
-    """A judge for each label, and per round the pseudo-labels that each label and view received."""
+    """A model for each label, and per round the pseudo-labels that each label and view received."""
 
-    judges: dict[str, Judge]
+    models: dict[str, Model]
     fields: tuple[str, ...]
     taught: list[Counter]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, and for each label its chance as ``<label>_score``."""
-        judges = docs.sparkSession.sparkContext.broadcast(self.judges)
-        schema = ", ".join(["n_words long", *(f"{target}_score double" for target in self.judges)])
-        return with_computed(docs, view_inputs(self.fields), partial(_score, judges), schema)
+        models = docs.sparkSession.sparkContext.broadcast(self.models)
+        schema = ", ".join(["n_words long", *(f"{target}_score double" for target in self.models)])
+        return with_computed(docs, view_inputs(self.fields), partial(_score, models), schema)
 
 
 def co_train(docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedule: Schedule = Schedule()) -> CoTrained:
@@ -93,12 +93,12 @@ def co_train(docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedul
     sampled = materialize(_sample_labels(docs, labels, targets, schedule.max_labelled), "labels")
     inputs = docs.select("doc_id", *(value.alias(name) for name, value in view_inputs(schedule.fields).items()))
     learners = _learners(_describe_sample(inputs, sampled), targets)
-    judges = {target: learner.fit() for target, learner in learners.items()}
+    models = {target: learner.fit() for target, learner in learners.items()}
 
     unlabelled = inputs.join(F.broadcast(sampled.select("doc_id")), "doc_id", "left_anti")
     taught = []
     for _ in range(schedule.rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(judges)
+        shared = docs.sparkSession.sparkContext.broadcast(models)
         schema = "target string, view string, feature int, slope double, curvature double, documents long"
         sums = [F.sum(name).alias(name) for name in ("slope", "curvature", "documents")]
         lessons = map_partitions(unlabelled, partial(_exchange, shared, schedule), schema)
@@ -111,8 +111,8 @@ def co_train(docs: DataFrame, labels: DataFrame, targets: Sequence[str], schedul
         for (target, view), documents in taught[-1].items():
             own = lessons.filter((pc.field("target") == target) & (pc.field("view") == view))
             learners[target].learn(view, own, documents)
-        judges = {target: learner.fit() for target, learner in learners.items()}
-    return CoTrained(judges, schedule.fields, taught)
+        models = {target: learner.fit() for target, learner in learners.items()}
+    return CoTrained(models, schedule.fields, taught)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
@@ -156,7 +156,7 @@ class _Learner:
         self._stiffness[view][features] += weight * curvature
         self._pull[view][features] += weight * (curvature * self._weights.pop(view)[features] - slope)
 
-    def fit(self) -> Judge:
+    def fit(self) -> Model:
         calibration, logits = {}, []
         for name, stiffness in self._stiffness.items():
             if name not in self._weights:
@@ -167,7 +167,7 @@ class _Learner:
             logits.append(_affine(calibration[name], raw))
         base_logit = _logit(self._base_rate)
         # Independent views would add up, less the base rate that both contain.
-        return Judge(base_logit, dict(self._weights), calibration, self._calibrate(-base_logit, *logits))
+        return Model(base_logit, dict(self._weights), calibration, self._calibrate(-base_logit, *logits))
 
     def _calibrate(self, intercept: float, *logits: np.ndarray) -> np.ndarray:
         """An intercept and slopes for the held-out labels. With few of those, the slopes stay near 1."""
@@ -226,20 +226,20 @@ def _list_features(batch: pa.RecordBatch) -> Columns:
     return columns
 
 
-def _exchange(judges: Broadcast, schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _exchange(models: Broadcast, schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Sum up the pseudo-labels of one partition, per label, learning view and feature."""
-    sums = {(target, view): np.zeros((2, width)) for target in judges.value for view, width in WIDTHS.items()}
+    sums = {(target, view): np.zeros((2, width)) for target in models.value for view, width in WIDTHS.items()}
     taught, sure = Counter(), _logit(schedule.confidence)
     for batch in batches:
         views, _ = describe(batch)
-        for target, judge in judges.value.items():
-            logits = judge.view_logits(views)
+        for target, model in models.value.items():
+            logits = model.view_logits(views)
             for view, other in _OTHER_VIEW.items():
-                gain = np.sign(logits[other]) * (logits[other] - judge.base_logit)
+                gain = np.sign(logits[other]) * (logits[other] - model.base_logit)
                 teaches = (np.abs(logits[other]) >= sure) & (gain >= math.log(schedule.evidence))
                 chosen = teaches & (np.abs(logits[view]) < sure)
                 rows, (slope, curvature) = views[view].where(chosen), sums[target, view]
-                errors = sigmoid(rows.dot(judge.weights[view])) - (logits[other][chosen] > 0)
+                errors = sigmoid(rows.dot(model.weights[view])) - (logits[other][chosen] > 0)
                 rows.add_to(slope, errors)
                 # The log loss curves by at most a quarter, however the step is shared among a row's features.
                 rows.add_to(curvature, row_sums(rows.values, rows.offsets) / 4)
@@ -257,6 +257,6 @@ def _exchange(judges: Broadcast, schedule: Schedule, batches: Iterator[pa.Record
         }
 
 
-def _score(judges: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _score(models: Broadcast, batch: pa.RecordBatch) -> Columns:
     views, n_words = describe(batch)
-    return {"n_words": n_words, **{f"{target}_score": judge.chances(views) for target, judge in judges.value.items()}}
+    return {"n_words": n_words, **{f"{target}_score": model.chances(views) for target, model in models.value.items()}}
