@@ -17,7 +17,7 @@ from tillroll.llm.cotraining import classify_quality
 from tillroll.llm.decontamination import decontaminate
 from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.packing import pack_along_curve
-from tillroll.llm.secrets import find_secrets, redact_secrets
+from tillroll.llm.secret_ledger import find_secrets, redact_secrets
 from tillroll.llm.tokens import vocabulary_path
 from tillroll.storage.scratch import materialize
 from tillroll.storage.warehouse import Warehouse
