@@ -28,6 +28,8 @@ from tillroll.storage.scratch import materialize
 
 _BUCKETS = 512
 _KEY_BITS = 62
+# Long documents gather on the curve. When ranges are chosen, each counts once for every so many of its tokens.
+_TOKENS_PER_VOTE = 1024
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, curve_key long"
 )
@@ -91,16 +93,7 @@ def pack_along_curve(
     # A stored row number lets even the copies of one row be cut into several ranges.
     place = F.concat("place", F.unhex(F.hex(F.monotonically_increasing_id())))
     encoded = materialize(encoded.withColumn("place", place), "encoded")
-
-    # One row per range, so no more than there are shuffle partitions. Only keys and counts are sorted for it.
-    summaries = sorted(
-        encoded.select("place", "doc_tokens")
-        .repartitionByRange(shuffle_partitions(docs.sparkSession), "place")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("place").alias("first"), F.sum("doc_tokens").alias("tokens"))
-        .collect()
-    )
-    bounds, range_starts = [row.first for row in summaries[1:]], offsets_of([row.tokens for row in summaries])
+    bounds, range_starts = _even_ranges(encoded)
     ranged = with_computed(encoded, {"place": F.col("place")}, partial(_find_range, bounds), "range int")
     in_order = ranged.repartitionById(len(bounds) + 1, "range").sortWithinPartitions("place")
     return map_partitions(in_order, partial(_cut, range_starts, stored_as, sequence_length), _PIECES)
@@ -142,6 +135,20 @@ def _encode(vocabulary: str, end_id: int, stored_as: str, dimensions: int, batch
     }
 
 
+def _even_ranges(encoded: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The places that cut the curve into ranges of about equal tokens, and the tokens before each range."""
+    tokens_left = F.sequence("doc_tokens", F.lit(1), F.lit(-_TOKENS_PER_VOTE))
+    votes = encoded.select("place", F.explode(tokens_left).alias("left"))
+    # One row per range, so no more than there are shuffle partitions.
+    ranges = sorted(
+        votes.repartitionByRange(shuffle_partitions(encoded.sparkSession), "place")
+        .groupBy(F.spark_partition_id())
+        .agg(F.min("place").alias("first"), F.sum(F.least("left", F.lit(_TOKENS_PER_VOTE))).alias("tokens"))
+        .collect()
+    )
+    return [row.first for row in ranges[1:]], offsets_of([row.tokens for row in ranges])
+
+
 def _find_range(bounds: list[bytes], batch: pa.RecordBatch) -> Columns:
     return {"range": [bisect_right(bounds, place) for place in batch["place"].to_pylist()]}
 
