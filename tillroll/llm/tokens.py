@@ -156,6 +156,8 @@ class JsonEncoder(Encoder):
     """A file of the ``tokenizers`` library. One with steps that might look across a cut is given whole texts."""
 
     def __init__(self, path: str):
+        # A task has one core. The library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
