@@ -122,11 +122,11 @@ class Transaction(Snapshot):
         return self.read(table)
 
     def compact(self, table: str) -> None:
-        """Merge the small folders that appends have left, per partition. Data outside the warehouse stays."""
-        home, schema = self._warehouse.root, self._schema(table)
+        """Merge the small folders that appends have left, per partition. Adopted data stays where it is."""
+        homes, schema = tuple(f"{self._warehouse.table_folder(name)}/" for name in self._tables), self._schema(table)
         small = defaultdict(set)
         for path, partition in self._parts(table):
-            if path.startswith(f"{home}/") and self._warehouse.files.size(path) < _SMALL_FOLDER_BYTES:
+            if path.startswith(homes) and self._warehouse.files.size(path) < _SMALL_FOLDER_BYTES:
                 small[partition].add(path)
         for partition, folders in small.items():
             if len(folders) > 1:
