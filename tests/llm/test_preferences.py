@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from itertools import takewhile
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import with_extras
 from tests.support import frame, plan_of
 from tillroll.llm.corpus import TABLES
@@ -77,5 +80,16 @@ def test_odd_conversations_each_have_a_defined_result(session):
     assert [(row.prompt, row.chosen, row.rejected, row.status) for row in rows] == [case[2] for case in cases]
 
 
+def test_a_giant_conversation_is_shared_by_all_tasks_and_a_much_repeated_number_is_one_turn(as_if_large):
+    rows = as_if_large.range(60_000).selectExpr("id % 2 AS conv_id", "if(id % 2 = 0, id div 2, 0) AS turn", "id")
+    chosen = rows.selectExpr("conv_id", "turn", "'a' AS role", "string(id) AS text")
+    pairs = format_preferences(chosen, chosen.where("text != '30000'"), PLAIN, turns_per_part=100)
+    parts = sorted(pairs.withColumn("task", F.spark_partition_id()).collect())
+    least = min(map(str, range(1, 60_000, 2)), key=lambda text: sha256(text.encode()).digest())
+    assert (parts[-1].conv_id, parts[-1].prompt, parts[-1].status) == (1, f"<a:{least}>", "ambiguous")
+    assert [part.shared_turns for part in parts[:-1]] == [100] * 150 + [0] * 150
+    assert {part.status for part in parts[:-1]} == {"ok"} and len({part.task for part in parts}) == 4
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert formatted(spark, [], []) == []

@@ -3,8 +3,8 @@
 A chosen and a rejected conversation agree up to some turn. What they share is rendered once, as the prompt. What
 follows is rendered for each as a completion, with a mask of the characters that the loss is taken over.
 
-Only Spark's own expressions are used. Turns are compared where they meet, one number at a time, and no task ever
-holds more than one part of a conversation.
+Only Spark's own expressions are used. Where the sides fork is found from digests. The texts are shuffled once, by
+conversation and part, so no task ever holds more than one part of a conversation.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stack
-from tillroll.operators.skew import skew_join
+from tillroll.operators.skew import Salting, skew_join
 from tillroll.storage.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
+_PART = ["conv_id", "part"]
 _AFTER_ALL_TURNS = 2**63 - 1
 
 
@@ -66,76 +67,81 @@ def format_preferences(
     further parts, to be joined in order. The status is the first that applies:
 
     * ``unpaired``: only one table has the conversation.
-    * ``ambiguous``: a table has different turns under one number. The least by role and text is used.
+    * ``ambiguous``: a table has different turns under one number. The least by role and SHA-256 is used.
     * ``identical``: the two never differ, so all is prompt.
     * ``untrainable``: a completion has no turn of a trained role.
     * ``ok``.
 
     Repeated rows count once. A null text is empty, a null role is the template's unknown role, and a null turn
-    comes after all others, in the last part. Rows with a null ``conv_id`` belong to no conversation and give no
+    comes after all others of the first part. Rows with a null ``conv_id`` belong to no conversation and give no
     row, nor do empty tables. Texts of any length are compared and rendered whole. Other columns are ignored.
     """
-    turns = _aligned_turns(chosen, rejected, template)
-    is_numbered = F.col("turn") < _AFTER_ALL_TURNS
-    part = F.when(is_numbered, F.expr(f"greatest(turn, 0) div {int(turns_per_part)}"))
-    conversations = turns.groupBy("conv_id").agg(
-        F.min(F.when(~F.col("same"), F.col("turn"))).alias("fork"),
-        F.coalesce(F.max(part), F.lit(0)).alias("last_part"),
-        F.bool_or("ambiguous").alias("ambiguous"),
-        (F.bool_or(_role("chosen").isNotNull()) & F.bool_or(_role("rejected").isNotNull())).alias("paired"),
-        *(F.max(F.when(_role(side).isin(*template.trained_roles), F.col("turn"))).alias(side) for side in _SIDES),
-    )
-    status = (
-        F.when(~F.col("paired"), "unpaired")
-        .when(F.col("ambiguous"), "ambiguous")
-        .when(F.col("fork").isNull(), "identical")
-        .when((F.col("chosen") >= F.col("fork")) & (F.col("rejected") >= F.col("fork")), "ok")
-        .otherwise("untrainable")
-    )
-    verdicts = conversations.select("conv_id", "fork", "last_part", status.alias("status"))
-
-    parts = (
-        skew_join(turns, materialize(verdicts, "forks"), "conv_id")
-        .groupBy("conv_id", F.coalesce(part, "last_part").alias("part"), "status")
-        .agg(
-            F.count_if(F.col("fork").isNull() | (F.col("turn") < F.col("fork"))).alias("shared_turns"),
-            F.sort_array(F.collect_list(F.struct("turn", "same", *_SIDES))).alias("turns"),
-        )
-    )
-    shared = F.col("shared_turns").cast("int")
-    rest = F.slice("turns", shared + 1, F.size("turns"))
-    other_side = F.transform(rest, lambda turn: F.when(turn.same, turn.chosen).otherwise(turn.rejected))
-    parts = parts.withColumns({"chosen": F.array_compact(rest.chosen), "rejected": F.array_compact(other_side)})
+    rows = _both_sides(chosen, rejected, template, turns_per_part)
+    digests = rows.withColumns({side: F.col(side).dropFields("text") for side in _SIDES})
+    parts = _aligned(rows).groupBy(*_PART).agg(F.sort_array(F.collect_list(F.struct("place", *_SIDES))).alias("turns"))
+    parts = parts.join(_verdicts(_aligned(digests), template), _PART)
+    fork = F.col("fork")
+    shared = F.filter("turns", lambda turn: fork.isNull() | (turn.place < fork))
+    rest = F.filter("turns", lambda turn: turn.place >= fork)
+    parts = parts.withColumns({"shared": shared.chosen, **{side: F.array_compact(rest[side]) for side in _SIDES}})
     return parts.select(
-        "conv_id",
-        "part",
-        "shared_turns",
-        template.render(F.slice("turns.chosen", 1, shared)).alias("prompt"),
+        *_PART,
+        F.size("shared").cast("long").alias("shared_turns"),
+        template.render(F.col("shared")).alias("prompt"),
         *(template.render(F.col(side)).alias(side) for side in _SIDES),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
         "status",
     )
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One stored row per turn number. Where both sides are the ``same``, only the chosen turn is kept."""
-    message = F.struct(
-        F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role)).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+def _both_sides(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The rows of both tables with their ``part``, and their turn in the column of their side."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    message = F.struct(role.alias("role"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
+    part = F.expr(f"greatest(bigint(turn), 0) div {int(turns_per_part)}").alias("part")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn")
     sides = [
-        table.where(F.col("conv_id").isNotNull()).select("conv_id", turn, message.alias(side))
+        _thinned(table.where(F.col("conv_id").isNotNull()).select("conv_id", part, turn, message.alias(side)), side)
         for side, table in zip(_SIDES, (chosen, rejected), strict=True)
     ]
-    digests = [F.when(F.col(side).isNotNull(), F.xxhash64(side)) for side in _SIDES]
-    conflicts = [F.min(digest) != F.max(digest) for digest in digests]
-    aligned = stack(*sides).groupBy("conv_id", "turn").agg(
-        *(F.min(side).alias(side) for side in _SIDES), F.greatest(*conflicts).alias("ambiguous")
-    )
-    same = F.col("chosen").eqNullSafe(F.col("rejected"))
-    return materialize(aligned.withColumns({"same": same, "rejected": F.when(~same, F.col("rejected"))}), "turns")
+    return stack(*sides)
+
 
+def _thinned(turns: DataFrame, side: str) -> DataFrame:
+    """Of a hot conversation, only the least and the greatest turn under each number. No other can matter."""
+    salting = Salting.measure(turns, "conv_id")
+    if not salting.hot_keys:
+        return turns
+    extremes = turns.where(salting.is_hot()).groupBy(*_PART, "turn").agg(F.array(F.min(side), F.max(side)).alias(side))
+    return stack(turns.where(~salting.is_hot()), extremes.withColumn(side, F.explode(F.array_distinct(side))))
 
-def _role(side: str) -> Column:
-    return F.when(F.col("same"), F.col("chosen.role")).otherwise(F.col(f"{side}.role"))
+
+def _aligned(rows: DataFrame) -> DataFrame:
+    """One row per ``place`` in a conversation, with the turn of each side, dealt out by conversation and part."""
+    ambiguous = F.greatest(*(F.min(side) != F.max(side) for side in _SIDES)).alias("ambiguous")
+    numbers = rows.repartition(*_PART).groupBy(*_PART, "turn")
+    aligned = numbers.agg(*(F.min(side).alias(side) for side in _SIDES), ambiguous)
+    return aligned.withColumn("place", F.struct("part", "turn"))
+
+
+def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part, the ``fork`` at which the sides of its conversation first differ, and their ``status``."""
+    trained = {side: F.when(F.col(side).role.isin(*template.trained_roles), F.col("place")) for side in _SIDES}
+    parts = turns.groupBy(*_PART).agg(
+        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("place"))).alias("first_difference"),
+        F.bool_or("ambiguous").alias("ambiguous"),
+        *(F.count(side).alias(f"{side}_turns") for side in _SIDES),
+        *(F.max(trained[side]).alias(f"{side}_last_trained") for side in _SIDES),
+    )
+    parts = materialize(parts, "parts")
+    fork = F.min("first_difference")
+    status = (
+        F.when(F.least(*(F.sum(f"{side}_turns") for side in _SIDES)) == 0, "unpaired")
+        .when(F.bool_or("ambiguous"), "ambiguous")
+        .when(fork.isNull(), "identical")
+        .when((F.max("chosen_last_trained") >= fork) & (F.max("rejected_last_trained") >= fork), "ok")
+        .otherwise("untrainable")
+    )
+    conversations = parts.groupBy("conv_id").agg(fork.alias("fork"), status.alias("status"))
+    return skew_join(parts.select(*_PART), conversations, "conv_id")
