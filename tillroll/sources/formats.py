@@ -59,9 +59,9 @@ def _parse_json(lines: DataFrame, line: Column, record: StructType, name: str) -
 CSV_LINES, JSON_LINES = LineFormat(_parse_csv, header_lines=1), LineFormat(_parse_json, header_lines=0)
 
 
-def read_csv(files: DataFrame, record: StructType) -> DataFrame:
-    """Comma-separated lines with the record's fields by position. The first line is skipped whatever it holds."""
-    return read_lines(files, F.lit("csv"), {"csv": (CSV_LINES, record)})
+def read_csv(files: DataFrame, record: StructType, header_lines: int = CSV_LINES.header_lines) -> DataFrame:
+    """Comma-separated lines with the record's fields by position. Header lines are skipped whatever they hold."""
+    return read_lines(files, F.lit("csv"), {"csv": (LineFormat(_parse_csv, header_lines), record)})
 
 
 def read_json_lines(files: DataFrame, record: StructType) -> DataFrame:
