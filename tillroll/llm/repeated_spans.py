@@ -2,7 +2,7 @@
 
 Every run of several consecutive sentences is hashed, and the hashes are joined across the corpus. The first
 occurrence of a span stays, and the sentences under every later one go. Spans slide one sentence at a time, so a
-long passage goes as a whole. Only hashes are joined, and each with a single row: that of its first occurrence.
+long passage goes as a whole. Equal hashes meet in one shuffle and are ranked there, so no pairs are formed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -20,7 +20,8 @@ from tillroll.llm.arrays import ranges
 from tillroll.llm.batches import Columns, map_batches, with_computed
 from tillroll.llm.corpus import Carried, identity, read_corpus, text_bytes
 from tillroll.llm.words import Words, byte_class, merge_spans, replace_spans
-from tillroll.operators.skew import skew_join
+from tillroll.operators.frames import stack
+from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.storage.scratch import materialize, scratch_space
 
 _STOP, _CLOSER, _LINE_FEED = map(byte_class, (rb"[.!?]", rb"""["')\]]""", rb"\n"))
@@ -91,12 +92,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """
     carried, keys = Carried(docs), identity()
     rows = carried.beside({**keys, "bytes": text_bytes()})
-    place = F.struct("id_order", "fingerprint", "start")
     with scratch_space(docs.sparkSession) as store:
         spans = store(map_batches(rows.select(*keys, "bytes"), partial(_hash_spans, rule), _SPANS))
-        firsts = spans.groupBy("span", "span_check").agg(F.min(place).alias("first"), F.count("*").alias("seen"))
-        repeated = store(firsts.where("seen > 1").drop("seen"))
-        later = skew_join(spans, repeated, "span", also_on=["span_check"]).where(place != F.col("first"))
+        salting = Salting.measure(spans, "span")
+        ranked = store(_mark_later(salting.deal(spans), SALT).where(F.col("is_later") | salting.is_hot()).drop(SALT))
+        # A hot span was ranked in many parts. The firsts of those parts meet in a final.
+        final = _mark_later(ranked.where("NOT is_later").distinct())
+        later = stack(ranked, final).where("is_later")
         cuts = materialize(later.groupBy(*keys).agg(F.collect_set(F.array("start", "end")).alias("cuts")), "cuts")
     marked = skew_join(rows.drop("bytes"), cuts, "fingerprint", "left", also_on=["id_order"])
     text = carried.neutral("text")
@@ -111,6 +113,12 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+def _mark_later(spans: DataFrame, *within: str) -> DataFrame:
+    """The same place in a repeated row ties with itself, and so is not later."""
+    same_span = Window.partitionBy("span", "span_check", *within).orderBy("id_order", "fingerprint", "start")
+    return spans.withColumn("is_later", F.rank().over(same_span) > 1)
+
+
 def _hash_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["bytes"], apart=_UNSPACED)
     texts, firsts, ends = rule.spans(words)
