@@ -8,11 +8,18 @@ import zlib
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import assert_extras_carried, docs_frame, read_rows, with_extras
 from tests.support import in_order, plan_of, rows_of
-from tillroll.llm.sharding import communication_matrix, hypergeometric, shard_manifest, shuffle_into_shards
+from tillroll.llm.sharding import (
+    communication_matrix,
+    hypergeometric,
+    shard_manifest,
+    shuffle_into_shards,
+    write_shards,
+)
 
 
 def assert_by_chance(observed: Counter, expected: dict) -> None:
@@ -66,6 +73,14 @@ def test_neither_shard_nor_slot_tells_where_a_row_came_from(as_if_large):
     assert sorted(placed) == rows_of(shuffle_into_shards(rows, 4)) != rows_of(shuffle_into_shards(rows, 4, seed=1))
 
 
+def test_a_shard_is_written_by_several_tasks_and_its_files_are_in_slot_order(as_if_large, tmp_path):
+    write_shards(as_if_large.range(1001), str(tmp_path / "shards"), 2)
+    for shard, size in enumerate((501, 500)):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) == 2 and slots == list(range(size))
+
+
 def test_other_columns_are_carried_and_namesakes_replaced(spark):
     docs = with_extras(docs_frame(spark, [(1, "same")] * 5), "shard", "SLOT", "ends", "section", "before")
     placed = shuffle_into_shards(docs, 2)

@@ -23,10 +23,8 @@ from tillroll.llm.corpus import Carried, read_corpus, text_bytes
 from tillroll.operators.sizes import shuffle_partitions
 from tillroll.storage.scratch import materialize
 
-# Bounds the matrix, which is drawn in one place and broadcast. It also needs a line of its own for one partition.
+# Bounds the matrix, which is drawn in one place and broadcast. Beyond it, partitions are taken together.
 _MOST_MATRIX_CELLS = 2**20
-# A shard is permuted in random sections, which reach tasks by hash. Several for each task even out their sizes.
-_SECTIONS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -90,20 +88,28 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     lines = [{"source": at, "ends": list(accumulate(line))} for at, line in zip(sizes, matrix, strict=True)]
     routes = F.from_json(F.lit(json.dumps(lines)), "array<struct<source: int, ends: array<long>>>")
 
-    sections = math.ceil(_SECTIONS_PER_TASK * shuffle_partitions(spark) / shards)
+    # A shard is permuted in random sections, one to a task, so it may be far larger than a task could sort.
+    per_shard = math.ceil(shuffle_partitions(spark) / shards)
+    section = F.col("shard") * per_shard + F.pmod(_draw("section", seed), F.lit(per_shard)).cast("int")
     dealt = (
         permuted.join(F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(routes))), "source")
         .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
-        .withColumn("section", F.pmod(_draw("section", seed), F.lit(sections)))
+        .withColumn("section", section)
         .drop("ends")
     )
-    # A few rows for each shuffle partition, or one for each shard.
+    # One row for each section.
     counts = dealt.groupBy("shard", "section").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
-    starts = counts.select("shard", "section", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("shard", "section").orderBy(_draw("slot", seed), "source", "rank"))
-    placed = dealt.join(F.broadcast(starts), ["shard", "section"]).withColumn("slot", F.col("before") + within - 1)
-    return carried.restore(placed, ["shard", "slot"])
+    starts = counts.select("section", before.alias("before"))
+    exchanged = dealt.join(F.broadcast(starts), "section").repartitionById(shards * per_shard, "section")
+    within = F.row_number().over(Window.partitionBy("section").orderBy(_draw("slot", seed), "source", "rank"))
+    return carried.restore(exchanged.withColumn("slot", F.col("before") + within - 1), ["shard", "slot"])
+
+
+def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
+    """Shuffle rows into the folders ``shard=<n>`` of a new ``path``. A shard's files, by name, are in slot order."""
+    placed = shuffle_into_shards(rows, shards, seed)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
