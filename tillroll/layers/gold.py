@@ -93,16 +93,20 @@ def price_demand(demand: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sum_by_country(source: GoldSource) -> DataFrame:
-    return credit_countries(source.lines(), source.accounts("country"), keys_like=source.sales)
+    countries = source.stored.customers.select("country")
+    return credit_countries(source.lines(), source.accounts("country"), keys_like=source.sales, texts_like=countries)
 
 
-def credit_countries(lines: DataFrame, accounts: DataFrame, keys_like: DataFrame) -> DataFrame:
+def credit_countries(
+    lines: DataFrame, accounts: DataFrame, keys_like: DataFrame, texts_like: DataFrame | None = None
+) -> DataFrame:
     """Revenue, distinct sales and distinct customers of each country that ``accounts`` credits the lines to.
 
     Lines are summed per customer before they meet the countries. The guest checkout may have every country
     and a third of the sales, and those are never multiplied out.
     """
-    credited = skew_join(_sum_by_buyer(lines, keys_like), accounts, "customer_id", keys_like=keys_like)
+    buyers = _sum_by_buyer(lines, keys_like)
+    credited = skew_join(buyers, accounts, "customer_id", keys_like=keys_like, texts_like=texts_like)
     return credited.groupBy("country").agg(
         F.sum(F.col("amount") * F.col("weight")).alias("total_sales"),
         (F.sum("own_ids") + F.count_distinct("shared_id")).alias("number_of_sales"),

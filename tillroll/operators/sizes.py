@@ -30,17 +30,22 @@ def looks_small(frame: DataFrame) -> bool:
     return planned_bytes(frame) <= _threshold(frame.sparkSession)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame looks small and is. Long, repetitive values hide in small files, so they are measured."""
+def fits_broadcast(frame: DataFrame, texts_like: DataFrame | None = None) -> bool:
+    """Whether the frame looks small and is. Long, repetitive values hide in small files, so they are measured.
+
+    ``texts_like`` is a frame that holds at least as much text but is cheaper to scan, such as its source.
+    """
     if not looks_small(frame):
         return False
+    frame = frame if texts_like is None else texts_like
     numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
     texts = [field.name for field in numbered.schema if isinstance(field.dataType, StringType | BinaryType)]
     nested = [field.name for field in numbered.schema if not isinstance(field.dataType, AtomicType)]
     if not texts and not nested:
         return True
-    sizes = numbered.agg(*(F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts + nested)).collect()
-    return sum(size or 0 for size in sizes[0]) <= _DECODED_ALLOWANCE * _threshold(frame.sparkSession)
+    sizes = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts + nested)
+    (measured,) = numbered.coalesce(1).agg(*sizes).collect()
+    return sum(size or 0 for size in measured) <= _DECODED_ALLOWANCE * _threshold(frame.sparkSession)
 
 
 def _threshold(spark: SparkSession) -> int:

@@ -37,16 +37,18 @@ def skew_join(
     *,
     also_on: Sequence[str] = (),
     keys_like: DataFrame | None = None,
+    texts_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join of ``facts`` with ``dimension`` on ``key`` and ``also_on``.
 
     A dimension within the session's broadcast threshold is broadcast, and the facts are not shuffled at
     all. Facts within it, such as a micro-batch, first pick their own rows out of the dimension. If both are
     large, the hot keys are salted. ``keys_like`` is a frame whose ``key`` is distributed like that of the
-    facts but is cheaper to scan, such as the table they were derived from.
+    facts but is cheaper to scan, such as the table they were derived from. ``texts_like`` is the same for
+    the text of the dimension.
     """
     keys = [key, *also_on]
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, texts_like):
         return facts.join(F.broadcast(dimension), keys, how)
     if looks_small(dimension):
         # Left to itself, Spark would go by that look and broadcast it.

@@ -87,15 +87,16 @@ def load_deliveries(
     entity = F.col("entity")
     routed = route(deliveries).where(entity.isin(*entities))
     noted = transaction.append(LOAD_HISTORY, _new_history(routed, transaction.read(LOAD_HISTORY), arrived))
-    taken = noted.where("loaded").select(*_DELIVERY)
+    # Keys of a fixed width keep the list of files small, whatever their names.
+    keys, name_hash = ["delivery_id", "name_hash"], F.xxhash64("file_name").alias("name_hash")
+    routed, taken = routed.select("*", name_hash), noted.where("loaded").select("delivery_id", name_hash)
     with scratch_space(transaction.spark) as store:
         if fits_broadcast(taken):
-            files = routed.join(F.broadcast(taken), _DELIVERY, "left_semi")
+            files = routed.join(F.broadcast(taken), keys, "left_semi")
         else:
             # Those passed over are usually few. While they can be broadcast, no body is shuffled.
-            passed_over = store(routed.select(*_DELIVERY).join(taken, _DELIVERY, "left_anti"))
-            files = routed.join(passed_over, _DELIVERY, "left_anti")
-        files = files.withColumnsRenamed({"file_name": "source_file", "arrived_at": "loaded_at"}).drop("delivery_id")
+            files = routed.join(store(routed.select(*keys).join(taken, keys, "left_anti")), keys, "left_anti")
+        files = files.withColumnsRenamed({"file_name": "source_file", "arrived_at": "loaded_at"}).drop(*keys)
         records = read_lines(files, entity, {name: (_FORMATS[name], RECORDS[name]) for name in entities})
         bronze = F.coalesce(*(F.when(entity == name, BRONZE_TABLES[name]) for name in entities))
         tables = {BRONZE_TABLES[name]: BRONZE[name] for name in entities} | {REJECTED_LINES: _REJECTS}
