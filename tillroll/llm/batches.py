@@ -29,6 +29,8 @@ Columns = Mapping[str, Sequence]
 
 BATCH_BYTES = 2**20
 _BATCH_ROWS = 4096
+# What Spark hands to Python at once, unless the session has chosen. Both sides hold it several times over.
+_HANDOVER_SETTING, _HANDOVER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
 _SUPPLIED, _SUPPLY_LOCK = WeakSet(), threading.Lock()
 
 
@@ -39,7 +41,7 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace each partition by the rows that ``work`` makes of its batches."""
-    _supply_executors(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,7 @@ def with_computed(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add or replace the columns of ``schema``, computed row for row. Only the ``inputs`` leave the JVM."""
-    _supply_executors(frame.sparkSession)
+    _prepare(frame.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -107,6 +109,12 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in fields], schema=fields)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_HANDOVER_SETTING, None) is None:
+        spark.conf.set(_HANDOVER_SETTING, _HANDOVER_BYTES)
+    _supply_executors(spark)
+
+
 def _supply_executors(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they needn't have it installed."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
