@@ -33,6 +33,7 @@ def as_if_large(spark) -> SparkSession:
     Its time zone is far from UTC and has daylight saving, which must not show in any result.
     """
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
