@@ -1,4 +1,4 @@
-"""Bronze: every customer, product and sale record as it was loaded. Rows are only ever appended.
+"""Bronze: every customer, product and sale record as it was loaded. Only a rollback or an erasure changes a row.
 
 Every job reads the bronze of its warehouse, which is where the loads put their rows. A table that the warehouse
 doesn't have yet is read from the data folder.
@@ -6,6 +6,7 @@ doesn't have yet is read from the data folder.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from tillroll.operators.frames import stack
 from tillroll.schemas import BRONZE, ENTITIES
 from tillroll.sources.tables import read_table, stream_folders, stream_table, table_path
 from tillroll.storage.files import Files
-from tillroll.storage.increments import bookmark, follow, only_grew, split_at
-from tillroll.storage.warehouse import Snapshot, Warehouse
+from tillroll.storage.increments import bookmark, follow, only_grew
+from tillroll.storage.rewrite import Change, rewrite_folders
+from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
 BRONZE_TABLES = {entity: f"bronze.raw_{entity}" for entity in ENTITIES}
 
@@ -82,8 +84,21 @@ def open_for_loading(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def loaded_rows(snapshot: Snapshot, entity: str) -> DataFrame:
     """The rows that the warehouse's own loads brought, without those that it was started from."""
     table = BRONZE_TABLES[entity]
+    return snapshot.read_folders(table, snapshot.folders(table)[len(_adopted(snapshot, table)) :])
+
+
+def correct_rows(transaction: Transaction, table: str, folders: Collection[str], change: Change) -> None:
+    """Rewrite some folders of a table, keeping the rows that it was started from apart from those loaded since."""
+    adopted = set(_adopted(transaction, table))
+    rewrite_folders(transaction, table, set(folders) & adopted, change)
+    rewrite_folders(transaction, table, set(folders) - adopted, change)
+    if adopted:
+        transaction.record_progress(f"adopted {table}", bookmark(transaction, table, len(adopted)))
+
+
+def _adopted(snapshot: Snapshot, table: str) -> list[str]:
     mark = snapshot.progress(f"adopted {table}")
-    return split_at(snapshot, table, mark)[1] if mark and only_grew(snapshot, table, mark) else snapshot.read(table)
+    return snapshot.folders(table)[: mark[0]] if mark and only_grew(snapshot, table, mark) else []
 
 
 def count_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, exact
-from tillroll.layers.bronze import BRONZE_TABLES, Bronze
-from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS, GoldSource, write_gold
-from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, SALES_ENRICHED, rebuild_silver
+from tillroll.layers.bronze import BRONZE_TABLES
+from tillroll.layers.gold import CLIENT_ACTIVITY, SALES_BY_COUNTRY, TOP_PRODUCTS
+from tillroll.layers.rebuild import rebuild_layers
+from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, SALES_ENRICHED
 from tillroll.operators.frames import stack
 from tillroll.sources.deliveries import delivery_batches, read_deliveries
 from tillroll.sources.tables import LOAD_BATCH_BYTES
@@ -45,9 +46,7 @@ def build_from_nothing(warehouse: Warehouse, deliveries: DataFrame, batches: Seq
             transaction.record_progress(_UNFINISHED, True)
     with warehouse.transaction() as transaction:
         transaction.record_progress(_UNFINISHED, False)
-        bronze = Bronze.from_warehouse(transaction)
-        silver = rebuild_silver(transaction, bronze)
-        write_gold(transaction, GoldSource(silver.customers, silver.products, bronze.sales))
+        rebuild_layers(transaction)
 
 
 def inventory(snapshot: Snapshot) -> DataFrame:

@@ -44,7 +44,11 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove(folder)
+
+    def remove(self, folder: str) -> None:
+        """Only for a folder that the caller named and made itself in this run."""
+        self._system.delete(self._path(folder), True)
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files in and below a folder."""

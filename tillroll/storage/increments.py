@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from tillroll.storage.warehouse import Snapshot, Warehouse
 
 
-def bookmark(snapshot: Snapshot, table: str) -> list:
-    """A small JSON value that stands for all that the table holds now."""
-    return _bookmark(snapshot.folders(table))
+def bookmark(snapshot: Snapshot, table: str, folders: int | None = None) -> list:
+    """A small JSON value that stands for all that the table holds now, or for its first ``folders``."""
+    return _bookmark(snapshot.folders(table)[:folders])
 
 
 def only_grew(snapshot: Snapshot, table: str, mark: list) -> bool:

@@ -53,6 +53,9 @@ class Snapshot:
         parts = self._tables[table]["parts"]
         return [path for path, partition in parts if partitions is None or partition in partitions]
 
+    def partitions(self, table: str) -> set[int | None]:
+        return {partition for _, partition in self._parts(table)}
+
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         return self.read_folders(table, self.folders(table, partitions))
 
@@ -70,6 +73,9 @@ class Snapshot:
         """What ``record_progress`` last stored for the step, or None."""
         return self._progress.get(step)
 
+    def _parts(self, table: str) -> list[list]:
+        return self._tables[table]["parts"] if self.has(table) else []
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
@@ -99,6 +105,13 @@ class Transaction(Snapshot):
         kept = [part for part in self._parts(table) if part[1] not in values]
         self._set(table, rows.schema, kept + (self._write(table, rows, partition) if values else []))
 
+    def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame, partition: int | None) -> None:
+        """Put ``rows``, all of one partition, where the first of some folders stood, or last. Nothing is shuffled."""
+        parts, ((written, _),) = self._parts(table), self._write(table, rows, None)
+        place = next((place for place, (path, _) in enumerate(parts) if path in folders), len(parts))
+        later = [part for part in parts[place:] if part[0] not in folders]
+        self._set(table, rows.schema, [*parts[:place], [written, partition], *later])
+
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Add rows to the table, and return the added rows as stored."""
         if self.has(table) and self._columns(table) != rows.dtypes:
@@ -158,10 +171,9 @@ class Transaction(Snapshot):
         return [[f"{folder}/{name}", int(name.partition("=")[2])] for name in names]
 
     def _new_folder(self, table: str) -> str:
-        return f"{self._warehouse.table_folder(table)}/{uuid4().hex}"
-
-    def _parts(self, table: str) -> list[list]:
-        return self._tables[table]["parts"] if self.has(table) else []
+        folder = f"{self._warehouse.table_folder(table)}/{uuid4().hex}"
+        self._warehouse._own_folders.add(folder)
+        return folder
 
     def _columns(self, table: str) -> list[tuple[str, str]]:
         return [(field.name, field.dataType.simpleString()) for field in self._schema(table)]
@@ -178,6 +190,7 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self._known_version = 0
+        self._own_folders: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
@@ -213,10 +226,17 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes. Safe to expire while no job is running."""
         snapshot = self.snapshot()
-        used = {path.partition(f"/{_PARTITION}=")[0] for table in snapshot.tables() for path in snapshot.folders(table)}
+        used = {path for table in snapshot.tables() for path in snapshot.folders(table)}
+        divided = {path.rpartition(f"/{_PARTITION}=")[0] for path in used}
         homes = filter(self.files.exists, map(self.table_folder, snapshot.tables()))
-        written = (f"{home}/{name}" for home in homes for name in self.files.folder_names(home))
-        return [folder for folder in written if folder not in used]
+        written = [f"{home}/{name}" for home in homes for name in self.files.folder_names(home)]
+        parts = [f"{path}/{name}" for path in written if path in divided for name in self.files.folder_names(path)]
+        return [folder for folder in written + parts if folder not in used and folder not in divided]
+
+    def remove_own_retired_folders(self) -> None:
+        """Remove the retired folders that this very object wrote. Snapshots that still read them are spoilt."""
+        for folder in self._own_folders.intersection(self.retired_folders()):
+            self.files.remove(folder)
 
     def _commit(self, base: dict, wanted: dict) -> None:
         changes = {
