@@ -57,7 +57,7 @@ SALE_LINES = (
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
-    return {
+    drawn = {
         "raw_customers": _with_repeats(draw, [_customer(draw) for _ in range(150)]),
         "raw_products": _with_repeats(draw, [_product(draw) for _ in range(90)]),
         "raw_sales": _with_repeats(draw, [_sale(draw) for _ in range(900)]),
@@ -65,6 +65,25 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "archive_files": _archive(),
         "suite_rules": _rules(),
     }
+    return {table: rows + _to_correct().get(table, []) for table, rows in drawn.items()}
+
+
+def _to_correct() -> dict[str, list[tuple]]:
+    """A day's load to withdraw, and two customers who were last seen long ago."""
+    bad_day, long_ago = ("files_2025-02-14", LOAD_TIMES[8]), ("old_files", LOAD_TIMES[1])
+    return {
+        "raw_customers": [
+            (2, "Wrong Name", None, "wrong@shop.example", *bad_day),
+            *((50, name, "Peru", mail, *long_ago) for name in ("Ida", "Ida B", None) for mail in ("i@b.example", None)),
+            (51, "Never Bought", "", "", *long_ago),
+        ],
+        "raw_products": [(50, None, "Bad Day", 5.0, *bad_day), (2, "Wrong Price", "Home", 7.0, *bad_day)],
+        "raw_sales": [
+            (700, 2, 50, None, date(2025, 6, 2), *bad_day),
+            (701, 1, 1, 3, date(2025, 6, 2), *bad_day),
+            (702, 50, 1, 2, date(2024, 2, 29), *long_ago),
+        ],
+    }
 
 
 def _with_repeats(draw: random.Random, rows: list[tuple]) -> list[tuple]:

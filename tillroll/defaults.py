@@ -21,6 +21,12 @@ RESTATE_FROM = datetime(2025, 9, 30)
 # The incremental load stops here once, and picks up the later deliveries after a restart.
 RESTART_AT = datetime(2025, 10, 2)
 
+# The load that a rollback withdraws.
+WITHDRAWN_DATE = date(2025, 2, 14)
+
+# Customers last seen before this day have their names and addresses erased.
+DORMANT_BEFORE = date(2024, 10, 1)
+
 # Models learn only from sales dated before these days.
 HOLDOUT_FROM = date(2025, 7, 1)
 FORECAST_FROM = date(2025, 9, 1)

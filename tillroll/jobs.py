@@ -11,7 +11,7 @@ from tillroll.audits import duplicates, headers, loads, reconciliation, resends
 from tillroll.history import activity, backfill, current, restatement, versions
 from tillroll.layers import bronze, gold, silver
 from tillroll.models import categories, forecast, recommendations, repeat_purchase, segments
-from tillroll.plans import daily, first_build
+from tillroll.plans import archived, daily, day_by_day, erasure, first_build, handover, rollback
 from tillroll.quality import drift, gate, profile, registered, report, session, suites
 from tillroll.sources import archive, deliveries, exports
 from tillroll.streaming import files_to_gold, loader, sales, totals
@@ -21,6 +21,11 @@ GROUPS = {
         daily.daily_run,
         daily.daily_run_quarantine,
         first_build.warehouse_first_build,
+        day_by_day.warehouse_day_by_day,
+        archived.archive_to_gold,
+        handover.export_handover,
+        rollback.load_rollback,
+        erasure.customer_erasure,
     ),
     "Loading and exporting": (
         deliveries.landing_routes,

@@ -1 +1 @@
-"""Whole runs that chain loading, silver, the gate and gold."""
+"""Whole runs that chain loading, silver, the gate and gold, or carry a correction through them."""

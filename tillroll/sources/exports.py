@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
-from tillroll.layers.bronze import read_bronze
+from tillroll.functions.dates import ALL_DATES, from_epoch_millis
+from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.operators.concurrent import concurrently
 from tillroll.operators.frames import stack
 from tillroll.schemas import RECORDS
@@ -27,15 +28,23 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 _CSV_FILES = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 
+def exports_root(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/exports"
+
+
+def dated_folder(exports_dir: str, entity: str, run_date: date) -> str:
+    return f"{exports_dir.rstrip('/')}/{entity}_{run_date.isoformat()}"
+
+
 def export_folder(warehouse: Warehouse, entity: str, run_date: date) -> str:
-    return f"{warehouse.root}/exports/{entity}_{run_date.isoformat()}"
+    return dated_folder(exports_root(warehouse), entity, run_date)
 
 
 def write_csv(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
     """Export customers or products, and return what the written files hold."""
-    record, folder = RECORDS[entity], export_folder(warehouse, entity, run_date)
-    _publish(warehouse, folder, rows.select(*record.names), "csv", **_CSV_FILES)
-    return rows.sparkSession.read.options(**_CSV_FILES).csv(folder, record, multiLine=True, mode="FAILFAST")
+    names = RECORDS[entity].names
+    _publish(warehouse, export_folder(warehouse, entity, run_date), rows.select(*names), "csv", **_CSV_FILES)
+    return read_export(warehouse.spark, exports_root(warehouse), entity, run_date).select(*names)
 
 
 def write_json_lines(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
@@ -45,6 +54,30 @@ def write_json_lines(warehouse: Warehouse, entity: str, rows: DataFrame, run_dat
     return rows.sparkSession.read.text(folder).toDF("json_line")
 
 
+def export_bronze(warehouse: Warehouse, bronze: Bronze, run_date: date) -> None:
+    """Export all three tables under one date."""
+    concurrently(
+        warehouse.spark,
+        partial(write_csv, warehouse, "customers", bronze.customers, run_date),
+        partial(write_csv, warehouse, "products", bronze.products, run_date),
+        partial(write_json_lines, warehouse, "sales", bronze.sales, run_date),
+    )
+
+
+def read_export(spark: SparkSession, exports_dir: str, entity: str, run_date: date) -> DataFrame:
+    """An export's records as bronze rows, loaded when their file was written. A damaged record stops the read."""
+    record, folder = RECORDS[entity], dated_folder(exports_dir, entity, run_date)
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lineage = {
+        "source_file": F.concat_ws("/", F.lit(folder.rpartition("/")[2]), "_metadata.file_name"),
+        "loaded_at": F.convert_timezone(None, F.lit("UTC"), written),
+    }
+    if entity == "sales":
+        sales = spark.read.json(folder, ", ".join(f"{name} long" for name in record.names), mode="FAILFAST")
+        return sales.withColumns({"sale_date": from_epoch_millis(F.col("sale_date"), ALL_DATES), **lineage})
+    return spark.read.options(**_CSV_FILES).csv(folder, record, multiLine=True, mode="FAILFAST").withColumns(lineage)
+
+
 def _publish(warehouse: Warehouse, folder: str, rows: DataFrame, file_format: str, **options: str) -> None:
     files, name = warehouse.files, folder.rpartition("/")[2]
     with files.temporary_folder(f"{warehouse.root}/_drafts") as drafts:
