@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_extras_carried, docs_frame, odd_texts, prose, read_rows, sample_dir, with_extras
 from tests.support import in_order, rows_of
 from tillroll.llm.repeated_spans import SpanRule, deduplicated_texts, remove_repeated_spans
+from tillroll.llm.words import Words
 
 
 def sentences_of(text: str, longest: int) -> list[list[str]]:
@@ -22,22 +27,37 @@ def sentences_of(text: str, longest: int) -> list[list[str]]:
     return [words[max(0, end - longest) : end] for words in whole for end in range(len(words), 0, -longest)[::-1]]
 
 
+def spans_of(text: str, rule: SpanRule) -> Iterator[tuple[int, int]]:
+    """Every span of up to thirty sentences, not only the shortest, as numbers of words."""
+    before = [0, *accumulate(map(len, sentences_of(text, rule.long_words)))]
+    for first in range(len(before)):
+        for end in range(first + 1, min(len(before), first + 31)):
+            words = before[end] - before[first]
+            if words >= rule.long_words or (end - first >= rule.sentences and words >= rule.min_words):
+                yield before[first], before[end]
+
+
+def anchors_of(text: str, rule: SpanRule) -> Iterator[tuple[int, int]]:
+    hashes = Words(pa.array([text.encode()])).hashes().tolist()
+    stops, bare = list(accumulate(map(len, sentences_of(text, len(text) + 1)))), set(range(len(hashes)))
+    for first, end in spans_of(text, rule):
+        bare.difference_update(range(stops[bisect_left(stops, end)] - rule.sure_words + 1, first))
+    for start in bare:
+        if start + rule.sure_words <= len(hashes):
+            first = min(range(start, start + rule.sure_words - rule.anchor_words + 1), key=hashes.__getitem__)
+            yield first, first + rule.anchor_words
+
+
 def remove_one_by_one(texts: list[tuple[int, str]], rule: SpanRule) -> list[tuple]:
-    """Tries every span of up to thirty sentences, not only the shortest."""
     seen, results = set(), []
     for doc_id, text in sorted(texts):
-        sentences = sentences_of(text, rule.long_words)
-        before, gone = [0, *accumulate(map(len, sentences))], set()
-        bare = [" ".join(word.rstrip(" \t\n\r\v\f") for word in words) for words in sentences]
-        for first in range(len(sentences)):
-            for end in range(first + 1, min(len(sentences), first + 30) + 1):
-                words, span = before[end] - before[first], hash(tuple(bare[first:end]))
-                if words >= rule.long_words or (end - first >= rule.sentences and words >= rule.min_words):
-                    gone.update(range(first, end) if span in seen else ())
-                    seen.add(span)
-        left = "".join(word for place, words in enumerate(sentences) if place not in gone for word in words)
-        left = re.match(r"(?a)\s*", text)[0] + left
-        results.append((doc_id, left, sum(len(sentences[place]) for place in gone), len(text) - len(left)))
+        words, bare, gone = re.findall(r"(?a)\S+\s*", text), re.findall(r"(?a)\S+", text), set()
+        for first, end in sorted({*spans_of(text, rule), *anchors_of(text, rule)}):
+            span = hash(tuple(bare[first:end]))
+            gone.update(range(first, end) if span in seen else ())
+            seen.add(span)
+        left = re.match(r"(?a)\s*", text)[0] + "".join(word for place, word in enumerate(words) if place not in gone)
+        results.append((doc_id, left, len(gone), len(text) - len(left)))
     return results
 
 
@@ -72,6 +92,21 @@ def test_a_passage_pasted_mid_sentence_into_many_documents_stays_only_in_the_fir
     assert all(25 <= row.n_removed_words <= 51 for row in cleaned[40:])
 
 
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.06])
+def test_no_repeat_of_51_words_is_missed_wherever_the_sentences_around_it_end(spark, stop_share):
+    def rambling(words: int, seed: int | str) -> str:
+        random = Random(seed)
+        return " ".join(word.rstrip(".") + "." * (random.random() < stop_share) for word in prose(words, seed).split())
+
+    texts = [
+        (n, f"{rambling(1 + n % 37, f'a{n}')} {rambling(51, n % 300)} {rambling(1 + n % 41, f'b{n}')}")
+        for n in range(600)
+    ]
+    cleaned = rows_of(remove_repeated_spans(docs_frame(spark, texts)).select("doc_id", "n_removed_words"))
+    assert not any(removed for _, removed in cleaned[:300])
+    assert all(removed >= SpanRule().min_words for _, removed in cleaned[300:])
+
+
 def test_odd_rows_all_come_back_and_only_later_copies_are_emptied(as_if_large, odd_corpus):
     copy = prose(90, "twice")
     expected = [

@@ -38,15 +38,22 @@ class SpanRule:
     A span has at least ``sentences`` sentences and ``min_words`` words, since short phrases recur innocently. Fewer
     sentences will do if they have ``long_words`` words. A longer sentence is taken in pieces of that length,
     counted from its end, so a passage is found even if it was pasted mid-sentence.
+
+    A stretch of ``sure_words`` words may have too few stops to fix a span by itself. It then gets one of
+    ``anchor_words`` words, from its word with the least hash on. So no verbatim repeat of that length is missed.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    anchor_words: int = 40
+    sure_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.long_words:
             raise ValueError("A span needs a sentence and a word, and min_words can't exceed long_words.")
+        if not 1 <= self.anchor_words <= self.sure_words:
+            raise ValueError("anchor_words lies from 1 to sure_words.")
 
     def sentence_edges(self, words: Words) -> np.ndarray:
         """The number of the first word of every sentence in the batch, and last the number of all words."""
@@ -55,17 +62,20 @@ class SpanRule:
         for word in np.flatnonzero(words.marks(_UNSPACED)[words.starts]).tolist():
             is_edge[word + 1] = words.data.startswith(_WIDE_STOPS, words.starts[word])
         is_edge[np.searchsorted(words.starts, np.flatnonzero(words.marks(_LINE_FEED)))] = True
-        edges = np.flatnonzero(is_edge)
-        cuts = (np.diff(edges) - 1) // self.long_words
-        is_edge[np.repeat(edges[1:], cuts) - self.long_words * ranges(np.ones_like(cuts), cuts)] = True
         return np.flatnonzero(is_edge)
 
-    def spans(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shortest span from and to every sentence: its text, its first word, and the word after its last.
-
-        These cover all of any longer span, so a longer one needs no hash of its own.
-        """
-        edges = self.sentence_edges(words)
+    def spans(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every span in the batch, and the word after its last."""
+        stops = self.sentence_edges(words)
+        firsts, ends = self._sentence_spans(words, stops)
+        anchors = self._anchors(words, hashes, firsts, stops[np.searchsorted(stops, ends)])
+        return np.append(firsts, anchors), np.append(ends, anchors + self.anchor_words)
+
+    def _sentence_spans(self, words: Words, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest span from and to every sentence. These cover all of any longer one, which needs no hash."""
+        cuts = (np.diff(stops) - 1) // self.long_words
+        pieces = np.repeat(stops[1:], cuts) - self.long_words * ranges(np.ones_like(cuts), cuts)
+        edges = np.sort(np.append(stops, pieces))
         places, text_edges = np.arange(len(edges)), np.searchsorted(edges, words.offsets)
         counts = self.min_words, self.long_words
         enough, plenty = (np.searchsorted(edges, edges + count) for count in counts)
@@ -76,7 +86,21 @@ class SpanRule:
         starts, ends = np.append(places[:-1], behind[is_other]), np.append(ahead[:-1], places[is_other])
         texts = np.searchsorted(text_edges, starts, side="right") - 1
         fits = ends <= text_edges[texts + 1]
-        return texts[fits], edges[starts[fits]], edges[ends[fits]]
+        return edges[starts[fits]], edges[ends[fits]]
+
+    def _anchors(self, words: Words, hashes: np.ndarray, firsts: np.ndarray, closing_stops: np.ndarray) -> np.ndarray:
+        """Winnow the stretches that don't hold a span together with the word before it and the one after its stop.
+
+        Each choice depends on the stretch alone, so all its copies make the same. See Schleimer et al., "Winnowing:
+        local algorithms for document fingerprinting" (2003).
+        """
+        earliest, size = np.clip(closing_stops - self.sure_words + 1, 0, firsts), len(hashes)
+        held = np.cumsum(np.bincount(earliest, minlength=size) - np.bincount(firsts, minlength=size))
+        stretches = ranges(words.offsets[:-1], np.maximum(words.counts - self.sure_words + 1, 0))
+        least = bare = stretches[held[stretches] == 0]
+        for step in range(1, self.sure_words - self.anchor_words + 1):
+            least = np.where(hashes[bare + step] < hashes[least], bare + step, least)
+        return np.unique(least)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -121,8 +145,9 @@ def _mark_later(spans: DataFrame, *within: str) -> DataFrame:
 
 def _hash_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["bytes"], apart=_UNSPACED)
-    texts, firsts, ends = rule.spans(words)
-    hashes = memoryview(words.hashes())
+    hashes = words.hashes()
+    firsts, ends = rule.spans(words, hashes)
+    texts, hashes = np.searchsorted(words.offsets, firsts, side="right") - 1, memoryview(hashes)
     digests = [xxh3_128_digest(hashes[first:end]) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True)]
     halves, origins = np.frombuffer(b"".join(digests), np.int64), words.text_offsets[texts]
     next_word = np.minimum(np.append(words.starts, len(words.data))[ends], words.text_offsets[texts + 1] - 1)
