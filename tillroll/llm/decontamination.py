@@ -2,7 +2,8 @@
 
 The items are normalised and built into a suffix automaton, and every document is streamed through it where it
 lies. An automaton holds a bounded part of the benchmark. One that fits in a single part costs one scan of the
-corpus and no shuffle. Each further part costs another scan, and its findings are joined to the last.
+corpus and no shuffle. Any larger one costs a second scan, which stores the passages that could hold a window. The
+other parts search only those, and their findings are joined to the last's.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.automaton import ItemAutomaton
 from tillroll.llm.batches import Columns, map_batches, with_computed
 from tillroll.llm.corpus import Carried, identity, read_corpus, text_bytes
+from tillroll.llm.window_filter import suspect_passages
 from tillroll.llm.words import ALPHANUMERIC, Words, merge_spans, replace_spans
 from tillroll.operators.frames import stack
 from tillroll.operators.skew import skew_join
@@ -107,12 +109,13 @@ def decontaminate(
 
     def search(part: DataFrame) -> DataFrame:
         shared, schema = broadcast(part), f"fingerprint long, id_order long, findings {_FINDINGS}"
-        found = materialize(map_batches(rows.select(*keys, "bytes"), partial(_search, shared), schema), "findings")
+        found = materialize(map_batches(passages, partial(_search, shared), schema), "findings")
         shared.destroy()
         return found
 
     rows = carried.beside({**keys, "bytes": text_bytes()})
     if earlier:
+        passages = suspect_passages(rows.select(*keys, "bytes"), items, window, item_share)
         found = stack(*map(search, earlier)).groupBy(*keys).agg(F.collect_set("findings").alias("earlier"))
         rows = skew_join(rows, found, "fingerprint", "left", also_on=["id_order"])
     else:
@@ -156,8 +159,10 @@ def _bounded_parts(items: DataFrame, part_bytes: int, depth: int = 0) -> list[Da
 
 def _search(part: Broadcast, batch: pa.RecordBatch) -> Columns:
     found = part.value.search(Words(batch["bytes"], ALPHANUMERIC, fold_case=True))
-    rows = np.fromiter(found, np.int64)
-    findings = [(merge_spans(one.spans), sorted(one.item_ids - {None}), one.longest_match) for one in found.values()]
+    rows, findings = np.fromiter(found, np.int64), []
+    for before, one in zip(batch["before"].take(rows).to_pylist(), found.values(), strict=True):
+        spans = [(before + start, before + end) for start, end in merge_spans(one.spans)]
+        findings.append((spans, sorted(one.item_ids - {None}), one.longest_match))
     return {**{key: batch[key].take(rows) for key in ("fingerprint", "id_order")}, "findings": findings}
 
 
