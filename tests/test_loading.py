@@ -11,6 +11,7 @@ import pytest
 
 from tests import odd_shop
 from tests.support import add_file, assert_matches_definition, frame, in_order, rows_of, shop_data, write_tables
+from tillroll.layers import rebuild
 from tillroll.layers.bronze import BRONZE_TABLES
 from tillroll.plans import first_build
 from tillroll.schemas import BRONZE, RECORDS, SALE_COLUMNS
@@ -62,7 +63,7 @@ def test_a_backlog_loads_in_committed_batches_and_the_earliest_delivery_wins_fro
 def test_a_first_build_in_batches_goes_on_where_it_stopped(spark, warehouse, odd_dir, monkeypatch):
     half = warehouse.files.size(f"{odd_dir}/landing_files.parquet") // 2
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(first_build, "write_gold", None)
+        patch.setattr(rebuild, "write_gold", None)
         first_build.warehouse_first_build(spark, odd_dir, warehouse.root, batch_bytes=half)
     loaded = warehouse.snapshot().folders("bronze.raw_sales")
     assert loaded and len(warehouse.snapshot().folders(loader.LOAD_HISTORY)) > 1
