@@ -73,6 +73,23 @@ def test_neither_shard_nor_slot_tells_where_a_row_came_from(as_if_large):
     assert sorted(placed) == rows_of(shuffle_into_shards(rows, 4)) != rows_of(shuffle_into_shards(rows, 4, seed=1))
 
 
+@pytest.mark.parametrize(("count", "shards"), [(1000, 65), (1000, 100), (1037, 300), (70, 1000), (0, 1000)])
+def test_many_shards_have_exact_sizes_and_gapless_slots(spark, count, shards):
+    placed = shuffle_into_shards(spark.range(0, count, 1, 3), shards).collect()
+    assert sorted(row.id for row in placed) == list(range(count))
+    assert sorted(row.slot * shards + row.shard for row in placed) == list(range(count))
+
+
+def test_shards_that_are_permuted_together_are_still_filled_at_random(spark):
+    placed = shuffle_into_shards(spark.range(0, 12_800, 1, 2), 256).collect()
+    cells = Counter((row.id // 2560, row.shard) for row in placed)
+    assert_by_chance(cells, {(fifth, shard): 10 for fifth in range(5) for shard in range(256)})
+
+
+def test_a_million_shards_leave_every_partition_its_own_task(spark):
+    assert len(shuffle_into_shards(spark.range(0, 800, 1, 8), 10**6).inputFiles()) == 8
+
+
 def test_a_shard_is_written_by_several_tasks_and_its_files_are_in_slot_order(as_if_large, tmp_path):
     write_shards(as_if_large.range(1001), str(tmp_path / "shards"), 2)
     for shard, size in enumerate((501, 500)):

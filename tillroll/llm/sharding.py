@@ -5,6 +5,9 @@ hypergeometric law. So that matrix is drawn first. Each partition permutes its r
 of the matrix, and each shard permutes what it gets. Every order of the rows is then equally likely. See Gustedt,
 "Efficient sampling of random permutations" (2008).
 
+A column of the matrix is a target: one shard or, where shards are many, a run of them that is permuted as one and
+then cut. The number of shards therefore limits neither the number of tasks nor the speed of each.
+
 Rows meet only Spark's own expressions. No key is involved, so none can be hot.
 """
 
@@ -12,8 +15,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +28,8 @@ from tillroll.storage.scratch import materialize
 
 # Bounds the matrix, which is drawn in one place and broadcast. Beyond it, partitions are taken together.
 _MOST_MATRIX_CELLS = 2**20
+# Every row is compared with its whole line of the matrix, so lines stay short.
+_MOST_TARGETS = 64
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -71,39 +76,19 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     columns are carried through. With fewer rows than shards the last stay empty. The same seed on the same
     partitions gives the same order. The first permutation is stored, so a lost executor can't change it.
     """
-    if not 1 <= shards <= _MOST_MATRIX_CELLS:
-        raise ValueError(f"There must be 1 to {_MOST_MATRIX_CELLS} shards.")
-    spark, carried = rows.sparkSession, Carried(rows)
-    source, number = F.spark_partition_id(), F.monotonically_increasing_id()
-    permuted = materialize(
-        carried.beside({})
-        .coalesce(_MOST_MATRIX_CELLS // shards)
-        .sortWithinPartitions(F.xxhash64(number, F.lit(seed)))
-        .withColumns({"source": source, "rank": number - F.shiftleft(source.cast("long"), 33)}),
-        "permuted",
-    )
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
+    carried, targets = Carried(rows), min(shards, _MOST_TARGETS)
+    permuted = _permute_locally(carried.beside({}).coalesce(_MOST_MATRIX_CELLS // targets), seed)
     sizes = dict(sorted(permuted.groupBy("source").count().collect()))
     each, extra = divmod(sum(sizes.values()), shards)
-    matrix = communication_matrix(sizes.values(), [each + (shard < extra) for shard in range(shards)], Random(seed))
-    lines = [{"source": at, "ends": list(accumulate(line))} for at, line in zip(sizes, matrix, strict=True)]
-    routes = F.from_json(F.lit(json.dumps(lines)), "array<struct<source: int, ends: array<long>>>")
+    first_shards = (shards * target // targets for target in range(targets + 1))
+    edges = [shard * each + min(shard, extra) for shard in first_shards]
+    placed = _exchange_and_permute(_deal(permuted, sizes, edges, seed), edges, seed)
 
-    # A shard is permuted in random sections, one to a task, so it may be far larger than a task could sort.
-    per_shard = math.ceil(shuffle_partitions(spark) / shards)
-    section = F.col("shard") * per_shard + F.pmod(_draw("section", seed), F.lit(per_shard)).cast("int")
-    dealt = (
-        permuted.join(F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(routes))), "source")
-        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
-        .withColumn("section", section)
-        .drop("ends")
-    )
-    # One row for each section.
-    counts = dealt.groupBy("shard", "section").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
-    starts = counts.select("section", before.alias("before"))
-    exchanged = dealt.join(F.broadcast(starts), "section").repartitionById(shards * per_shard, "section")
-    within = F.row_number().over(Window.partitionBy("section").orderBy(_draw("slot", seed), "source", "rank"))
-    return carried.restore(exchanged.withColumn("slot", F.col("before") + within - 1), ["shard", "slot"])
+    shard = F.expr(f"if(place < {extra * (each + 1)}, place div {each + 1}, (place - {extra}) div {max(each, 1)})")
+    slot = F.col("place") - shard * each - F.least(shard, F.lit(extra))
+    return carried.restore(placed.withColumns({"shard": shard.cast("int"), "slot": slot}), ["shard", "slot"])
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
@@ -126,6 +111,41 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
     )
 
 
+def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:
+    """Store the rows with their partition as ``source``, and a random ``rank`` in it that is gapless from 0."""
+    source, number = F.spark_partition_id(), F.monotonically_increasing_id()
+    rank = number - F.shiftleft(source.cast("long"), 33)
+    permuted = rows.sortWithinPartitions(F.xxhash64(number, F.lit(seed)))
+    return materialize(permuted.withColumns({"source": source, "rank": rank}), "permuted")
+
+
+def _deal(permuted: DataFrame, sizes: Mapping[int, int], edges: Sequence[int], seed: int) -> DataFrame:
+    """Add each row's ``target``, such that each gets exactly the rows between two consecutive ``edges``."""
+    matrix = communication_matrix(list(sizes.values()), [end - start for start, end in pairwise(edges)], Random(seed))
+    lines = [{"source": at, "ends": list(accumulate(line))} for at, line in zip(sizes, matrix, strict=True)]
+    routes = F.from_json(F.lit(json.dumps(lines)), "array<struct<source: int, ends: array<long>>>")
+    routed = permuted.join(F.broadcast(permuted.sparkSession.range(0, 1, 1, 1).select(F.inline(routes))), "source")
+    return routed.withColumn("target", F.size(F.filter("ends", lambda end: end <= F.col("rank")))).drop("ends")
+
+
+def _exchange_and_permute(dealt: DataFrame, edges: list[int], seed: int) -> DataFrame:
+    """Give each row a random ``place`` between the edges of its target.
+
+    A target is permuted in random sections, one to a task, so it may be far larger than a task could sort.
+    """
+    targets = len(edges) - 1
+    per_target = math.ceil(shuffle_partitions(dealt.sparkSession) / targets)
+    section = F.col("target") * per_target + F.pmod(_draw("section", seed), F.lit(per_target)).cast("int")
+    dealt = dealt.withColumn("section", section)
+    # One row for each section, so at most one for each shuffle partition and one for each target.
+    counts = dealt.groupBy("target", "section").count()
+    before = F.sum("count").over(Window.partitionBy("target").orderBy("section")) - F.col("count")
+    starts = counts.select("section", (F.lit(edges)[F.col("target")] + before).alias("before"))
+    exchanged = dealt.join(F.broadcast(starts), "section").repartitionById(targets * per_target, "section")
+    within = F.row_number().over(Window.partitionBy("section").orderBy(_draw("slot", seed), "source", "rank"))
+    return exchanged.withColumn("place", F.col("before") + within - 1)
+
+
 def _draw(purpose: str, seed: int) -> Column:
     """A random number for each stored row, the same whenever it is computed."""
     return F.xxhash64("source", "rank", F.lit(purpose), F.lit(seed))
