@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
+
 from tests.llm.corpora import assert_extras_carried, docs_frame, documents, read_rows, with_extras, write_corpus
 from tests.support import frame, in_order, rows_of
 from tillroll.llm.secret_ledger import (
     BASE_RULES,
     LEDGER,
+    RULES,
     Rule,
     find_secrets,
     redact_secrets,
@@ -71,6 +74,31 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(session, warehouse):
     assert warehouse.read(LEDGER).count() == 12
 
 
+@pytest.mark.parametrize(
+    ("kind", "secret"),
+    [
+        ("private_key", f"-----BEGIN OPENSSH PRIVATE KEY-----\n{'X' * 70}\n{'Y' * 25}"),
+        ("private_key", "-----BEGIN PGP PRIVATE KEY BLOCK-----\nmade-up\n-----END PGP PRIVATE KEY BLOCK-----"),
+        *(("service_token", prefix + "X" * 36) for prefix in ("ghp_", "github_pat_", "glpat-", "xoxb-1-", "sk_live_")),
+        ("service_token", "AIza" + "X" * 35),
+        ("authorization", f"Authorization: Bearer {'X' * 16}=="),
+        ("authorization", f'authorization": "Basic {"X" * 16}'),
+    ],
+)
+def test_a_secret_is_found_without_the_prose_around_it(kind, secret):
+    text = f"It read {secret} and then went on."
+    assert [(rule.kind, text[start:end]) for rule in RULES for start, end in rule.spans(text)] == [(kind, secret)]
+
+
+def test_talk_about_secrets_is_no_secret():
+    text = "A key opens with -----BEGIN PRIVATE KEY----- and tokens with ghp_ or xoxb-. Send Authorization: Bearer <it>"
+    assert not [span for rule in RULES for span in rule.spans(text)]
+
+
+def test_a_group_that_takes_no_part_in_a_match_is_too_short():
+    assert list(Rule("pin", r"pin(\d+)?", group=1).spans("pin pin12")) == [(4, 9)]
+
+
 def test_every_kind_is_redacted_and_other_text_stays(session, warehouse):
     key = "-----BEGIN RSA PRIVATE KEY-----\nmade-up\n-----END RSA PRIVATE KEY-----"
     texts = [

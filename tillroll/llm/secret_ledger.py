@@ -44,7 +44,7 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         matches = re.finditer(self.pattern, text, re.ASCII)
-        return (match.span() for match in matches if len(match[self.group]) >= self.min_chars)
+        return (match.span() for match in matches if len(match[self.group] or "") >= self.min_chars)
 
 
 BASE_RULES = (
@@ -52,9 +52,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A key runs to its closing line or, where a page cut it off, as far as its lines of Base64 go.
+_KEY_BODY = r"(?:[^-]|-(?!----))*+-----END [A-Z ]{0,32}-----|(?:\s++[A-Za-z0-9+/=]{20,}+)++"
+# The published formats of the tokens of GitHub (two), GitLab, Slack, Stripe and Google.
+_SERVICE_TOKENS = (
+    r"gh[pousr]_[A-Za-z0-9]{36,}",
+    r"github_pat_\w{22,}",
+    r"glpat-[\w-]{20,}",
+    r"xox[abprs]-\d+-[\w-]{10,}",
+    r"sk_live_[A-Za-z0-9]{24,}",
+    r"AIza[\w-]{35}",
+)
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,32}-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_BODY})"),
+    Rule("service_token", "|".join(_SERVICE_TOKENS)),
+    Rule("authorization", r"[Aa]uthorization[\"']?: *[\"']?(?:Basic|Bearer) +[\w.~+/-]{16,}=*"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{10,}+\.eyJ[\w-]{10,}+\.[\w-]{16,}"),
     Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
 )
