@@ -14,7 +14,14 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import docs_frame, prose, read_rows, with_extras
 from tests.support import in_order
-from tillroll.llm.token_store import Layout, read_index, read_tokens, stored_token_checksums, write_tokens
+from tillroll.llm.token_store import (
+    Layout,
+    read_index,
+    read_positions,
+    read_tokens,
+    stored_token_checksums,
+    write_tokens,
+)
 from tillroll.llm.tokens import vocabulary_path
 
 TEXTS = [(number, prose(number * 7 % 90, number)) for number in range(60)]
@@ -61,6 +68,15 @@ def test_documents_that_span_chunks_are_joined_and_the_index_adds_up(as_if_large
     assert sum(row.n_ids != 50 for row in index) <= len({row.file for row in index}) == 4
 
 
+def test_any_stretch_of_positions_is_a_slice_of_all_ids(as_if_large, tmp_path):
+    path, stream = write(as_if_large, tmp_path), b"".join(ids for _, ids in ids_of(TEXTS))
+    total = len(stream) // 4
+    for start, end in ((0, total + 9), (50, 100), (57, 58), (149, total - 77), (60, 60), (total, total + 5)):
+        rows = sorted(read_positions(as_if_large, path, start, end).collect())
+        assert b"".join(row.ids for row in rows) == stream[4 * start : 4 * end]
+        assert all(row.ids and stream.startswith(row.ids, 4 * row.start) for row in rows)
+
+
 def test_a_range_is_read_from_its_own_chunks_and_damage_elsewhere_is_noticed(as_if_large, tmp_path):
     path = write(as_if_large, tmp_path)
     last = tmp_path / "store" / "chunks" / read_index(as_if_large, path).where("max_doc_id = 59").first().file
@@ -70,5 +86,7 @@ def test_a_range_is_read_from_its_own_chunks_and_damage_elsewhere_is_noticed(as_
     last.with_name(f".{last.name}.crc").unlink()
     some = read_tokens(as_if_large, path, doc_ids=(10, 20)).collect()
     assert sorted((row.doc_id, row.ids) for row in some) == ids_of(TEXTS[10:21])
-    with pytest.raises(Exception, match="fails its checksum"):
-        read_tokens(as_if_large, path).collect()
+    assert len(read_positions(as_if_large, path, 0, 100).collect()) == 2
+    for everything in (read_tokens(as_if_large, path), read_positions(as_if_large, path, 0, 10**6)):
+        with pytest.raises(Exception, match="fails its checksum"):
+            everything.collect()

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Columns, binary_slices, map_partitions
@@ -108,14 +108,12 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None
     These are little-endian unsigned 32-bit integers. ``doc_ids`` is an inclusive range, for which the index picks
     the chunks to read. A chunk that fails its checksum raises. Only documents that span chunks are shuffled.
     """
-    layout = Layout(**json.loads(Files(spark, path).read_text(f"{path}/format.json")))
-    index, chunks = read_index(spark, path), _read_chunks(spark, path)
+    layout, index, chunks = _read_layout(spark, path), read_index(spark, path), _read_chunks(spark, path)
     if doc_ids:
         holds_some = (F.col("max_doc_id") >= doc_ids[0]) & (F.col("min_doc_id") <= doc_ids[1])
         index = index.where(holds_some)
-        files = [row.file for row in index.select("file").distinct().collect()]
-        chunks = chunks.where(F.col("_metadata.file_name").isin(files) & holds_some)
-    chunks = chunks.join(F.broadcast(index.select("shard", "shard_start").distinct()), "shard")
+        chunks = chunks.where(_in_files_of(index) & holds_some)
+    chunks = _with_shard_starts(chunks, index)
 
     schema = "doc_id long, start long, n_tokens long, chunk long, ids binary"
     whole, parts = (map_partitions(chunks, partial(_read_pieces, layout, entire), schema) for entire in (True, False))
@@ -124,6 +122,21 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None
     return documents.where(F.col("doc_id").between(*doc_ids)) if doc_ids else documents
 
 
+def read_positions(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The ids of a store from position ``start`` up to ``end``, whatever documents they belong to.
+
+    This is how a training run resumes in the middle of a corpus. Each chunk that holds some of them gives one row
+    of ``start`` and ``ids``, and no ids are shuffled. Positions outside the store give none.
+    """
+    layout, first, size = _read_layout(spark, path), F.col("start"), F.col("n_ids")
+    index = read_index(spark, path).where(F.greatest(first, F.lit(start)) < F.least(first + size, F.lit(end)))
+    # As plain bounds, the chunks' numbers let Parquet skip the other row groups of a shard's file.
+    least, most = index.agg(F.min("chunk"), F.max("chunk")).first()
+    chunks = _read_chunks(spark, path).where(_in_files_of(index) & F.col("chunk").between(least, most))
+    chunks = _with_shard_starts(chunks.drop("documents"), index)
+    return map_partitions(chunks, partial(_read_stretches, layout, start, end), "start long, ids binary")
+
+
 def stored_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Store the corpus as token ids, and list every document with a checksum of the ids that are read back."""
     path = scratch_folder(spark, "tokens")
@@ -131,10 +144,23 @@ def stored_token_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _read_layout(spark: SparkSession, path: str) -> Layout:
+    return Layout(**json.loads(Files(spark, path).read_text(f"{path}/format.json")))
+
+
 def _read_chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_CHUNKS).parquet(f"{path}/chunks")
 
 
+def _in_files_of(index: DataFrame) -> Column:
+    """A filter under which Spark opens only the files that some index entries name. A shard has one."""
+    return F.col("_metadata.file_name").isin([row.file for row in index.select("file").distinct().collect()])
+
+
+def _with_shard_starts(chunks: DataFrame, index: DataFrame) -> DataFrame:
+    return chunks.join(F.broadcast(index.select("shard", "shard_start").distinct()), "shard")
+
+
 def _write_shard(vocabulary: str, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for number, (ids, documents) in enumerate(_blocks(batches, vocabulary, end_id, layout.block_ids)):
         frames, doc_ids = layout.compress(ids), [doc_id for doc_id, _, _ in documents if doc_id is not None]
@@ -171,12 +197,25 @@ def _blocks(
         yield waiting, documents
 
 
+def _checked_ids(layout: Layout, chunk: dict) -> np.ndarray:
+    ids = layout.decompress(chunk["planes"], chunk["n_ids"])
+    if zlib.crc32(ids) != chunk["crc32"]:
+        raise ValueError(f"Chunk {chunk['chunk']} of shard {chunk['shard']} fails its checksum.")
+    return ids
+
+
+def _read_stretches(layout: Layout, start: int, end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for chunk in (row for batch in batches for row in batch.to_pylist()):
+        origin = chunk["shard_start"] + chunk["chunk"] * layout.block_ids
+        first, after = max(start - origin, 0), min(end - origin, chunk["n_ids"])
+        if first < after:
+            yield {"start": [origin + first], "ids": [_checked_ids(layout, chunk)[first:after].tobytes()]}
+
+
 def _read_pieces(layout: Layout, entire: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """From each chunk, either the documents that lie in it entirely, or the pieces of the others."""
     for chunk in (row for batch in batches for row in batch.to_pylist()):
-        ids = layout.decompress(chunk["planes"], chunk["n_ids"])
-        if zlib.crc32(ids) != chunk["crc32"]:
-            raise ValueError(f"Chunk {chunk['chunk']} of shard {chunk['shard']} fails its checksum.")
+        ids = _checked_ids(layout, chunk)
         doc_ids, starts, lengths = zip(*(document.values() for document in chunk["documents"]), strict=True)
         starts, lengths = np.array(starts), np.array(lengths)
         edges = np.append(np.maximum(starts - chunk["chunk"] * layout.block_ids, 0), len(ids))
