@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_doubles, exact, round_price
 from tillroll.functions.text import lower_case, title_case, upper_case
 from tillroll.layers.bronze import Bronze, read_bronze
+from tillroll.operators.popular import popular_join
 from tillroll.operators.skew import skew_join
 from tillroll.operators.weighted import WEIGHT
 from tillroll.schemas import RECORDS, SALE_COLUMNS
@@ -86,14 +87,15 @@ def enrich_sales(
     sales: DataFrame, customers: DataFrame, products: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """One row per sale, customer row and product row. ``total_amount`` is still an exact decimal."""
-    keys_like = sales if keys_like is None else keys_like
+    # Sales that need a stand-in for their keys cost too much to be read once for each part of a popular join.
+    join, keys_like = (popular_join, sales) if keys_like is None else (skew_join, keys_like)
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"), "country")
     goods = products.select(
         "product_id", F.col("name").alias("product_name"), "category", exact("price").alias("price")
     )
     # Customers first: they are the likelier to need a shuffle, and the sales are still narrow then.
-    bought = skew_join(identified_sales(sales), buyers, "customer_id", keys_like=keys_like)
-    return skew_join(bought, goods, "product_id", keys_like=keys_like).select(
+    bought = join(identified_sales(sales), buyers, "customer_id", keys_like=keys_like)
+    return join(bought, goods, "product_id", keys_like=keys_like).select(
         "sale_id",
         "sale_date",
         "customer_id",

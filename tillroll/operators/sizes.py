@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 # Spark's threshold is meant for sizes on disk. Decoded, the values may take this many times as much.
 _DECODED_ALLOWANCE = 8
+# What a row takes in a hash table besides its values.
+_ENTRY_BYTES = 40
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,5 +50,18 @@ def fits_broadcast(frame: DataFrame, texts_like: DataFrame | None = None) -> boo
     return sum(size or 0 for size in measured) <= _DECODED_ALLOWANCE * _threshold(frame.sparkSession)
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The memory that a broadcast part of a larger frame may take. As much again is left for its keys."""
+    return _DECODED_ALLOWANCE * _threshold(spark) // 2
+
+
+def broadcast_row_bytes(frame: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
+    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType | BinaryType)]
+    nested = [field.name for field in frame.schema if not isinstance(field.dataType, AtomicType)]
+    sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in texts + nested)
+    return sum(sizes, F.lit(_ENTRY_BYTES + 8 * len(frame.columns)).cast("long"))
+
+
 def _threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
