@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_matches_definition, rows_of, write_tables
 from tillroll.functions.money import as_doubles
+from tillroll.jobs import JOBS
+from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import enrich_sales, refresh_dimensions
 from tillroll.operators.popular import popular_join
@@ -91,3 +93,18 @@ def test_the_sales_of_popular_customers_and_products_are_enriched_in_place(tight
     enriched = as_doubles(enrich_sales(bronze.sales, *refresh_dimensions(store, bronze)))
     assert 0 < shuffled_rows(enriched) < SALES
     assert_matches_definition(enriched, "sales_enriched", shop)
+
+
+def test_gold_prices_the_raw_sales_once_for_countries_and_customers(tight, shop, store, monkeypatch):
+    priced, price_lines = [], gold.price_lines
+
+    def note_files(sales, prices):
+        priced.append(" ".join(sales.inputFiles() + prices.inputFiles()))
+        return price_lines(sales, prices)
+
+    monkeypatch.setattr(gold, "price_lines", note_files)
+    JOBS["run_metrics"](tight, shop, store.root)
+    (files,) = priced
+    assert "products_clean" in files and "sales_enriched" not in files
+    for name in ("sales_by_country", "top_products", "client_activity"):
+        assert_matches_definition(store.read(f"gold.{name}"), name, shop)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.defaults import RUN_DATE
@@ -24,7 +24,10 @@ from tillroll.layers.silver import (
     write_dimensions,
 )
 from tillroll.operators.frames import stack
+from tillroll.operators.popular import popular_join
+from tillroll.operators.sizes import looks_small
 from tillroll.operators.skew import SALT, Salting, skew_join
+from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Snapshot, Transaction, Warehouse
 
 SALES_BY_COUNTRY = "gold.sales_by_country"
@@ -54,6 +57,11 @@ class GoldSource:
         """``sale_id``, ``sale_date`` and ``customer_id``, with a number of ``rows`` and their ``amount``."""
         return price_lines(self.sales, listed_prices(self.products))
 
+    def buyers(self) -> DataFrame:
+        """The lines summed per customer, with all that the country and the customer table need of them."""
+        latest = F.max("sale_date").alias("sale_date")
+        return _sum_by_buyer(self.lines(), self.sales, F.sum("rows").alias("rows"), latest)
+
     def accounts(self, *attributes: str) -> DataFrame:
         """Per customer and attribute values, the ``weight``: how often they count each of its lines."""
         alike = self.customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("alike"))
@@ -72,14 +80,14 @@ def listed_prices(products: DataFrame) -> DataFrame:
 
 def price_lines(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """The ``lines`` of a ``GoldSource``, from raw sales and ``listed_prices``."""
-    priced = skew_join(identified_sales(sales), prices, "product_id")
+    priced = popular_join(identified_sales(sales), prices, "product_id")
     rows, amount = F.col("listings"), F.col("quantity") * F.col("price_sum")
     return priced.select("sale_id", "sale_date", "customer_id", rows.alias("rows"), amount.alias("amount"))
 
 
 def product_demand(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Per sold product, the ``units`` of its raw sales, each counted once per version of its customer."""
-    bought = skew_join(identified_sales(sales), versions, "customer_id")
+    bought = popular_join(identified_sales(sales), versions, "customer_id")
     return bought.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("versions")).alias("units"))
 
 
@@ -92,9 +100,12 @@ def price_demand(demand: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_country(source: GoldSource) -> DataFrame:
-    countries = source.stored.customers.select("country")
-    return credit_countries(source.lines(), source.accounts("country"), keys_like=source.sales, texts_like=countries)
+def sum_by_country(source: GoldSource, buyers: DataFrame | None = None) -> DataFrame:
+    """``buyers`` are those of the source, if they are stored already."""
+    accounts, countries = source.accounts("country"), source.stored.customers.select("country")
+    if buyers is None:
+        return credit_countries(source.lines(), accounts, keys_like=source.sales, texts_like=countries)
+    return _credit_buyers(buyers, accounts, keys_like=source.sales, texts_like=countries)
 
 
 def credit_countries(
@@ -105,7 +116,12 @@ def credit_countries(
     Lines are summed per customer before they meet the countries. The guest checkout may have every country
     and a third of the sales, and those are never multiplied out.
     """
-    buyers = _sum_by_buyer(lines, keys_like)
+    return _credit_buyers(_sum_by_buyer(lines, keys_like), accounts, keys_like, texts_like)
+
+
+def _credit_buyers(
+    buyers: DataFrame, accounts: DataFrame, keys_like: DataFrame, texts_like: DataFrame | None
+) -> DataFrame:
     credited = skew_join(buyers, accounts, "customer_id", keys_like=keys_like, texts_like=texts_like)
     return credited.groupBy("country").agg(
         F.sum(F.col("amount") * F.col("weight")).alias("total_sales"),
@@ -114,7 +130,7 @@ def credit_countries(
     )
 
 
-def _sum_by_buyer(lines: DataFrame, keys_like: DataFrame) -> DataFrame:
+def _sum_by_buyer(lines: DataFrame, keys_like: DataFrame, *more: Column) -> DataFrame:
     """Per customer, the ``amount`` and the number of ``own_ids``: distinct sale ids that no other customer has.
 
     Those counts add up over customers. An id that was reused for another customer might count twice in a
@@ -124,12 +140,12 @@ def _sum_by_buyer(lines: DataFrame, keys_like: DataFrame) -> DataFrame:
     same_id = Window.partitionBy("sale_id", SALT).orderBy("customer_id")
     whole = same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_shared = salting.is_hot() | (F.min("customer_id").over(whole) < F.max("customer_id").over(whole))
-    bought = lines.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "amount")
+    bought = lines.where(F.col("customer_id").isNotNull()).select("customer_id", *lines.drop("customer_id").columns)
     judged = salting.deal(bought).withColumns(
         {"shared_id": F.when(is_shared, F.col("sale_id")), "counts": ~is_shared & (F.row_number().over(same_id) == 1)}
     )
     return judged.groupBy("customer_id", "shared_id").agg(
-        F.sum("amount").alias("amount"), F.count_if("counts").alias("own_ids")
+        F.sum("amount").alias("amount"), F.count_if("counts").alias("own_ids"), *more
     )
 
 
@@ -143,9 +159,9 @@ def sum_by_product(product_totals: DataFrame, products: DataFrame, keys_like: Da
     )
 
 
-def sum_by_customer(source: GoldSource) -> DataFrame:
+def sum_by_customer(source: GoldSource, buyers: DataFrame | None = None) -> DataFrame:
     """Lines are summed per customer before the join. Only the guest checkout's many names then need salting."""
-    spent = source.lines().groupBy("customer_id").agg(
+    spent = (source.lines() if buyers is None else buyers).groupBy("customer_id").agg(
         F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.max("sale_date").alias("last_purchase_date")
     )
     accounts = source.accounts("name", "country")
@@ -166,10 +182,19 @@ def by_revenue(products: DataFrame) -> DataFrame:
 
 def write_gold(transaction: Transaction, source: GoldSource) -> None:
     """Replace all three tables from one state of silver."""
+
+    def write_from_buyers() -> None:
+        with scratch_space(transaction.spark) as store:
+            # Few sales are sooner priced twice than stored.
+            buyers = None if looks_small(source.sales) else store(source.buyers())
+            transaction.together(
+                lambda: transaction.replace(SALES_BY_COUNTRY, as_doubles(sum_by_country(source, buyers))),
+                lambda: transaction.replace(CLIENT_ACTIVITY, as_doubles(sum_by_customer(source, buyers))),
+            )
+
     transaction.together(
-        lambda: transaction.replace(SALES_BY_COUNTRY, as_doubles(sum_by_country(source))),
+        write_from_buyers,
         lambda: transaction.replace(TOP_PRODUCTS, by_revenue(sum_by_product(source.product_totals(), source.products))),
-        lambda: transaction.replace(CLIENT_ACTIVITY, as_doubles(sum_by_customer(source))),
     )
 
 
