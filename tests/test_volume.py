@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, rows_of, write_tables
 from tillroll.functions.money import as_doubles
@@ -108,3 +111,11 @@ def test_gold_prices_the_raw_sales_once_for_countries_and_customers(tight, shop,
     assert "products_clean" in files and "sales_enriched" not in files
     for name in ("sales_by_country", "top_products", "client_activity"):
         assert_matches_definition(store.read(f"gold.{name}"), name, shop)
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_tables_are_stored_tightly_packed(tight, store, parts):
+    with store.transaction() as transaction:
+        stored = transaction.replace("silver.numbers", tight.range(100), parts and F.col("id") % parts)
+    files = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

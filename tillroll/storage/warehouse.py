@@ -26,6 +26,7 @@ from tillroll.storage.files import NO_SUCCESS_FILE, Files
 from tillroll.storage.scratch import scratch_folder
 
 _PARTITION = "part"
+_WRITE_OPTIONS = {"compression": "zstd", **NO_SUCCESS_FILE}
 _SMALL_FOLDER_BYTES = 2**30
 _COMMIT_LOCK = threading.Lock()
 
@@ -158,7 +159,7 @@ class Transaction(Snapshot):
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> list[list]:
         if partition is None:
             folder = self._new_folder(table)
-            rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
             return [[folder, None]]
         # Ranges give a small partition one file, and cut a large one into even shares of its first column and task.
         order = _PARTITION, rows.columns[0], F.spark_partition_id()
@@ -166,7 +167,7 @@ class Transaction(Snapshot):
 
     def _write_partitions(self, table: str, rows: DataFrame) -> list[list]:
         folder = self._new_folder(table)
-        rows.write.options(**NO_SUCCESS_FILE).partitionBy(_PARTITION).parquet(folder)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PARTITION).parquet(folder)
         names = self._warehouse.files.folder_names(folder)
         return [[f"{folder}/{name}", int(name.partition("=")[2])] for name in names]
 
