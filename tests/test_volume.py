@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 from urllib.parse import urlparse
@@ -11,12 +12,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, rows_of, write_tables
+from tests.support import assert_matches_definition, frame, rows_of, write_tables
 from tillroll.functions.money import as_doubles
 from tillroll.jobs import JOBS
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import enrich_sales, refresh_dimensions
+from tillroll.models import recommendations
 from tillroll.operators.popular import popular_join
 from tillroll.storage.warehouse import Warehouse
 
@@ -119,3 +121,27 @@ def test_tables_are_stored_tightly_packed(tight, store, parts):
         stored = transaction.replace("silver.numbers", tight.range(100), parts and F.col("id") % parts)
     files = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_offers_are_exact_at_any_depth_and_most_candidates_are_never_shuffled(spark, monkeypatch):
+    """Customers up to 70 own that many best-sellers of a taste. The last two have a tiny taste, or none."""
+    draw = Random(0)
+    tastes = {product: product // 100 for product in range(803)}
+    owned = {(customer, product) for customer in range(71) for product in range(customer)}
+    owned |= {(customer, draw.randrange(100, 800)) for customer in range(100, 700) for _ in range(12)}
+    owned |= {(100, 63), (100, 801), (101, 802), (700, 800), (701, 900)}
+    monkeypatch.setattr(
+        recommendations, "learn_tastes", lambda _: frame(spark, tastes.items(), "product_id long, taste long")
+    )
+    buyers, of_taste = Counter(product for _, product in owned), Counter(tastes.get(product) for _, product in owned)
+    shown = Counter((customer, tastes[product]) for customer, product in owned if product in tastes)
+    shares = {product: count / of_taste[tastes.get(product)] for product, count in buyers.items()}
+    expected = []
+    for customer in sorted({customer for customer, _ in owned}):
+        scores = {new: shown[customer, tastes.get(new)] ** 2 * share for new, share in shares.items()}
+        ranked = sorted((-score, 0 if score else -buyers[new], new) for new, score in scores.items())
+        best = [new for *_, new in ranked if (customer, new) not in owned][:10]
+        expected += [(customer, place, new) for place, new in enumerate(best, 1)]
+    offers = recommendations.recommend(frame(spark, owned, "customer_id long, product_id long"))
+    assert shuffled_rows(offers) < 3 * len(expected)
+    assert rows_of(offers) == expected

@@ -4,13 +4,17 @@ A taste is a group of products that are often bought one after the other. Tastes
 purchases, so the work is linear in the sales, where pairing up all of a customer's products would be quadratic in
 the guest checkout's. Every product of a customer's tastes has a score, and the best are found exactly. Overall
 popularity fills every list up.
+
+Most customers find all their offers at the fronts of their tastes' shelves, where one bit per position says what they
+own. Only the candidates of the other customers are shuffled to meet their purchases.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics.products import purchase_steps
@@ -20,12 +24,16 @@ from tillroll.layers.silver import purchases
 from tillroll.operators.communities import communities
 from tillroll.operators.frames import stack
 from tillroll.operators.ordered import with_running_totals
+from tillroll.operators.popular import popular_join
+from tillroll.operators.shares import join_in_shares, per_key, share_count
 from tillroll.operators.skew import skew_join
 from tillroll.operators.top import top_per_key
 from tillroll.storage.scratch import materialize
 
 PLACES = 10
 _RANKS_PER_ROW = 10_000
+# The front of a shelf has as many positions as a long has bits.
+_FRONT = 64
 
 
 def learn_tastes(history: DataFrame) -> DataFrame:
@@ -34,8 +42,9 @@ def learn_tastes(history: DataFrame) -> DataFrame:
         F.struct(F.col("source").alias("node"), F.col("target").alias("neighbour")),
         F.struct(F.col("target").alias("node"), F.col("source").alias("neighbour")),
     )
-    both_ways = purchase_steps(history).select(F.inline(pair))
-    links = materialize(both_ways.groupBy("node", "neighbour").agg(F.count("*").alias("weight")), "links")
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    one_way = purchase_steps(history).groupBy(*ends).agg(F.count("*").alias("weight"))
+    links = materialize(one_way.select(F.inline(pair), "weight"), "links")
     return communities(links).toDF("product_id", "taste")
 
 
@@ -44,24 +53,75 @@ def recommend(history: DataFrame, places: int = PLACES) -> DataFrame:
 
     A product scores its share of its taste's buyers, times the square of the customer's products in that taste.
     """
-    owned = materialize(history.select("customer_id", "product_id").distinct(), "owned")
+    bought = history.select("customer_id", "product_id")
+    owned = materialize(per_key(bought, "customer_id", lambda rows: rows.distinct()), "owned")
     shelves = _shelves(owned, learn_tastes(history))
+    of_tastes = shelves.where(F.col("share").isNotNull())
+    visits = materialize(_visits(owned, of_tastes), "visits")
+    others = materialize(_beyond_the_fronts(visits, places), "customers")
+    offers = stack(
+        _front_offers(visits, others, of_tastes, places),
+        _searched_offers(skew_join(owned, others, "customer_id", "left_semi"), shelves, places),
+    )
+    filler_rank = F.when(F.col("score").isNull(), F.col("rank"))
+    order = [F.col("score").desc_nulls_last(), filler_rank, F.col("product_id")]
+    return top_per_key(offers, "customer_id", order, places).select("customer_id", "place", "product_id")
+
+
+def _visits(owned: DataFrame, of_tastes: DataFrame) -> DataFrame:
+    """Per customer and taste, the products ``bought`` and the bits of the front positions ``taken`` by them."""
+    depth = F.col("position") - F.col("first")
+    bit = F.when(depth < _FRONT, F.call_function("shiftleft", F.lit(1).cast("long"), depth.cast("int")))
+    return (
+        popular_join(owned, of_tastes.drop("share"), "product_id", "left")
+        .groupBy("customer_id", "first", "last")
+        .agg(F.count("*").alias("bought"), F.bit_or(bit.otherwise(0)).alias("taken"))
+    )
+
+
+def _beyond_the_fronts(visits: DataFrame, places: int) -> DataFrame:
+    """The customers whose tastes can't fill their list, or may have their best new products behind the front."""
+    length = F.coalesce(F.col("last") - F.col("first") + 1, F.lit(0))
+    customers = visits.groupBy("customer_id").agg(
+        F.sum(F.greatest(length - F.col("bought"), F.lit(0))).alias("new_products"),
+        F.max(F.least(length, F.bit_count("taken") + places)).alias("depth"),
+    )
+    return customers.where((F.col("new_products") < places) | (F.col("depth") > _FRONT)).select("customer_id")
+
+
+def _front_offers(visits: DataFrame, others: DataFrame, of_tastes: DataFrame, places: int) -> DataFrame:
+    """Except for the ``others``, the ``score`` of at least the ``places`` best new products of each taste."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "product_id", "share"))).alias("front")
+    fronts = of_tastes.where(F.col("position") < F.col("first") + _FRONT).groupBy("first").agg(in_order)
+    # With a customer's visits in one task, that task passes on only the best of its offers.
+    shares = max(share_count(visits, growth=places), visits.sparkSession.sparkContext.defaultParallelism)
+    served = skew_join(visits, others, "customer_id", "left_anti").repartition(shares, "customer_id")
+    join_others = partial(join_in_shares, growth=places)
+    met = popular_join(served, materialize(fronts, "fronts"), "first", keys_like=visits, join_others=join_others)
+    offers = met.select(*visits.columns, F.inline(F.slice("front", 1, F.bit_count("taken") + places)))
+    is_new = F.getbit("taken", (F.col("position") - F.col("first")).cast("int")) == 0
+    return offers.where(is_new).select("customer_id", "product_id", _score().alias("score"))
+
+
+def _searched_offers(owned: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """The ``score`` or overall ``rank`` of the customers' best new products, however deep in a shelf they stand."""
     wanted = _positions_to_try(skew_join(owned, shelves.select("product_id", "first", "last"), "product_id"), places)
     suggested = skew_join(wanted, shelves.drop("first", "last"), "position").select(
         "customer_id",
         "product_id",
-        (F.col("bought") ** 2 * F.col("share")).alias("score"),
+        _score().alias("score"),
         F.when(F.col("share").isNull(), F.col("position")).alias("rank"),
     )
-    offers = (
+    return (
         stack(suggested, owned.withColumn("is_owned", F.lit(True)))
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.min("rank").alias("rank"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    filler_rank = F.when(F.col("score").isNull(), F.col("rank"))
-    order = [F.col("score").desc_nulls_last(), filler_rank, F.col("product_id")]
-    return top_per_key(offers, "customer_id", order, places).select("customer_id", "place", "product_id")
+
+
+def _score() -> Column:
+    return F.col("bought") ** 2 * F.col("share")
 
 
 def _shelves(owned: DataFrame, tastes: DataFrame) -> DataFrame:

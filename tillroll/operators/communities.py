@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import skew_join
+from tillroll.operators.popular import popular_join
+from tillroll.operators.shares import share_count
+from tillroll.operators.skew import SALT, Salting, skew_join
 from tillroll.storage.scratch import materialize, scratch_space
 
 
@@ -19,11 +21,16 @@ def communities(links: DataFrame, rounds: int = 3) -> DataFrame:
     with scratch_space(links.sparkSession) as store:
         nodes = store(links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node")))
         (total,) = nodes.agg(F.sum("degree")).first()
+        shares = max(share_count(links), links.sparkSession.sparkContext.defaultParallelism)
+        salting, place = Salting.measure(links, "node", shares), ["node", SALT]
         for done in range(rounds):
-            homes = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("offer"))
-            pulls = skew_join(links, homes, "neighbour").groupBy("node", "offer").agg(F.sum("weight").alias("weight"))
-            volumes = nodes.groupBy(F.col("community").alias("offer")).agg(F.sum("degree").alias("volume"))
-            offers = skew_join(skew_join(pulls, volumes, "offer", keys_like=homes), nodes, "node", keys_like=links)
+            volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+            homes = skew_join(nodes, volumes, "community").select("node", "community", "volume")
+            offered = popular_join(links, store(homes.toDF("neighbour", "offer", "volume")), "neighbour")
+            # One shuffle serves the sum per offer, the join with the node and the choice among its offers.
+            placed = salting.deal_by(offered, "offer").repartition(shares, *place)
+            pulls = placed.groupBy(*place, "offer", "volume").agg(F.sum("weight").alias("weight"))
+            offers = pulls.join(salting.copy(nodes), place)
 
             others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("degree")).otherwise(0)
             gain = F.col("weight") - F.col("degree") * (others / F.lit(total or 1))

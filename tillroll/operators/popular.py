@@ -6,6 +6,7 @@ dropped, and the result does not depend on which keys were taken for popular.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,13 @@ _STEPS, _LOTS = 4, 16
 
 
 def popular_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+    join_others: Callable[..., DataFrame] = skew_join,
 ) -> DataFrame:
     """An inner or left ``skew_join`` that broadcasts as much of the dimension as the session's threshold allows.
 
@@ -38,7 +45,7 @@ def popular_join(
     # Spark would push an anti join below an earlier shuffle of the facts, which the two parts could then not share.
     others = facts.join(popular, is_popular, "left").where(F.col("_popular").isNull()).drop("_popular")
     rest = dimension.join(popular, is_popular, "left_anti")
-    return stack(in_place, skew_join(others, rest, key, how, keys_like=keys_like))
+    return stack(in_place, join_others(others, rest, key, how, keys_like=keys_like))
 
 
 def _popular_keys(facts: DataFrame, dimension: DataFrame, key: str, budget: int) -> DataFrame:

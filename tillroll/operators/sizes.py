@@ -8,8 +8,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 # Spark's threshold is meant for sizes on disk. Decoded, the values may take this many times as much.
 _DECODED_ALLOWANCE = 8
-# What a row takes in a hash table besides its values.
-_ENTRY_BYTES = 40
+# What a row takes in a hash table besides its values, and what a row of a few numbers takes in all.
+_ENTRY_BYTES, _NARROW_ROW_BYTES = 40, 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,5 +63,12 @@ def broadcast_row_bytes(frame: DataFrame) -> Column:
     return sum(sizes, F.lit(_ENTRY_BYTES + 8 * len(frame.columns)).cast("long"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many narrow rows fill ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` once decoded."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(size // _NARROW_ROW_BYTES, 1)
+
+
 def _threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

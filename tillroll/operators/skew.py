@@ -74,12 +74,12 @@ class Salting:
     salts: list[int]
 
     @classmethod
-    def measure(cls, facts: DataFrame, key: str) -> Salting:
-        """Scan the key column once. A key is hot if it alone would half fill a shuffle partition."""
+    def measure(cls, facts: DataFrame, key: str, partitions: int | None = None) -> Salting:
+        """Scan the key column once. A key is hot if it alone would half fill one of the shuffle's ``partitions``."""
         if looks_small(facts):
             # No key of so small a table can hold up a task.
             return cls(key, [], [])
-        partitions = shuffle_partitions(facts.sparkSession)
+        partitions = partitions or shuffle_partitions(facts.sparkSession)
         share = max(0.5 / partitions, _LEAST_HOT_SHARE)
         values = facts.select(key)
         if planned_bytes(values) > _LONG_COLUMN_BYTES:
@@ -101,6 +101,10 @@ class Salting:
         salts = F.when(F.col(self.key).isNull(), _MOST_SALTS).otherwise(self._salts_if_hot())
         return facts.withColumn(SALT, F.coalesce(F.pmod(spread, salts).cast("int"), F.lit(0)))
 
+    def deal_by(self, facts: DataFrame, column: str) -> DataFrame:
+        """Salt hot keys by one column alone, so that the rows of a key and a value of it stay together."""
+        return facts.withColumn(SALT, F.coalesce(F.pmod(F.hash(column), self._salts_if_hot()), F.lit(0)))
+
     def copy(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys for each of their salts."""
         last_salt = F.coalesce(self._salts_if_hot() - 1, F.lit(0))
