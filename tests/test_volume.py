@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 from random import Random
 from urllib.parse import urlparse
 
@@ -12,13 +13,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, frame, rows_of, write_tables
+from tests.support import assert_matches_definition, frame, in_order, rows_of, write_tables
 from tillroll.functions.money import as_doubles
 from tillroll.jobs import JOBS
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import enrich_sales, refresh_dimensions
 from tillroll.models import recommendations
+from tillroll.operators.ordered import neighbours
 from tillroll.operators.popular import popular_join
 from tillroll.storage.warehouse import Warehouse
 
@@ -145,3 +147,17 @@ def test_offers_are_exact_at_any_depth_and_most_candidates_are_never_shuffled(sp
     offers = recommendations.recommend(frame(spark, owned, "customer_id long, product_id long"))
     assert shuffled_rows(offers) < 3 * len(expected)
     assert rows_of(offers) == expected
+
+
+def rows_per_task(result: DataFrame) -> float:
+    """The rows of an average partition, in the shuffle where they are most."""
+    return max(rows / partitions for rows, partitions in shuffles(result))
+
+
+def test_neighbours_are_found_in_shares_for_hot_and_other_keys(tight):
+    draw = Random(0)
+    rows = [(draw.choice([1, draw.randrange(900)]), draw.randrange(3000), draw.randrange(9)) for _ in range(SALES)]
+    expected = [(upper[2], lower[2]) for upper, lower in pairwise(sorted(set(rows))) if upper[0] == lower[0]]
+    found = neighbours(frame(tight, rows, "key long, at long, value long"), "key", ["at", "value"], "value")
+    assert rows_per_task(found) <= SHARE
+    assert rows_of(found) == in_order(expected)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import small_frame, stack
+from tillroll.operators.shares import per_key, share_count
 from tillroll.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -46,9 +47,28 @@ def neighbours(frame: DataFrame, key: str, order: Sequence[str], value: str) ->
 
     Wholly equal rows count once. ``value`` is one of the ``order`` columns, none of which is null.
     """
+    row = F.struct(key, *order)
+
+    def within(rows: DataFrame, *groups: str) -> DataFrame:
+        return (
+            rows.withColumn("_previous", F.lag(row).over(Window.partitionBy(*groups, key).orderBy(*order)))
+            .where(F.col("_previous") != row)
+            .select(F.col("_previous")[value].alias("earlier"), F.col(value).alias("later"))
+        )
+
+    def by_ranges(rows: DataFrame) -> DataFrame:
+        ranged, across = _cut_keys(rows, key, order, value)
+        inside = within(ranged, _RANGE)
+        return stack(inside, small_frame(frame.sparkSession, across, inside.schema))
+
+    return per_key(frame.select(key, *order), key, within, hot_step=by_ranges)
+
+
+def _cut_keys(frame: DataFrame, key: str, order: Sequence[str], value: str) -> tuple[DataFrame, list[tuple]]:
+    """The rows with a task for each range, and the values of the neighbours that the cuts have parted."""
     columns = [key, *order]
     # The task that read a row breaks ties, so that even its many copies are cut into several ranges.
-    ranged = _in_ranges(frame.select(*columns, F.spark_partition_id().alias("_task")), [*columns, "_task"])
+    ranged = _in_ranges(frame.withColumn("_task", F.spark_partition_id()), [*columns, "_task"], share_count(frame))
     row = F.struct(*columns)
     # One row per range, so no more than there are shuffle partitions.
     ends = sorted(ranged.groupBy(_RANGE).agg(F.min(row).alias("first"), F.max(row).alias("last")).collect())
@@ -57,19 +77,13 @@ def neighbours(frame: DataFrame, key: str, order: Sequence[str], value: str) ->
         for upper, lower in pairwise(ends)
         if upper.last[key] == lower.first[key] and upper.last != lower.first
     ]
-    previous = F.lag(row).over(Window.partitionBy(_RANGE, key).orderBy(*order))
-    inside = (
-        _task_per_range(ranged, ends)
-        .withColumn("_previous", previous)
-        .where(F.col("_previous") != row)
-        .select(F.col("_previous")[value].alias("earlier"), F.col(value).alias("later"))
-    )
-    return stack(inside, small_frame(frame.sparkSession, across, inside.schema))
+    return _task_per_range(ranged, ends), across
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _in_ranges(frame: DataFrame, order: Sequence[Column | str], shares: int = 1) -> DataFrame:
     """Number the ranges and store them: their bounds are sampled, and would move if computed again."""
-    return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+    ranged = frame.repartitionByRange(shares, *order) if shares > 1 else frame.repartitionByRange(*order)
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()), "ranges")
 
 
 def _task_per_range(ranged: DataFrame, summaries: Sequence[Sequence]) -> DataFrame:

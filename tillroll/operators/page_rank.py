@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import cached, stack
+from tillroll.operators.shares import join_in_shares, share_count
 from tillroll.operators.sizes import fits_broadcast, shuffle_partitions
-from tillroll.operators.skew import SALT, Salting, skew_join
+from tillroll.operators.skew import SALT, Salting
 from tillroll.storage.scratch import materialize, scratch_space
 
 
@@ -45,12 +46,13 @@ def _link_shares(links: DataFrame) -> DataFrame:
     """Each link's ``share`` of the score of its source, called ``node``."""
     weight_out = links.groupBy("source").agg(F.sum("weight").alias("weight_out"))
     share = F.col("weight") / F.col("weight_out")
-    return skew_join(links, weight_out, "source").select(F.col("source").alias("node"), "target", share.alias("share"))
+    weighed = join_in_shares(links, weight_out, "source")
+    return weighed.select(F.col("source").alias("node"), "target", share.alias("share"))
 
 
 def _place_links(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """The links' shares in their partitions, and a function that joins them with a score per node."""
-    shares, partitions = _link_shares(links), shuffle_partitions(links.sparkSession)
+    shares, partitions = _link_shares(links), max(shuffle_partitions(links.sparkSession), share_count(links))
     if fits_broadcast(nodes):
         by_target = shares.repartition(partitions, "target")
         return by_target, lambda scores: by_target.join(F.broadcast(scores), "node")
