@@ -161,3 +161,9 @@ def test_neighbours_are_found_in_shares_for_hot_and_other_keys(tight):
     found = neighbours(frame(tight, rows, "key long, at long, value long"), "key", ["at", "value"], "value")
     assert rows_per_task(found) <= SHARE
     assert rows_of(found) == in_order(expected)
+
+
+def test_orphans_are_picked_without_shuffling_the_sales(tight, shop):
+    orphans = JOBS["orphan_sales"](tight, shop)
+    assert shuffled_rows(orphans) == 0
+    assert_matches_definition(orphans, "orphan_sales", shop)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import small_frame, stack
+from tillroll.operators.missing import missing_keys
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
+from tillroll.storage.scratch import materialize
 
 NULL_CHECK, PRICE_CHECK, ORPHAN_CHECK = CHECKS = ("customers_null_check", "products_price_check", "sales_orphan_check")
 
@@ -53,7 +55,8 @@ def is_unpriced() -> Column:
 
 def find_orphans(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The sales whose customer is null or in no raw customer row, even one that cleaning drops."""
-    return skew_join(sales, raw_customers.select("customer_id").distinct(), "customer_id", "left_anti")
+    unknown = materialize(missing_keys(sales, raw_customers, "customer_id"), "customers")
+    return stack(skew_join(sales, unknown, "customer_id", "left_semi"), sales.where(F.col("customer_id").isNull()))
 
 
 def check_gate(customers: DataFrame, products: DataFrame, raw_sales: DataFrame, raw_customers: DataFrame) -> GateResult:
