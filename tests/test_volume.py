@@ -22,6 +22,7 @@ from tillroll.layers.silver import enrich_sales, refresh_dimensions
 from tillroll.models import recommendations
 from tillroll.operators.ordered import neighbours
 from tillroll.operators.popular import popular_join
+from tillroll.plans.archived import revenue_by_origin
 from tillroll.storage.warehouse import Warehouse
 
 SALES, SHARE = 40_000, 4096
@@ -167,3 +168,8 @@ def test_orphans_are_picked_without_shuffling_the_sales(tight, shop):
     orphans = JOBS["orphan_sales"](tight, shop)
     assert shuffled_rows(orphans) == 0
     assert_matches_definition(orphans, "orphan_sales", shop)
+
+
+def test_revenue_is_split_by_origin_without_shuffling_all_sales(tight, shop, store):
+    assert_matches_definition(JOBS["archive_to_gold"](tight, shop, store.root), "archive_to_gold", shop)
+    assert max(rows for rows, _ in shuffles(revenue_by_origin(store.snapshot()))) < SALES / 2

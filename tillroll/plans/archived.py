@@ -11,6 +11,7 @@ from tillroll.layers.gold import SALES_BY_COUNTRY, GoldSource, listed_prices
 from tillroll.layers.rebuild import rebuild_layers
 from tillroll.layers.silver import CUSTOMERS_CLEAN, PRODUCTS_CLEAN, identified_sales
 from tillroll.operators.frames import join_null_safe, stack
+from tillroll.operators.popular import popular_join
 from tillroll.operators.skew import skew_join
 from tillroll.sources.archive import COLUMNAR, CSV, add_to_sales, load_archive
 from tillroll.sources.tables import LOAD_BATCH_BYTES, table_batches
@@ -32,7 +33,7 @@ def revenue_by_origin(snapshot: Snapshot) -> DataFrame:
     )
     amount = F.col("quantity") * F.col("price_sum")
     spent = (
-        skew_join(sales, listed_prices(source.products), "product_id", keys_like=source.sales)
+        popular_join(sales, listed_prices(source.products), "product_id", keys_like=source.sales)
         .groupBy("customer_id")
         .agg(*(F.sum(F.when(F.col("origin") == name, amount)).alias(name) for name in _ORIGINS))
     )
