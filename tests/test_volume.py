@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
 
@@ -173,3 +176,11 @@ def test_orphans_are_picked_without_shuffling_the_sales(tight, shop):
 def test_revenue_is_split_by_origin_without_shuffling_all_sales(tight, shop, store):
     assert_matches_definition(JOBS["archive_to_gold"](tight, shop, store.root), "archive_to_gold", shop)
     assert max(rows for rows, _ in shuffles(revenue_by_origin(store.snapshot()))) < SALES / 2
+
+
+def test_handed_over_files_are_packed_and_readable_without_spark(tight, shop, store):
+    assert_matches_definition(JOBS["export_handover"](tight, shop, store.root), "export_handover", shop)
+    files = list(Path(urlparse(store.root).path).glob("exports/sales_2025-10-01/part-*"))
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert [len(json.loads(line)) for line in text.splitlines()] == [5] * SALES
+    assert sum(file.stat().st_size for file in files) < len(text) / 5

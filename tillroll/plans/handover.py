@@ -92,14 +92,16 @@ def export_handover(
     receiver_dir: str | None = None,
     run_date: date = RUN_DATE,
     provisional_until: datetime = MERGE_FROM,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Export bronze, have a second warehouse pick the files up, and count the rows that are missing or extra there.
 
     The rows loaded before ``provisional_until`` are published first, and the full export then replaces them.
+    JSON lines repeat every name in every row, so the files are packed unless ``compression`` is "none".
     """
     sender, receiver = Warehouse.at(spark, warehouse_dir), Warehouse.at(spark, receiver_dir)
     bronze = Bronze.of(spark, data_dir, warehouse_dir)
-    export_bronze(sender, bronze.where(F.col("loaded_at") < instant(provisional_until)), run_date)
-    export_bronze(sender, bronze, run_date)
+    export_bronze(sender, bronze.where(F.col("loaded_at") < instant(provisional_until)), run_date, compression)
+    export_bronze(sender, bronze, run_date, compression)
     pick_up(receiver, exports_root(sender), run_date)
     return reconcile(receiver, bronze)

@@ -40,27 +40,31 @@ def export_folder(warehouse: Warehouse, entity: str, run_date: date) -> str:
     return dated_folder(exports_root(warehouse), entity, run_date)
 
 
-def write_csv(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
+def write_csv(
+    warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date, compression: str = "none"
+) -> DataFrame:
     """Export customers or products, and return what the written files hold."""
-    names = RECORDS[entity].names
-    _publish(warehouse, export_folder(warehouse, entity, run_date), rows.select(*names), "csv", **_CSV_FILES)
+    names, folder = RECORDS[entity].names, export_folder(warehouse, entity, run_date)
+    _publish(warehouse, folder, rows.select(*names), "csv", compression=compression, **_CSV_FILES)
     return read_export(warehouse.spark, exports_root(warehouse), entity, run_date).select(*names)
 
 
-def write_json_lines(warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date) -> DataFrame:
+def write_json_lines(
+    warehouse: Warehouse, entity: str, rows: DataFrame, run_date: date, compression: str = "none"
+) -> DataFrame:
     """Export sales, and return the ``json_line`` column that the written files hold."""
     folder = export_folder(warehouse, entity, run_date)
-    _publish(warehouse, folder, rows.select(json_line(RECORDS[entity])), "text")
+    _publish(warehouse, folder, rows.select(json_line(RECORDS[entity])), "text", compression=compression)
     return rows.sparkSession.read.text(folder).toDF("json_line")
 
 
-def export_bronze(warehouse: Warehouse, bronze: Bronze, run_date: date) -> None:
-    """Export all three tables under one date."""
+def export_bronze(warehouse: Warehouse, bronze: Bronze, run_date: date, compression: str = "none") -> None:
+    """Export all three tables under one date. A reader can tell their ``compression`` from the names of the files."""
     concurrently(
         warehouse.spark,
-        partial(write_csv, warehouse, "customers", bronze.customers, run_date),
-        partial(write_csv, warehouse, "products", bronze.products, run_date),
-        partial(write_json_lines, warehouse, "sales", bronze.sales, run_date),
+        partial(write_csv, warehouse, "customers", bronze.customers, run_date, compression),
+        partial(write_csv, warehouse, "products", bronze.products, run_date, compression),
+        partial(write_json_lines, warehouse, "sales", bronze.sales, run_date, compression),
     )
 
 
