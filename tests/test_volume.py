@@ -184,3 +184,9 @@ def test_handed_over_files_are_packed_and_readable_without_spark(tight, shop, st
     text = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert [len(json.loads(line)) for line in text.splitlines()] == [5] * SALES
     assert sum(file.stat().st_size for file in files) < len(text) / 5
+
+
+def test_drop_reasons_are_judged_in_shares(tight, shop):
+    reasons = JOBS["sales_drop_reasons"](tight, shop)
+    assert rows_per_task(reasons) <= SHARE
+    assert_matches_definition(reasons, "sales_drop_reasons", shop)

@@ -12,26 +12,27 @@ from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.gold import GoldSource, sum_by_country
 from tillroll.layers.silver import clean_customers, clean_products
 from tillroll.operators.frames import stack
+from tillroll.operators.shares import join_in_shares
 from tillroll.operators.skew import skew_join
 from tillroll.storage.scratch import materialize
 
 
 def drop_reasons(bronze: Bronze) -> DataFrame:
-    """Sales are counted per product as soon as their customer is judged, so the second join is small."""
+    """Sales are judged in shares of a fixed size, and only then counted, so a task keeps few counts."""
     customers = _clean_versions(bronze.customers, clean_customers(bronze.customers), "customer_id")
     products = _clean_versions(bronze.products, clean_products(bronze.products), "product_id")
-    outcome = F.when(F.col("sale_id").isNull(), "null_sale_id").otherwise(_loss("customer"))
-    per_product = (
-        skew_join(bronze.sales, customers, "customer_id", "left")
-        .groupBy(month_start(load_date()).alias("load_month"), outcome.alias("outcome"), "product_id")
-        .agg(F.count("*").alias("raw_rows"), F.sum("versions").alias("pairs"))
+    unnamed = F.when(F.col("sale_id").isNull(), "null_sale_id").alias("outcome")
+    sales = bronze.sales.select("customer_id", "product_id", month_start(load_date()).alias("load_month"), unnamed)
+    outcome = F.coalesce("outcome", _loss("customer")).alias("outcome")
+    bought = join_in_shares(sales, customers, "customer_id", "left").select(
+        "product_id", "load_month", outcome, F.col("versions").alias("pairs")
     )
-    judged = per_product.join(products, "product_id", "left").withColumn(
+    judged = join_in_shares(bought, products, "product_id", "left", keys_like=sales).withColumn(
         "outcome", F.coalesce("outcome", _loss("product"), F.lit("kept"))
     )
     silver_rows = F.when(F.col("outcome") == "kept", F.col("pairs") * F.col("versions")).otherwise(0)
     return judged.groupBy("load_month", "outcome").agg(
-        F.sum("raw_rows").alias("raw_rows"), F.sum(silver_rows).alias("silver_rows")
+        F.count("*").alias("raw_rows"), F.sum(silver_rows).alias("silver_rows")
     )
 
 
