@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, frame, in_order, rows_of, write_tables
 from tillroll.functions.money import as_doubles
+from tillroll.history.current import SALES as LATEST_SALES
 from tillroll.jobs import JOBS
 from tillroll.layers import gold
 from tillroll.layers.bronze import Bronze
@@ -190,3 +191,8 @@ def test_drop_reasons_are_judged_in_shares(tight, shop):
     reasons = JOBS["sales_drop_reasons"](tight, shop)
     assert rows_per_task(reasons) <= SHARE
     assert_matches_definition(reasons, "sales_drop_reasons", shop)
+
+
+def test_the_latest_sales_are_picked_in_shares(tight, shop):
+    assert rows_per_task(LATEST_SALES.of(Bronze.of(tight, shop).sales)) <= SHARE
+    assert_matches_definition(JOBS["late_sales_restatement"](tight, shop), "late_sales_restatement", shop)

@@ -18,6 +18,7 @@ from tillroll.functions.dates import instant, load_date
 from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze, read_bronze
 from tillroll.layers.silver import enrich_sales, tidy_customers, tidy_products
+from tillroll.operators.shares import per_key
 from tillroll.operators.top import greatest_per_key
 from tillroll.schemas import RECORDS
 from tillroll.storage.merge import id_range, merge_in_partitions
@@ -45,7 +46,7 @@ class Latest:
 
     def of(self, raw: DataFrame) -> DataFrame:
         """The current row of each id, with its lineage."""
-        return self._winners(self.tidy(raw))
+        return per_key(self.tidy(raw), self.key, self._winners)
 
     def per_day(self, raw: DataFrame) -> DataFrame:
         """The row that was current at the end of each ``load_date`` on which the id was loaded."""

@@ -16,6 +16,7 @@ from tillroll.functions.dates import instant, month_partition
 from tillroll.history.current import SALES
 from tillroll.layers.bronze import read_bronze
 from tillroll.operators.frames import stack
+from tillroll.operators.shares import share_count
 from tillroll.storage.scratch import materialize, materialize_with
 from tillroll.storage.warehouse import Transaction, Warehouse
 
@@ -24,7 +25,7 @@ SALES_BY_MONTH = "silver.sales_by_month"
 
 def store_sales(transaction: Transaction, raw_sales: DataFrame) -> None:
     """Replace the table by the current row of each sale."""
-    transaction.replace(SALES_BY_MONTH, SALES.of(raw_sales), month_partition("sale_date"))
+    transaction.replace(SALES_BY_MONTH, SALES.of(raw_sales), month_partition("sale_date"), share_count(raw_sales))
 
 
 def upsert_sales(transaction: Transaction, raw_sales: DataFrame) -> DataFrame | None:
@@ -48,7 +49,8 @@ def upsert_sales(transaction: Transaction, raw_sales: DataFrame) -> DataFrame |
         return None
     before = transaction.read(SALES_BY_MONTH, months)
     after = stack(before.join(winners, "sale_id", "left_anti"), winners.select("sale_id", "new.*"))
-    transaction.replace_partitions(SALES_BY_MONTH, after, month_partition("sale_date"), months)
+    shares = share_count(stack(before.select("sale_id"), winners.select("sale_id")))
+    transaction.replace_partitions(SALES_BY_MONTH, after, month_partition("sale_date"), months, shares)
     return restated_dates(before, transaction.read(SALES_BY_MONTH, months))
 
 

@@ -85,7 +85,8 @@ class Transaction(Snapshot):
     """A snapshot that also reads its own writes. Nobody else sees them before the commit.
 
     A write may take a ``partition``: a non-null integer expression by which the rows are kept in
-    separate folders, so that later reads and writes can touch only some of them.
+    separate folders, so that later reads and writes can touch only some of them. Such a write sorts its
+    rows, so a caller that knows them to be many may ask for a number of ``shares``, one for each task.
     """
 
     def __init__(self, warehouse: Warehouse, state: dict):
@@ -96,15 +97,17 @@ class Transaction(Snapshot):
         """Make the table of Parquet data that is already written, or of none. It is neither copied nor changed."""
         self._set(table, schema, [[path, None] for path in paths])
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None, shares: int = 1) -> DataFrame:
         """Replace the table in full, and return it."""
-        self._set(table, rows.schema, self._write(table, rows, partition))
+        self._set(table, rows.schema, self._write(table, rows, partition, shares))
         return self.read(table)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, values: Collection[int]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, values: Collection[int], shares: int = 1
+    ) -> None:
         """Replace the partitions named in ``values`` by ``rows``. All other folders stay as they are."""
         kept = [part for part in self._parts(table) if part[1] not in values]
-        self._set(table, rows.schema, kept + (self._write(table, rows, partition) if values else []))
+        self._set(table, rows.schema, kept + (self._write(table, rows, partition, shares) if values else []))
 
     def replace_folders(self, table: str, folders: Collection[str], rows: DataFrame, partition: int | None) -> None:
         """Put ``rows``, all of one partition, where the first of some folders stood, or last. Nothing is shuffled."""
@@ -113,11 +116,11 @@ class Transaction(Snapshot):
         later = [part for part in parts[place:] if part[0] not in folders]
         self._set(table, rows.schema, [*parts[:place], [written, partition], *later])
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition: Column | None = None, shares: int = 1) -> DataFrame:
         """Add rows to the table, and return the added rows as stored."""
         if self.has(table) and self._columns(table) != rows.dtypes:
             raise ValueError(f"{table} has the columns {self._columns(table)}, not {rows.dtypes}")
-        added = self._write(table, rows, partition)
+        added = self._write(table, rows, partition, shares)
         self._set(table, rows.schema, self._parts(table) + added)
         return self.read_folders(table, [path for path, _ in added])
 
@@ -156,14 +159,16 @@ class Transaction(Snapshot):
         """Run writes at the same time, and return their results. Each must write to its own tables."""
         return concurrently(self.spark, *writes)
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> list[list]:
+    def _write(self, table: str, rows: DataFrame, partition: Column | None, shares: int = 1) -> list[list]:
         if partition is None:
             folder = self._new_folder(table)
             rows.write.options(**_WRITE_OPTIONS).parquet(folder)
             return [[folder, None]]
         # Ranges give a small partition one file, and cut a large one into even shares of its first column and task.
         order = _PARTITION, rows.columns[0], F.spark_partition_id()
-        return self._write_partitions(table, rows.withColumn(_PARTITION, partition).repartitionByRange(*order))
+        rows = rows.withColumn(_PARTITION, partition)
+        ranged = rows.repartitionByRange(shares, *order) if shares > 1 else rows.repartitionByRange(*order)
+        return self._write_partitions(table, ranged)
 
     def _write_partitions(self, table: str, rows: DataFrame) -> list[list]:
         folder = self._new_folder(table)
