@@ -196,3 +196,9 @@ def test_drop_reasons_are_judged_in_shares(tight, shop):
 def test_the_latest_sales_are_picked_in_shares(tight, shop):
     assert rows_per_task(LATEST_SALES.of(Bronze.of(tight, shop).sales)) <= SHARE
     assert_matches_definition(JOBS["late_sales_restatement"](tight, shop), "late_sales_restatement", shop)
+
+
+def test_columns_of_many_values_are_profiled_in_shares(tight, shop):
+    profile = JOBS["bronze_profile"](tight, shop)
+    assert rows_per_task(profile) <= SHARE
+    assert_matches_definition(profile, "bronze_profile", shop)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.layers.bronze import Bronze
 from tillroll.operators.frames import small_frame, stack
+from tillroll.operators.shares import per_key
+from tillroll.operators.sizes import looks_small, rows_per_task
 from tillroll.schemas import DATE, DOUBLE, LINEAGE, LONG, TEXT
 
 # Values of all columns are counted together, each in the slot of its own type.
@@ -14,12 +16,12 @@ _SLOTS = {"whole": LONG, "real": DOUBLE, "text": TEXT, "day": DATE}
 
 
 def profile(table: DataFrame) -> DataFrame:
-    """One row per column, with exact counts and extremes, from one scan and one large shuffle."""
+    """One row per column, with exact counts and extremes."""
     unknown = [field.name for field in table.schema if field.dataType not in _SLOTS.values()]
     if unknown:
         raise ValueError(f"Cannot profile the types of {unknown}")
-    cells = [
-        F.struct(
+    cells = {
+        field.name: F.struct(
             F.lit(number).alias("column_no"),
             *(
                 (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
@@ -27,8 +29,8 @@ def profile(table: DataFrame) -> DataFrame:
             ),
         )
         for number, field in enumerate(table.schema)
-    ]
-    values = table.select(F.inline(F.array(*cells))).groupBy("column_no", *_SLOTS).agg(F.count("*").alias("rows"))
+    }
+    values = _count_values(table, cells)
     # A null with no rows for each column, so that the columns of an empty table are reported too.
     blanks = small_frame(table.sparkSession, [(number, 0) for number in range(len(cells))], "column_no int, rows long")
 
@@ -49,6 +51,30 @@ def profile(table: DataFrame) -> DataFrame:
     return columns.select(F.get(F.lit(table.columns), F.col("column_no")).alias("column_name"), "*").drop("column_no")
 
 
+def _count_values(table: DataFrame, cells: dict[str, Column]) -> DataFrame:
+    """The ``rows`` of each value. Columns of few values share a scan, and each other one is counted in shares."""
+
+    def count_alone(name: str) -> DataFrame:
+        counted = per_key(table.select(name), name, lambda share: share.groupBy(name).agg(F.count("*").alias("_rows")))
+        return counted.select(cells[name].alias("cell"), "_rows").select("cell.*", F.col("_rows").alias("rows"))
+
+    varied = _varied_columns(table)
+    counts = [count_alone(name) for name in varied]
+    if others := [cell for name, cell in cells.items() if name not in varied]:
+        together = table.select(F.inline(F.array(*others)))
+        counts.append(together.groupBy("column_no", *_SLOTS).agg(F.count("*").alias("rows")))
+    return stack(*counts)
+
+
+def _varied_columns(table: DataFrame) -> list[str]:
+    """The columns whose values would take more than their part of one task. The estimate changes no count."""
+    if looks_small(table):
+        return []
+    most = rows_per_task(table.sparkSession) / len(table.columns)
+    estimates = table.agg(*map(F.approx_count_distinct, table.columns)).first()
+    return [name for name, estimate in zip(table.columns, estimates, strict=True) if estimate > most]
+
+
 def bronze_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Profile every business column of bronze: nulls, distinct values, the commonest value's rows, extremes."""
     return stack(
