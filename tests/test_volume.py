@@ -202,3 +202,9 @@ def test_columns_of_many_values_are_profiled_in_shares(tight, shop):
     profile = JOBS["bronze_profile"](tight, shop)
     assert rows_per_task(profile) <= SHARE
     assert_matches_definition(profile, "bronze_profile", shop)
+
+
+def test_the_backfill_joins_the_sales_in_shares(tight, shop):
+    metrics = JOBS["run_metrics_backfill"](tight, shop)
+    assert max(rows / partitions for rows, partitions in shuffles(metrics) if rows > SALES / 2) <= SHARE
+    assert_matches_definition(metrics, "run_metrics_backfill", shop)

@@ -15,6 +15,7 @@ from tillroll.functions.money import exact, total
 from tillroll.layers.bronze import Bronze
 from tillroll.layers.silver import tidy_customers, tidy_products
 from tillroll.operators.frames import stack
+from tillroll.operators.shares import join_in_shares
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import RECORDS
 from tillroll.storage.scratch import materialize
@@ -69,7 +70,7 @@ def _demand_steps(raw_sales: DataFrame, customers: DataFrame) -> DataFrame:
     earlier = versions - F.col("added")
     weights = added.select("customer_id", "since", (versions * versions - earlier * earlier).alias("weight"))
     return (
-        skew_join(_dated_sales(raw_sales), weights, "customer_id")
+        join_in_shares(_dated_sales(raw_sales), weights, "customer_id")
         .groupBy("product_id", F.greatest("month", "since").alias("month"))
         .agg(F.sum(F.col("quantity") * F.col("weight")).alias("units"))
     )
@@ -86,7 +87,7 @@ def _revenue_steps(demand: DataFrame, products: DataFrame) -> DataFrame:
 def _priced_sales(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale's customer, with the month by which both the sale and its product are there."""
     listed = products.groupBy("product_id").agg(F.min("since").alias("since"))
-    priced = skew_join(_dated_sales(raw_sales), listed, "product_id")
+    priced = join_in_shares(_dated_sales(raw_sales), listed, "product_id")
     return priced.select("customer_id", F.greatest("month", "since").alias("month"))
 
 
@@ -100,8 +101,9 @@ def _group_steps(versions: DataFrame, key: str, group: list[str], sales: DataFra
 
 def _orphan_steps(bronze: Bronze) -> DataFrame:
     """Every sale is an orphan from its own month, and stops being one in its customer's."""
-    loaded = bronze.sales.groupBy("customer_id", _load_month().alias("month")).count()
-    matched = loaded.join(_first_loaded(bronze.customers, ["customer_id"]), "customer_id", "left")
+    loaded = bronze.sales.select("customer_id", _load_month().alias("month"))
+    known = _first_loaded(bronze.customers, ["customer_id"])
+    matched = join_in_shares(loaded, known, "customer_id", "left").groupBy("month", "since").count()
     adopted = F.when(F.col("since").isNotNull(), F.col("count")).otherwise(0)
 
     def step(month: Column, orphans: Column, has_sales: bool) -> Column:
