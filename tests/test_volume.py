@@ -27,7 +27,8 @@ from tillroll.models import recommendations
 from tillroll.operators.ordered import neighbours
 from tillroll.operators.popular import popular_join
 from tillroll.plans.archived import revenue_by_origin
-from tillroll.storage.warehouse import Warehouse
+from tillroll.storage.warehouse import Transaction, Warehouse
+from tillroll.streaming.sales import UNMATCHED
 
 SALES, SHARE = 40_000, 4096
 
@@ -208,3 +209,22 @@ def test_the_backfill_joins_the_sales_in_shares(tight, shop):
     metrics = JOBS["run_metrics_backfill"](tight, shop)
     assert max(rows / partitions for rows, partitions in shuffles(metrics) if rows > SALES / 2) <= SHARE
     assert_matches_definition(metrics, "run_metrics_backfill", shop)
+
+
+def measure_appends(monkeypatch, table: str, measure) -> list:
+    """Fills with what ``measure`` says of the rows of each append to the table."""
+    measured, append = [], Transaction.append
+
+    def note(transaction, name, rows, *partition):
+        if name == table:
+            measured.append(measure(rows))
+        return append(transaction, name, rows, *partition)
+
+    monkeypatch.setattr(Transaction, "append", note)
+    return measured
+
+
+def test_a_stream_sets_unmatched_sales_aside_without_shuffling_its_batch(tight, shop, monkeypatch):
+    shuffled = measure_appends(monkeypatch, UNMATCHED, shuffled_rows)
+    assert_matches_definition(JOBS["stream_sales_enriched"](tight, shop), "stream_sales_enriched", shop)
+    assert shuffled == [0]

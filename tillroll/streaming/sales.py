@@ -17,9 +17,11 @@ from tillroll.functions.money import as_doubles
 from tillroll.layers.bronze import Bronze, stream_bronze
 from tillroll.layers.silver import enrich_sales, identified_sales, refresh_dimensions
 from tillroll.operators.frames import stack
+from tillroll.operators.missing import missing_keys
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
 from tillroll.storage.merge import append_new_rows, id_range, merge_into
+from tillroll.storage.scratch import scratch_space
 from tillroll.storage.warehouse import Transaction, Warehouse
 from tillroll.streaming.runner import StreamJob
 
@@ -35,16 +37,20 @@ GRACE = timedelta(hours=72)
 
 def enricher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
     """Append enriched sales to silver, and those that would give no row to the quarantine."""
-    buyers = customers.select("customer_id", F.lit(True).alias("has_customer")).distinct()
-    goods = products.select("product_id", F.lit(True).alias("has_product")).distinct()
+
+    def set_aside(transaction: Transaction, batch: DataFrame) -> None:
+        with scratch_space(warehouse.spark) as store:
+            marked, is_unmatched = batch, F.col("sale_id").isNull()
+            for key, dimension in (("customer_id", customers), ("product_id", products)):
+                missing = store(missing_keys(batch, dimension, key)).withColumn(f"no_{key}", F.lit(True))
+                marked = skew_join(marked, missing, key, "left", keys_like=batch)
+                is_unmatched |= F.col(key).isNull() | F.col(f"no_{key}").isNotNull()
+            transaction.append(UNMATCHED, marked.where(is_unmatched).select(*SALE_COLUMNS))
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        with_buyer = skew_join(batch, buyers, "customer_id", "left")
-        looked_up = skew_join(with_buyer, goods, "product_id", "left", keys_like=batch)
-        unmatched = looked_up.where("sale_id IS NULL OR has_customer IS NULL OR has_product IS NULL")
         transaction.together(
             lambda: transaction.append(ENRICHED_LIVE, as_doubles(enrich_sales(batch, customers, products))),
-            lambda: transaction.append(UNMATCHED, unmatched.select(*SALE_COLUMNS)),
+            lambda: set_aside(transaction, batch),
         )
 
     return StreamJob(warehouse, "enrich-sales", sales.select(*SALE_COLUMNS), apply)
