@@ -28,7 +28,7 @@ from tillroll.operators.ordered import neighbours
 from tillroll.operators.popular import popular_join
 from tillroll.plans.archived import revenue_by_origin
 from tillroll.storage.warehouse import Transaction, Warehouse
-from tillroll.streaming.sales import UNMATCHED
+from tillroll.streaming.sales import DISTINCT_SALES, UNMATCHED
 
 SALES, SHARE = 40_000, 4096
 
@@ -228,3 +228,9 @@ def test_a_stream_sets_unmatched_sales_aside_without_shuffling_its_batch(tight,
     shuffled = measure_appends(monkeypatch, UNMATCHED, shuffled_rows)
     assert_matches_definition(JOBS["stream_sales_enriched"](tight, shop), "stream_sales_enriched", shop)
     assert shuffled == [0]
+
+
+def test_a_stream_merges_the_copies_of_a_large_batch_in_shares(tight, shop, monkeypatch):
+    per_task = measure_appends(monkeypatch, DISTINCT_SALES, rows_per_task)
+    assert_matches_definition(JOBS["stream_sales_dedup"](tight, shop), "stream_sales_dedup", shop)
+    assert max(per_task) <= SHARE

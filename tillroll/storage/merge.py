@@ -87,19 +87,19 @@ def merge_into(
 
 
 def append_new_rows(
-    transaction: Transaction, table: str, rows: DataFrame, partition: Column | None = None
+    transaction: Transaction, table: str, rows: DataFrame, partition: Column | None = None, shares: int = 1
 ) -> DataFrame:
     """Append those of the distinct ``rows`` that the table lacks, and return them.
 
     Only their own partitions are searched, and only the stored rows that equal one of them are shuffled.
     """
     if not transaction.has(table):
-        return transaction.append(table, rows, partition)
+        return transaction.append(table, rows, partition, shares)
     with scratch_space(transaction.spark) as store:
         rows = store(rows)
         stored = transaction.read(table, None if partition is None else touched_partitions(rows, partition))
         known = join_null_safe(stored, rows, rows.columns, "left_semi")
-        return transaction.append(table, join_null_safe(rows, known, rows.columns, "left_anti"), partition)
+        return transaction.append(table, join_null_safe(rows, known, rows.columns, "left_anti"), partition, shares)
 
 
 def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -18,6 +18,7 @@ from tillroll.layers.bronze import Bronze, stream_bronze
 from tillroll.layers.silver import enrich_sales, identified_sales, refresh_dimensions
 from tillroll.operators.frames import stack
 from tillroll.operators.missing import missing_keys
+from tillroll.operators.shares import per_key, share_count
 from tillroll.operators.skew import skew_join
 from tillroll.schemas import SALE_COLUMNS
 from tillroll.storage.merge import append_new_rows, id_range, merge_into
@@ -59,12 +60,13 @@ def enricher(warehouse: Warehouse, sales: DataFrame, customers: DataFrame, produ
 def deduplicator(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
     """Append each distinct sale once. A copy has the id of its original, so only that range of ids is searched.
 
-    Unlike a stateful ``dropDuplicates``, this merges copies within each task before the shuffle, and keeps
-    no second copy of all sales as state.
+    Unlike a stateful ``dropDuplicates``, this merges a hot id's copies within each task before the shuffle, and
+    keeps no second copy of all sales as state.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        append_new_rows(transaction, DISTINCT_SALES, batch.distinct(), id_range("sale_id", SALE_RANGE_BITS))
+        distinct = per_key(batch, "sale_id", lambda rows: rows.distinct())
+        append_new_rows(transaction, DISTINCT_SALES, distinct, id_range("sale_id", SALE_RANGE_BITS), share_count(batch))
 
     return StreamJob(warehouse, "deduplicate-sales", identified_sales(sales), apply)
 
